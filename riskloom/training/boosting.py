@@ -1,0 +1,304 @@
+"""Gradient-boosted trees for log loss, with a leaf budget and early stopping on exact held-out AUC.
+
+MLlib's booster has neither, and scans the data once per tree level. Here one scan serves a whole window of trees
+that are under way, each at a different level. Every partition sums gradients into one histogram per open node, Spark
+merges them, and the best split of each node comes back. The oldest tree is closed in the same scan: its leaves get
+Newton steps from the margins of all trees before it. A fit therefore takes about one scan per tree.
+
+A tree's upper splits are thus chosen a few trees before it joins the model. ``window=1`` turns that off.
+"""
+
+import heapq
+import math
+from collections import deque
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from riskloom.conventions import SEED
+from riskloom.models.predictors import Ensemble, Tree, sigmoid, to_lists
+from riskloom.models.scoring import INPUTS
+from riskloom.runtime import cached, checkpoint, concurrently
+from riskloom.training.binning import Bins, learn_bins
+from riskloom.training.dataset import Block, Fit, Fitted, TrainingSet
+from riskloom.training.passes import add_up, run_pass
+
+# Gradients on this grid add up exactly, so the trees do not depend on how rows are partitioned.
+_GRADIENT_GRID = 2.0**-20
+# Leaves on this grid keep the number of distinct margins bounded, so a tally of them gives the exact AUC.
+_LEAF_GRID = 2.0**-16
+_MAX_NEWTON_STEP = 20.0
+
+_SCANS_PER_CHECKPOINT = 30
+_FITS_PER_SCAN = 8
+
+
+@dataclass(frozen=True)
+class BoostingParams:
+    """Trees grow best split first, up to ``leaves`` and ``max_depth`` where those are set.
+
+    A leaf needs ``min_leaf`` rows and a Hessian sum of ``min_child_weight``; a split must remove more loss than
+    ``min_gain``. Features are drawn per tree, and rows every ``redraw_period`` trees. With ``balanced``, a default
+    weighs the ratio of negatives to positives.
+    """
+
+    leaves: int | None = 31
+    max_depth: int | None = None
+    learning_rate: float = 0.05
+    feature_share: float = 0.9
+    row_share: float = 0.8
+    redraw_period: int = 5
+    min_leaf: int = 20
+    min_child_weight: float = 1e-3
+    min_gain: float = 0.0
+    l2: float = 0.0
+    balanced: bool = False
+    max_rounds: int = 200
+    patience: int = 50
+    bins: int = 32
+    window: int = 12
+    seed: int = SEED
+
+
+def fit_boosters(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
+    """Boost all fits, several to a scan, until each has stopped. Without held-out rows a fit keeps all its trees."""
+    bins = {count: learn_bins(data, count) for count in {fit.params.bins for fit in fits}}
+    boosters = [_Booster(fit, data, bins[fit.params.bins]) for fit in fits]
+    teams = [team for b in bins.values() for team in batched((x for x in boosters if x.bins is b), _FITS_PER_SCAN)]
+    concurrently(data.spark, partial(_boost_together, data), teams)
+    return [booster.result() for booster in boosters]
+
+
+class _Probe(NamedTuple):
+    """What a scan measures for one tree: histograms of its open ``nodes``, or, to close it, the sums of its leaves."""
+
+    shape: Tree
+    nodes: np.ndarray
+    closing: bool
+    row_salt: int
+    features: np.ndarray
+
+
+class _Task(NamedTuple):
+    """What a scan needs to know of one fit. ``recent`` is what its stored margins do not hold yet."""
+
+    params: BoostingParams
+    held_out: int
+    weights: np.ndarray
+    recent: Ensemble
+    probes: list[_Probe]
+
+
+class _Sapling:
+    """A tree under way. Nodes are named by path: the root is 1, and the children of ``n`` are ``2n`` and ``2n + 1``."""
+
+    def __init__(self, params: BoostingParams, bins: Bins, number: int):
+        self.params, self.bins = params, bins
+        count = bins.feature[-1] + 1
+        shuffled = np.random.default_rng([params.seed, 0, number]).permutation(count)
+        self.features = shuffled < max(1, round(params.feature_share * count))
+        self.row_salt = int(np.random.default_rng([params.seed, 1, number // params.redraw_period]).integers(2**63))
+        self.best_splits: dict[int, tuple[float, int]] = {}
+        self.extend([], [])
+
+    def extend(self, gains: Sequence[float], cuts: Sequence[int]) -> None:
+        """Note the best splits of the open nodes, and lay the tree out again, best split first.
+
+        A newly found split may push an earlier one out of the leaf budget. The leaves of the new layout that have
+        not been measured yet are the next open nodes.
+        """
+        if len(gains):
+            self.best_splits.update(zip((self.paths[node] for node in self.open), zip(gains, cuts)))
+        self.paths, self.open, queue, splits = [], [], [], []
+
+        def add_node(path: int) -> None:
+            self.paths.append(path)
+            if path not in self.best_splits:
+                if path.bit_length() <= (self.params.max_depth or math.inf):
+                    self.open.append(len(self.paths) - 1)
+            elif self.best_splits[path][0] > self.params.min_gain:
+                heapq.heappush(queue, (-self.best_splits[path][0], len(self.paths) - 1))
+
+        add_node(1)
+        while queue and len(splits) + 1 < (self.params.leaves or math.inf):
+            splits.append(heapq.heappop(queue)[1])
+            add_node(2 * self.paths[splits[-1]])
+            add_node(2 * self.paths[splits[-1]] + 1)
+        self.shape = self._shape(splits)
+
+    def probe(self) -> _Probe:
+        nodes = np.array(self.open) if self.open else np.flatnonzero(self.shape.feature < 0)
+        return _Probe(self.shape, nodes, not self.open, self.row_salt, self.features)
+
+    def close(self, gradient: np.ndarray, hessian: np.ndarray, rows: np.ndarray) -> Tree:
+        """The finished tree, from the sums of its leaves. It still cuts at bin numbers."""
+        is_leaf = self.shape.feature < 0
+        step = np.clip(-gradient / (hessian + self.params.l2 + _GRADIENT_GRID), -_MAX_NEWTON_STEP, _MAX_NEWTON_STEP)
+        leaf, cover = np.zeros((2, len(is_leaf)))
+        leaf[is_leaf], cover[is_leaf] = _on_grid(self.params.learning_rate * step, _LEAF_GRID), rows
+        for node in np.flatnonzero(~is_leaf)[::-1]:
+            cover[node] = cover[self.shape.children[node]].sum()
+        return replace(self.shape, leaf=leaf, cover=cover)
+
+    def _shape(self, splits: list[int]) -> Tree:
+        size = len(self.paths)
+        feature, cut, gain = np.full(size, -1), np.zeros(size, dtype=np.int32), np.zeros(size)
+        children = np.repeat(np.arange(size), 2).reshape(size, 2)
+        if splits:
+            gain[splits], cut[splits] = zip(*(self.best_splits[self.paths[node]] for node in splits))
+            feature[splits], children[splits] = self.bins.feature[cut[splits]], np.arange(1, size).reshape(-1, 2)
+        return Tree(feature, cut, children, leaf=np.empty(0), cover=np.empty(0), gain=gain)
+
+
+class _Booster:
+    """One fit's state between scans."""
+
+    def __init__(self, fit: Fit, data: TrainingSet, bins: Bins):
+        self.params, self.held_out, self.bins = fit.params, fit.held_out, bins
+        negatives, positives, *_ = data.profile(fit.held_out)
+        self.weights = np.array([1.0, negatives / positives if self.params.balanced else 1.0])
+        self.intercept = float(_on_grid(np.log(self.weights[1] * positives / negatives), _LEAF_GRID))
+        self.recent = Ensemble((), self.intercept)
+        self.trees: list[Tree] = []
+        self.saplings: deque[_Sapling] = deque()
+        self.aucs: list[float | None] = []
+        self.best_round, self.done = 0, False
+
+    def next_task(self) -> _Task:
+        """Start one more tree if the window has room, and list what the next scan must measure."""
+        started = len(self.trees) + len(self.saplings)
+        if len(self.saplings) < self.params.window and started < self.params.max_rounds:
+            self.saplings.append(_Sapling(self.params, self.bins, started))
+        return _Task(self.params, self.held_out, self.weights, self.recent, [s.probe() for s in self._probed()])
+
+    def advance(self, auc: float | None, findings: list) -> None:
+        """Take in a scan: the held-out AUC of the trees closed before it, and one finding per probe."""
+        if len(self.aucs) < len(self.trees):
+            self.aucs.append(auc)
+            if auc is None or not self.best_round or auc > self.aucs[self.best_round - 1]:
+                self.best_round = len(self.aucs)
+            self.done = len(self.aucs) >= min(self.params.max_rounds, self.best_round + self.params.patience)
+        for sapling, finding in zip(self._probed(), findings, strict=True):
+            if sapling.open:
+                sapling.extend(*finding)
+            else:
+                self.trees.append(self.saplings.popleft().close(*finding))
+                self.recent = replace(self.recent, trees=(*self.recent.trees, self.trees[-1]))
+
+    def take_recent(self) -> Ensemble:
+        recent, self.recent = self.recent, Ensemble(())
+        return recent
+
+    def result(self) -> Fitted:
+        trees = tuple(replace(tree, cut=self.bins.upper[tree.cut]) for tree in self.trees[: self.best_round])
+        return Fitted(Ensemble(trees, self.intercept), {"best_round": self.best_round, "round_auc": self.aucs})
+
+    def _probed(self) -> list[_Sapling]:
+        """A full-grown tree waits, unmeasured, until it is the oldest."""
+        return [sapling for age, sapling in enumerate(self.saplings) if sapling.open or age == 0]
+
+
+def _boost_together(data: TrainingSet, team: Sequence[_Booster]) -> None:
+    """Scan until every fit of the team has stopped. Margins are written back now and then, which cuts lineage."""
+    bins, rows = team[0].bins, data.rows
+    while running := {index: booster for index, booster in enumerate(team) if not booster.done}:
+        rows = _store_margins(rows, bins, {index: booster.take_recent() for index, booster in running.items()})
+        with cached(rows):
+            for _ in range(_SCANS_PER_CHECKPOINT):
+                tasks = {index: booster.next_task() for index, booster in running.items() if not booster.done}
+                if not tasks:
+                    break
+                open_nodes = sum(len(p.nodes) for task in tasks.values() for p in task.probes if not p.closing)
+                size = 24 * (open_nodes * len(bins) + len(tasks) * data.partition_rows)
+                measure, conclude = partial(_measure, tasks, len(bins)), partial(_conclude, tasks, bins)
+                for index, outcome in run_pass(rows, data.partitions, measure, size, _merge, conclude).items():
+                    running[index].advance(*outcome)
+
+
+def _store_margins(rows: DataFrame, bins: Bins, additions: dict[int, Ensemble]) -> DataFrame:
+    """Checkpoint the binned rows with one up-to-date margin column per running fit."""
+    is_binned = dict(rows.dtypes)[INPUTS] == "array<int>"
+
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = Block.of(batch).x if is_binned else bins.of(Block.of(batch).x)
+            columns = {name: batch.column(name) for name in ("label", "part", "draw")} | {INPUTS: to_lists(x)}
+            for index, addition in additions.items():
+                stored = batch.column(f"margin{index}").to_numpy() if is_binned else 0.0
+                columns[f"margin{index}"] = stored + addition.output(x)
+            yield pa.record_batch(columns)
+
+    margins = ", ".join(f"margin{index} double" for index in additions)
+    return checkpoint(rows.mapInArrow(update, f"label int, part int, draw bigint, {INPUTS} array<int>, {margins}"))
+
+
+def _measure(tasks: dict[int, _Task], bin_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Per fit: a tally of the held-out margins, then each probe's sums of gradients, Hessians and rows."""
+    for batch in batches:
+        block = Block.of(batch)
+        for index, task in tasks.items():
+            margin = batch.column(f"margin{index}").to_numpy() + task.recent.output(block.x)
+            judged, trained = block.part == task.held_out, block.trains(task.held_out)
+            tally = _tally(margin[judged], block.label[judged], 1 - block.label[judged])
+
+            rows = Block(*(column[trained] for column in block))
+            p, weight = sigmoid(margin[trained]), task.weights[rows.label]
+            derivatives = _on_grid(np.array([weight * (p - rows.label), weight * p * (1 - p)]), _GRADIENT_GRID)
+            share = task.params.row_share
+            yield index, (tally, *(_node_sums(probe, rows, derivatives, share, bin_count) for probe in task.probes))
+
+
+def _node_sums(probe: _Probe, rows: Block, derivatives: np.ndarray, row_share: float, bin_count: int) -> np.ndarray:
+    slots = np.full(len(probe.shape.feature), -1)
+    slots[probe.nodes] = np.arange(len(probe.nodes))
+    slot = slots[probe.shape.descend(rows.x)]
+    chosen = np.flatnonzero((slot >= 0) & rows.chance(row_share, probe.row_salt))
+    if probe.closing:
+        shape, cells = (len(probe.nodes),), slot[chosen, None]
+    else:
+        shape, cells = (len(probe.nodes), bin_count), slot[chosen, None] * bin_count + rows.x[chosen]
+    weights = (*np.repeat(derivatives[:, chosen], cells.shape[1], axis=1), None)
+    return np.array([np.bincount(cells.ravel(), w, math.prod(shape)) for w in weights], dtype=float).reshape(3, *shape)
+
+
+def _tally(margins: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
+    distinct, place = np.unique(margins, return_inverse=True)
+    return np.array([distinct, np.bincount(place, positives), np.bincount(place, negatives)])
+
+
+def _merge(left: tuple, right: tuple) -> tuple:
+    return _tally(*np.hstack([left[0], right[0]])), *add_up(left[1:], right[1:])
+
+
+def _conclude(tasks: dict[int, _Task], bins: Bins, index: int, statistics: tuple) -> tuple[float | None, list]:
+    """Reduce a fit's merged statistics to its held-out AUC and one finding per probe."""
+    task, ((_, positives, negatives), *sums) = tasks[index], statistics
+    pairs = positives.sum() * negatives.sum()
+    auc = float((positives * (np.cumsum(negatives) - negatives / 2)).sum() / pairs) if pairs else None
+    return auc, [s if p.closing else _best_splits(s, p.features, bins, task.params) for p, s in zip(task.probes, sums)]
+
+
+def _best_splits(histograms: np.ndarray, features: np.ndarray, bins: Bins, params: BoostingParams) -> tuple[list, list]:
+    """Each node's largest loss reduction, and the bin after which to cut for it."""
+    total = histograms[:, :, bins.feature == 0].sum(axis=2, keepdims=True)
+    # Every feature's bins hold all of the node's rows, so a running sum over all bins laps the total per feature.
+    low = np.cumsum(histograms, axis=2) - total * bins.feature
+    high = total - low
+
+    def merit(side: np.ndarray) -> np.ndarray:
+        return side[0] ** 2 / (side[1] + (params.l2 + _GRADIENT_GRID))
+
+    allowed = features[bins.feature] & (np.minimum(low[2], high[2]) >= max(params.min_leaf, 1))
+    allowed &= np.minimum(low[1], high[1]) >= params.min_child_weight
+    gain = (merit(low) + merit(high) - merit(total)) / 2 * allowed
+    return gain.max(axis=1).tolist(), gain.argmax(axis=1).tolist()
+
+
+def _on_grid(values: np.ndarray, grid: float) -> np.ndarray:
+    return np.rint(values / grid) * grid
