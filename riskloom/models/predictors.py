@@ -64,16 +64,31 @@ class Tree:
         return depth
 
     def descend(self, x: np.ndarray) -> np.ndarray:
-        """The leaf that each case reaches. All cases move down one level at a time."""
-        values, children = x.ravel(), self.children.ravel()
-        starts = np.arange(len(x)) * x.shape[1]
-        node = np.zeros(len(x), dtype=np.intp)
-        while (feature := self.feature[node]).max(initial=-1) >= 0:
-            node = children[2 * node + (values[starts + feature] > self.cut[node])]
-        return node
+        """The leaf that each case reaches. It is fastest on a matrix that is stored column by column."""
+        return self._by_split(x.T) if len(self.feature) < 256 else self._by_level(x.T)
 
     def output(self, x: np.ndarray) -> np.ndarray:
-        return self.leaf[self.descend(x)]
+        return self.leaf.take(self.descend(x))
+
+    def _by_split(self, columns: np.ndarray) -> np.ndarray:
+        """For a small tree: try every split on all cases, and pick between leaf numbers with byte arithmetic."""
+        feature, cut, children = self.feature.tolist(), self.cut.tolist(), self.children.tolist()
+
+        def reached(node: int) -> np.ndarray | np.uint8:
+            if feature[node] < 0:
+                return np.uint8(node)
+            low, high = map(reached, children[node])
+            return low ^ (low ^ high) * (columns[feature[node]] > cut[node]).view(np.uint8)
+
+        return reached(0) if feature[0] >= 0 else np.zeros(columns.shape[1], dtype=np.uint8)
+
+    def _by_level(self, columns: np.ndarray) -> np.ndarray:
+        """For a large tree: move all cases down one level at a time, each along its own path."""
+        values, children, cases = columns.ravel(), self.children.ravel(), np.arange(columns.shape[1])
+        node = np.zeros_like(cases)
+        while (feature := self.feature[node]).max(initial=-1) >= 0:
+            node = children[2 * node + (values[feature * len(cases) + cases] > self.cut[node])]
+        return node
 
 
 @dataclass(frozen=True, eq=False)
@@ -86,13 +101,14 @@ class Ensemble:
 
     def staged_margins(self, x: np.ndarray) -> Iterator[np.ndarray]:
         """The log-odds after each boosting round."""
-        total = np.zeros(len(x))
+        x, total = np.asfortranarray(x), np.zeros(len(x))
         for tree in self.trees:
             total += tree.output(x)
             yield self.intercept + total
 
     def output(self, x: np.ndarray) -> np.ndarray:
         """The quantity that is additive over the trees: a forest's score, or boosted log-odds."""
+        x = np.asfortranarray(x)
         total = sum((tree.output(x) for tree in self.trees), np.zeros(len(x)))
         return total / len(self.trees) if self.averaged else self.intercept + total
 

@@ -25,7 +25,7 @@ class Bins:
 
     def of(self, x: np.ndarray) -> np.ndarray:
         """The bin of every value of a matrix of features."""
-        binned = np.empty(x.shape, dtype=np.int32)
+        binned = np.empty(x.shape, dtype=np.int16)
         for feature, values in enumerate(x.T):
             own = np.flatnonzero(self.feature == feature)
             binned[:, feature] = own[np.searchsorted(self.upper[own], values)]
@@ -34,6 +34,8 @@ class Bins:
 
 def learn_bins(data: TrainingSet, bins: int) -> Bins:
     """At most ``bins`` bins per feature, with about equal numbers of train rows."""
+    if not 2 <= bins <= np.iinfo(np.int16).max // len(data.features):
+        raise ValueError("use at least two bins per feature, and at most 32767 in all")
     quantiles = (
         data.train_sample(EDGE_SAMPLE_ROWS)
         .select(F.posexplode(INPUTS).alias("feature", "value"))

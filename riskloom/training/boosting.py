@@ -14,7 +14,6 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from riskloom.conventions import SEED
 from riskloom.models.predictors import Ensemble, Tree, sigmoid, to_lists
 from riskloom.models.scoring import INPUTS
-from riskloom.runtime import cached, checkpoint, concurrently
+from riskloom.runtime import cached, checkpoint
 from riskloom.training.binning import Bins, learn_bins
 from riskloom.training.dataset import Block, Fit, Fitted, TrainingSet
 from riskloom.training.passes import add_up, run_pass
@@ -36,7 +35,6 @@ _LEAF_GRID = 2.0**-16
 _MAX_NEWTON_STEP = 20.0
 
 _SCANS_PER_CHECKPOINT = 30
-_FITS_PER_SCAN = 8
 
 
 @dataclass(frozen=True)
@@ -62,16 +60,16 @@ class BoostingParams:
     max_rounds: int = 200
     patience: int = 50
     bins: int = 32
-    window: int = 12
+    window: int = 16
     seed: int = SEED
 
 
 def fit_boosters(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
-    """Boost all fits, several to a scan, until each has stopped. Without held-out rows a fit keeps all its trees."""
-    bins = {count: learn_bins(data, count) for count in {fit.params.bins for fit in fits}}
-    boosters = [_Booster(fit, data, bins[fit.params.bins]) for fit in fits]
-    teams = [team for b in bins.values() for team in batched((x for x in boosters if x.bins is b), _FITS_PER_SCAN)]
-    concurrently(data.spark, partial(_boost_together, data), teams)
+    """Boost all fits in shared scans until each has stopped. Without held-out rows a fit keeps all its trees."""
+    binnings = {count: learn_bins(data, count) for count in {fit.params.bins for fit in fits}}
+    boosters = [_Booster(fit, data, binnings[fit.params.bins]) for fit in fits]
+    for bins in binnings.values():
+        _boost_together(data, [booster for booster in boosters if booster.bins is bins])
     return [booster.result() for booster in boosters]
 
 
@@ -223,7 +221,7 @@ def _boost_together(data: TrainingSet, team: Sequence[_Booster]) -> None:
 
 def _store_margins(rows: DataFrame, bins: Bins, additions: dict[int, Ensemble]) -> DataFrame:
     """Checkpoint the binned rows with one up-to-date margin column per running fit."""
-    is_binned = dict(rows.dtypes)[INPUTS] == "array<int>"
+    is_binned = dict(rows.dtypes)[INPUTS] == "array<smallint>"
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,35 +233,37 @@ def _store_margins(rows: DataFrame, bins: Bins, additions: dict[int, Ensemble])
             yield pa.record_batch(columns)
 
     margins = ", ".join(f"margin{index} double" for index in additions)
-    return checkpoint(rows.mapInArrow(update, f"label int, part int, draw bigint, {INPUTS} array<int>, {margins}"))
+    return checkpoint(rows.mapInArrow(update, f"label int, part int, draw bigint, {INPUTS} array<smallint>, {margins}"))
 
 
 def _measure(tasks: dict[int, _Task], bin_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Per fit: a tally of the held-out margins, then each probe's sums of gradients, Hessians and rows."""
     for batch in batches:
         block = Block.of(batch)
+        by_column = np.asfortranarray(block.x)
         for index, task in tasks.items():
-            margin = batch.column(f"margin{index}").to_numpy() + task.recent.output(block.x)
+            margin = batch.column(f"margin{index}").to_numpy() + task.recent.output(by_column)
             judged, trained = block.part == task.held_out, block.trains(task.held_out)
-            tally = _tally(margin[judged], block.label[judged], 1 - block.label[judged])
-
-            rows = Block(*(column[trained] for column in block))
-            p, weight = sigmoid(margin[trained]), task.weights[rows.label]
-            derivatives = _on_grid(np.array([weight * (p - rows.label), weight * p * (1 - p)]), _GRADIENT_GRID)
-            share = task.params.row_share
-            yield index, (tally, *(_node_sums(probe, rows, derivatives, share, bin_count) for probe in task.probes))
-
-
-def _node_sums(probe: _Probe, rows: Block, derivatives: np.ndarray, row_share: float, bin_count: int) -> np.ndarray:
-    slots = np.full(len(probe.shape.feature), -1)
-    slots[probe.nodes] = np.arange(len(probe.nodes))
-    slot = slots[probe.shape.descend(rows.x)]
-    chosen = np.flatnonzero((slot >= 0) & rows.chance(row_share, probe.row_salt))
-    if probe.closing:
-        shape, cells = (len(probe.nodes),), slot[chosen, None]
-    else:
-        shape, cells = (len(probe.nodes), bin_count), slot[chosen, None] * bin_count + rows.x[chosen]
-    weights = (*np.repeat(derivatives[:, chosen], cells.shape[1], axis=1), None)
+            statistics = [_tally(margin[judged], block.label[judged], 1 - block.label[judged])]
+
+            p, weight = sigmoid(margin), task.weights[block.label]
+            derivatives = _on_grid(np.array([weight * (p - block.label), weight * p * (1 - p)]), _GRADIENT_GRID)
+            for probe in task.probes:
+                slots = np.full(len(probe.shape.feature), -1)
+                slots[probe.nodes] = np.arange(len(probe.nodes))
+                slot = slots.take(probe.shape.descend(by_column))
+                rows = np.flatnonzero((slot >= 0) & trained & block.chance(task.params.row_share, probe.row_salt))
+                if probe.closing:
+                    shape, cells = (len(probe.nodes),), slot[rows, None]
+                else:
+                    shape, cells = (len(probe.nodes), bin_count), slot[rows, None] * bin_count + block.x[rows]
+                statistics.append(_cell_sums(cells, derivatives[:, rows], shape))
+            yield index, tuple(statistics)
+
+
+def _cell_sums(cells: np.ndarray, derivatives: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """Add each row's gradient, Hessian and a count of one to all of the cells that the row falls in."""
+    weights = (*(values.repeat(cells.shape[1]) for values in derivatives), None)
     return np.array([np.bincount(cells.ravel(), w, math.prod(shape)) for w in weights], dtype=float).reshape(3, *shape)
 
 

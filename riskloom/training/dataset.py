@@ -167,7 +167,7 @@ class TrainingSet:
 
 def partitions_for(rows: int) -> int:
     """A task's work falls with the number of partitions and the work of merging rises, hence the square root."""
-    return max(2, math.isqrt(rows // 750), math.ceil(rows / MAX_PARTITION_ROWS))
+    return max(1, math.isqrt(rows // 1300), math.ceil(rows / MAX_PARTITION_ROWS))
 
 
 def _identity() -> list[Column]:

@@ -14,7 +14,10 @@ from riskloom.training.spaces import Choice, Real, Sizes, Space, Whole
 
 @dataclass(frozen=True)
 class Family:
-    """``in_folds`` and ``in_search`` are the limits that replace the defaults in cross-validation and in a search."""
+    """``in_folds`` and ``in_search`` are the limits that replace the defaults in cross-validation and in a search.
+
+    A search fits ``trials_per_scan`` trials together: more where a scan is cheap beside the cost of starting it.
+    """
 
     name: str
     fit: Callable[[TrainingSet, Sequence[Fit]], list[Fitted]]
@@ -22,6 +25,7 @@ class Family:
     space: Space
     in_folds: Mapping[str, Any] = field(default_factory=dict)
     in_search: Mapping[str, Any] = field(default_factory=dict)
+    trials_per_scan: int = 5
 
     def params(self, *settings: Mapping[str, Any] | None) -> Any:
         """The defaults, overridden by each of ``settings`` in turn."""
@@ -38,6 +42,7 @@ _FAMILIES = (
         LogisticParams(),
         space={"c": Real(1e-4, 100, log=True), "penalty": Choice(("l1", "l2"))},
         in_search={"max_iterations": 1000},
+        trials_per_scan=10,
     ),
     Family(
         "forest",
@@ -50,6 +55,7 @@ _FAMILIES = (
             "min_leaf": Whole(1, 10),
             "max_features": Choice(("sqrt", "log2", "all")),
         },
+        trials_per_scan=1,
     ),
     Family(
         "boost_leaf",

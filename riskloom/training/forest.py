@@ -24,6 +24,9 @@ from riskloom.training.dataset import Fit, Fitted, TrainingSet
 # Weights on this grid add up exactly, so equally good splits tie the same way in whatever order sums arrive.
 _WEIGHT_GRID = 2.0**-20
 
+# Every partition sends a histogram for every node of every tree, which only this many rows can outweigh.
+_MIN_PARTITION_ROWS = 15_000
+
 _NODE_SCHEMA = (
     "treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>, rawCount: bigint, "
     "gain: double, leftChild: int, rightChild: int, "
@@ -55,6 +58,17 @@ def fit_forests(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
     return concurrently(data.spark, lambda fit: _fit_forest(data, fit), fits)
 
 
+class _Grown(RandomForestRegressionModel):
+    """PySpark builds a Python object for every tree of a new model, which takes longer than growing a small one."""
+
+    trees = ()
+
+
+class _Grower(RandomForestRegressor):
+    def _create_model(self, java_model) -> _Grown:
+        return _Grown(java_model)
+
+
 def _fit_forest(data: TrainingSet, fit: Fit) -> Fitted:
     params, profile = fit.params, data.profile(fit.held_out)
     weights = np.rint(profile.balanced_weights() / _WEIGHT_GRID) * _WEIGHT_GRID if params.balanced else np.ones(2)
@@ -63,16 +77,18 @@ def _fit_forest(data: TrainingSet, fit: Fit) -> Fitted:
         F.col("label").cast("double"),
         F.lit(weights.tolist())[F.col("label")].alias("weight"),
     )
-    grown = RandomForestRegressor(
+    partitions = math.ceil(data.sizes["train"] / _MIN_PARTITION_ROWS)
+    grown = _Grower(
         weightCol="weight",
         numTrees=params.trees,
         maxDepth=params.max_depth,
         minInstancesPerNode=params.min_leaf,
         featureSubsetStrategy=str(params.features_per_split(len(data.features))),
         maxBins=params.bins,
+        maxMemoryInMB=min(max(data.partition_rows // 1000, 64), 256),
         cacheNodeIds=True,
         seed=params.seed,
-    ).fit(rows)
+    ).fit(rows.coalesce(partitions))
     return Fitted(Ensemble(_read_trees(data.spark, grown, params.min_split), averaged=True))
 
 

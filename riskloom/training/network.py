@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,6 @@ import pyarrow as pa
 
 from riskloom.conventions import SEED
 from riskloom.models.predictors import Network, activate, sigmoid
-from riskloom.runtime import concurrently
 from riskloom.training.dataset import Block, Fit, Fitted, Profile, TrainingSet
 from riskloom.training.passes import run_pass
 
@@ -26,7 +25,6 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 # Large partitions take larger mini-batches, so that their weights do not drift far apart before they are averaged.
 _MAX_STEPS_PER_EPOCH = 500
-_FITS_PER_SCAN = 8
 
 
 @dataclass(frozen=True)
@@ -50,9 +48,12 @@ class NetworkParams:
 
 
 def fit_networks(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
-    """Train all fits, several to a scan, and keep each one's weights of least held-out loss."""
+    """Train all fits in shared scans, and keep each one's weights of least held-out loss."""
     learners = [_Learner(fit, data) for fit in fits]
-    concurrently(data.spark, partial(_train_together, data), batched(learners, _FITS_PER_SCAN))
+    while epochs := {index: learner.epoch for index, learner in enumerate(learners) if not learner.done}:
+        size = sum(epoch.state.nbytes for epoch in epochs.values())
+        for index, statistics in run_pass(data.train, data.partitions, partial(_run_epochs, epochs), size).items():
+            learners[index].advance(*statistics)
     return [learner.result() for learner in learners]
 
 
@@ -165,13 +166,6 @@ class _Replica:
         weights -= rate * mean / (np.sqrt(square) + _EPSILON)
 
 
-def _train_together(data: TrainingSet, team: Sequence[_Learner]) -> None:
-    while epochs := {index: learner.epoch for index, learner in enumerate(team) if not learner.done}:
-        size = sum(epoch.state.nbytes for epoch in epochs.values())
-        for index, statistics in run_pass(data.train, data.partitions, partial(_run_epochs, epochs), size).items():
-            team[index].advance(*statistics)
-
-
 def _run_epochs(epochs: dict[int, _Epoch], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
     replicas = {index: _Replica(epoch) for index, epoch in epochs.items()}
     for block in map(Block.of, batches):

@@ -45,12 +45,15 @@ def run_pass(
     what ``finish`` makes of them comes back. Merging follows partition order, so sums repeat to the last bit.
     """
 
+    has_nothing_to_merge = partitions == 1
+
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for fit, statistics in measure(batches):
             totals[fit] = merge(totals[fit], statistics) if fit in totals else statistics
         for fit, statistics in totals.items():
-            yield _pack(fit, TaskContext.get().partitionId(), statistics)
+            result = finish(fit, statistics) if has_nothing_to_merge else statistics
+            yield _pack(fit, TaskContext.get().partitionId(), result)
 
     def merge_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         [(fit, statistics)] = _merged(group, merge).items()
@@ -61,6 +64,8 @@ def run_pass(
         return pa.table(_pack(fit, 0, finish(fit, statistics)))
 
     partials = rows.mapInArrow(measure_partition, _PARTIALS)
+    if has_nothing_to_merge:
+        return _merged(partials.toArrow(), merge)
     while partitions > FAN_IN and partitions * statistics_bytes > COLLECTED_BYTES:
         partials = partials.groupBy("fit", F.floor(F.col("origin") / FAN_IN)).applyInArrow(merge_group, _PARTIALS)
         partitions = math.ceil(partitions / FAN_IN)
