@@ -20,7 +20,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
             signature = inspect.signature(function)
-            is_job = list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+            takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
+            is_job = takes_data and signature.return_annotation is DataFrame
             if is_job and function.__module__ == found.name and not name.startswith("_"):
                 jobs[name] = function
     return jobs

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.conventions import LABEL
+from riskloom.conventions import LABEL, SEED
 from riskloom.functions.decisions import DEFAULT_COSTS, Costs
 from riskloom.models.model import Model
 from riskloom.models.scoring import decide_with_each, staged_margins
@@ -16,9 +16,12 @@ from riskloom.operators.metrics import (
     outcomes_of_table,
     score_table,
 )
-from riskloom.operators.ordering import range_cuts
+from riskloom.operators.ordering import even_cuts, ranges_needed
 from riskloom.runtime import cached, collect_bounded, small_frame
 
+# The applications whose margins show where to divide the sort of all margins.
+_PILOT_ROWS = 20_000
+
 
 def compare_models(rows: DataFrame, models: Sequence[Model], costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Each model's AUC and average precision, and its outcomes at its own threshold, ranked by rising cost."""
@@ -50,9 +53,14 @@ def compare_models(rows: DataFrame, models: Sequence[Model], costs: Costs = DEFA
 def auc_by_round(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """The exact ``auc`` of boosted models after each ``boost_round``, counted from 1."""
     by = ["model_id", "boost_round"]
+    size, curves = rows.count(), sum(len(model.predictor.trees) for model in models)
+    pilot = staged_margins(rows.sample(_PILOT_ROWS / max(size, _PILOT_ROWS), SEED), models, LABEL)
+    ranges = ranges_needed(rows.sparkSession, size * curves, size)
+    cuts = even_cuts(pilot, "score", min(size, _PILOT_ROWS) * curves, ranges)
+
     margins = staged_margins(rows, models, LABEL)
     counts = margins.groupBy(*by, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    return accumulate_counts(counts, by, range_cuts(margins, "score")).groupBy(*by).agg(auc_of_table().alias("auc"))
+    return accumulate_counts(counts, by, cuts).groupBy(*by).agg(auc_of_table().alias("auc"))
 
 
 def stop_early(aucs: DataFrame, patience: int) -> DataFrame:

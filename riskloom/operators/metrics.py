@@ -38,7 +38,7 @@ def score_table(scored: DataFrame, by: Sequence[str], cuts: Sequence[float] | No
 
     ``tp`` and ``fp`` count the rows that score at least as high. Pass ``cuts`` to reuse :func:`range_cuts`.
     """
-    return accumulate_counts(score_counts(scored, by), by, range_cuts(scored, "score") if cuts is None else cuts)
+    return accumulate_counts(score_counts(scored, by), by, range_cuts(scored, "score", by) if cuts is None else cuts)
 
 
 def auc_of_table() -> Column:

@@ -11,21 +11,40 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.runtime import checkpoint
+from riskloom.conventions import SEED
+from riskloom.functions.columns import quoted
+from riskloom.runtime import checkpoint, collect_bounded
 
 _RANGE = "_range"
 _OPENING = "_opening"
-_RANGES_PER_TASK = 4
 
+# A range holds a quarter of a shuffle task's fair share of the rows, within these bounds.
+_MIN_RANGE_ROWS = 20_000
+_MAX_RANGE_ROWS = 5_000_000
+_MAX_RANGES = 100_000
+_SAMPLES_PER_RANGE = 20
 
-def range_cuts(rows: DataFrame, column: str) -> list[float]:
-    """Values that cut a numeric column into ranges of about equal size, a few for each shuffle task.
 
-    The cuts follow the data, so values that crowd into a narrow band are spread as well as any others.
-    """
-    ranges = _RANGES_PER_TASK * _shuffle_tasks(rows.sparkSession)
-    shares = [step / ranges for step in range(1, ranges)]
-    return sorted({cut + 0.0 for cut in rows.approxQuantile(column, shares, 0.5 / ranges) if math.isfinite(cut)})
+def range_cuts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> list[float]:
+    """Values that cut a numeric column into ranges of about equal size; none if every group fits in one range."""
+    total, largest = rows.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
+    return even_cuts(rows, column, total, ranges_needed(rows.sparkSession, total or 0, largest or 0))
+
+
+def ranges_needed(spark: SparkSession, total: int, largest_group: int) -> int:
+    """Into how many ranges ``total`` rows must be cut so that no task gets too many of one group."""
+    range_rows = min(max(total / _shuffle_tasks(spark) / 4, _MIN_RANGE_ROWS), _MAX_RANGE_ROWS)
+    return 1 if largest_group <= range_rows else min(math.ceil(total / range_rows), _MAX_RANGES)
+
+
+def even_cuts(rows: DataFrame, column: str, total: int, ranges: int) -> list[float]:
+    """Cuts read off a bounded sample of about ``total`` rows, so values in a narrow band are spread as well as any."""
+    if ranges < 2:
+        return []
+    size = _SAMPLES_PER_RANGE * ranges + 1000
+    sample = collect_bounded(rows.select(column).sample(min(size / total, 1.0), SEED), 2 * size, "sampled values")
+    values = sorted(row[column] + 0.0 for row in sample if math.isfinite(row[column]))
+    return sorted({values[step * len(values) // ranges] for step in range(1, ranges) if values})
 
 
 def running_totals(
@@ -41,10 +60,15 @@ def running_totals(
     ``rows`` has one row per group and value. ``cuts`` come from :func:`range_cuts` and only divide the work: the
     result is the same for any cuts.
     """
-    splits = [-math.inf, *(cuts or [0.0]), math.inf]
-    ranged = Bucketizer(splits=splits, inputCol=value, outputCol=_RANGE).transform(rows)
+    order = F.desc(value) if descending else F.asc(value)
+    if not cuts:
+        group = Window.partitionBy(*by).orderBy(order)
+        frames = {"running": Window.currentRow, "total": Window.unboundedFollowing}
+        spans = {kind: group.rowsBetween(Window.unboundedPreceding, end) for kind, end in frames.items()}
+        return rows.withColumns({f"{m}_{kind}": F.sum(m).over(span) for kind, span in spans.items() for m in measures})
+    ranged = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=value, outputCol=_RANGE).transform(rows)
     ranged = ranged.withColumn(_RANGE, F.col(_RANGE).cast("int") * (-1 if descending else 1))
-    return _accumulate(ranged, by, [F.desc(value) if descending else F.asc(value)], measures)
+    return _accumulate(ranged, by, [order], measures)
 
 
 def rank_within(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -97,7 +121,7 @@ def _accumulate(ranged: DataFrame, by: Sequence[str], order: Sequence[Column], m
             *(F.sum(name).over(earlier).alias(name) for name in measures),
         )
     )
-    so_far = Window.partitionBy(*by, _RANGE).orderBy(F.desc(_OPENING), *order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(_RANGE, *by).orderBy(F.desc(_OPENING), *order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {f"{name}_running": F.sum(name).over(so_far) for name in measures}
     totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in measures}
     return (
@@ -105,5 +129,5 @@ def _accumulate(ranged: DataFrame, by: Sequence[str], order: Sequence[Column], m
         .unionByName(openings, allowMissingColumns=True)
         .withColumns(sums | totals)
         .where(~F.col(_OPENING))
-        .drop(_OPENING, _RANGE)
+        .select(*map(quoted, ranged.drop(_RANGE).columns), *sums, *totals)
     )

@@ -2,31 +2,40 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.conventions import SEED
 from riskloom.functions.columns import constant_array, quoted
 from riskloom.operators.ordering import range_cuts, running_totals
 from riskloom.runtime import cached, collect_bounded
 
 QUARTILES = (0.25, 0.5, 0.75)
+PILOT_ROWS = 100_000
 
 
 def exact_quantiles(
-    rows: DataFrame, features: Sequence[str], shares: Sequence[float] = QUARTILES
+    rows: DataFrame, features: Sequence[str], shares: Sequence[float] = QUARTILES, pilot_rows: int = PILOT_ROWS
 ) -> dict[str, list[float]]:
     """Each feature's quantiles, interpolated linearly between neighbouring values; none for an empty table.
 
-    Unlike Spark's ``percentile``, this never gathers a feature's values in one task.
+    Unlike Spark's ``percentile``, this never gathers a feature's values in one task. On a large table a pilot sample
+    first brackets each quantile. Values between the brackets then only need counting, so they collapse before the
+    shuffle. Should a quantile turn out to lie outside its bracket, all values are ranked instead.
     """
-    with cached(_stack(rows, features).groupBy("index", "value").agg(F.count("*").alias("rows"))) as counts:
-        ranked = running_totals(counts, ["index"], "value", ["rows"], range_cuts(counts, "value"))
-        first, last = F.col("rows_running") - F.col("rows"), F.col("rows_running") - 1
-        positions = F.array(*((F.col("rows_total") - 1) * share for share in shares))
-        neighbours = ranked.where(F.exists(positions, lambda at: (first <= F.ceil(at)) & (last >= F.floor(at))))
-        found = collect_bounded(neighbours, 2 * len(shares) * len(features), "values next to a quantile")
+    values, found = _stack(rows, features), None
+    if (total := rows.count()) > 4 * pilot_rows:
+        brackets = _brackets(rows.sample(pilot_rows / total, SEED), features, shares, 3 / math.sqrt(pilot_rows))
+        found = _values_beside_quantiles(_collapse_between(values, brackets), len(features), shares)
+        if not all(any(low <= row["value"] <= high for low, high in brackets[row["index"]]) for row in found):
+            found = None
+    if found is None:
+        found = _values_beside_quantiles(values, len(features), shares)
 
     by_feature = defaultdict(list)
     for row in sorted(found, key=lambda row: row["value"]):
@@ -96,6 +105,40 @@ def _stack(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.selectExpr(f"posexplode(array({values})) AS (index, value)").dropna()
 
 
+def _brackets(pilot: DataFrame, features: Sequence[str], shares: Sequence[float], margin: float) -> list[list[tuple]]:
+    """Per feature, a ``(low, high)`` pair around each quantile of the pilot sample, in rising order."""
+    ends = [min(max(share + side * margin, 0.0), 1.0) for share in sorted(shares) for side in (-1, 1)]
+    sketched = _stack(pilot, features).groupBy("index").agg(F.percentile_approx("value", ends, 1000).alias("ends"))
+    found = {row["index"]: row["ends"] for row in collect_bounded(sketched, len(features), "features")}
+    return [list(batched(found.get(index, [0.0] * len(ends)), 2)) for index in range(len(features))]
+
+
+def _collapse_between(values: DataFrame, brackets: list[list[tuple]]) -> DataFrame:
+    """Replace all values of a gap beside the brackets by one stand-in from that gap, which keeps every rank."""
+    stand_ins = [
+        [math.nextafter(own[0][0], -math.inf), *(math.nextafter(high, math.inf) for _, high in own)] for own in brackets
+    ]
+
+    def per_feature(numbers: Iterable[float]) -> Column:
+        return constant_array(numbers, "double")[F.col("index")]
+
+    value, collapsed = F.col("value"), per_feature(own[0] for own in stand_ins)
+    for step in range(len(brackets[0])):
+        low, gap = per_feature(own[step][0] for own in brackets), per_feature(own[step + 1] for own in stand_ins)
+        collapsed = F.when(value >= low, F.least(value, gap)).otherwise(collapsed)
+    return values.withColumn("value", collapsed)
+
+
+def _values_beside_quantiles(values: DataFrame, features: int, shares: Sequence[float]) -> list[dict]:
+    """The distinct values on either side of each quantile's position, with their running and total counts."""
+    with cached(values.groupBy("index", "value").agg(F.count("*").alias("rows"))) as counts:
+        ranked = running_totals(counts, ["index"], "value", ["rows"], range_cuts(counts, "value", ["index"]))
+        first, last = F.col("rows_running") - F.col("rows"), F.col("rows_running") - 1
+        positions = [(F.col("rows_total") - 1) * share for share in shares]
+        beside = reduce(or_, ((first <= F.ceil(at)) & (last >= F.floor(at)) for at in positions))
+        return collect_bounded(ranked.where(beside), 2 * len(shares) * features, "values next to a quantile")
+
+
 def _interpolate(neighbours: Sequence[dict], share: float) -> float:
     position = (neighbours[0]["rows_total"] - 1) * share
     below, above = (

@@ -7,22 +7,33 @@ that it can cause, so the scores themselves are looked at again only where the g
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import ratio_or_zero
-from riskloom.functions.decisions import DEFAULT_COSTS, Costs
+from riskloom.functions.decisions import Costs
 from riskloom.operators.metrics import accumulate_counts, auc_of_table, average_precision_of_table, score_table
 from riskloom.operators.ordering import range_cuts
 from riskloom.operators.thresholds import cheapest_points
 from riskloom.runtime import broadcast_if_small, checkpoint
 
-GRID_CELLS = 1 << 14
+GRID_CELLS = 4096
 
 _MAX_PUSHED_RANGES = 100
 
 
+class Slack(NamedTuple):
+    """By how much a threshold's cost may exceed the least: a share of that cost, plus an amount."""
+
+    relative: float = 0.0
+    absolute: float = 0.0
+
+
+NO_SLACK = Slack()
+
+
 def as_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Scored rows as counts, ``pos`` and ``neg``, of one row each."""
     label = F.col("label").cast("bigint")
@@ -70,54 +81,49 @@ def estimate_ranking_quality(
     return close.unionByName(score_table(remaining, by).groupBy(*by).agg(*measures))
 
 
-def nearly_optimal_threshold(
-    scored: DataFrame,
-    by: Sequence[str],
-    costs: Costs = DEFAULT_COSTS,
-    relative_slack: float = 0.01,
-    absolute_slack: float = 5.0,
+def search_thresholds(
+    scored: DataFrame, by: Sequence[str], scenarios: Sequence[Costs], slack: Slack = NO_SLACK
 ) -> DataFrame:
-    """A threshold per group whose cost is within the two slacks of the least, with its exact outcome counts."""
+    """Each group's cheapest threshold under each of the costs, with its exact outcome counts.
+
+    This suits a few large groups: it scans the scores at most twice and sorts only those near the best thresholds.
+    """
     counts = as_counts(scored, by)
-    grid = checkpoint(score_grid(counts, by))
-    return refine_threshold(grid, counts, by, costs, relative_slack, absolute_slack)
+    return refine_thresholds(checkpoint(score_grid(counts, by)), counts, by, scenarios, slack)
 
 
-def refine_threshold(
-    grid: DataFrame,
-    counts: DataFrame,
-    by: Sequence[str],
-    costs: Costs = DEFAULT_COSTS,
-    relative_slack: float = 0.0,
-    absolute_slack: float = 0.0,
+def refine_thresholds(
+    grid: DataFrame, counts: DataFrame, by: Sequence[str], scenarios: Sequence[Costs], slack: Slack = NO_SLACK
 ) -> DataFrame:
-    """Each group's cheapest threshold, from its ``grid`` and only that band of ``counts`` in which it may lie.
+    """Each group's cheapest thresholds, from its ``grid`` and only those bands of ``counts`` in which they may lie.
 
-    The band reaches the scan as a filter on ``score``. Without slack the result is exact.
+    The bands reach the scan as a filter on ``score``.
     """
     table = _grid_table(grid, by)
-    band = _contested_band(table, by, costs, relative_slack, absolute_slack)
-    if band is not None:
-        inside = counts.where(band)
-        exact = inside.groupBy(*by, "score").agg(*_summed_counts())
-        table = accumulate_counts(exact.unionByName(grid.where(~band).drop("highest")), by, range_cuts(inside, "score"))
-    return cheapest_points(table, by, [costs]).drop("fn_cost", "fp_cost")
+    bands = _contested_bands(table, by, scenarios, slack)
+    if bands is not None:
+        inside = counts.where(bands)
+        refined = inside.groupBy(*by, "score").agg(*_summed_counts()).unionByName(grid.where(~bands).drop("highest"))
+        table = accumulate_counts(refined, by, range_cuts(inside, "score", by))
+    return cheapest_points(table, by, scenarios)
 
 
-def _contested_band(
-    table: DataFrame, by: Sequence[str], costs: Costs, relative_slack: float, absolute_slack: float
-) -> Column | None:
+def _contested_bands(table: DataFrame, by: Sequence[str], scenarios: Sequence[Costs], slack: Slack) -> Column | None:
     """A filter for the cells that might hide a cheaper threshold than any cell's edge, or ``None`` if none might."""
     misses = F.col("positives") - F.col("tp")
-    cheapest_edge = F.min(costs.of(misses, F.col("fp"))).over(Window.partitionBy(*by))
-    # At best, a threshold inside a cell catches all of the cell's positives and none of its negatives.
-    best_inside = costs.of(misses, F.col("fp") - F.col("neg"))
+
+    def is_contested(costs: Costs) -> Column:
+        cheapest_edge = F.min(costs.of(misses, F.col("fp"))).over(Window.partitionBy(*by))
+        # At best, a threshold inside a cell catches all of the cell's positives and none of its negatives.
+        best_inside = costs.of(misses, F.col("fp") - F.col("neg"))
+        return _is_mixed() & (best_inside * (1 + slack.relative) + slack.absolute <= cheapest_edge)
+
     bands = (
-        table.withColumn("cheapest_edge", cheapest_edge)
-        .where(_is_mixed() & (best_inside * (1 + relative_slack) + absolute_slack <= F.col("cheapest_edge")))
-        .groupBy(*by)
+        table.withColumn("verdicts", F.array(*map(is_contested, scenarios)))
+        .select(*by, "score", "highest", F.posexplode("verdicts").alias("scenario", "is_contested"))
+        .where("is_contested")
+        .groupBy(*by, "scenario")
         .agg(F.min("score").alias("low"), F.max("highest").alias("high"))
-        .dropna(subset=["low"])
         .take(_MAX_PUSHED_RANGES + 1)
     )
     if len(bands) > _MAX_PUSHED_RANGES:
@@ -131,17 +137,7 @@ def _contested_band(
 
 def _grid_table(grid: DataFrame, by: Sequence[str]) -> DataFrame:
     """A grid as a score table. A group has at most ``GRID_CELLS + 1`` rows, so a plain window will do."""
-    group = Window.partitionBy(*by).orderBy(F.desc("score"))
-    so_far = group.rowsBetween(Window.unboundedPreceding, 0)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return grid.withColumns(
-        {
-            "tp": F.sum("pos").over(so_far),
-            "fp": F.sum("neg").over(so_far),
-            "positives": F.sum("pos").over(whole),
-            "negatives": F.sum("neg").over(whole),
-        }
-    )
+    return accumulate_counts(grid, by, cuts=[])
 
 
 def _is_mixed() -> Column:

@@ -95,15 +95,17 @@ def optimal_threshold_approx(
     spark: SparkSession, data_dir: str, fn_cost: float = DEFAULT_COSTS.fn, fp_cost: float = DEFAULT_COSTS.fp
 ) -> DataFrame:
     """Find a threshold for each family that costs at most 1% plus 5 more than the cheapest, without a sort."""
-    return score_grid.nearly_optimal_threshold(_scores(spark, data_dir), _FAMILY, Costs(fn_cost, fp_cost))
+    slack = score_grid.Slack(relative=0.01, absolute=5.0)
+    found = score_grid.search_thresholds(_scores(spark, data_dir), _FAMILY, [Costs(fn_cost, fp_cost)], slack)
+    return found.drop("fn_cost", "fp_cost")
 
 
 def threshold_by_cost_ratio(
     spark: SparkSession, data_dir: str, fn_costs: Sequence[int] = (1, 2, 5, 10, 20)
 ) -> DataFrame:
     """Show how each family's best threshold and refusal rate move as a missed default gets dearer."""
-    table = metrics.score_table(_scores(spark, data_dir), _FAMILY)
-    return thresholds.cheapest_points(table, _FAMILY, [Costs(int(fn_cost), 1) for fn_cost in fn_costs]).select(
+    scenarios = [Costs(int(fn_cost), 1) for fn_cost in fn_costs]
+    return score_grid.search_thresholds(_scores(spark, data_dir), _FAMILY, scenarios).select(
         *_FAMILY,
         F.col("fn_cost").cast("int"),
         "threshold",
@@ -129,7 +131,7 @@ def select_and_threshold(
 ) -> DataFrame:
     """Pick each experiment's best family, find its cheapest threshold, and write one JSON line per experiment."""
     scores = _scores(spark, data_dir)
-    cuts = range_cuts(scores, "score")
+    cuts = range_cuts(scores, "score", _MODEL)
     best = _ranked_families(scores, cuts).where("position = 1").select(*_MODEL, F.col("mean_auc").alias("cv_auc"))
     chosen = scores.join(broadcast_if_small(best), list(_MODEL))
     summaries = thresholds.optimal_threshold(chosen, best.columns, Costs(fn_cost, fp_cost), cuts).select(

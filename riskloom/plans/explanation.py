@@ -75,7 +75,8 @@ def shap_local(
 def shap_waterfall(spark: SparkSession, data_dir: str, family: str = "logistic") -> DataFrame:
     """Lay out, for each new application, the steps from the model's base value to its own output."""
     model = _latest(spark, data_dir, family)
-    return attributions.waterfall(attributions.attribute(_new_applications(spark, data_dir), model, [KEY]), model, [KEY])
+    attributed = attributions.attribute(_new_applications(spark, data_dir), model, [KEY])
+    return attributions.waterfall(attributed, model, [KEY])
 
 
 def shap_global_importance(

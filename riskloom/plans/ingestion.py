@@ -17,8 +17,9 @@ from riskloom.operators.ingestion import (
 )
 from riskloom.operators.preparation import Preparation
 from riskloom.operators.sampling import stratified_split
-from riskloom.runtime import cached, collect_bounded, concurrently, new_folder, small_frame, union_all
+from riskloom.runtime import cached, collect_bounded, concurrently, small_frame, union_all
 from riskloom.sources.csv_delivery import EXPECTED_TABLES, column_names, headers_of, lay_out, open_delivery, records_of
+from riskloom.sources.files import scratch_folder
 from riskloom.sources.output import Output
 from riskloom.sources.tables import APPLICATION_COLUMNS, read_table
 
@@ -36,9 +37,9 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the delivered lines into CSV files and load the expected tables from them."""
     lines = read_table(spark, data_dir, "csv_lines").where(F.col("table_name").isin(*EXPECTED_TABLES))
-    delivery = new_folder(spark, "delivery")
-    lay_out(lines, delivery)
-    return load_csv_folder(spark, delivery, output_dir)
+    with scratch_folder(spark) as folder:
+        lay_out(lines, f"{folder}/delivery")
+        return load_csv_folder(spark, f"{folder}/delivery", output_dir)
 
 
 def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.conventions import KEY, LABEL
 from riskloom.functions.features import AFFORDABILITY_FEATURES, MISSING_NUMBER, TENURE_FEATURES

@@ -149,7 +149,8 @@ def retune_deployed_thresholds(
     scored = decisions.select(
         "request_id", "deployment", F.col(LABEL).alias("label"), "score", F.col("threshold").alias("saved_threshold")
     )
-    review = review_thresholds(checkpoint(scored.distinct().drop("request_id")), ["deployment"], Costs(fn_cost, fp_cost))
+    once_each = checkpoint(scored.distinct().drop("request_id"))
+    review = review_thresholds(once_each, ["deployment"], Costs(fn_cost, fp_cost))
     return review.withColumnRenamed("cases", "labelled_requests")
 
 

@@ -78,7 +78,12 @@ def stream_optimal_threshold(
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None, batches: int, table: str, query: Callable[..., StreamJob]
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    batches: int,
+    table: str,
+    query: Callable[..., StreamJob],
 ) -> DataFrame:
     folder = Output(spark, output_dir).folder
     rows = read_table(spark, data_dir, table)

@@ -10,7 +10,9 @@ from riskloom.operators import runs
 from riskloom.sources.tables import read_table
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, metric_name: str = "auc", ascending: bool = False) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, metric_name: str = "auc", ascending: bool = False
+) -> DataFrame:
     """Rank each experiment's models by a metric of their most recent training run."""
     return runs.leaderboard(read_table(spark, data_dir, "experiment_runs"), metric_name, ascending)
 

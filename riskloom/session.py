@@ -1,16 +1,15 @@
-"""A Spark session with the settings that the jobs are tuned for. Any other session works too."""
+"""The Spark settings that the jobs are tuned for. A setting that the user has made always wins."""
 
 from collections.abc import Mapping
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that can only be made before a session starts.
+STARTUP_DEFAULTS = {
+    "spark.app.name": "riskloom",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Training runs hundreds of short Python stages; these two cut the fixed cost of each.
@@ -18,10 +17,33 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that a running session still takes.
+SQL_DEFAULTS = {
+    # The JVM never compiles a longer method, and preparing all features in one would run eight times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split the hot keys of a shuffle join even if that takes another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams remember every id that they have seen, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, ``spark-submit`` decides where it runs."""
-    conf = SparkConf().setAppName("riskloom").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    conf = SparkConf().setAll(list((settings or {}).items()))
+    for key, value in STARTUP_DEFAULTS.items():
+        conf.setIfMissing(key, value)
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    return with_sql_defaults(SparkSession.builder.config(conf=conf).getOrCreate())
+
+
+def with_sql_defaults(spark: SparkSession) -> SparkSession:
+    """Make those of ``SQL_DEFAULTS`` that the session has left unset."""
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -1,10 +1,14 @@
 """Listing folders and keeping small JSON documents on whatever file system Spark is configured for."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from riskloom.runtime import new_folder
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,6 +29,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for files that are needed only inside the block, and removed with it afterwards."""
+    folder = new_folder(spark, "scratch")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def write_document(spark: SparkSession, path: str, content: Any) -> None:
     """Write ``content`` as one JSON file."""
     file_system, location = _locate(spark, path)

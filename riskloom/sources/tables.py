@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.features import DERIVED_FEATURES
+from riskloom.session import with_sql_defaults
 from riskloom.sources import files
 
 # The fields of an application form, in table order.
@@ -70,10 +71,12 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, or raise ``FileNotFoundError`` naming what is absent."""
+    """Read ``<data_dir>/<name>.parquet``, or raise ``FileNotFoundError`` naming what is absent.
+
+    Every job starts here, so this is also where a caller's session gets the library's SQL defaults.
+    """
     path = f"{data_dir}/{name}.parquet"
     if not files.exists(spark, path):
         absent = f"table {name} is not in" if files.exists(spark, str(data_dir)) else "there is no data folder"
         raise FileNotFoundError(f"{absent} {data_dir}")
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(path)
+    return with_sql_defaults(spark).read.load(path, "parquet", SCHEMAS.get(name))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.session import with_sql_defaults
 from riskloom.sources.versioned import VersionedTable
 
 MAX_BATCH_BYTES = 256 << 30
@@ -27,14 +28,16 @@ class StreamJob:
 
 def read_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder. A backlog is worked off in batches of bounded size."""
-    return spark.readStream.load(folder, "parquet", schema, recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
+    reader = with_sql_defaults(spark).readStream.schema(schema)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES).parquet(folder)
 
 
 def for_each_batch(
     stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that hands every batch to ``process``, which must give the same result if a batch is repeated."""
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(process)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.foreachBatch(process)
 
 
 def upsert_changes(aggregate: DataFrame, folder: str, name: str, keys: Sequence[str]) -> StreamJob:

@@ -12,13 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.conventions import SEED
 from riskloom.models.predictors import Ensemble, Tree
 from riskloom.models.scoring import INPUTS
-from riskloom.runtime import concurrently, new_folder
+from riskloom.runtime import concurrently
+from riskloom.sources.files import scratch_folder
 from riskloom.training.dataset import Fit, Fitted, TrainingSet
 
 # Weights on this grid add up exactly, so equally good splits tie the same way in whatever order sums arrive.
@@ -44,6 +45,7 @@ class ForestParams:
     min_leaf: int = 1
     max_features: str | float = "sqrt"
     balanced: bool = True
+    bootstrap: bool = True
     bins: int = 32
     seed: int = SEED
 
@@ -84,22 +86,23 @@ def _fit_forest(data: TrainingSet, fit: Fit) -> Fitted:
         maxDepth=params.max_depth,
         minInstancesPerNode=params.min_leaf,
         featureSubsetStrategy=str(params.features_per_split(len(data.features))),
+        bootstrap=params.bootstrap,
         maxBins=params.bins,
         maxMemoryInMB=min(max(data.partition_rows // 1000, 64), 256),
         cacheNodeIds=True,
         seed=params.seed,
     ).fit(rows.coalesce(partitions))
-    return Fitted(Ensemble(_read_trees(data.spark, grown, params.min_split), averaged=True))
+    # The saved form is MLlib's only bulk view of the nodes.
+    with scratch_folder(data.spark) as folder:
+        grown.save(f"{folder}/forest")
+        nodes = data.spark.read.schema(_NODE_SCHEMA).parquet(f"{folder}/forest/data")
+        return Fitted(Ensemble(_read_trees(nodes, params.min_split), averaged=True))
 
 
-def _read_trees(spark: SparkSession, grown: RandomForestRegressionModel, min_split: int) -> tuple[Tree, ...]:
-    """The trees of a fitted forest, read from its saved form, which is MLlib's only bulk view of the nodes."""
-    folder = new_folder(spark, "forest")
-    grown.save(folder)
+def _read_trees(nodes: DataFrame, min_split: int) -> tuple[Tree, ...]:
+    """The trees in MLlib's table of nodes."""
     table = (
-        spark.read.schema(_NODE_SCHEMA)
-        .parquet(f"{folder}/data")
-        .select("treeID", "nodeData.*")
+        nodes.select("treeID", "nodeData.*")
         .select(
             "treeID",
             "id",
@@ -118,10 +121,18 @@ def _read_trees(spark: SparkSession, grown: RandomForestRegressionModel, min_spl
     )
     roots = np.flatnonzero(table["id"].to_numpy() == 0)[1:]
     columns = (np.split(table[name].to_numpy(), roots) for name in table.column_names[2:])
-    return tuple(_reachable_tree(*nodes) for nodes in zip(*columns))
-
-
-def _reachable_tree(feature, cut, low, high, leaf, cover, gain) -> Tree:
+    return tuple(_reachable_tree(*fields) for fields in zip(*columns))
+
+
+def _reachable_tree(
+    feature: np.ndarray,
+    cut: np.ndarray,
+    low: np.ndarray,
+    high: np.ndarray,
+    leaf: np.ndarray,
+    cover: np.ndarray,
+    gain: np.ndarray,
+) -> Tree:
     """Drop the nodes below those that were too small to split, a limit that MLlib does not have."""
     is_split = feature >= 0
     children = np.where(is_split[:, None], np.column_stack([low, high]), np.arange(len(feature))[:, None])

@@ -9,7 +9,19 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from riskloom.runtime import small_frame
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+    return small_frame(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
+
+
+def column(rows: DataFrame, name: str) -> list:
+    return rows.toArrow()[name].to_pylist()
 
 
 def records(rows: DataFrame) -> list[dict]:
