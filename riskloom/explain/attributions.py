@@ -132,7 +132,18 @@ def mean_absolute_attributions(rows: DataFrame, models: Sequence[Model], max_set
     )
 
 
-def side_by_side(importances: DataFrame, families: Sequence[str]) -> DataFrame:
+def mean_routed_attributions(rows: DataFrame, models: Sequence[Model], by: str) -> DataFrame:
+    """The mean absolute Shapley value per group and ``feature``, each row under the model its ``model_id`` names."""
+    parts = (by_input(attribute(rows.where(F.col("model_id") == m.model_id), m, [by]), m, [by]) for m in models)
+    no_rows = rows.select(by, F.lit("").alias("feature"), F.lit(0.0).alias("phi")).limit(0)
+    return (
+        union_all([no_rows, *(part.select(*no_rows.columns) for part in parts)])
+        .groupBy(by, "feature")
+        .agg(F.count("*").alias("row_count"), F.avg(F.abs("phi")).alias("importance"))
+    )
+
+
+def family_columns(importances: DataFrame, families: Sequence[str]) -> DataFrame:
     """One row per feature and one column per family, with 0 where a family does not read the feature."""
     return importances.groupBy("feature").pivot("family", list(families)).sum("importance").fillna(0.0)
 

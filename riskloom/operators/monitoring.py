@@ -27,24 +27,19 @@ def call_shapes(rows: Column, features: int, family: Column) -> dict[str, Column
 def call_records(served: DataFrame, features: int) -> DataFrame:
     """One log record per call from served requests, which carry their model's ``family``.
 
-    A request that was delivered twice counts once. Outcomes are listed only if all of the call's are known.
+    A request that was delivered twice counts once. Outcomes are listed only if all of the call's are known, and are
+    gathered only then, so any other call reduces to a few numbers however many requests it holds.
     """
     requests = served.select("request_id", *CALL_KEYS, "family", "called_at", "metadata", LABEL).distinct()
-    known_outcome = F.when(F.col(LABEL).isin(0, 1), F.struct("request_id", LABEL))
     calls = requests.groupBy(*CALL_KEYS).agg(
         F.count("*").alias("size"),
         F.min("called_at").alias("called_at"),
         F.min_by(F.struct("metadata", "family"), "request_id").alias("first"),
-        F.collect_list(known_outcome).alias("outcomes"),
     )
     shapes = call_shapes(F.col("size"), features, F.col("first.family"))
-    return calls.withColumns(shapes).select(
-        *CALL_KEYS,
-        "called_at",
-        *shapes,
-        F.coalesce("first.metadata", F.lit("{}")).alias("metadata"),
-        F.when(F.size("outcomes") == F.col("size"), F.sort_array("outcomes")[LABEL]).alias("true_labels"),
-    )
+    metadata = F.coalesce("first.metadata", F.lit("{}")).alias("metadata")
+    records = calls.withColumns(shapes).select(*CALL_KEYS, "called_at", *shapes, metadata)
+    return records.join(_complete_outcomes(served), list(CALL_KEYS), "left")
 
 
 def retain_newest(log: DataFrame, limit: int = RETAINED_CALLS) -> DataFrame:
@@ -114,6 +109,19 @@ def decision_quality(decisions: DataFrame, costs: Costs = DEFAULT_COSTS) -> Data
     return totals.withColumn("cost", costs.total())
 
 
+def _complete_outcomes(served: DataFrame) -> DataFrame:
+    """The ``true_labels``, in request order, of the calls in which no outcome is unknown."""
+    is_known = F.col(LABEL).isin(0, 1)
+    incomplete = served.where(F.col(LABEL).isNull() | ~is_known).select(*CALL_KEYS).distinct()
+    return (
+        served.where(is_known)
+        .select(*CALL_KEYS, "request_id", LABEL)
+        .join(incomplete, list(CALL_KEYS), "left_anti")
+        .groupBy(*CALL_KEYS)
+        .agg(F.sort_array(F.collect_set(F.struct("request_id", LABEL)))[LABEL].alias("true_labels"))
+    )
+
+
 def _total(count: Column) -> Column:
     return F.sum(F.coalesce(count, F.lit(0)))
 

@@ -18,10 +18,11 @@ from riskloom.operators.cleaning import numeric_columns, with_features
 from riskloom.operators.preparation import Preparation
 from riskloom.operators.quantiles import bin_statistics, quartile_edges, sketch_quartiles
 from riskloom.operators.sampling import sample_rows
+from riskloom.plans.serving import router_of
 from riskloom.plans.training import train_families
 from riskloom.runtime import checkpoint, spread, union_all
 from riskloom.sources.output import Output
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import FORM_COLUMNS, read_table
 from riskloom.training.dataset import TrainingSet
 
 RECORDED_FEATURES = 20
@@ -99,7 +100,16 @@ def shap_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the five saved families' mean absolute attributions over the new applications, feature by feature."""
     models = latest_models(read_table(spark, data_dir, "model_registry"), FAMILIES)
     importances = attributions.mean_absolute_attributions(_new_applications(spark, data_dir), models)
-    return attributions.side_by_side(importances, FAMILIES)
+    return attributions.family_columns(importances, FAMILIES)
+
+
+def shap_by_deployment(spark: SparkSession, data_dir: str, top: int = attributions.TOP_INPUTS) -> DataFrame:
+    """List the inputs that drove each deployment's decisions most, over all the requests that it served."""
+    router = router_of(spark, data_dir)
+    requests = read_table(spark, data_dir, "scoring_requests").select("request_id", "deployment", *FORM_COLUMNS)
+    served = spread(checkpoint(router.served(requests).distinct()), "request_id")
+    importances = attributions.mean_routed_attributions(served, router.models, "deployment")
+    return rank_features(importances, ["deployment"]).where(F.col("position") <= top)
 
 
 def explain_trained_models(
@@ -149,7 +159,7 @@ def explain_families(data: TrainingSet, models: Sequence[Model], output: Output)
     rows = spread(data.table().where(F.col("split") == "train"), KEY)
     ranked = _rank_and_record(rows, models, output, max(_SETS_FOR_AVERAGES, 2 * len(data.features)))
     output.table("feature_bins", bin_statistics(rows, quartile_edges(rows, data.features)))
-    return output.table("attribution_comparison", attributions.side_by_side(ranked, [m.family for m in models]))
+    return output.table("attribution_comparison", attributions.family_columns(ranked, [m.family for m in models]))
 
 
 def _rank_and_record(rows: DataFrame, models: Sequence[Model], output: Output, max_sets: int = MAX_SETS) -> DataFrame:

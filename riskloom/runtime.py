@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -98,3 +99,8 @@ def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Itera
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps of a job at the same time, and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps, len(steps))

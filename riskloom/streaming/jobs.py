@@ -1,9 +1,11 @@
 """What the streaming queries share: their form, dropping repeated deliveries, and replaying a stored table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -56,9 +58,16 @@ def first_deliveries(stream: DataFrame, key: str, horizon: str | None = None) ->
     By default every key is remembered, so a row counts however late it is. A ``horizon`` such as ``"30 days"`` bounds
     that state, at the price of ignoring rows whose ``called_at`` lies further back.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch.column(key).to_numpy(), return_index=True)[1])
+
+    # Streaming deduplication has no map-side step, so a flood of copies of one row would all reach one task.
+    thinned = stream.mapInArrow(thin_out, stream.schema)
     if horizon is None:
-        return stream.dropDuplicates([key])
-    timed = stream.withColumn("_time", F.col("called_at").cast("timestamp")).withWatermark("_time", horizon)
+        return thinned.dropDuplicates([key])
+    timed = thinned.withColumn("_time", F.col("called_at").cast("timestamp")).withWatermark("_time", horizon)
     return timed.dropDuplicatesWithinWatermark([key]).drop("_time")
 
 

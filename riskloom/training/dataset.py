@@ -18,7 +18,7 @@ from riskloom.models.predictors import Predictor, to_matrix
 from riskloom.models.scoring import INPUTS, score_of
 from riskloom.operators.preparation import Preparation
 from riskloom.operators.sampling import fold_of, stratified_split
-from riskloom.runtime import checkpoint, collect_bounded
+from riskloom.runtime import checkpoint, collect_bounded, side_by_side
 from riskloom.training.passes import run_pass
 
 # A row's part is its fold, counted from 0, if it is a train row, and otherwise one of these.
@@ -82,20 +82,20 @@ class Block(NamedTuple):
 
 
 class TrainingSet:
-    """Applications prepared once, shuffled, checkpointed and cached for any number of fits.
+    """Applications, each with its ``part``, prepared once, shuffled, checkpointed and cached for any number of fits.
 
     The layout depends only on the rows' keys and number, never on the cluster or the input files, so fits repeat.
     Use it in a ``with`` block to release the cache; its DataFrames stay usable afterwards.
     """
 
-    def __init__(self, applications: DataFrame, part: Column, preparation: Preparation, seed: int = SEED):
+    def __init__(self, applications: DataFrame, preparation: Preparation, seed: int = SEED):
         total = applications.count()
         self.spark = applications.sparkSession
         self.preparation = preparation
         self.features = tuple(preparation.feature_names)
         self.partitions = partitions_for(total)
         self.partition_rows = math.ceil(total / self.partitions)
-        assembled = preparation.assemble(applications.withColumn("part", part.cast("int"))).select(
+        assembled = preparation.assemble(applications).select(
             KEY,
             F.col(LABEL).cast("int").alias("label"),
             "part",
@@ -114,16 +114,20 @@ class TrainingSet:
     @classmethod
     def split(cls, applications: DataFrame, folds: int | None = None, seed: int = SEED) -> Self:
         """Split 60/20/20, and optionally cut the train rows into stratified folds."""
-        rows, split = stratified_split(applications, seed=seed), F.col("split")
-        fold = fold_of(rows.where(split == "train"), folds, seed=seed) if folds else F.lit(0)
-        part = F.when(split == "test", TEST).when(split == "validation", VALIDATION).otherwise(fold)
-        return cls(rows, part, Preparation.fit(applications), seed)
+
+        def assign_parts() -> DataFrame:
+            rows, split = stratified_split(applications, seed=seed), F.col("split")
+            fold = fold_of(rows.where(split == "train"), folds, seed=seed) if folds else F.lit(0)
+            part = F.when(split == "test", TEST).when(split == "validation", VALIDATION).otherwise(fold)
+            return rows.withColumn("part", part)
+
+        return cls(*side_by_side(applications.sparkSession, assign_parts, lambda: Preparation.fit(applications)), seed)
 
     @classmethod
     def whole(cls, applications: DataFrame, folds: int | None = None, seed: int = SEED) -> Self:
         """Use every application as a train row, optionally in stratified folds."""
         fold = fold_of(applications, folds, seed=seed) if folds else F.lit(0)
-        return cls(applications, fold, Preparation.fit(applications), seed)
+        return cls(applications.withColumn("part", fold), Preparation.fit(applications), seed)
 
     def __enter__(self) -> Self:
         return self

@@ -25,9 +25,6 @@ from riskloom.training.dataset import Fit, Fitted, TrainingSet
 # Weights on this grid add up exactly, so equally good splits tie the same way in whatever order sums arrive.
 _WEIGHT_GRID = 2.0**-20
 
-# Every partition sends a histogram for every node of every tree, which only this many rows can outweigh.
-_MIN_PARTITION_ROWS = 15_000
-
 _NODE_SCHEMA = (
     "treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>, rawCount: bigint, "
     "gain: double, leftChild: int, rightChild: int, "
@@ -79,7 +76,8 @@ def _fit_forest(data: TrainingSet, fit: Fit) -> Fitted:
         F.col("label").cast("double"),
         F.lit(weights.tolist())[F.col("label")].alias("weight"),
     )
-    partitions = math.ceil(data.sizes["train"] / _MIN_PARTITION_ROWS)
+    # Every partition sends a histogram for every node, so it should hold a good many rows per leaf.
+    partitions = math.ceil(data.sizes["train"] / min(20 * 2**params.max_depth, 50_000))
     grown = _Grower(
         weightCol="weight",
         numTrees=params.trees,

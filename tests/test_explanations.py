@@ -17,8 +17,9 @@ from riskloom.models.model import Model
 from riskloom.models.predictors import Ensemble, Linear, Network, Tree
 from riskloom.models.scoring import with_inputs
 from riskloom.plans import explanation, explanation_sql
+from riskloom.plans.common_sql import SERVED_REQUESTS
 from riskloom.sources.tables import read_table
-from tests.support import column, frame, physical_plan, records, run_sql
+from tests.support import assert_same_rows, column, frame, physical_plan, records, run_sql, stored, write_like
 
 
 def shapley_by_definition(worth, inputs: int) -> np.ndarray:
@@ -122,6 +123,18 @@ def test_the_comparison_averages_each_familys_attributions(spark, small_dir):
             assert row[family] == pytest.approx(np.mean([abs(entry["phi"]) for entry in phis[row["feature"]]] or 0))
 
 
+def test_a_deployments_top_inputs_come_from_its_own_model_and_distinct_requests(spark, awkward_dir, tmp_path):
+    found = grouped(records(explanation.shap_by_deployment(spark, awkward_dir)), "deployment")
+    assert found.keys() == {row["deployment"] for row in run_sql(awkward_dir, f"FROM {SERVED_REQUESTS}")}
+
+    own = run_sql(awkward_dir, f"FROM {SERVED_REQUESTS} WHERE deployment = 'cash_prod'")
+    write_like(awkward_dir, tmp_path, "application_train", (row | {"sk_id_curr": row["request_id"]} for row in own))
+    write_like(awkward_dir, tmp_path, "model_registry", stored(f"{awkward_dir}/model_registry.parquet"))
+    expected = [row for row in run_sql(tmp_path, explanation_sql.MEAN_ABSOLUTE_ATTRIBUTIONS) if row["position"] <= 10]
+    assert {row["row_count"] for row in found["cash_prod"]} == {len(own)}
+    assert_same_rows([{name: row[name] for name in expected[0]} for row in found["cash_prod"]], expected)
+
+
 def test_a_sample_estimates_the_importance_over_the_whole_table(spark, medium_dir):
     whole = grouped(records(explanation.shap_global_importance(spark, medium_dir, family="forest")), "feature")
     estimates = records(explanation.shap_global_sampled(spark, medium_dir))

@@ -135,6 +135,12 @@ def test_all_families_are_judged_on_the_same_folds(spark, medium_dir, tmp_path):
     assert board == {row["model_name"]: row["val_auc"] for row in report}
 
 
+def test_all_families_can_be_trained_without_folds(spark, medium_dir, tmp_path):
+    report = records(training.train_all(spark, medium_dir, tmp_path, SHORT_FITS))
+    assert [row["model_name"] for row in report if row["val_auc"] >= 0.65] == list(FAMILIES)
+    assert ModelStore(spark, str(tmp_path / "models")).index().count() == 5
+
+
 def test_trained_models_are_explained_by_the_strongest_rating(spark, medium_dir, tmp_path):
     comparison = records(explanation.explain_trained_models(spark, medium_dir, tmp_path, SHORT_FITS))
     table = {row["feature"]: row for row in comparison}
