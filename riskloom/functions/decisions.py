@@ -53,6 +53,11 @@ def outcome_counts(label: Column, prediction: Column) -> list[Column]:
     return [F.count_if((label == actual) & (prediction == said)).alias(name) for name, (actual, said) in cells.items()]
 
 
+def case_count() -> Column:
+    """The number of cases behind a row of outcome counts."""
+    return F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")
+
+
 def precision_recall_f1(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:
     """The three measures of one class, each 0 where it is undefined."""
     return {

@@ -1,6 +1,6 @@
 """From stored applications to a modelling table: fill, derive, encode."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -74,16 +74,22 @@ class Preparation:
         parts = [F.array(*map(quoted, self._plain_columns)), *(quoted(coding.column) for coding in self._expanded)]
         return encoded.select(*carried, F.concat(*parts).alias("features"))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the text coding, the input schema and the ordered feature names as one JSON file."""
-        files.write_document(spark, path, {**asdict(self), "feature_names": self.feature_names})
+    def to_document(self) -> dict:
+        """The text coding, the input schema and the ordered feature names as plain JSON values."""
+        return {**asdict(self), "feature_names": self.feature_names}
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        saved = files.read_document(spark, path)
+    def from_document(cls, saved: Mapping) -> Self:
         codings = tuple(TextCoding(c["column"], tuple(c["levels"]), c["narrow"]) for c in saved["codings"])
         return cls(tuple(saved["columns"]), codings, saved["method"], saved["input_schema"])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        files.write_document(spark, path, self.to_document())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls.from_document(files.read_document(spark, path))
+
     @property
     def _expanded(self) -> list[TextCoding]:
         return [coding for coding in self.codings if coding.narrow and self.method == "onehot"]

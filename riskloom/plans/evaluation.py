@@ -5,10 +5,10 @@ Rows without a known outcome, or whose score is not a probability, are left out.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.decisions import DEFAULT_COSTS, OUTCOMES, Costs
+from riskloom.functions.decisions import DEFAULT_COSTS, OUTCOMES, Costs, case_count
 from riskloom.operators import metrics, score_grid, thresholds
 from riskloom.operators.ordering import range_cuts
 from riskloom.runtime import broadcast_if_small
@@ -61,7 +61,7 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each experiment's best family by mean fold AUC, with the runner-up and the lead over it."""
 
-    def at(position: int, column: str):
+    def at(position: int, column: str) -> Column:
         return F.max(F.when(F.col("position") == position, F.col(column)))
 
     return (
@@ -138,7 +138,7 @@ def select_and_threshold(
         "experiment_id",
         F.col("model_name").alias("best_model_name"),
         "cv_auc",
-        sum(map(F.col, OUTCOMES)).alias("samples"),
+        case_count().alias("samples"),
         "threshold",
         F.struct(
             F.lit(float(fn_cost)).alias("fn_cost"),

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -19,7 +20,7 @@ from riskloom.models.scoring import INPUTS, score_of
 from riskloom.operators.preparation import Preparation
 from riskloom.operators.sampling import fold_of, stratified_split
 from riskloom.runtime import checkpoint, collect_bounded, side_by_side
-from riskloom.training.passes import run_pass
+from riskloom.training.passes import add_up, run_pass
 
 # A row's part is its fold, counted from 0, if it is a train row, and otherwise one of these.
 VALIDATION = -1
@@ -106,7 +107,7 @@ class TrainingSet:
         self.rows = self.everything.where(F.col("part") != TEST).persist()
         self.train = self.rows.where(F.col("part") >= 0)
 
-        self._moments = run_pass(self.rows, self.partitions, _moments_by_part, 256 * len(self.features))
+        self._moments = run_pass(self.rows, self.partitions, _moments_by_part, [256 * len(self.features)])
         validation_rows = int(self._moments[VALIDATION][0]) if VALIDATION in self._moments else 0
         train_rows = sum(int(moments[0]) for moments in self._moments.values()) - validation_rows
         self.sizes = {"train": train_rows, "validation": validation_rows, "test": total - train_rows - validation_rows}
@@ -137,8 +138,8 @@ class TrainingSet:
 
     def profile(self, held_out: int = VALIDATION) -> Profile:
         """The profile of the rows that a fit learns from. Raises unless they hold both classes."""
-        parts = [moments for part, moments in sorted(self._moments.items()) if 0 <= part != held_out]
-        rows, positives, sums, squares = (sum(values) for values in zip((0, 0, 0, 0), *parts))
+        parts = [moments for part, moments in sorted(self._moments.items()) if part not in (VALIDATION, held_out)]
+        rows, positives, sums, squares = reduce(add_up, parts, (0, 0, 0.0, 0.0))
         if not 0 < positives < rows:
             raise ValueError("the train labels must hold both classes, 0 and 1")
         center = sums / rows
@@ -180,6 +181,7 @@ def _identity() -> list[Column]:
 
 
 def _moments_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
+    """Each part's rows and positives, and the sums and squared sums of its features."""
     for block in map(Block.of, batches):
         for part in np.unique(block.part).tolist():
             x, label = block.x[block.part == part], block.label[block.part == part]

@@ -4,7 +4,8 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from riskloom.training.boosting import BoostingParams, fit_boosters
+from riskloom.training.boosting.fitting import fit_boosters
+from riskloom.training.boosting.params import BoostingParams
 from riskloom.training.dataset import Fit, Fitted, TrainingSet
 from riskloom.training.forest import ForestParams, fit_forests
 from riskloom.training.logistic import LogisticParams, fit_logistic

@@ -36,8 +36,8 @@ def fit_logistic(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
     solvers = [_Newton(fit, data.profile(fit.held_out)) for fit in fits]
     while running := {index: solver for index, solver in enumerate(solvers) if not solver.done}:
         probes = {index: (solver.held_out, solver.profile, solver.probe) for index, solver in running.items()}
-        size = 8 * len(running) * (len(data.features) + 2) ** 2
-        for index, derivatives in run_pass(data.train, data.partitions, partial(_derivatives, probes), size).items():
+        sizes = [8 * (len(data.features) + 2) ** 2] * len(running)
+        for index, derivatives in run_pass(data.train, data.partitions, partial(_derivatives, probes), sizes).items():
             running[index].advance(*derivatives)
     return [solver.result() for solver in solvers]
 

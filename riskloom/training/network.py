@@ -51,8 +51,8 @@ def fit_networks(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
     """Train all fits in shared scans, and keep each one's weights of least held-out loss."""
     learners = [_Learner(fit, data) for fit in fits]
     while epochs := {index: learner.epoch for index, learner in enumerate(learners) if not learner.done}:
-        size = sum(epoch.state.nbytes for epoch in epochs.values())
-        for index, statistics in run_pass(data.train, data.partitions, partial(_run_epochs, epochs), size).items():
+        sizes = [epoch.state.nbytes for epoch in epochs.values()]
+        for index, statistics in run_pass(data.train, data.partitions, partial(_run_epochs, epochs), sizes).items():
             learners[index].advance(*statistics)
     return [learner.result() for learner in learners]
 
@@ -89,12 +89,12 @@ class _Learner:
     def advance(self, loss: float, judged: int, trained: int, steps: float, state: np.ndarray) -> None:
         """Take in a scan: the held-out loss of the epoch's starting weights, and the row-weighted new state."""
         epoch, params = self.epoch, self.epoch.params
-        if epoch.number:
-            mean_loss = loss / judged if judged else -epoch.number
-            if mean_loss < self.best_loss - params.tolerance:
+        if not judged:
+            self.best, self.last_gain = epoch, epoch.number
+        elif epoch.number and loss / judged < self.best_loss:
+            if loss / judged < self.best_loss - params.tolerance:
                 self.last_gain = epoch.number
-            if mean_loss < self.best_loss:
-                self.best, self.best_loss = epoch, mean_loss
+            self.best, self.best_loss = epoch, loss / judged
         self.done = not trained or epoch.number >= min(params.max_epochs, self.last_gain + params.patience)
         if not self.done:
             self.epoch = epoch._replace(number=epoch.number + 1, steps=steps / trained, state=state / trained)

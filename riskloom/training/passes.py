@@ -6,7 +6,7 @@ A pass serves many fits at once, such as all folds of all trials, so they share
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import Any
 
@@ -14,16 +14,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, IntegerType, StructType
 
+# Numbers and NumPy arrays in a plain tuple. Classes of this package cannot travel back from the executors.
 Statistics = tuple
 
 FAN_IN = 16
-COLLECTED_BYTES = 32 << 20
+COLLECTED_BYTES = 2 << 20
 
-_PARTIALS = StructType(
-    [StructField("fit", LongType()), StructField("origin", LongType()), StructField("statistics", BinaryType())]
-)
+_PARTIALS = StructType().add("fit", IntegerType()).add("origin", IntegerType()).add("statistics", BinaryType())
+_ARROW_PARTIALS = to_arrow_schema(_PARTIALS)
 
 
 def add_up(left: Statistics, right: Statistics) -> Statistics:
@@ -34,17 +35,16 @@ def run_pass(
     rows: DataFrame,
     partitions: int,
     measure: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, Statistics]]],
-    statistics_bytes: int,
+    bytes_per_fit: Sequence[int],
     merge: Callable[[Statistics, Statistics], Statistics] = add_up,
     finish: Callable[[int, Statistics], Any] = lambda fit, statistics: statistics,
 ) -> dict[int, Any]:
     """For each fit, ``finish`` applied to the merged statistics that ``measure`` yields over all partitions.
 
-    ``statistics_bytes`` is the size of one partition's statistics for all fits. If all partitions' together are
-    small they are collected as they are. Otherwise they are shuffled by fit and merged ``FAN_IN`` at a time, and only
-    what ``finish`` makes of them comes back. Merging follows partition order, so sums repeat to the last bit.
+    Statistics are shuffled by fit and merged ``FAN_IN`` at a time, and only what ``finish`` makes of them comes back.
+    If ``bytes_per_fit``, their size in one partition, shows that they are tiny, they are collected instead. Merging
+    follows partition order, so sums repeat to the last bit.
     """
-
     has_nothing_to_merge = partitions == 1
 
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,16 +66,17 @@ def run_pass(
     partials = rows.mapInArrow(measure_partition, _PARTIALS)
     if has_nothing_to_merge:
         return _merged(partials.toArrow(), merge)
-    while partitions > FAN_IN and partitions * statistics_bytes > COLLECTED_BYTES:
+    if partitions * sum(bytes_per_fit) <= COLLECTED_BYTES:
+        return {fit: finish(fit, statistics) for fit, statistics in _merged(partials.toArrow(), merge).items()}
+    while partitions > FAN_IN:
         partials = partials.groupBy("fit", F.floor(F.col("origin") / FAN_IN)).applyInArrow(merge_group, _PARTIALS)
         partitions = math.ceil(partitions / FAN_IN)
-    if partitions * statistics_bytes > COLLECTED_BYTES:
-        return _merged(partials.groupBy("fit").applyInArrow(finish_group, _PARTIALS).toArrow(), merge)
-    return {fit: finish(fit, statistics) for fit, statistics in _merged(partials.toArrow(), merge).items()}
+    by_fit = partials.repartitionById(len(bytes_per_fit), "fit").groupBy("fit")
+    return _merged(by_fit.applyInArrow(finish_group, _PARTIALS).toArrow(), merge)
 
 
 def _pack(fit: int, origin: int, statistics: Any) -> pa.RecordBatch:
-    return pa.record_batch([[fit], [origin], [pickle.dumps(statistics, protocol=5)]], names=_PARTIALS.names)
+    return pa.record_batch([[fit], [origin], [pickle.dumps(statistics, protocol=5)]], schema=_ARROW_PARTIALS)
 
 
 def _merged(partials: pa.Table, merge: Callable[[Statistics, Statistics], Statistics]) -> dict[int, Any]:

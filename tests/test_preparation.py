@@ -3,12 +3,15 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import years_employed
 from riskloom.operators import cleaning
 from riskloom.operators.encoding import encode_text, learn_codings, sketch_categories
 from riskloom.operators.preparation import Preparation
+from riskloom.operators.stages import FeaturePreparer
 from riskloom.plans import preparation as jobs
 from riskloom.plans.common_sql import FEATURES, TEXT
 from tests.support import column, frame, physical_plan, records, stored
@@ -71,6 +74,15 @@ def test_indicators_are_named_by_value_and_ignore_unseen_ones(spark, tmp_path):
     ]
 
 
+def test_the_preparation_is_a_stage_of_a_saved_ml_pipeline(spark, tmp_path):
+    rows = frame(spark, "sk_id_curr bigint, target int, kind string", [(1, 0, "a"), (2, 1, None), (3, 0, "b")])
+    stages = [FeaturePreparer(method="onehot"), DecisionTreeClassifier(labelCol="target")]
+    Pipeline(stages=stages).fit(rows).save(str(tmp_path / "saved"))
+    scored = PipelineModel.load(str(tmp_path / "saved")).transform(rows)
+    assert column(scored.select("prediction"), "prediction") == [0, 1, 0]
+    assert scored.first().features.toArray().tolist() == [0, 1, 0]
+
+
 def test_an_unknown_method_is_refused(spark):
     with pytest.raises(ValueError, match="unknown encoding method"):
         Preparation.fit(frame(spark, "kind string", []), method="hash")
