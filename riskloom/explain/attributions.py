@@ -17,7 +17,7 @@ from riskloom.explain.coalitions import MAX_SETS, choose_sets, coalition_shapley
 from riskloom.explain.tree_shapley import expected_output, tree_shapley
 from riskloom.functions.columns import at_nine_decimals, constant_array
 from riskloom.models.model import Model
-from riskloom.models.predictors import Ensemble, Linear, Network, to_lists, to_matrix
+from riskloom.models.predictors import Ensemble, Linear, to_lists, to_matrix
 from riskloom.models.scoring import INPUTS, place_among, with_inputs
 from riskloom.runtime import small_frame, union_all
 
@@ -52,9 +52,8 @@ def attribute_by_scoring(
     rows: DataFrame, model: Model, keep: Sequence[str] = (), max_sets: int = MAX_SETS
 ) -> DataFrame:
     """Attributions of any model's score, with absent inputs taken from its saved background."""
-    score = model.predictor.bulk_score if isinstance(model.predictor, Network) else model.predictor.score
-    shapley = partial(coalition_shapley, score, model.background, choose_sets(len(model.features), max_sets))
-    return _attribute_with(shapley, float(score(model.background).mean()), rows, model, keep)
+    shapley = partial(coalition_shapley, model.predictor, model.background, choose_sets(len(model.features), max_sets))
+    return _attribute_with(shapley, float(model.predictor.score(model.background).mean()), rows, model, keep)
 
 
 def mean_inputs(rows: DataFrame, model: Model) -> np.ndarray:

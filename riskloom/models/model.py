@@ -10,7 +10,7 @@ import numpy as np
 from riskloom.conventions import FAMILIES, TREE_FAMILIES
 from riskloom.models.predictors import Ensemble, Linear, Network, Predictor, Tree
 
-# The columns of a registry row that define how it scores.
+# The columns of a registry row that define how it scores and decides. A table may lack the last two.
 DEFINITION_SCHEMA = (
     "inputs array<struct<feature: string, levels: array<string>, weight: double, center: double, spread: double>>, "
     "intercept double, "
@@ -18,9 +18,8 @@ DEFINITION_SCHEMA = (
     "leaf: double, cover: double, gain: double>>, "
     "activation string, "
     "layers array<struct<weights: array<array<double>>, bias: array<double>>>, "
-    "background array<array<double>>"
+    "background array<array<double>>, threshold double, input_schema string, input_limit double"
 )
-DEFINITION_COLUMNS = ("inputs", "intercept", "nodes", "activation", "layers", "background")
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,7 +60,7 @@ class Model:
         )
 
     def definition(self) -> dict:
-        """The values of ``DEFINITION_COLUMNS``."""
+        """The model as a row of ``DEFINITION_SCHEMA``."""
         predictor = self.predictor
         record = {"intercept": 0.0, "nodes": [], "activation": "none", "layers": []}
         per_input = {}
@@ -74,13 +73,14 @@ class Model:
                 record["nodes"] += _write_tree(number, tree, self.features)
         else:
             per_input = {"center": predictor.center, "spread": predictor.spread}
-            record["activation"] = predictor.activation
+            record["activation"], record["input_limit"] = predictor.activation, predictor.input_limit
             record["layers"] = [{"weights": w.tolist(), "bias": b.tolist()} for w, b in predictor.layers]
         record["inputs"] = [
             {"feature": name, "levels": list(self.levels.get(name, ()))} | {k: v[i] for k, v in per_input.items()}
             for i, name in enumerate(self.features)
         ]
-        return record | {"background": self.background.tolist()}
+        record["background"] = self.background.tolist()
+        return record | {"threshold": self.threshold, "input_schema": self.input_schema}
 
 
 def _read_predictor(family: str, features: Sequence[str], record: Mapping) -> Predictor:
@@ -91,7 +91,8 @@ def _read_predictor(family: str, features: Sequence[str], record: Mapping) -> Pr
         return Linear(per_input("weight"), record["intercept"])
     if family == "mlp":
         layers = tuple((np.array(layer["weights"]), np.array(layer["bias"])) for layer in record["layers"])
-        return Network(per_input("center"), per_input("spread"), layers, record["activation"])
+        limit = record.get("input_limit")
+        return Network(per_input("center"), per_input("spread"), layers, record["activation"], limit)
     if family in TREE_FAMILIES:
         nodes = defaultdict(list)
         for node in sorted(record["nodes"], key=lambda node: (node["tree"], node["node"])):

@@ -23,6 +23,12 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-margin))
 
 
+def standardize(x: np.ndarray, center: np.ndarray, spread: np.ndarray, limit: float | None) -> np.ndarray:
+    """Values as deviations from their centre, held within ``limit`` if that is set."""
+    units = (x - center) / spread
+    return units if limit is None else np.clip(units, -limit, limit, out=units)
+
+
 def activate(units: np.ndarray, activation: str) -> np.ndarray:
     """Apply ``relu`` or ``tanh`` in place."""
     return np.maximum(units, 0, out=units) if activation == "relu" else np.tanh(units, out=units)
@@ -124,10 +130,14 @@ class Network:
     spread: np.ndarray
     layers: tuple[tuple[np.ndarray, np.ndarray], ...]
     activation: str
+    input_limit: float | None = None
+
+    def scale(self, x: np.ndarray) -> np.ndarray:
+        return standardize(x, self.center, self.spread, self.input_limit)
 
     def margin(self, x: np.ndarray) -> np.ndarray:
         # A matrix product's last bits can depend on a case's place in the batch; einsum treats all cases alike.
-        units = (x - self.center) / self.spread
+        units = self.scale(x)
         for depth, (weights, bias) in enumerate(self.layers):
             units = np.einsum("ni,ji->nj", activate(units, self.activation) if depth else units, weights) + bias
         return units[:, 0]
@@ -135,14 +145,11 @@ class Network:
     def score(self, x: np.ndarray) -> np.ndarray:
         return sigmoid(self.margin(x))
 
-    def bulk_score(self, x: np.ndarray) -> np.ndarray:
-        """Several times faster than :meth:`score`, for scores that are only averaged and never compared."""
-        (weights, bias), *later = self.layers
-        scaled = weights / self.spread
-        units = scaled @ x.T
-        units += (bias - scaled @ self.center)[:, None]
-        for weights, bias in later:
-            units = weights @ activate(units, self.activation)
+    def bulk_score(self, scaled: np.ndarray) -> np.ndarray:
+        """Scores of inputs that are already scaled. It is several times faster, for scores that are only averaged."""
+        units = scaled.T
+        for depth, (weights, bias) in enumerate(self.layers):
+            units = weights @ (activate(units, self.activation) if depth else units)
             units += bias[:, None]
         return sigmoid(units[0])
 

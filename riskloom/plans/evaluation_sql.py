@@ -2,26 +2,27 @@
 
 from riskloom.plans.common_sql import auc, average_precision, cheapest, cost_curve, outcomes
 
-_USED = "(SELECT * FROM holdout_scores WHERE label IN (0, 1) AND score BETWEEN 0 AND 1 AND NOT isnan(score))"
+USABLE = "(SELECT * FROM holdout_scores WHERE label IN (0, 1) AND score BETWEEN 0 AND 1 AND NOT isnan(score))"
+
 _MODEL = "experiment_id, model_name"
 _FOLD = f"{_MODEL}, fold"
 
-FOLD_AUCS = f"SELECT * FROM {auc(_USED, _FOLD)}"
+FOLD_AUCS = f"SELECT * FROM {auc(USABLE, _FOLD)}"
 
-AVERAGE_PRECISIONS = f"SELECT * FROM {average_precision(_USED, _MODEL)}"
+AVERAGE_PRECISIONS = f"SELECT * FROM {average_precision(USABLE, _MODEL)}"
 
 FAMILY_RANKING_QUALITY = f"""
     SELECT model_name, positives, negatives, auc, average_precision
-    FROM {auc(_USED, "model_name")} JOIN {average_precision(_USED, "model_name")} USING (model_name, positives)"""
+    FROM {auc(USABLE, "model_name")} JOIN {average_precision(USABLE, "model_name")} USING (model_name, positives)"""
 
 PRECISION_RECALL_CURVES = f"""
-    SELECT model_name, threshold, tp, fp, "precision", recall FROM {cost_curve(_USED, "model_name")}
-    SEMI JOIN (SELECT model_name, score AS threshold FROM {_USED}) USING (model_name, threshold)"""
+    SELECT model_name, threshold, tp, fp, "precision", recall FROM {cost_curve(USABLE, "model_name")}
+    SEMI JOIN (SELECT model_name, score AS threshold FROM {USABLE}) USING (model_name, threshold)"""
 
 CONFUSION_CELLS = f"""
     SELECT {_MODEL}, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted,
         unnest([tn, fp, fn, tp]) AS cases
-    FROM (SELECT {_MODEL}, {outcomes("label", "score >= 0.5")} FROM {_USED} GROUP BY {_MODEL})"""
+    FROM (SELECT {_MODEL}, {outcomes("label", "score >= 0.5")} FROM {USABLE} GROUP BY {_MODEL})"""
 
 CLASSIFICATION_REPORT = f"""
     WITH classes AS (
@@ -29,7 +30,7 @@ CLASSIFICATION_REPORT = f"""
             coalesce(hits / nullif(count(*) FILTER (said = class), 0), 0) AS p,
             count(*) FILTER (label = class) AS n, coalesce(hits / nullif(n, 0), 0) AS r,
             coalesce(2 * p * r / nullif(p + r, 0), 0) AS f
-        FROM (SELECT *, (score >= 0.5)::INT AS said, unnest([0, 1]) AS class FROM {_USED})
+        FROM (SELECT *, (score >= 0.5)::INT AS said, unnest([0, 1]) AS class FROM {USABLE})
         GROUP BY model_name, class),
     entries AS (
         SELECT model_name, entry, p, r, f, n FROM classes
@@ -38,7 +39,7 @@ CLASSIFICATION_REPORT = f"""
     SELECT model_name, entry, p AS "precision", r AS recall, f AS f1, n::BIGINT AS support, accuracy, auc
     FROM entries
     JOIN (SELECT model_name, sum(hits) / sum(n) AS accuracy FROM classes GROUP BY 1) USING (model_name)
-    JOIN {auc(_USED, "model_name")} USING (model_name)"""
+    JOIN {auc(USABLE, "model_name")} USING (model_name)"""
 
 FOLD_SUMMARIES = f"""
     SELECT {_MODEL}, count(*)::INT AS folds, list(auc ORDER BY fold) AS cv_scores, avg(auc) AS mean_auc,
@@ -57,34 +58,34 @@ BEST_FAMILIES = f"""
     FROM ranked best LEFT JOIN ranked behind ON behind.experiment_id = best.experiment_id AND behind.position = 2
     WHERE best.position = 1"""
 
-COST_CURVES = f"SELECT * FROM {cost_curve(_USED, _MODEL)}"
+COST_CURVES = f"SELECT * FROM {cost_curve(USABLE, _MODEL)}"
 
 CHEAPEST_THRESHOLDS = f"""
     SELECT {_MODEL}, threshold, cost, "precision", recall, f1, average_precision AS pr_auc, tp, fp, tn, fn
-    FROM {cheapest(_USED, _MODEL)} JOIN {average_precision(_USED, _MODEL)} USING ({_MODEL})"""
+    FROM {cheapest(USABLE, _MODEL)} JOIN {average_precision(USABLE, _MODEL)} USING ({_MODEL})"""
 
 CHEAPEST_FAMILY_THRESHOLDS = f"""
     SELECT model_name, tp + fp + tn + fn AS cases, threshold, cost, tp, fp, tn, fn
-    FROM {cheapest(_USED, "model_name")}"""
+    FROM {cheapest(USABLE, "model_name")}"""
 
 THRESHOLDS_BY_COST_RATIO = f"""
     SELECT model_name, fn_cost, threshold, (fn_cost * fn + fp)::DOUBLE AS cost, tp, fp, tn, fn,
         (tp + fp) / (tp + fp + tn + fn) AS refusal_rate
-    FROM (SELECT *, unnest([1, 2, 5, 10, 20]) AS fn_cost FROM {cost_curve(_USED, "model_name")})
+    FROM (SELECT *, unnest([1, 2, 5, 10, 20]) AS fn_cost FROM {cost_curve(USABLE, "model_name")})
     QUALIFY row_number() OVER (PARTITION BY model_name, fn_cost ORDER BY fn_cost * fn + fp, threshold) = 1"""
 
 CROSS_CHECKED_THRESHOLDS = f"""
     WITH elsewhere AS (
         SELECT {_MODEL}, held.fold, label, score
-        FROM (SELECT DISTINCT {_FOLD} FROM {_USED}) held JOIN {_USED} used USING ({_MODEL})
+        FROM (SELECT DISTINCT {_FOLD} FROM {USABLE}) held JOIN {USABLE} used USING ({_MODEL})
         WHERE held.fold <> used.fold)
     SELECT {_FOLD}, threshold, {outcomes("label", "score >= threshold")}, best_cost
-    FROM {_USED}
+    FROM {USABLE}
     JOIN (SELECT {_FOLD}, threshold FROM {cheapest("elsewhere", _FOLD)}) USING ({_FOLD})
-    JOIN (SELECT {_FOLD}, cost AS best_cost FROM {cheapest(_USED, _FOLD)}) USING ({_FOLD})
+    JOIN (SELECT {_FOLD}, cost AS best_cost FROM {cheapest(USABLE, _FOLD)}) USING ({_FOLD})
     GROUP BY {_FOLD}, threshold, best_cost"""
 
 BEST_FAMILY_THRESHOLDS = f"""
     SELECT experiment_id, model_name AS best_model_name, mean_auc AS cv_auc, tp + fp + tn + fn AS samples,
         threshold, cost AS opt_cost, "precision", recall, f1
-    FROM ({FOLD_SUMMARIES}) JOIN {cheapest(_USED, _MODEL)} USING ({_MODEL}) WHERE position = 1"""
+    FROM ({FOLD_SUMMARIES}) JOIN {cheapest(USABLE, _MODEL)} USING ({_MODEL}) WHERE position = 1"""

@@ -10,10 +10,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.conventions import LATEST, utc_now
 from riskloom.models.lookup import ModelNotFound, find_model
-from riskloom.models.model import DEFINITION_COLUMNS, DEFINITION_SCHEMA, Model
+from riskloom.models.model import DEFINITION_SCHEMA, Model
 from riskloom.models.serving import Router
 from riskloom.operators import registry as changes
 from riskloom.runtime import small_frame
@@ -24,7 +25,7 @@ _INDEX_SCHEMA = (
     "model_id bigint, model_name string, model_version string, family string, registered_at timestamp_ntz, "
     "status string, stage string, promoted_at timestamp_ntz, metadata string"
 )
-_DEFINITIONS_SCHEMA = f"model_id bigint, threshold double, input_schema string, {DEFINITION_SCHEMA}"
+_DEFINITIONS_SCHEMA = f"model_id bigint, {DEFINITION_SCHEMA}"
 
 
 class ModelStore:
@@ -57,10 +58,9 @@ class ModelStore:
     def adopt(self, registry: DataFrame, deployments: DataFrame | None = None) -> None:
         """Start the store from existing tables. A table that the store already has is left as it is."""
         if not self._index.versions():
-            no_schema = F.lit(None).cast("string").alias("input_schema")
-            self._definitions.write(registry.select("model_id", "threshold", no_schema, *DEFINITION_COLUMNS))
-            entries = registry.withColumns({"family": F.col("model_name"), "status": F.lit(changes.ACTIVE)})
-            self._index.write(entries.select(*self.index().columns))
+            self._definitions.write(registry.to(StructType.fromDDL(_DEFINITIONS_SCHEMA)))
+            entries = registry.withColumns({"family": changes.family_of(registry), "status": F.lit(changes.ACTIVE)})
+            self._index.write(entries.to(StructType.fromDDL(_INDEX_SCHEMA)))
         if deployments is not None and not self._deployments.versions():
             self._deployments.write(deployments)
 
@@ -83,11 +83,7 @@ class ModelStore:
             replace(model, model_id=model_id, name=name, version=version)
             for model_id, (model, (name, version)) in enumerate(zip(models, labels), start=(last_id or 0) + 1)
         ]
-        definitions = (
-            model.definition()
-            | {"model_id": model.model_id, "threshold": model.threshold, "input_schema": model.input_schema}
-            for model in saved
-        )
+        definitions = (model.definition() | {"model_id": model.model_id} for model in saved)
         entries = (
             {
                 "model_id": model.model_id,

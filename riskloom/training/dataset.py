@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.conventions import KEY, LABEL, SEED
 from riskloom.functions.columns import quoted
 from riskloom.functions.draws import draw
+from riskloom.functions.features import MISSING_NUMBER
 from riskloom.models.model import Model
 from riskloom.models.predictors import Predictor, to_matrix
 from riskloom.models.scoring import INPUTS, score_of
@@ -136,16 +137,20 @@ class TrainingSet:
     def __exit__(self, *error) -> None:
         self.rows.unpersist()
 
-    def profile(self, held_out: int = VALIDATION) -> Profile:
-        """The profile of the rows that a fit learns from. Raises unless they hold both classes."""
+    def profile(self, held_out: int = VALIDATION, skip_missing: bool = False) -> Profile:
+        """The profile of the rows that a fit learns from. Raises unless they hold both classes.
+
+        With ``skip_missing``, the number that stands in for a missing value does not count as a value.
+        """
         parts = [moments for part, moments in sorted(self._moments.items()) if part not in (VALIDATION, held_out)]
-        rows, positives, sums, squares = reduce(add_up, parts, (0, 0, 0.0, 0.0))
+        rows, positives, missing, sums, squares = reduce(add_up, parts, (0, 0, 0, 0.0, 0.0))
         if not 0 < positives < rows:
             raise ValueError("the train labels must hold both classes, 0 and 1")
-        center = sums / rows
-        variance = squares / rows - center**2
+        counted, stand_in = (np.maximum(rows - missing, 1), 0) if skip_missing else (rows, MISSING_NUMBER)
+        center = (sums + missing * stand_in) / counted
+        variance = (squares + missing * stand_in**2) / counted - center**2
         varies = variance > 1e-13 * center**2
-        return Profile(int(rows - positives), int(positives), center, np.sqrt(np.where(varies, variance, 1.0)))
+        return Profile(rows - positives, positives, center, np.sqrt(np.where(varies, variance, 1.0)))
 
     def train_sample(self, size: int) -> DataFrame:
         """About ``size`` train rows, always the same ones, or all if there are no more."""
@@ -181,8 +186,10 @@ def _identity() -> list[Column]:
 
 
 def _moments_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
-    """Each part's rows and positives, and the sums and squared sums of its features."""
+    """Each part's rows and positives, and per feature its missing values and the sum and squares of the others."""
     for block in map(Block.of, batches):
         for part in np.unique(block.part).tolist():
             x, label = block.x[block.part == part], block.label[block.part == part]
-            yield part, (len(x), int(label.sum()), x.sum(axis=0), (x * x).sum(axis=0))
+            is_missing = x == MISSING_NUMBER
+            known = np.where(is_missing, 0.0, x).T.copy()
+            yield part, (len(x), int(label.sum()), is_missing.sum(axis=0), known.sum(axis=1), (known**2).sum(axis=1))

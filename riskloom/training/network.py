@@ -16,10 +16,14 @@ import numpy as np
 import pyarrow as pa
 
 from riskloom.conventions import SEED
-from riskloom.models.predictors import Network, activate, sigmoid
+from riskloom.models.predictors import Network, activate, sigmoid, standardize
 from riskloom.training.dataset import Block, Fit, Fitted, Profile, TrainingSet
 from riskloom.training.passes import run_pass
 
+# Inputs are scaled by their known values and held within this many deviations. Otherwise the -999 of a missing value,
+# or one huge income, would press all ordinary values into a point.
+INPUT_LIMIT = 3.0
+
 # Adam's decay rates for the mean and the square of the gradient, and its guard against dividing by zero.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
@@ -73,7 +77,7 @@ class _Learner:
     """One fit's state between scans."""
 
     def __init__(self, fit: Fit, data: TrainingSet):
-        params, profile = fit.params, data.profile(fit.held_out)
+        params, profile = fit.params, data.profile(fit.held_out, skip_missing=True)
         sizes = (len(data.features), *params.layers, 1)
         state = np.zeros((3, sum(out * (into + 1) for into, out in pairwise(sizes))), dtype=np.float32)
         generator = np.random.default_rng(params.seed)
@@ -103,7 +107,7 @@ class _Learner:
         params, profile = self.best.params, self.best.profile
         layers = tuple(_layers(self.best.state[0].astype(float), len(profile.center), params))
         metrics = {"best_epoch": self.best.number, "epochs": self.epoch.number}
-        return Fitted(Network(profile.center, profile.spread, layers, params.activation), metrics)
+        return Fitted(Network(profile.center, profile.spread, layers, params.activation, INPUT_LIMIT), metrics)
 
 
 class _Replica:
@@ -122,7 +126,7 @@ class _Replica:
         self.loss, self.judged, self.trained = 0.0, 0, 0
 
     def learn(self, block: Block) -> None:
-        x = ((block.x - self.epoch.profile.center) / self.epoch.profile.spread).astype(np.float32)
+        x = standardize(block.x, self.epoch.profile.center, self.epoch.profile.spread, INPUT_LIMIT).astype(np.float32)
         label, own = block.label.astype(np.float32), block.trains(self.epoch.held_out)
         judged = own & block.chance(self.params.stopping_share, self.stopping_salt)
         margin = self._forward(self.start, x[judged])[-1][:, 0].astype(float)

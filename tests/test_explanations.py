@@ -84,12 +84,12 @@ def test_sampled_orders_add_up_exactly_and_come_close_to_all_sets():
     generator = np.random.default_rng(0)
     shapes = (16, 12), (1, 16)
     layers = tuple((generator.normal(0, 0.3, shape), generator.normal(0, 0.3, shape[0])) for shape in shapes)
-    network = Network(np.ones(12), np.full(12, 1.5), layers, "relu")
+    network = Network(np.ones(12), np.full(12, 1.5), layers, "relu", input_limit=2.0)
     background, cases = generator.normal(1, 1.5, (30, 12)), generator.normal(1, 1.5, (10, 12))
     design = choose_sets(12)
     assert len(design.masks) <= 1000
-    estimate = coalition_shapley(network.bulk_score, background, design, cases)
-    exact = coalition_shapley(network.bulk_score, background, choose_sets(12, max_sets=4096), cases)
+    estimate = coalition_shapley(network, background, design, cases)
+    exact = coalition_shapley(network, background, choose_sets(12, max_sets=4096), cases)
     assert estimate.sum(axis=1) == pytest.approx(network.score(cases) - network.score(background).mean())
     assert np.abs(estimate - exact).max() < 0.005
     with pytest.raises(ValueError, match="at least 24 sets"):
@@ -164,7 +164,8 @@ def neighbours_by_rejection(values: np.ndarray, edges: np.ndarray, size: int, ge
     bounds = [values.min(), *edges, values.max()]
     for number in np.unique(bins):
         members = values[training_bins == number]
-        draws = generator.normal(members.mean(), members.std(), 4 * size) if np.ptp(members) else members.repeat(size)
+        offsets = members - members[0]
+        draws = members[0] + generator.normal(offsets.mean(), offsets.std(), 4 * size)
         inside = draws[(bounds[number] <= draws) & (draws <= bounds[number + 1])]
         drawn[bins == number] = inside[: np.sum(bins == number)]
     return bins, drawn

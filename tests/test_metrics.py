@@ -107,7 +107,7 @@ def test_estimated_auc_and_precision_are_within_their_errors(spark, request, tab
 def test_a_nearly_cheapest_threshold_is_within_its_slack(spark, request, tables):
     folder = request.getfixturevalue(tables)
     least = {row["model_name"]: row["cost"] for row in run_sql(folder, evaluation_sql.CHEAPEST_FAMILY_THRESHOLDS)}
-    cases = run_sql(folder, "SELECT * FROM holdout_scores WHERE label IN (0, 1) AND score BETWEEN 0 AND 1")
+    cases = run_sql(folder, f"FROM {evaluation_sql.USABLE}")
     found = records(evaluation.optimal_threshold_approx(spark, folder))
     assert len(found) == len(least)
     for row in found:
