@@ -1,27 +1,25 @@
 """Running boosted fits scan by scan until they stop."""
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.models.predictors import Ensemble, Tree, to_lists
-from riskloom.models.scoring import INPUTS
+from riskloom.models.predictors import Ensemble, Tree
 from riskloom.runtime import cached, checkpoint
+from riskloom.training.blocks import Block, map_blocks
 from riskloom.training.boosting import scan
 from riskloom.training.boosting.binning import Bins, learn_bins
 from riskloom.training.boosting.growth import GrowingTree
-from riskloom.training.dataset import Block, Fit, Fitted, TrainingSet
+from riskloom.training.dataset import Fit, Fitted, TrainingSet
 from riskloom.training.passes import run_pass
 
 # A scan applies the trees that were closed since the last checkpoint anew, so this bounds that repeated work.
-SCANS_PER_CHECKPOINT = 25
+SCANS_PER_CHECKPOINT = 20
 
-_BINNED = "array<smallint>"
 _BYTES_PER_CELL = 24
 
 
@@ -89,37 +87,28 @@ def _boost_together(data: TrainingSet, bins: Bins, boosters: Sequence[_Booster])
     def running() -> dict[int, _Booster]:
         return {fit: booster for fit, booster in enumerate(boosters) if not booster.done}
 
-    rows = data.rows
+    blocks = data.blocks
     while running():
-        rows = _store_margins(rows, bins, {fit: booster.take_recent() for fit, booster in running().items()})
-        with cached(rows):
+        additions = {fit: booster.take_recent() for fit, booster in running().items()}
+        blocks = checkpoint(map_blocks(blocks, partial(_bring_up_to_date, bins, additions)))
+        with cached(blocks):
             for _ in range(SCANS_PER_CHECKPOINT):
                 if tasks := {fit: booster.next_task() for fit, booster in running().items()}:
-                    for fit, outcome in _run_scan(data, rows, bins, tasks).items():
+                    for fit, outcome in _run_scan(data, blocks, bins, tasks).items():
                         boosters[fit].advance(*outcome)
 
 
-def _run_scan(data: TrainingSet, rows: DataFrame, bins: Bins, tasks: dict[int, scan.Task]) -> dict[int, tuple]:
+def _run_scan(data: TrainingSet, blocks: DataFrame, bins: Bins, tasks: dict[int, scan.Task]) -> dict[int, tuple]:
     def cells(task: scan.Task) -> int:
         return data.partition_rows + len(bins) * sum(len(probe.nodes) for probe in task.probes if not probe.closing)
 
     sizes = [_BYTES_PER_CELL * cells(task) for task in tasks.values()]
     measure, conclude = partial(scan.measure, tasks, bins), partial(scan.conclude, tasks, bins)
-    return run_pass(rows, data.partitions, measure, sizes, scan.merge, conclude)
+    return run_pass(blocks, data.partitions, measure, sizes, scan.merge, conclude)
 
 
-def _store_margins(rows: DataFrame, bins: Bins, additions: dict[int, Ensemble]) -> DataFrame:
-    """Checkpoint the rows, binned, with one up-to-date margin column per running fit."""
-    is_first = dict(rows.dtypes)[INPUTS] != _BINNED
-    by_name = {scan.margin_column(fit): addition for fit, addition in additions.items()}
-
-    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = bins.of(Block.of(batch).x) if is_first else Block.of(batch).x
-            columns = {name: batch.column(name) for name in ("label", "part", "draw")} | {INPUTS: to_lists(x)}
-            for name, addition in by_name.items():
-                columns[name] = addition.output(x) + (0.0 if is_first else batch.column(name).to_numpy())
-            yield pa.record_batch(columns)
-
-    margins = ", ".join(f"{name} double" for name in by_name)
-    return checkpoint(rows.mapInArrow(update, f"label int, part int, draw bigint, {INPUTS} {_BINNED}, {margins}"))
+def _bring_up_to_date(bins: Bins, additions: dict[int, Ensemble], block: Block) -> Block:
+    """The block with the margins of the running fits. A block that has no margins yet is binned first."""
+    x = block.x if block.margins else bins.of(block.x)
+    margins = {fit: block.margins.get(fit, 0.0) + addition.output(x) for fit, addition in additions.items()}
+    return block._replace(x=x, margins=margins)

@@ -5,12 +5,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from riskloom.models.predictors import Ensemble, Tree, sigmoid
+from riskloom.training.blocks import Block
 from riskloom.training.boosting.binning import Bins
 from riskloom.training.boosting.params import BoostingParams
-from riskloom.training.dataset import Block
 from riskloom.training.passes import Statistics, add_up
 
 # Gradients on this grid add up exactly, so the trees do not depend on how rows are partitioned.
@@ -49,21 +48,16 @@ class _Sums(NamedTuple):
     rows: np.ndarray
 
 
-def margin_column(fit: int) -> str:
-    return f"margin{fit}"
-
-
 def on_grid(values: np.ndarray, grid: float) -> np.ndarray:
     return np.rint(values / grid) * grid
 
 
-def measure(tasks: dict[int, Task], bins: Bins, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Statistics]]:
-    """Per batch and fit: a tally of the held-out margins, followed by the sums of each probe."""
-    for batch in batches:
-        block = Block.of(batch)
+def measure(tasks: dict[int, Task], bins: Bins, blocks: Iterator[Block]) -> Iterator[tuple[int, Statistics]]:
+    """Per block and fit: a tally of the held-out margins, followed by the sums of each probe."""
+    for block in blocks:
         by_column = np.asfortranarray(block.x)
         for fit, task in tasks.items():
-            margin = batch.column(margin_column(fit)).to_numpy() + task.recent.output(by_column)
+            margin = block.margins[fit] + task.recent.output(by_column)
             judged, trained = block.part == task.held_out, block.trains(task.held_out)
             statistics = [_tally(margin[judged], block.label[judged], 1 - block.label[judged])]
 

@@ -7,7 +7,6 @@ from functools import reduce
 from typing import Any, NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +15,12 @@ from riskloom.functions.columns import quoted
 from riskloom.functions.draws import draw
 from riskloom.functions.features import MISSING_NUMBER
 from riskloom.models.model import Model
-from riskloom.models.predictors import Predictor, to_matrix
+from riskloom.models.predictors import Predictor
 from riskloom.models.scoring import INPUTS, score_of
 from riskloom.operators.preparation import Preparation
 from riskloom.operators.sampling import fold_of, stratified_split
 from riskloom.runtime import checkpoint, collect_bounded, side_by_side
+from riskloom.training.blocks import Block, to_blocks
 from riskloom.training.passes import add_up, run_pass
 
 # A row's part is its fold, counted from 0, if it is a train row, and otherwise one of these.
@@ -28,7 +28,7 @@ VALIDATION = -1
 TEST = -2
 
 BACKGROUND_ROWS = 100
-MAX_PARTITION_ROWS = 1_000_000
+MAX_PARTITION_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -60,32 +60,10 @@ class Profile(NamedTuple):
         return (self.negatives + self.positives) / (2.0 * np.array([self.negatives, self.positives]))
 
 
-class Block(NamedTuple):
-    """An Arrow batch of training rows as arrays."""
-
-    x: np.ndarray
-    label: np.ndarray
-    part: np.ndarray
-    draw: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch) -> Self:
-        inputs = batch.column(INPUTS)
-        label, part, draws = (batch.column(name).to_numpy() for name in ("label", "part", "draw"))
-        return cls(to_matrix(inputs, len(inputs[0])), label, part, draws.view(np.uint64))
-
-    def trains(self, held_out: int) -> np.ndarray:
-        """Which rows a fit learns from."""
-        return (self.part >= 0) & (self.part != held_out)
-
-    def chance(self, share: float, salt: int) -> np.ndarray:
-        """A random ``share`` of the rows, fixed by their keys. ``salt`` is a random 64-bit number naming the draw."""
-        return (self.draw * np.uint64(salt | 1)) >> np.uint64(32) < np.uint64(share * 2**32)
-
-
 class TrainingSet:
     """Applications, each with its ``part``, prepared once, shuffled, checkpointed and cached for any number of fits.
 
+    ``rows`` holds them all, ``train`` the train rows, and ``blocks`` all but the test rows in the form that fits scan.
     The layout depends only on the rows' keys and number, never on the cluster or the input files, so fits repeat.
     Use it in a ``with`` block to release the cache; its DataFrames stay usable afterwards.
     """
@@ -104,11 +82,11 @@ class TrainingSet:
             draw([KEY], "fit", seed).alias("draw"),
             F.col("features").alias(INPUTS),
         )
-        self.everything = checkpoint(assembled.repartition(self.partitions, "draw").sortWithinPartitions("draw"))
-        self.rows = self.everything.where(F.col("part") != TEST).persist()
+        self.rows = checkpoint(assembled.repartition(self.partitions, "draw").sortWithinPartitions("draw"))
         self.train = self.rows.where(F.col("part") >= 0)
+        self.blocks = to_blocks(self.rows.where(F.col("part") != TEST), len(self.features)).persist()
 
-        self._moments = run_pass(self.rows, self.partitions, _moments_by_part, [256 * len(self.features)])
+        self._moments = run_pass(self.blocks, self.partitions, _moments_by_part, [256 * len(self.features)])
         validation_rows = int(self._moments[VALIDATION][0]) if VALIDATION in self._moments else 0
         train_rows = sum(int(moments[0]) for moments in self._moments.values()) - validation_rows
         self.sizes = {"train": train_rows, "validation": validation_rows, "test": total - train_rows - validation_rows}
@@ -135,7 +113,7 @@ class TrainingSet:
         return self
 
     def __exit__(self, *error) -> None:
-        self.rows.unpersist()
+        self.blocks.unpersist()
 
     def profile(self, held_out: int = VALIDATION, skip_missing: bool = False) -> Profile:
         """The profile of the rows that a fit learns from. Raises unless they hold both classes.
@@ -167,17 +145,17 @@ class TrainingSet:
 
     def scores(self, predictor: Predictor) -> DataFrame:
         """Every application's key, label, ``split`` and ``score``."""
-        return self.everything.select(*_identity(), score_of(predictor).alias("score"))
+        return self.rows.select(*_identity(), score_of(predictor).alias("score"))
 
     def table(self) -> DataFrame:
         """Every application's key, label and ``split``, and one column per feature."""
         columns = (F.expr(f"{INPUTS}[{index}] AS {quoted(name)}") for index, name in enumerate(self.features))
-        return self.everything.select(*_identity(), *columns)
+        return self.rows.select(*_identity(), *columns)
 
 
 def partitions_for(rows: int) -> int:
-    """A task's work falls with the number of partitions and the work of merging rises, hence the square root."""
-    return max(1, math.isqrt(rows // 1300), math.ceil(rows / MAX_PARTITION_ROWS))
+    """A handful for a small table, where more would cost more in merging than they save; beyond that, by size."""
+    return max(1, min(math.isqrt(rows // 2000), 8), math.ceil(rows / MAX_PARTITION_ROWS))
 
 
 def _identity() -> list[Column]:
@@ -185,9 +163,9 @@ def _identity() -> list[Column]:
     return [F.col(KEY), F.col("label").alias(LABEL), split.alias("split")]
 
 
-def _moments_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
+def _moments_by_part(blocks: Iterator[Block]) -> Iterator[tuple[int, tuple]]:
     """Each part's rows and positives, and per feature its missing values and the sum and squares of the others."""
-    for block in map(Block.of, batches):
+    for block in blocks:
         for part in np.unique(block.part).tolist():
             x, label = block.x[block.part == part], block.label[block.part == part]
             is_missing = x == MISSING_NUMBER

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 
 from riskloom.models.predictors import Linear, sigmoid
-from riskloom.training.dataset import Block, Fit, Fitted, Profile, TrainingSet
+from riskloom.training.blocks import Block
+from riskloom.training.dataset import Fit, Fitted, Profile, TrainingSet
 from riskloom.training.passes import run_pass
 
 
@@ -37,7 +37,7 @@ def fit_logistic(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
     while running := {index: solver for index, solver in enumerate(solvers) if not solver.done}:
         probes = {index: (solver.held_out, solver.profile, solver.probe) for index, solver in running.items()}
         sizes = [8 * (len(data.features) + 2) ** 2] * len(running)
-        for index, derivatives in run_pass(data.train, data.partitions, partial(_derivatives, probes), sizes).items():
+        for index, derivatives in run_pass(data.blocks, data.partitions, partial(_derivatives, probes), sizes).items():
             running[index].advance(*derivatives)
     return [solver.result() for solver in solvers]
 
@@ -102,9 +102,9 @@ def minimize_quadratic(curvature: np.ndarray, pull: np.ndarray, l1: np.ndarray,
     return x
 
 
-def _derivatives(probes: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
+def _derivatives(probes: dict, blocks: Iterator[Block]) -> Iterator[tuple[int, tuple]]:
     """Each fit's weighted log loss, gradient and Hessian at its probe."""
-    for block in map(Block.of, batches):
+    for block in blocks:
         for index, (held_out, profile, point) in probes.items():
             rows = block.trains(held_out)
             label = block.label[rows]

@@ -13,11 +13,11 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from riskloom.conventions import SEED
 from riskloom.models.predictors import Network, activate, sigmoid, standardize
-from riskloom.training.dataset import Block, Fit, Fitted, Profile, TrainingSet
+from riskloom.training.blocks import Block
+from riskloom.training.dataset import Fit, Fitted, Profile, TrainingSet
 from riskloom.training.passes import run_pass
 
 # Inputs are scaled by their known values and held within this many deviations. Otherwise the -999 of a missing value,
@@ -56,7 +56,7 @@ def fit_networks(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
     learners = [_Learner(fit, data) for fit in fits]
     while epochs := {index: learner.epoch for index, learner in enumerate(learners) if not learner.done}:
         sizes = [epoch.state.nbytes for epoch in epochs.values()]
-        for index, statistics in run_pass(data.train, data.partitions, partial(_run_epochs, epochs), sizes).items():
+        for index, statistics in run_pass(data.blocks, data.partitions, partial(_run_epochs, epochs), sizes).items():
             learners[index].advance(*statistics)
     return [learner.result() for learner in learners]
 
@@ -170,9 +170,9 @@ class _Replica:
         weights -= rate * mean / (np.sqrt(square) + _EPSILON)
 
 
-def _run_epochs(epochs: dict[int, _Epoch], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
+def _run_epochs(epochs: dict[int, _Epoch], blocks: Iterator[Block]) -> Iterator[tuple[int, tuple]]:
     replicas = {index: _Replica(epoch) for index, epoch in epochs.items()}
-    for block in map(Block.of, batches):
+    for block in blocks:
         for replica in replicas.values():
             replica.learn(block)
     return ((index, replica.statistics()) for index, replica in replicas.items())

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
+from riskloom.training.blocks import Block, read_blocks
+
 # Numbers and NumPy arrays in a plain tuple. Classes of this package cannot travel back from the executors.
 Statistics = tuple
 
@@ -32,9 +34,9 @@ def add_up(left: Statistics, right: Statistics) -> Statistics:
 
 
 def run_pass(
-    rows: DataFrame,
+    blocks: DataFrame,
     partitions: int,
-    measure: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, Statistics]]],
+    measure: Callable[[Iterator[Block]], Iterable[tuple[int, Statistics]]],
     bytes_per_fit: Sequence[int],
     merge: Callable[[Statistics, Statistics], Statistics] = add_up,
     finish: Callable[[int, Statistics], Any] = lambda fit, statistics: statistics,
@@ -49,7 +51,7 @@ def run_pass(
 
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
-        for fit, statistics in measure(batches):
+        for fit, statistics in measure(read_blocks(batches)):
             totals[fit] = merge(totals[fit], statistics) if fit in totals else statistics
         for fit, statistics in totals.items():
             result = finish(fit, statistics) if has_nothing_to_merge else statistics
@@ -63,7 +65,7 @@ def run_pass(
         [(fit, statistics)] = _merged(group, merge).items()
         return pa.table(_pack(fit, 0, finish(fit, statistics)))
 
-    partials = rows.mapInArrow(measure_partition, _PARTIALS)
+    partials = blocks.mapInArrow(measure_partition, _PARTIALS)
     if has_nothing_to_merge:
         return _merged(partials.toArrow(), merge)
     if partitions * sum(bytes_per_fit) <= COLLECTED_BYTES:

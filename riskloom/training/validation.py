@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from riskloom.conventions import KEY, LABEL
 from riskloom.functions.decisions import Costs
 from riskloom.models.model import Model
-from riskloom.models.predictors import Predictor
+from riskloom.models.predictors import Predictor, to_matrix
+from riskloom.models.scoring import INPUTS
 from riskloom.operators.metrics import roc_auc
 from riskloom.operators.thresholds import optimal_threshold
 from riskloom.runtime import cached, checkpoint, collect_bounded
 from riskloom.sources.tracking import Run
-from riskloom.training.dataset import Block, Fit, Fitted, TrainingSet
+from riskloom.training.dataset import Fit, Fitted, TrainingSet
 from riskloom.training.families import Family
 
 DEFAULT_FOLDS = 3
@@ -108,17 +109,18 @@ def fold_fits(params: Any, folds: int) -> list[Fit]:
 def judge(data: TrainingSet, fits: Sequence[Fit], fitted: Sequence[Fitted]) -> tuple[DataFrame, list[float | None]]:
     """Score each fit's held-out rows in one scan, as ``(key, part, label, fit, score)``, and take their exact AUCs."""
     judged = [(fit.held_out, result.predictor) for fit, result in zip(fits, fitted, strict=True)]
+    width = len(data.features)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = Block.of(batch)
+            x, part = to_matrix(batch.column(INPUTS), width), batch.column("part").to_numpy()
             for index, (held_out, predictor) in enumerate(judged):
-                chosen = block.part == held_out
+                chosen = part == held_out
                 rows = batch.select([KEY, "part", "label"]).filter(chosen)
                 rows = rows.append_column("fit", pa.array(np.full(len(rows), index, dtype=np.int32)))
-                yield rows.append_column("score", pa.array(predictor.score(block.x[chosen])))
+                yield rows.append_column("score", pa.array(predictor.score(x[chosen])))
 
     schema = data.rows.select(KEY, "part", "label").schema.add("fit", "integer").add("score", "double")
-    scores = checkpoint(data.rows.mapInArrow(score, schema))
+    scores = checkpoint(data.rows.where(F.col("part").isin([fit.held_out for fit in fits])).mapInArrow(score, schema))
     aucs = {row["fit"]: row["auc"] for row in collect_bounded(roc_auc(scores, ["fit"]), len(fits), "fits")}
     return scores, [aucs.get(index) for index in range(len(fits))]
