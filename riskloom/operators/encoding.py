@@ -101,7 +101,9 @@ def sketch_categories(rows: DataFrame, columns: Sequence[str], top: int = MAX_CA
             F.col("top.count").alias("top_counts"),
         )
     )
-    profiles = collect_bounded(sketched, len(columns), "text columns")
+    found = {profile["column_name"]: profile for profile in collect_bounded(sketched, len(columns), "text columns")}
+    no_values = {"row_count": 0, "distinct_estimate": 0, "top_values": [], "top_counts": []}
+    profiles = [found.get(name, {"column_name": name, **no_values}) for name in columns]
     # The sketch can forget all values of a column in which none stands out; such a column is counted exactly.
     short = {p["column_name"]: p for p in profiles if len(p["top_values"]) < min(top, p["distinct_estimate"])}
     if short:

@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
@@ -95,10 +95,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T], threads: int = 8) -> list[R]:
-    """Submit the Spark jobs of independent items side by side, and return the results in the items' order."""
-    with ThreadPoolExecutor(threads) as pool:
+    """Run the Spark jobs of independent items at the same time. Results keep their order; a failure starts no more."""
+    pool = ThreadPoolExecutor(threads)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        wait(futures, return_when=FIRST_EXCEPTION)
+    finally:
+        pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:

@@ -9,7 +9,7 @@ from riskloom.functions.decisions import DEFAULT_COSTS, Costs
 from riskloom.models.scoring import decide_routed
 from riskloom.models.serving import Router
 from riskloom.operators.monitoring import CALL_KEYS, call_records, decision_quality
-from riskloom.runtime import cached
+from riskloom.runtime import cached, side_by_side
 from riskloom.sources.tables import FEATURE_COUNT
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming.jobs import StreamJob, first_deliveries, for_each_batch, upsert_changes
@@ -32,7 +32,10 @@ def score_and_log(requests: DataFrame, router: Router, folder: str, horizon: str
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             served = scores.write(batch.where(F.col("reason").isNull()).drop("reason"), batch_id)
-            unserved.write(batch.where(F.col("reason").isNotNull()).select(*_REQUEST, "reason"), batch_id)
+            rejected = batch.where(F.col("reason").isNotNull()).select(*_REQUEST, "reason")
+            side_by_side(spark, lambda: unserved.write(rejected, batch_id), lambda: log_calls(served, batch_id))
+
+    def log_calls(served: DataFrame, batch_id: int) -> None:
         # A late request changes the record of its call, so the batch's calls are summed up from all their requests.
         # Their range of ids lets the scan skip the files of older calls.
         lowest, highest = served.agg(F.min("call_id"), F.max("call_id")).first()

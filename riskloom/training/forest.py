@@ -71,13 +71,16 @@ class _Grower(RandomForestRegressor):
 def _fit_forest(data: TrainingSet, fit: Fit) -> Fitted:
     params, profile = fit.params, data.profile(fit.held_out)
     weights = np.rint(profile.balanced_weights() / _WEIGHT_GRID) * _WEIGHT_GRID if params.balanced else np.ones(2)
-    rows = data.train.where(F.col("part") != fit.held_out).select(
+    rows = data.train.where(F.col("part") != fit.held_out)
+    # Every partition sends a histogram for every node, so it should hold a good many rows per leaf.
+    partitions = math.ceil(data.sizes["train"] / min(20 * 2**params.max_depth, 50_000))
+    if partitions < data.partitions:
+        rows = rows.repartition(partitions, "draw").sortWithinPartitions("draw")
+    instances = rows.select(
         array_to_vector(F.col(INPUTS)).alias("features"),
         F.col("label").cast("double"),
         F.lit(weights.tolist())[F.col("label")].alias("weight"),
     )
-    # Every partition sends a histogram for every node, so it should hold a good many rows per leaf.
-    partitions = math.ceil(data.sizes["train"] / min(20 * 2**params.max_depth, 50_000))
     grown = _Grower(
         weightCol="weight",
         numTrees=params.trees,
@@ -89,7 +92,7 @@ def _fit_forest(data: TrainingSet, fit: Fit) -> Fitted:
         maxMemoryInMB=min(max(data.partition_rows // 1000, 64), 256),
         cacheNodeIds=True,
         seed=params.seed,
-    ).fit(rows.coalesce(partitions))
+    ).fit(instances)
     # The saved form is MLlib's only bulk view of the nodes.
     with scratch_folder(data.spark) as folder:
         grown.save(f"{folder}/forest")

@@ -3,6 +3,7 @@
 A pass serves many fits at once, such as all folds of all trials, so they share the scan and the job's fixed cost.
 """
 
+import gc
 import math
 import pickle
 from collections import defaultdict
@@ -50,6 +51,7 @@ def run_pass(
     has_nothing_to_merge = partitions == 1
 
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _spare_imports_from_collection()
         totals = {}
         for fit, statistics in measure(read_blocks(batches)):
             totals[fit] = merge(totals[fit], statistics) if fit in totals else statistics
@@ -77,6 +79,12 @@ def run_pass(
     return _merged(by_fit.applyInArrow(finish_group, _PARTIALS).toArrow(), merge)
 
 
+def _spare_imports_from_collection() -> None:
+    """A Python worker collects garbage after every task, and tracing all imported modules outlasts a short pass."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _pack(fit: int, origin: int, statistics: Any) -> pa.RecordBatch:
     return pa.record_batch([[fit], [origin], [pickle.dumps(statistics, protocol=5)]], schema=_ARROW_PARTIALS)
 

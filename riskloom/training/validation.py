@@ -85,11 +85,16 @@ def choose_threshold(data: TrainingSet, predictor: Predictor, costs: Costs) -> d
     """The cheapest operating point of a predictor on the validation split."""
     if not data.sizes["validation"]:
         raise ValueError("there are no validation rows to choose a threshold on")
-    scored = data.scores(predictor).where(F.col("split") == "validation").withColumnRenamed(LABEL, "label")
-    with cached(scored):
+    with cached(_split_scores(data, predictor, "validation")) as scored:
         return optimal_threshold(scored, ["split"], costs).drop("split").first().asDict()
 
 
+def auc_on_test(data: TrainingSet, predictor: Predictor) -> float | None:
+    """A predictor's AUC on the test split."""
+    with cached(_split_scores(data, predictor, "test")) as scored:
+        return roc_auc(scored, ["split"]).first().auc
+
+
 def cross_validate(
     data: TrainingSet, family: Family, settings: Mapping | None = None, folds: int = DEFAULT_FOLDS
 ) -> tuple[DataFrame, FoldAucs]:
@@ -124,3 +129,7 @@ def judge(data: TrainingSet, fits: Sequence[Fit], fitted: Sequence[Fitted]) -> t
     scores = checkpoint(data.rows.where(F.col("part").isin([fit.held_out for fit in fits])).mapInArrow(score, schema))
     aucs = {row["fit"]: row["auc"] for row in collect_bounded(roc_auc(scores, ["fit"]), len(fits), "fits")}
     return scores, [aucs.get(index) for index in range(len(fits))]
+
+
+def _split_scores(data: TrainingSet, predictor: Predictor, split: str) -> DataFrame:
+    return data.scores(predictor).where(F.col("split") == split).select("split", F.col(LABEL).alias("label"), "score")

@@ -35,6 +35,12 @@ def test_only_a_side_that_was_measured_small_is_broadcast(spark, size, is_broadc
     assert joined.count() == size
 
 
+def test_a_failed_step_is_reported_with_its_own_error(spark):
+    assert runtime.concurrently(spark, lambda n: 6 // n, [1, 2, 3]) == [6, 3, 2]
+    with pytest.raises(ZeroDivisionError):
+        runtime.concurrently(spark, lambda n: spark.range(6 // n).count(), [1, 0, 2, 3, 6], threads=1)
+
+
 def test_a_users_own_setting_is_kept(spark):
     session, (own, *others) = spark.newSession(), SQL_DEFAULTS
     session.conf.set(own, "12345")

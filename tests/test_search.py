@@ -7,7 +7,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from riskloom.conventions import FAMILIES, utc_now
-from riskloom.plans import tracking, tuning
+from riskloom.plans import lifecycle, tracking, tuning
+from riskloom.runtime import concurrently
 from riskloom.sources.model_store import ModelStore
 from riskloom.training.families import family_named
 from riskloom.training.search import Search, Trial, propose
@@ -15,6 +16,8 @@ from riskloom.training.spaces import Choice, Sizes, setting_at
 from riskloom.training.validation import FoldAucs
 from tests.support import pairwise_auc, records, stored
 
+BRIEF = {"boost_leaf": {"max_rounds": 6}, "boost_weighted": {"max_rounds": 6}, "mlp": {"max_epochs": 3}}
+
 
 def trial(number: int, auc: float | None, point=None) -> Trial:
     return Trial(number, point, {}, None, FoldAucs([auc]), utc_now())
@@ -66,9 +69,33 @@ def test_only_the_first_trial_starts_when_no_time_is_left(spark, small_dir):
     assert (only["trial"], only["is_best"]) == (0, True)
 
 
-def test_searching_all_families_reports_each_ones_best_trial(spark, small_dir, tmp_path, monkeypatch):
-    brief = {"boost_leaf": {"max_rounds": 2}, "boost_weighted": {"max_rounds": 2}, "mlp": {"max_epochs": 2}}
-    monkeypatch.setattr(tuning, "family_named", lambda name: replace(family_named(name), in_search=brief.get(name, {})))
+@pytest.fixture
+def brief_trials(monkeypatch):
+    monkeypatch.setattr(tuning, "family_named", lambda name: replace(family_named(name), in_search=BRIEF.get(name, {})))
+
+
+def test_each_familys_trials_are_accurate_on_held_out_folds(spark, medium_dir, brief_trials):
+    jobs = {
+        "forest": tuning.tune_forest,
+        "boost_leaf": tuning.tune_gbt_leaf_budget,
+        "boost_weighted": tuning.tune_gbt_weighted,
+        "mlp": tuning.tune_mlp,
+    }
+    results = concurrently(spark, lambda job: records(job(spark, medium_dir, trials=1)), jobs.values())
+    for name, [only] in zip(jobs, results):
+        assert list(only) == ["trial", *family_named(name).space, "fold_aucs", "mean_auc", "is_best"]
+        assert len(only["fold_aucs"]) == 3 and only["mean_auc"] >= 0.65
+
+
+def test_the_whole_job_can_deploy_a_refit_with_the_searched_setting(spark, small_dir, tmp_path, brief_trials):
+    [summary] = records(lifecycle.end_to_end(spark, small_dir, tmp_path, trials=1, settings=BRIEF, refit_tuned=True))
+    [searched] = stored(tmp_path / "trials" / summary["best_model_name"])
+    [entry] = records(ModelStore(spark, str(tmp_path / "models")).index().where("model_name = 'risk_model'"))
+    assert summary["cv_auc"] == searched["mean_auc"] == json.loads(entry["metadata"])["cv_auc"]
+    assert 0 <= json.loads(entry["metadata"])["test_auc"] <= 1
+
+
+def test_searching_all_families_reports_each_ones_best_trial(spark, small_dir, tmp_path, brief_trials):
     report = records(tuning.tune_all(spark, small_dir, tmp_path, trials=2))
     assert [(r["model_name"], r["train_rows"], r["n_trials"]) for r in report] == [(f, 300, 2) for f in FAMILIES]
     for row in report:
