@@ -4,7 +4,7 @@ Input values are computed in the JVM, and so are the scores of linear models. Tr
 batches at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +68,12 @@ def score_of(predictor: Predictor, inputs: str = INPUTS) -> Column:
     return score(inputs)
 
 
+def with_scores(rows: DataFrame, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of raw applications, and one score column per model, named by its key."""
+    scores = (score_of(model.predictor, f"_inputs{i}").alias(name) for i, (name, model) in enumerate(models.items()))
+    return _with_inputs_of_each(rows, list(models.values()), keep).select(*keep, *scores)
+
+
 def decide(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns with one model's identity, ``score`` and ``prediction`` at its threshold."""
     return decide_with_each(rows, [model], keep)
@@ -75,12 +81,10 @@ def decide(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
 
 def decide_with_each(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     """Like :func:`decide`, with one row per model, from a single scan."""
-    featured = model_features(rows, models)
-    inputs = featured.select(*keep, *(input_values(featured, m).alias(f"_inputs{i}") for i, m in enumerate(models)))
-    scores = F.array(*(score_of(model.predictor, f"_inputs{i}") for i, model in enumerate(models)))
-    stacked = inputs.select(*keep, scores.cast("array<double>").alias("_scores"))
-    scored = stacked.select(*keep, F.posexplode_outer("_scores").alias("_model", "score"))
-    return _with_decision(scored if models else scored.limit(0), models, keep)
+    by_column = {f"_score{index}": model for index, model in enumerate(models)}
+    scores = F.array(*by_column).cast("array<double>")
+    scored = with_scores(rows, by_column, keep).select(*keep, F.posexplode(scores).alias("_model", "score"))
+    return _with_decision(scored, models, keep)
 
 
 def decide_routed(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
@@ -131,11 +135,15 @@ def staged_margins(rows: DataFrame, models: Sequence[Model], label: str) -> Data
                         }
                     )
 
-    featured = model_features(rows, models)
-    inputs = featured.select(label, *(input_values(featured, m).alias(f"_inputs{i}") for i, m in enumerate(models)))
+    inputs = _with_inputs_of_each(rows, models, [label])
     return inputs.mapInArrow(tally, "model_id bigint, boost_round int, score double, pos bigint, neg bigint")
 
 
+def _with_inputs_of_each(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
+    featured = model_features(rows, models)
+    return featured.select(*keep, *(input_values(featured, m).alias(f"_inputs{i}") for i, m in enumerate(models)))
+
+
 def _with_decision(scored: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     identities = [
         {

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.conventions import BOOSTED_FAMILIES, FAMILIES, KEY, LABEL
-from riskloom.functions.decisions import DEFAULT_COSTS, Costs, class_probabilities, likelier_class
+from riskloom.functions.decisions import DEFAULT_COSTS, Costs, apply_threshold, class_probabilities, likelier_class
 from riskloom.models import backtest
 from riskloom.models.lookup import latest_models, load_models
 from riskloom.models.model import Model
-from riskloom.models.scoring import decide, decide_with_each
+from riskloom.models.scoring import decide, decide_with_each, with_scores
 from riskloom.models.serving import Router
 from riskloom.operators.registry import failed_deployments, failed_promotions, family_of, resolve_deployments
 from riskloom.operators.thresholds import review_thresholds
@@ -89,11 +89,15 @@ def register_and_serve(
     fitted = replace(fitted, threshold=choose_threshold(data, fitted.predictor, costs)["threshold"])
     deployment, served = put_into_production(output, fitted, name, production_metadata(data, costs))
 
-    new = read_table(spark, data_dir, "application_test")
-    before = decide(new, fitted, new.columns).select(*new.columns, F.col("score").alias("score_before_saving"))
-    decisions = decide(before, served, [KEY, "score_before_saving"]).withColumn("deployment", F.lit(deployment))
-    shown = decisions.select(KEY, "deployment", "score", "score_before_saving", "threshold", "prediction")
-    scores = output.table("scores", shown)
+    both = {"score": served, "score_before_saving": fitted}
+    decisions = with_scores(read_table(spark, data_dir, "application_test"), both, [KEY]).select(
+        KEY,
+        F.lit(deployment).alias("deployment"),
+        *both,
+        F.lit(served.threshold).alias("threshold"),
+        apply_threshold(F.col("score"), served.threshold).alias("prediction"),
+    )
+    scores = output.table("scores", decisions)
     record_call(output, deployment, family, scores.count(), {"table": "application_test"})
     return scores
 

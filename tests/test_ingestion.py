@@ -3,10 +3,11 @@
 import gzip
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from riskloom.operators.sampling import split_sizes
-from riskloom.plans import ingestion, ingestion_sql
+from riskloom.plans import ingestion, ingestion_sql, serving
 from riskloom.sources.csv_delivery import lay_out, open_delivery
 from tests.support import assert_same_rows, column, frame, records, run_sql, stored, write_like
 
@@ -32,6 +33,15 @@ def test_a_plain_folder_is_loaded_with_types_and_a_second_load_replaces_it(spark
     assert rejected == {"table_name": "bureau", "line": "4,1,x,extra", "reason": "too_many_fields"}
 
 
+def test_loaded_tables_with_upper_case_and_dotted_names_can_be_modelled(spark, small_dir, tmp_path):
+    for name in ("application_train", "application_test"):
+        table = pd.read_parquet(f"{small_dir}/{name}.parquet").rename(columns={"car_age": "car age.1"})
+        table.rename(columns=str.upper).to_csv(tmp_path / f"{name}.csv", index=False)
+    ingestion.load_csv_folder(spark, str(tmp_path), tmp_path / "data")
+    scores = records(serving.register_and_serve(spark, str(tmp_path / "data")))
+    assert len(scores) == 80 and all(row["score"] == row["score_before_saving"] for row in scores)
+
+
 def test_files_of_one_table_must_share_their_header(spark, tmp_path):
     (tmp_path / "bureau.csv").mkdir()
     (tmp_path / "bureau.csv" / "one.csv").write_text("A,B\n1,2\n")
