@@ -28,6 +28,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One sub-command per job. Options other than text are given as JSON."""
     parser = argparse.ArgumentParser("riskloom", description="Run one job and show the start of its result.")
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in find_jobs().items():

@@ -64,6 +64,7 @@ class Tree:
     gain: np.ndarray
 
     def depth(self) -> int:
+        """The number of splits on the longest path."""
         level, depth = np.zeros(1, dtype=np.intp), 0
         while len(splits := level[self.feature[level] >= 0]):
             level, depth = self.children[splits].ravel(), depth + 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import constant_array, named, quoted
 from riskloom.functions.features import level_code
 from riskloom.operators.ordering import rank_within, top_within
-from riskloom.runtime import collect_bounded, small_frame
+from riskloom.runtime import collect_bounded, few_partitions, small_frame
 
 MAX_CATEGORIES = 30
 
@@ -35,9 +35,11 @@ class TextCoding:
     narrow: bool
 
     def code(self) -> Column:
+        """The integer code of the column's value."""
         return level_code(named(self.column), self.levels)
 
     def indicator_names(self) -> list[str]:
+        """The names of the entries of :meth:`indicators`."""
         return [f"{self.column}_{level}" for level in self.levels]
 
     def indicators(self) -> Column:
@@ -86,7 +88,7 @@ def category_profile(rows: DataFrame, columns: Sequence[str], max_categories: in
 def sketch_categories(rows: DataFrame, columns: Sequence[str], top: int = MAX_CATEGORIES - 1) -> DataFrame:
     """Estimate each column's number of values and its commonest ones, shuffling only fixed-size sketches."""
     sketched = (
-        stack_values(rows, columns)
+        stack_values(few_partitions(rows), columns)
         .groupBy("column_name")
         .agg(
             F.count("*").alias("row_count"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.conventions import SEED
 from riskloom.functions.columns import quoted
-from riskloom.runtime import checkpoint, collect_bounded
+from riskloom.runtime import checkpoint, collect_bounded, shuffle_tasks
 
 _RANGE = "_range"
 _OPENING = "_opening"
@@ -33,7 +33,7 @@ def range_cuts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> list[flo
 
 def ranges_needed(spark: SparkSession, total: int, largest_group: int) -> int:
     """Into how many ranges ``total`` rows must be cut so that no task gets too many of one group."""
-    range_rows = min(max(total / _shuffle_tasks(spark) / 4, _MIN_RANGE_ROWS), _MAX_RANGE_ROWS)
+    range_rows = min(max(total / shuffle_tasks(spark) / 4, _MIN_RANGE_ROWS), _MAX_RANGE_ROWS)
     return 1 if largest_group <= range_rows else min(math.ceil(total / range_rows), _MAX_RANGES)
 
 
@@ -87,7 +87,7 @@ def top_within(
     Every input partition is cut to its own leaders before anything is shuffled, and those are thinned once more in
     batches of partitions, so the task that finishes a group sees a short list however large the group is.
     """
-    batches = math.isqrt(_shuffle_tasks(rows.sparkSession)) + 1
+    batches = math.isqrt(shuffle_tasks(rows.sparkSession)) + 1
     batch = Window.partitionBy(*by, _RANGE).orderBy(*order)
     leaders = (
         rows.withColumn(_RANGE, F.spark_partition_id() if identity else F.spark_partition_id() % batches)
@@ -101,10 +101,6 @@ def top_within(
     return leaders.withColumn("position", position).where(F.col("position") <= limit)
 
 
-def _shuffle_tasks(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def _accumulate(ranged: DataFrame, by: Sequence[str], order: Sequence[Column], measures: Sequence[str]) -> DataFrame:
     """Sum within each range, starting from an opening row that carries the sums of the ranges before it."""
     ranges = Window.partitionBy(*by).orderBy(_RANGE)

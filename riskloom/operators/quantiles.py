@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.conventions import SEED
 from riskloom.functions.columns import constant_array, quoted
 from riskloom.operators.ordering import range_cuts, running_totals
-from riskloom.runtime import cached, collect_bounded
+from riskloom.runtime import cached, collect_bounded, few_partitions
 
 QUARTILES = (0.25, 0.5, 0.75)
 PILOT_ROWS = 100_000
@@ -86,7 +86,7 @@ def sketch_quartiles(rows: DataFrame, features: Sequence[str], rank_error: float
     # Half of the allowance is kept back for the error that merging sketches can add.
     sketch = F.percentile_approx("value", list(QUARTILES), math.ceil(2 / rank_error))
     return (
-        _stack(rows, features)
+        _stack(few_partitions(rows), features)
         .groupBy("index")
         .agg(
             F.count("*").alias("row_count"),

@@ -25,6 +25,7 @@ def each(template: str, names: list[str], separator: str = ", ") -> str:
 
 
 def filled(table: str, text: list[str] = TEXT, numbers: list[str] = NUMBERS) -> str:
+    """The table with its gaps filled."""
     return f"""(
         SELECT * REPLACE (
             {each("coalesce({0}, 'UNK') AS {0}", text)},
@@ -33,6 +34,7 @@ def filled(table: str, text: list[str] = TEXT, numbers: list[str] = NUMBERS) ->
 
 
 def featured(table: str) -> str:
+    """The filled table with the derived features."""
     return f"""(
         SELECT *,
             trunc(-days_birth / 365) + 0.0 AS age,
@@ -62,6 +64,7 @@ def codes(table: str, text: list[str] = TEXT) -> str:
 
 
 def coded(table: str, text: list[str] = TEXT) -> str:
+    """The table with its text replaced by ``codes``."""
     code = """coalesce(
         (SELECT code FROM codes WHERE column_name = '{0}' AND value = t.{0}),
         (SELECT if(bool_and(narrow), count(*), 29)::INT FROM codes WHERE column_name = '{0}')) AS {0}"""
@@ -91,6 +94,7 @@ def paired(table: str, models: str) -> str:
 
 
 def latest(*families: str) -> str:
+    """The latest version of each of the families."""
     return f"(SELECT * FROM {LATEST_MODELS} WHERE model_name IN {list(families)})"
 
 
@@ -152,6 +156,7 @@ def auc(cases: str, by: str) -> str:
 
 
 def average_precision(cases: str, by: str) -> str:
+    """The mean, over the positives, of the precision among rows that score at least as high."""
     return f"""(
         SELECT {by}, count(*) AS cases, count(*) FILTER (label = 1) AS positives,
             coalesce(avg(hit_rate) FILTER (label = 1), 0) AS average_precision
@@ -160,6 +165,7 @@ def average_precision(cases: str, by: str) -> str:
 
 
 def cost_curve(cases: str, by: str) -> str:
+    """The outcomes and the cost, at 5 and 1, of thresholds 0, 1 and every score."""
     return f"""(
         SELECT *, (5 * fn + fp)::DOUBLE AS cost,
             coalesce(tp / nullif(tp + fp, 0), 0) AS "precision", coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
@@ -175,12 +181,14 @@ def cost_curve(cases: str, by: str) -> str:
 
 
 def cheapest(cases: str, by: str) -> str:
+    """Each group's cheapest row of :func:`cost_curve`."""
     return f"""(
         SELECT * FROM {cost_curve(cases, by)}
         QUALIFY row_number() OVER (PARTITION BY {by} ORDER BY cost, threshold) = 1)"""
 
 
 def outcomes(label: str, refused: str) -> str:
+    """Aggregates for the four outcome counts and their cost."""
     return f"""
         count(*) FILTER ({label} = 1 AND {refused}) AS tp, count(*) FILTER ({label} = 0 AND {refused}) AS fp,
         count(*) FILTER ({label} = 0 AND NOT {refused}) AS tn, count(*) FILTER ({label} = 1 AND NOT {refused}) AS fn,

@@ -103,11 +103,14 @@ def shap_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributions.family_columns(importances, FAMILIES)
 
 
-def shap_by_deployment(spark: SparkSession, data_dir: str, top: int = attributions.TOP_INPUTS) -> DataFrame:
+def shap_by_deployment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = attributions.TOP_INPUTS
+) -> DataFrame:
     """List the inputs that drove each deployment's decisions most, over all the requests that it served."""
     router = router_of(spark, data_dir)
     requests = read_table(spark, data_dir, "scoring_requests").select("request_id", "deployment", *FORM_COLUMNS)
-    served = spread(checkpoint(router.served(requests).distinct()), "request_id")
+    # Stored by model, each request is read only by the model that explains it.
+    served = Output(spark, output_dir).table("served", router.served(requests).distinct(), partition_by=["model_id"])
     importances = attributions.mean_routed_attributions(served, router.models, "deployment")
     return rank_features(importances, ["deployment"]).where(F.col("position") <= top)
 

@@ -94,6 +94,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the cluster is set up to divide a stage into."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def few_partitions(rows: DataFrame) -> DataFrame:
+    """Read a table in at most :func:`shuffle_tasks` partitions, so its size does not add sketches to merge."""
+    return rows.coalesce(shuffle_tasks(rows.sparkSession))
+
+
 def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T], threads: int = 8) -> list[R]:
     """Run the Spark jobs of independent items at the same time. Results keep their order; a failure starts no more."""
     pool = ThreadPoolExecutor(threads)

@@ -53,6 +53,7 @@ class ModelStore:
         return self.index().join(self._definitions.upserted(["model_id"]), "model_id")
 
     def router(self) -> Router:
+        """A router over the store as it is now."""
         return Router(self.deployments(), self.registry())
 
     def adopt(self, registry: DataFrame, deployments: DataFrame | None = None) -> None:

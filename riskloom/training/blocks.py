@@ -47,10 +47,12 @@ def to_blocks(rows: DataFrame, width: int) -> DataFrame:
 
 
 def map_blocks(blocks: DataFrame, change: Callable[[Block], Block]) -> DataFrame:
+    """The blocks, each changed where it lies."""
     return blocks.mapInArrow(lambda batches: _write(map(change, read_blocks(batches))), _SCHEMA)
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks in the Arrow batches that a task is given."""
     for batch in batches:
         for cell in batch.column(0):
             yield Block(*pickle.loads(cell.as_buffer()))

@@ -49,6 +49,7 @@ class _Sums(NamedTuple):
 
 
 def on_grid(values: np.ndarray, grid: float) -> np.ndarray:
+    """The nearest multiples of ``grid``."""
     return np.rint(values / grid) * grid
 
 
@@ -78,6 +79,7 @@ def measure(tasks: dict[int, Task], bins: Bins, blocks: Iterator[Block]) -> Iter
 
 
 def merge(left: Statistics, right: Statistics) -> Statistics:
+    """Merge two results of :func:`measure` for the same fit."""
     return _tally(*np.hstack([left[0], right[0]])), *add_up(left[1:], right[1:])
 
 

@@ -113,6 +113,7 @@ _FAMILIES = (
 
 
 def family_named(name: str) -> Family:
+    """The family of this name; any other name raises ``ValueError``."""
     for family in _FAMILIES:
         if family.name == name:
             return family

@@ -31,6 +31,7 @@ _ARROW_PARTIALS = to_arrow_schema(_PARTIALS)
 
 
 def add_up(left: Statistics, right: Statistics) -> Statistics:
+    """Merge two statistics entry by entry."""
     return tuple(a + b for a, b in zip(left, right))
 
 

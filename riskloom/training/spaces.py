@@ -66,6 +66,7 @@ Space = Mapping[str, Real | Whole | Choice | Sizes]
 
 
 def dimensions(space: Space) -> int:
+    """The number of coordinates that a point of the space has."""
     return sum(parameter.coordinates for parameter in space.values())
 
 

@@ -58,6 +58,7 @@ class Trained:
     scores: DataFrame
 
     def run(self) -> Run:
+        """The record of this training for the table of runs."""
         metrics = {**self.fit_metrics, "auc": self.val_auc, **self.fold_aucs.metrics()}
         return Run("training", self.model.family, asdict(self.params), metrics)
 
@@ -108,6 +109,7 @@ def cross_validate(
 
 
 def fold_fits(params: Any, folds: int) -> list[Fit]:
+    """One fit per fold, each holding that fold out."""
     return [Fit(params, held_out=fold) for fold in range(folds)]
 
 
