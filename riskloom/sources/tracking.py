@@ -1,12 +1,14 @@
 """Recording runs and calls, in the same table forms that the tracking and monitoring jobs read."""
 
 import json
+import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.conventions import utc_now
@@ -15,6 +17,8 @@ from riskloom.runtime import small_frame
 from riskloom.sources.output import Output
 from riskloom.sources.tables import FEATURE_COUNT, SCHEMAS
 
+_append_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Run:
@@ -48,7 +52,7 @@ def record_runs(output: Output, runs: Iterable[Run], experiment_id: int = 0) ->
         for run in runs
     ]
     rows = small_frame(output.spark, records, SCHEMAS["experiment_runs"])
-    rows.hint("rebalance").write.parquet(output.path("experiment_runs.parquet"), mode="append")
+    _append(rows.hint("rebalance"), output.path("experiment_runs.parquet"))
 
 
 def record_call(output: Output, deployment: str, family: str, rows: int, metadata: Mapping) -> None:
@@ -57,4 +61,10 @@ def record_call(output: Output, deployment: str, family: str, rows: int, metadat
     call = {"call_id": uuid.uuid4().int >> 65, "deployment": deployment, "called_at": now, "received_at": now}
     record = small_frame(output.spark, [call | {"metadata": json.dumps(dict(metadata))}], SCHEMAS["call_log"])
     shapes = call_shapes(F.lit(rows).cast("bigint"), FEATURE_COUNT, F.lit(family))
-    record.withColumns(shapes).write.parquet(output.path("call_log.parquet"), mode="append")
+    _append(record.withColumns(shapes), output.path("call_log.parquet"))
+
+
+def _append(rows: DataFrame, path: str) -> None:
+    """Steps of a job take turns, because writes to one folder share a staging area that the first to finish clears."""
+    with _append_lock:
+        rows.write.parquet(path, mode="append")

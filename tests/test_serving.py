@@ -6,8 +6,11 @@ from riskloom.models.model import Model
 from riskloom.models.predictors import Linear
 from riskloom.models.scoring import decide
 from riskloom.plans import monitoring, serving, tracking
+from riskloom.runtime import concurrently
 from riskloom.sources.model_store import ModelStore
+from riskloom.sources.output import Output
 from riskloom.sources.tables import read_table
+from riskloom.sources.tracking import Run, record_runs
 from tests.support import assert_same_rows, column, frame, physical_plan, records, stored, write_like
 
 
@@ -111,6 +114,12 @@ def test_merging_the_same_requests_again_leaves_the_same_log(spark, awkward_dir,
     assert_same_rows(*(stored(tmp_path / "call_log" / f"version={n}") for n in (0, 1)))
 
 
+def test_runs_recorded_at_the_same_time_are_all_kept(spark, tmp_path):
+    output = Output(spark, tmp_path)
+    concurrently(spark, lambda n: record_runs(output, [Run("trial", "mlp", {"n": n}, {})]), range(16))
+    assert len(stored(tmp_path / "experiment_runs.parquet")) == 16
+
+
 def test_runs_can_be_searched_by_any_condition_and_order(spark, awkward_dir):
     found = tracking.search_results(
         spark, awkward_dir, "experiment_id = 1 AND a IS NOT NULL", ["-a"], numeric_parameters=[], text_parameters=["a"]
