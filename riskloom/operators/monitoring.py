@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.conventions import BOOSTED_FAMILIES, LABEL
 from riskloom.functions.decisions import DEFAULT_COSTS, Costs, outcome_counts
 from riskloom.operators.ordering import top_within
+from riskloom.runtime import broadcast_if_small
 
 RETAINED_CALLS = 1000
 
@@ -49,15 +50,24 @@ def retain_newest(log: DataFrame, limit: int = RETAINED_CALLS) -> DataFrame:
 
 
 def merge_calls(log: DataFrame, records: DataFrame, limit: int = RETAINED_CALLS) -> DataFrame:
-    """Upsert new ``records`` into the log and trim it. ``origin`` is ``kept``, ``replaced`` or ``added``."""
-    both = log.select(*LOG_COLUMNS, F.lit(False).alias("is_new")).unionByName(
-        records.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    """Upsert new ``records`` into the log and trim it. ``origin`` is ``kept``, ``replaced`` or ``added``.
+
+    Which calls stay is settled on keys and times alone. Only those calls' metadata and labels are then fetched.
+    """
+    old_times, new_times = (
+        rows.select(*CALL_KEYS, "called_at", F.lit(is_new).alias("is_new"))
+        for rows, is_new in ((log, False), (records, True))
     )
     origin = F.when(F.min("is_new"), "added").when(F.max("is_new"), "replaced").otherwise("kept")
-    details = F.struct(*LOG_COLUMNS[len(CALL_KEYS) :])
-    merged = both.groupBy(*CALL_KEYS).agg(F.max_by(details, "is_new").alias("record"), origin.alias("origin"))
-    calls = merged.select(*CALL_KEYS, "record.*", "origin")
-    return top_within(calls, ["deployment"], _newest_first(), limit).drop("position")
+    calls = (
+        old_times.unionByName(new_times)
+        .groupBy(*CALL_KEYS)
+        .agg(F.max_by("called_at", "is_new").alias("called_at"), origin.alias("origin"))
+    )
+    staying = broadcast_if_small(top_within(calls, ["deployment"], _newest_first(), limit).select(*CALL_KEYS, "origin"))
+    is_old, keys = F.col("origin") == "kept", list(CALL_KEYS)
+    kept = log.select(*LOG_COLUMNS).join(staying.where(is_old), keys).dropDuplicates(keys)
+    return kept.unionByName(records.join(staying.where(~is_old), keys), allowMissingColumns=True)
 
 
 def deployment_statistics(calls: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def merge_call_log(
     """Merge the newly served calls into a stored copy of the call log, replacing retried calls, and trim it."""
     stored = VersionedTable(spark, Output(spark, output_dir).path("call_log"))
     log = stored.latest() if stored.versions() else read_table(spark, data_dir, "call_log")
-    merged = checkpoint(monitoring.merge_calls(log, _new_records(spark, data_dir), limit))
+    merged = checkpoint(monitoring.merge_calls(log, checkpoint(_new_records(spark, data_dir)), limit))
     stored.write(merged.drop("origin"))
     return merged.select(*CALL_KEYS, "called_at", monitoring.input_rows().alias("input_rows"), "origin")
 
