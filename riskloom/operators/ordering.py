@@ -71,9 +71,12 @@ def running_totals(
     return _accumulate(ranged, by, [order], measures)
 
 
-def rank_within(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``. ``order`` must leave no ties."""
-    ranged = rows.repartitionByRange(*by, *order).withColumns({_RANGE: F.spark_partition_id(), "_row": F.lit(1)})
+def rank_within(rows: DataFrame, by: Sequence[str], order: Sequence[Column], weight: Column | int = 1) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and the ``group_size``. ``order`` must leave no ties.
+
+    A row that stands for ``weight`` rows gets the position of the last of them.
+    """
+    ranged = rows.repartitionByRange(*by, *order).withColumns({_RANGE: F.spark_partition_id(), "_row": F.lit(weight)})
     # Range boundaries are sampled anew on every evaluation, so the ranges are fixed before they are read twice.
     counted = _accumulate(checkpoint(ranged), by, order, ["_row"])
     return counted.drop("_row").withColumnsRenamed({"_row_running": "position", "_row_total": "group_size"})

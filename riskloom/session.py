@@ -23,6 +23,8 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split the hot keys of a shuffle join even if that takes another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ten thousand rows of long text would make Python workers hold far more at once than they need to.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Streams remember every id that they have seen, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
