@@ -132,13 +132,16 @@ def fences(signal_sketches: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _verdicts(documents: DataFrame, policy: Policy) -> DataFrame:
     measured = checkpoint(measure(documents))
     lookup = join_side(fences(sketch_signals(measured, policy), policy), F.length("scope") + 64 * len(policy.signals))
+    *groups, corpus = _scopes()
     found = []
-    for level, scope in enumerate(_scopes()):
+    for level, scope in enumerate(groups):
         found.append(f"fences{level}")
         measured = measured.join(lookup.toDF(f"scope{level}", found[-1]), scope == F.col(f"scope{level}"), "left")
+    widest = lookup.where(F.col("scope") == corpus).select("fences").scalar()
+    measured = measured.withColumn("fences", F.coalesce(*found, widest))
 
     def broken(signal: Signal) -> Column:
-        fence = F.coalesce(*found)[signal.name]
+        fence = F.col("fences")[signal.name]
         return F.when(~signal.value().between(fence.low, fence.high), signal.name)
 
     judged = measured.withColumn("broken_rules", F.concat_ws(",", *map(broken, policy.signals)))
