@@ -26,21 +26,39 @@ def call_shapes(rows: Column, features: int, family: Column) -> dict[str, Column
 
 
 def call_records(served: DataFrame, features: int) -> DataFrame:
-    """One log record per call from served requests, which carry their model's ``family``.
+    """One log record per call from served requests, which carry their model's ``family``."""
+    return finish_calls(summarize_calls(served), features)
+
+
+def summarize_calls(served: DataFrame) -> DataFrame:
+    """What the log needs of each call, in a form that can be merged with summaries of the call's other requests.
 
     A request that was delivered twice counts once. Outcomes are listed only if all of the call's are known, and are
     gathered only then, so any other call reduces to a few numbers however many requests it holds.
     """
-    requests = served.select("request_id", *CALL_KEYS, "family", "called_at", "metadata", LABEL).distinct()
-    calls = requests.groupBy(*CALL_KEYS).agg(
-        F.count("*").alias("size"),
+    keys = list(CALL_KEYS)
+    sizes = served.groupBy(*keys).agg(F.count_distinct(F.struct("request_id")).alias("size"))
+    first = F.min(F.struct("request_id", "metadata", "family"))
+    calls = served.groupBy(*keys).agg(F.min("called_at").alias("called_at"), first.alias("first"))
+    return calls.join(sizes, keys).join(_complete_outcomes(served), keys, "left")
+
+
+def merge_call_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per call from several that have no request in common."""
+    outcomes = F.when(F.count("outcomes") == F.count("*"), F.sort_array(F.flatten(F.collect_list("outcomes"))))
+    return summaries.groupBy(*CALL_KEYS).agg(
         F.min("called_at").alias("called_at"),
-        F.min_by(F.struct("metadata", "family"), "request_id").alias("first"),
+        F.min("first").alias("first"),
+        F.sum("size").alias("size"),
+        outcomes.alias("outcomes"),
     )
+
+
+def finish_calls(summaries: DataFrame, features: int) -> DataFrame:
+    """The log records of whole calls' summaries."""
     shapes = call_shapes(F.col("size"), features, F.col("first.family"))
-    metadata = F.coalesce("first.metadata", F.lit("{}")).alias("metadata")
-    records = calls.withColumns(shapes).select(*CALL_KEYS, "called_at", *shapes, metadata)
-    return records.join(_complete_outcomes(served), list(CALL_KEYS), "left")
+    details = shapes | {"metadata": F.coalesce("first.metadata", F.lit("{}")), "true_labels": F.col("outcomes")[LABEL]}
+    return summaries.withColumns(details).select(*CALL_KEYS, "called_at", *details)
 
 
 def retain_newest(log: DataFrame, limit: int = RETAINED_CALLS) -> DataFrame:
@@ -120,7 +138,7 @@ def decision_quality(decisions: DataFrame, costs: Costs = DEFAULT_COSTS) -> Data
 
 
 def _complete_outcomes(served: DataFrame) -> DataFrame:
-    """The ``true_labels``, in request order, of the calls in which no outcome is unknown."""
+    """The ``outcomes``, in request order, of the calls in which no outcome is unknown."""
     is_known = F.col(LABEL).isin(0, 1)
     incomplete = served.where(F.col(LABEL).isNull() | ~is_known).select(*CALL_KEYS).distinct()
     return (
@@ -128,7 +146,7 @@ def _complete_outcomes(served: DataFrame) -> DataFrame:
         .select(*CALL_KEYS, "request_id", LABEL)
         .join(incomplete, list(CALL_KEYS), "left_anti")
         .groupBy(*CALL_KEYS)
-        .agg(F.sort_array(F.collect_set(F.struct("request_id", LABEL)))[LABEL].alias("true_labels"))
+        .agg(F.sort_array(F.collect_set(F.struct("request_id", LABEL))).alias("outcomes"))
     )
 
 

@@ -40,6 +40,11 @@ def as_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return scored.select(*by, "score", label.alias("pos"), (1 - label).alias("neg"))
 
 
+def add_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row of counts per group and score."""
+    return counts.groupBy(*by, "score").agg(*_summed_counts())
+
+
 def score_grid(counts: DataFrame, by: Sequence[str], earlier: DataFrame | None = None) -> DataFrame:
     """Add up counts, and an ``earlier`` grid, per cell. ``score`` and ``highest`` are a cell's extreme scores."""
     spans = counts.withColumn("highest", F.col("score"))
@@ -103,7 +108,7 @@ def refine_thresholds(
     bands = _contested_bands(table, by, scenarios, slack)
     if bands is not None:
         inside = counts.where(bands)
-        refined = inside.groupBy(*by, "score").agg(*_summed_counts()).unionByName(grid.where(~bands).drop("highest"))
+        refined = add_counts(inside, by).unionByName(grid.where(~bands).drop("highest"))
         table = accumulate_counts(refined, by, range_cuts(inside, "score", by))
     return cheapest_points(table, by, scenarios)
 

@@ -1,7 +1,9 @@
 """Jobs that run a streaming query over a stored table, as a backfill would, and return the table that it keeps.
 
-The table arrives in ``batches`` spans of time, and the query restarts from its checkpoint for each. To run on live
-data instead, pass any stream to the functions in :mod:`riskloom.streaming`.
+The table arrives in about ``batches`` batches, and a later run on the same output takes up only what is new. To run on
+live data instead, pass any stream to the functions in :mod:`riskloom.streaming`.
+
+A ``horizon`` such as ``"30 days"`` bounds the ids that are kept to drop repeats. Rows later than that are ignored.
 """
 
 from collections.abc import Callable
@@ -11,41 +13,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.serving import router_of
 from riskloom.sources.output import Output
-from riskloom.sources.tables import SCHEMAS, read_table
 from riskloom.streaming import calls, experiments, requests
-from riskloom.streaming.jobs import StreamJob, replay
+from riskloom.streaming.jobs import StreamJob
+from riskloom.streaming.replay import replay
 
 BATCHES = 3
 
-_ARRIVAL_TIMES = {
-    "scoring_requests": "received_at",
-    "call_log": "received_at",
-    "experiment_runs": "start_time",
-    "holdout_scores": "scored_at",
-}
-
 
 def stream_score_and_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Route each arriving request to its deployment's model, write the decision once, and log each call."""
-    query = partial(requests.score_and_log, router=router_of(spark, data_dir))
+    query = partial(requests.score_and_log, router=router_of(spark, data_dir), horizon=horizon)
     return _replay(spark, data_dir, output_dir, batches, "scoring_requests", query)
 
 
 def stream_decision_quality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Track each deployment's refusals, errors and business cost as requests are scored."""
-    query = partial(requests.track_decision_quality, router=router_of(spark, data_dir))
+    query = partial(requests.track_decision_quality, router=router_of(spark, data_dir), horizon=horizon)
     return _replay(spark, data_dir, output_dir, batches, "scoring_requests", query)
 
 
 def stream_decline_reasons(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Attach the weightiest inputs to every arriving request that a deployed logistic model refuses."""
-    query = partial(requests.explain_refusals, router=router_of(spark, data_dir))
+    query = partial(requests.explain_refusals, router=router_of(spark, data_dir), horizon=horizon)
     return _replay(spark, data_dir, output_dir, batches, "scoring_requests", query)
 
 
@@ -57,10 +64,15 @@ def stream_monitoring_stats(
 
 
 def stream_daily_traffic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Count calls and scored rows per deployment and day as log records arrive, however late."""
-    return _replay(spark, data_dir, output_dir, batches, "call_log", calls.track_daily_traffic)
+    query = partial(calls.track_daily_traffic, horizon=horizon)
+    return _replay(spark, data_dir, output_dir, batches, "call_log", query)
 
 
 def stream_tracked_models(
@@ -86,5 +98,4 @@ def _replay(
     query: Callable[..., StreamJob],
 ) -> DataFrame:
     folder = Output(spark, output_dir).folder
-    rows = read_table(spark, data_dir, table)
-    return replay(rows, _ARRIVAL_TIMES[table], SCHEMAS[table], folder, partial(query, folder=folder), batches)
+    return replay(spark, data_dir, table, folder, partial(query, folder=folder), batches)

@@ -1,6 +1,6 @@
 """Parquet tables that change over time, kept as numbered folders."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from riskloom.sources import files
 
+MERGED_AT_ONCE = 8
+
 _PREFIX = "version="
 
 
@@ -46,22 +48,47 @@ class VersionedTable:
         return self.spark.read.load(self._path(versions[-1]), "parquet", schema) if versions else None
 
     def appended(self) -> DataFrame:
-        """The rows of all versions."""
+        """The rows of all versions, merged as far as they have been compacted."""
         return self._history().drop("version")
 
     def upserted(self, keys: Sequence[str]) -> DataFrame:
         """For each key, its row from the newest version that has one. A version holds a key at most once."""
         if len(self.versions()) == 1:
             return self.appended()
-        history = self._history()
-        row = F.struct(*(name for name in history.columns if name != "version"))
-        return history.groupBy(*keys).agg(F.max_by(row, "version").alias("row")).select("row.*")
+        return newest_rows(self._history(), keys)
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge every ``MERGED_AT_ONCE`` versions into one, and those in turn, so that readers open few folders.
+
+        ``merge`` gets rows with their ``version`` and returns what stands for them, without that column. The versions
+        that were merged stay where they are, for a batch that is repeated and for readers that have begun.
+        """
+        coarser = self._coarser()
+        due = range(len(coarser.versions()), len(self.versions()) // MERGED_AT_ONCE)
+        for number in due:
+            coarser.write(merge(self._read(range(number * MERGED_AT_ONCE, (number + 1) * MERGED_AT_ONCE))), number)
+        if due:
+            coarser.compact(merge)
+
+    def _coarser(self) -> "VersionedTable":
+        return VersionedTable(self.spark, f"{self.folder}/merged")
 
     def _history(self) -> DataFrame:
-        paths = [self._path(version) for version in self.versions()]
-        if not paths:
+        if not (versions := self.versions()):
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        return self.spark.read.option("basePath", self.folder).parquet(*paths)
+        if not (covered := MERGED_AT_ONCE * len(self._coarser().versions())):
+            return self._read(versions)
+        merged = self._coarser()._history().withColumn("version", F.col("version") * MERGED_AT_ONCE)
+        return merged.unionByName(self._read(versions[covered:])) if versions[covered:] else merged
+
+    def _read(self, versions: Sequence[int]) -> DataFrame:
+        return self.spark.read.option("basePath", self.folder).parquet(*map(self._path, versions))
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/{_PREFIX}{version}"
+
+
+def newest_rows(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, its row of greatest ``version``, without that column."""
+    row = F.struct(*history.drop("version").columns)
+    return history.groupBy(*keys).agg(F.max_by(row, "version").alias("row")).select("row.*")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.decisions import DEFAULT_COSTS, Costs
 from riskloom.operators.metrics import usable_scores
 from riskloom.operators.runs import MODEL_KEYS, newest_training_results
-from riskloom.operators.score_grid import as_counts, refine_thresholds, score_grid
+from riskloom.operators.score_grid import add_counts, as_counts, refine_thresholds, score_grid
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming.jobs import StreamJob, for_each_batch, upsert_changes
 
@@ -22,14 +22,15 @@ def track_thresholds(
 ) -> StreamJob:
     """Publish each group's exact cheapest threshold over all scores so far, in ``thresholds``, after every batch.
 
-    A batch is stored sorted by score, without a shuffle, and added to a grid of fixed size. The grid shows in which
-    narrow band the best threshold lies, and only that band is read back from the stored batches.
+    A batch is stored as counts per score and added to a grid of fixed size. The grid shows in which narrow band the
+    best threshold lies. The counts are compacted in order of score, so only that band of a few folders is read back.
     """
     spark = scores.sparkSession
     counts, grids, thresholds = (VersionedTable(spark, f"{folder}/{name}") for name in ("counts", "grid", "thresholds"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = counts.write(as_counts(batch, by).sortWithinPartitions("score"), batch_id)
+        arrived = counts.write(add_counts(as_counts(batch, by), by).sortWithinPartitions("score"), batch_id)
+        counts.compact(lambda stored: add_counts(stored, by).orderBy("score"))
         grid = grids.write(score_grid(arrived, by, grids.latest(before=batch_id)), batch_id)
         thresholds.write(refine_thresholds(grid, counts.appended(), by, [costs]).drop("fn_cost", "fp_cost"), batch_id)
 

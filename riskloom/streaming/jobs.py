@@ -1,8 +1,8 @@
-"""What the streaming queries share: their form, dropping repeated deliveries, and replaying a stored table."""
+"""What the streaming queries share: their form, their source and dropping repeated deliveries."""
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.session import with_sql_defaults
-from riskloom.sources.versioned import VersionedTable
+from riskloom.sources.versioned import VersionedTable, newest_rows
 
 MAX_BATCH_BYTES = 256 << 30
 
@@ -28,10 +28,11 @@ class StreamJob:
         self.writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def read_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, schema: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder. A backlog is worked off in batches of bounded size."""
-    reader = with_sql_defaults(spark).readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES).parquet(folder)
+    reader = with_sql_defaults(spark).readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark skips a file that is a week older than the newest, as a late one copied with its date may be.
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(folder)
 
 
 def for_each_batch(
@@ -48,6 +49,7 @@ def upsert_changes(aggregate: DataFrame, folder: str, name: str, keys: Sequence[
 
     def store(changes: DataFrame, batch_id: int) -> None:
         table.write(changes, batch_id)
+        table.compact(partial(newest_rows, keys=keys))
 
     return StreamJob(for_each_batch(aggregate, folder, store, "update"), lambda: table.upserted(keys))
 
@@ -69,31 +71,3 @@ def first_deliveries(stream: DataFrame, key: str, horizon: str | None = None) ->
         return thinned.dropDuplicates([key])
     timed = thinned.withColumn("_time", F.col("called_at").cast("timestamp")).withWatermark("_time", horizon)
     return timed.dropDuplicatesWithinWatermark([key]).drop("_time")
-
-
-def replay(
-    table: DataFrame, arrival: str, schema: str, folder: str, define: Callable[[DataFrame], StreamJob], batches: int
-) -> DataFrame:
-    """Feed a stored table to a streaming query in ``batches`` spans of ``arrival`` time, and return its result.
-
-    The query stops after each span and restarts from its checkpoint. Spans that an earlier, interrupted replay into
-    the same folder has delivered are not delivered again.
-    """
-    inbox = VersionedTable(table.sparkSession, f"{folder}/inbox")
-    delivered, job = inbox.versions(), None
-    for number, span in enumerate(_time_spans(table, arrival, batches)):
-        if number not in delivered:
-            inbox.write(span, number)
-        job = job or define(read_stream(table.sparkSession, inbox.folder, schema))
-        job.catch_up()
-    return job.result()
-
-
-def _time_spans(table: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    first, last = table.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None or count < 2:
-        return [table]
-    cuts = [F.lit(str(first + (last - first) * step / count)).cast("timestamp_ntz") for step in range(1, count)]
-    time = F.col(arrival)
-    spans = [time < cuts[0], *((time >= start) & (time < end) for start, end in pairwise(cuts)), time >= cuts[-1]]
-    return [table.where(span) for span in spans]

@@ -8,7 +8,7 @@ from riskloom.explain.attributions import linear_reasons
 from riskloom.functions.decisions import DEFAULT_COSTS, Costs
 from riskloom.models.scoring import decide_routed
 from riskloom.models.serving import Router
-from riskloom.operators.monitoring import CALL_KEYS, call_records, decision_quality
+from riskloom.operators.monitoring import decision_quality, finish_calls, merge_call_summaries, summarize_calls
 from riskloom.runtime import cached, side_by_side
 from riskloom.sources.tables import FEATURE_COUNT
 from riskloom.sources.versioned import VersionedTable
@@ -22,7 +22,8 @@ _FOR_THE_LOG = ("family", "metadata", LABEL)
 def score_and_log(requests: DataFrame, router: Router, folder: str, horizon: str | None = None) -> StreamJob:
     """Decide every request once. Keeps ``scores``, the ``unserved`` requests, and a ``call_log`` of served calls.
 
-    Requests are scored before repeats are dropped, so that only narrow rows are shuffled.
+    Requests are scored before repeats are dropped, so that only narrow rows are shuffled. A batch logs a summary of
+    its own share of each call and never looks up earlier ones; compaction and :func:`served_calls` merge them.
     """
     spark = requests.sparkSession
     scores, unserved, log = (VersionedTable(spark, f"{folder}/{name}") for name in ("scores", "unserved", "call_log"))
@@ -36,12 +37,8 @@ def score_and_log(requests: DataFrame, router: Router, folder: str, horizon: str
             side_by_side(spark, lambda: unserved.write(rejected, batch_id), lambda: log_calls(served, batch_id))
 
     def log_calls(served: DataFrame, batch_id: int) -> None:
-        # A late request changes the record of its call, so the batch's calls are summed up from all their requests.
-        # Their range of ids lets the scan skip the files of older calls.
-        lowest, highest = served.agg(F.min("call_id"), F.max("call_id")).first()
-        nearby = scores.appended().where(F.col("call_id").between(lowest, highest))
-        affected = nearby.join(served.select("call_id").distinct(), "call_id", "left_semi")
-        log.write(call_records(affected, FEATURE_COUNT), batch_id)
+        log.write(summarize_calls(served), batch_id)
+        log.compact(merge_call_summaries)
 
     writer = for_each_batch(first_deliveries(answers, "request_id", horizon), folder, store)
     return StreamJob(writer, lambda: scores.appended().select(*_DECISION))
@@ -49,7 +46,7 @@ def score_and_log(requests: DataFrame, router: Router, folder: str, horizon: str
 
 def served_calls(spark: SparkSession, folder: str) -> DataFrame:
     """The current log of :func:`score_and_log`, one record per call."""
-    return VersionedTable(spark, f"{folder}/call_log").upserted(CALL_KEYS)
+    return finish_calls(merge_call_summaries(VersionedTable(spark, f"{folder}/call_log").appended()), FEATURE_COUNT)
 
 
 def track_decision_quality(
