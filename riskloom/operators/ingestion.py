@@ -67,6 +67,17 @@ def over_long_records(records: DataFrame, width: int) -> DataFrame:
     return records.where(F.size(split_fields(F.col("line"))) > width).withColumn("reason", F.lit(TOO_MANY_FIELDS))
 
 
+def storable_names(header: Sequence[str]) -> dict[str, str]:
+    """The name to store each column under. Spark ignores case, so the second of ``ID`` and ``id`` becomes ``id_2``."""
+    given, taken, stored = {name.lower() for name in header}, set(), {}
+    for name in header:
+        stored[name], number = name, 1
+        while stored[name].lower() in taken or (number > 1 and stored[name].lower() in given):
+            stored[name] = f"{name}_{(number := number + 1)}"
+        taken.add(stored[name].lower())
+    return stored
+
+
 def typed_rows(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The records that are not over-long, as columns of the given names and types."""
     values = _values(records.select("line"), len(types)).where(F.col("_length") <= len(types))

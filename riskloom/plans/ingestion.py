@@ -13,6 +13,7 @@ from riskloom.operators.ingestion import (
     over_long_records,
     profile_columns,
     require_header,
+    storable_names,
     typed_rows,
 )
 from riskloom.operators.preparation import Preparation
@@ -46,7 +47,8 @@ def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load the expected tables from a folder of CSV files, skipping absent ones, and report each table's size.
 
     Each table is written with its inferred types as ``<table>.parquet``, so the output can serve as the data folder
-    of other jobs. Records with more fields than the header go to ``quarantine``.
+    of other jobs. Records with more fields than the header go to ``quarantine``. Names that differ only in case are
+    numbered, as ``renamed_columns.json`` records. Empty files are skipped.
     """
     output, tables = Output(spark, output_dir), open_delivery(spark, data_dir)
     no_lines = small_frame(spark, [], _LINES_SCHEMA)
@@ -56,10 +58,13 @@ def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None =
     for column in sorted(collect_bounded(profile, _MAX_COLUMNS, "columns"), key=lambda column: column["position"]):
         columns[column["table_name"]].append(column)
 
-    results = {
-        f"{name}.parquet": typed_rows(table.records, {c["column_name"]: c["inferred_type"] for c in columns[name]})
-        for name, table in tables.items()
-    }
+    results, renamed = {}, {}
+    for name, table in tables.items():
+        stored = storable_names([column["column_name"] for column in columns[name]])
+        types = {stored[column["column_name"]]: column["inferred_type"] for column in columns[name]}
+        results[f"{name}.parquet"] = typed_rows(table.records, types)
+        renamed[name] = {old: new for old, new in stored.items() if old != new}
+    output.document("renamed_columns", renamed)
     rejects = (over_long_records(tables[n].records, len(c)) for n, c in columns.items() if c[0]["rejected_rows"])
     results["quarantine"] = union_all([over_long_records(no_lines, 0), *rejects])
     concurrently(spark, lambda result: output.table(*result), results.items())

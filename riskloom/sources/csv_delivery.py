@@ -75,7 +75,7 @@ def lay_out(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART)
 
 
 def open_delivery(spark: SparkSession, folder: str, names: Sequence[str] = EXPECTED_TABLES) -> dict[str, CsvTable]:
-    """The named tables of a delivery folder. An absent table is logged and left out."""
+    """The named tables of a delivery folder. An absent or empty table is logged and left out."""
     entries = files.children(spark, folder)
     paths = {}
     for name in names:
@@ -84,21 +84,24 @@ def open_delivery(spark: SparkSession, folder: str, names: Sequence[str] = EXPEC
             paths[name] = found[0]
         else:
             logger.warning("table %s is not in the delivery at %s", name, folder)
-    return dict(zip(paths, concurrently(spark, lambda name: _open_table(spark, name, paths[name]), paths)))
+    opened = concurrently(spark, lambda name: _open_table(spark, name, paths[name]), paths)
+    return {table.name: table for table in opened if table}
 
 
-def _open_table(spark: SparkSession, name: str, path: str) -> CsvTable:
+def _open_table(spark: SparkSession, name: str, path: str) -> CsvTable | None:
     text = spark.read.text(path)
     first_line = text.where("_metadata.file_block_start = 0").first()
     if first_line is None:
-        raise ValueError(f"table {name} has no header")
+        logger.warning("table %s has only empty files at %s", name, path)
+        return None
     header = first_line.value
     is_header = F.col("value") == header
 
     delivered_file = "file_id" if "file_id" in text.columns else "_metadata.file_path"
-    parts = text.where(is_header).groupBy(F.col(delivered_file).alias("file"), "_metadata.file_path").count()
-    file_count, part_count, copies = parts.agg(F.count_distinct("file"), F.count("*"), F.sum("count")).first()
-    if part_count != len(text.inputFiles()):
+    by_part = text.groupBy(F.col(delivered_file).alias("file"), "_metadata.file_path")
+    totals = F.count_distinct("file"), F.count("*"), F.sum("headers"), F.min("headers")
+    file_count, part_count, copies, fewest = by_part.agg(F.count_if(is_header).alias("headers")).agg(*totals).first()
+    if not fewest:
         raise ValueError(f"the files of table {name} do not all have the same header")
 
     # One copy of the header per file is the header. Any further copy is a record that happens to read the same.

@@ -1,6 +1,7 @@
 """The CSV lines here, the malformed ones included, are made up for the tests."""
 
 import gzip
+import json
 from collections import Counter
 
 import pandas as pd
@@ -42,6 +43,17 @@ def test_loaded_tables_with_upper_case_and_dotted_names_can_be_modelled(spark, s
     assert len(scores) == 80 and all(row["score"] == row["score_before_saving"] for row in scores)
 
 
+def test_names_that_differ_only_in_case_are_numbered_and_empty_files_skipped(spark, tmp_path):
+    (tmp_path / "bureau.csv").mkdir()
+    (tmp_path / "bureau.csv" / "one.csv").write_text("ID,id,ID_2\n1,a,2\n")
+    (tmp_path / "bureau.csv" / "empty.csv").touch()
+    (tmp_path / "bureau_balance.csv").touch()
+    report = ingestion.load_csv_folder(spark, str(tmp_path), output := tmp_path / "output")
+    assert [tuple(row) for row in report.where("status = 'loaded'").collect()] == [("bureau", "loaded", 1, 3, 1, 0, 0)]
+    assert stored(output / "bureau.parquet") == [{"ID": 1, "id_3": "a", "ID_2": 2}]
+    assert json.loads((output / "renamed_columns.json").read_text()) == {"bureau": {"id": "id_3"}}
+
+
 def test_files_of_one_table_must_share_their_header(spark, tmp_path):
     (tmp_path / "bureau.csv").mkdir()
     (tmp_path / "bureau.csv" / "one.csv").write_text("A,B\n1,2\n")
