@@ -7,31 +7,39 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from riskloom import plans
 from riskloom.session import build_session
 
+type Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of :mod:`riskloom.plans` that take a session and a data folder and return a DataFrame."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """The public functions of a module that take a session and a data folder and return a DataFrame."""
     jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
-            is_job = takes_data and signature.return_annotation is DataFrame
-            if is_job and function.__module__ == found.name and not name.startswith("_"):
-                jobs[name] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
+        is_job = takes_data and signature.return_annotation is DataFrame
+        if is_job and function.__module__ == module.__name__ and not name.startswith("_"):
+            jobs[name] = function
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def find_jobs() -> Jobs:
+    """The jobs of :mod:`riskloom.plans`."""
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return {name: job for found in modules for name, job in jobs_in(importlib.import_module(found.name)).items()}
+
+
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One sub-command per job. Options other than text are given as JSON."""
     parser = argparse.ArgumentParser("riskloom", description="Run one job and show the start of its result.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         purpose = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=inspect.getdoc(job))
         command.set_defaults(job=job)
@@ -49,8 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, destination = options.pop("job"), options.pop("save_result")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
