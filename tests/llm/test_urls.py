@@ -47,8 +47,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 def test_smoothing_by_hand_and_as_a_distribution():
     model = MarkovModel(Counter(["a", "a", "b", "ab", "aa"]).items())
-    single = (1 + 2 / 256) / (3 + 2)
-    assert model.probability("ab") == pytest.approx((1 + 2 * single) / (2 + 2))
+    escape = 32 * 2
+    single = (1 + escape / 256) / (3 + escape)
+    assert model.probability("ab") == pytest.approx((1 + escape * single) / (2 + escape))
     assert model.probability("zb") == pytest.approx(single)
     assert sum(model.probability("a" + chr(code)) for code in range(256)) == pytest.approx(1)
 
