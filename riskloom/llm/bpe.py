@@ -2,16 +2,17 @@
 
 A token sequence is the BPE encoding of its bytes exactly if every two neighbours are the encoding of theirs
 (Berglund and van der Merwe, 2023). So the encoder merges nothing. It takes the longest token that an Aho-Corasick
-automaton found at its position, checks it against the token before, and tries shorter ones or steps back if that
+automaton finds at its position, checks it against the token before, and tries shorter ones or steps back if that
 fails. A position that led nowhere is never entered again, which keeps the time linear in the length of a word.
 """
 
 import json
+import re
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from struct import pack
 
@@ -19,7 +20,6 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
@@ -28,9 +28,13 @@ from riskloom.llm.batches import Memo, offsets_of, ranges, slices_within
 from riskloom.llm.frames import whole_text
 
 # How byte-level tokenizers cut text into the words that are encoded one by one.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CHARACTER_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+
 MAX_TOKENS = 1 << 20
 
+_NO_TOKEN = MAX_TOKENS
+_PAIR_BASE = MAX_TOKENS + 1
 _DECODED_AT_ONCE = 1 << 18
 
 
@@ -64,10 +68,15 @@ class Vocabulary:
 
 
 class BacktrackingEncoder:
-    """Encodes one word at a time. ``compatible`` is the table of token pairs, filled as pairs turn up."""
+    """Encodes one word at a time.
+
+    ``compatible`` is the table of token pairs, filled as they turn up. For a token and a candidate after it, it gives
+    the longest of the candidate and its prefixes that may follow, if any.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.lengths = [len(token) for token in vocabulary.tokens]
+        self.merge_count = len(vocabulary.merges)
         self.merge_rank = {(left, right): rank for rank, (left, right, _) in enumerate(vocabulary.merges)}
         special = set(vocabulary.special.values())
         self.made_at = {token: -1 for token, length in enumerate(self.lengths) if length == 1 and token not in special}
@@ -75,30 +84,36 @@ class BacktrackingEncoder:
         for rank, (left, right, token) in enumerate(vocabulary.merges):
             if left in self.made_at and right in self.made_at and self._stay_apart(left, right, rank):
                 self.made_at[token], self.halves[token] = rank, (left, right)
-        self.matcher = ahocorasick.Automaton()
-        for token in self.made_at:
-            self.matcher.add_word(vocabulary.tokens[token].decode("latin-1"), token)
+        self.compatible = Memo(lambda pair: self._first_compatible(*divmod(pair, _PAIR_BASE)), 1 << 18)
+
+        # Every state of the automaton reports the longest token on the way to it, and each token the next shorter.
+        spelt = {vocabulary.tokens[token].decode("latin-1"): token for token in self.made_at}
+        self.matcher, self.shorter, self.reach = ahocorasick.Automaton(), {}, max(map(len, spelt))
+        for text, token in spelt.items():
+            longest = _NO_TOKEN
+            for size in range(1, len(text) + 1):
+                self.shorter[token], longest = longest, spelt.get(text[:size], longest)
+                self.matcher.add_word(text[:size], longest)
         self.matcher.make_automaton()
-        self.compatible = Memo(lambda pair: self._stay_apart(*pair, len(vocabulary.merges)), 1 << 18)
 
     def encode(self, word: bytes) -> list[int]:
-        lengths, compatible = self.lengths, self.compatible
-        starting_at: list[list[int]] = [[] for _ in word]
-        for last, token in self.matcher.iter(word.decode("latin-1")):
-            starting_at[last + 1 - lengths[token]].append(token)
-
-        # Only one valid sequence ends at any position, so a token that was tried there need not be tried again.
-        tokens, position = [], 0
-        while position < len(word):
-            untried = starting_at[position]
-            if not untried:
-                position -= lengths[tokens.pop()]
-                continue
-            token = untried.pop()
-            if not tokens or compatible[tokens[-1], token]:
-                tokens.append(token)
-                position += lengths[token]
-        return tokens
+        """Only one valid sequence ends at any position, so one that was left backwards is never reached again."""
+        lengths, compatible, matches, reach = self.lengths, self.compatible, self.matcher.iter_long, self.reach
+        text, tokens, last, position = word.decode("latin-1"), [], _NO_TOKEN, 0
+        while ahead := text[position : position + reach]:
+            token = compatible[last * _PAIR_BASE + next(matches(ahead))[1]]
+            while token == _NO_TOKEN:
+                abandoned, last = last, tokens.pop()
+                position -= lengths[abandoned]
+                token = compatible[last * _PAIR_BASE + self.shorter[abandoned]]
+            tokens.append(last)
+            last, position = token, position + lengths[token]
+        return [*tokens, last][1:]
+
+    def _first_compatible(self, left: int, right: int) -> int:
+        while _NO_TOKEN not in (left, right) and not self._stay_apart(left, right, self.merge_count):
+            right = self.shorter[right]
+        return right
 
     def _stay_apart(self, left: int, right: int, until: int) -> bool:
         """Whether no merge ranked below ``until`` joins across the seam while the two tokens are built.
@@ -122,17 +137,18 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, output: str = "token_id
     Null and empty texts get an empty list. Every row stays, repeated or not, and other columns pass through, except
     that one named ``output`` is replaced. Nothing is shuffled.
     """
-    too_new = _too_new_for_tokenizers()
+    encoder, special_ids = BacktrackingEncoder(vocabulary), vocabulary.special
+    patterns = *_word_patterns(), _special_pattern(vocabulary)
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = BacktrackingEncoder(vocabulary)
-        special = regex.compile(_special_pattern(vocabulary))
+        basic_words, any_words, special = map(re.compile, patterns)
         lookup = Memo(lambda word: _packed(encoder.encode(word.encode()))).__getitem__
 
         def encode_text(text: str) -> bytes:
+            words = basic_words if len(text.encode("utf-16-le")) == 2 * len(text) else any_words
             return b"".join(
-                _packed([vocabulary.special[part]]) if number % 2 else b"".join(map(lookup, _words(part, too_new)))
+                _packed([special_ids[part]]) if number % 2 else b"".join(map(lookup, words.findall(part)))
                 for number, part in enumerate(special.split(text))
             )
 
@@ -171,18 +187,20 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
     return rows.withColumn(output, bpe_decode(ids))
 
 
-def _words(text: str, too_new: frozenset[str]) -> list[str]:
-    if text.isascii() or too_new.isdisjoint(text):
-        return regex.findall(WORD_PATTERN, text)
-    as_symbols = "".join("!" if character in too_new else character for character in text)
-    return [text[slice(*match.span())] for match in regex.finditer(WORD_PATTERN, as_symbols)]
-
-
 @cache
-def _too_new_for_tokenizers() -> frozenset[str]:
-    """Letters and digits that the tokenizers library, with its older Unicode tables, splits off as symbols."""
-    known_here = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(sys.maxunicode + 1)))))
-    return frozenset(normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str(known_here))
+def _word_patterns() -> tuple[str, str]:
+    """``WORD_PATTERN`` for texts within the Basic Multilingual Plane, and the much slower one for all texts.
+
+    Its classes are spelt out as the tokenizers library has them, since Unicode versions differ in what a letter is.
+    """
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    basic, complete = {}, {}
+    for name, members in _CHARACTER_CLASSES.items():
+        codes = np.array([*map(ord, normalizers.Replace(Regex(f"[^{members}]+"), "").normalize_str(everything))])
+        for spelt, chosen in ((basic, codes[codes <= 0xFFFF]), (complete, codes)):
+            runs = np.split(chosen, np.flatnonzero(np.diff(chosen) > 1) + 1)
+            spelt[name] = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+    return WORD_PATTERN.format(**basic), WORD_PATTERN.format(**complete)
 
 
 def _packed(tokens: Sequence[int]) -> bytes:
@@ -191,7 +209,7 @@ def _packed(tokens: Sequence[int]) -> bytes:
 
 def _special_pattern(vocabulary: Vocabulary) -> str:
     longest_first = sorted(vocabulary.special, key=len, reverse=True)
-    return f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})"
+    return f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})"
 
 
 def _printable_to_byte() -> dict[int, int]:
