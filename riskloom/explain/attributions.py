@@ -18,7 +18,7 @@ from riskloom.explain.tree_shapley import expected_output, tree_shapley
 from riskloom.functions.columns import at_nine_decimals, constant_array
 from riskloom.models.model import Model
 from riskloom.models.predictors import Ensemble, Linear, to_lists, to_matrix
-from riskloom.models.scoring import INPUTS, place_among, with_inputs
+from riskloom.models.scoring import INPUTS, place_among, with_inputs, with_inputs_of_each
 from riskloom.runtime import small_frame, union_all
 
 TOP_INPUTS = 10
@@ -30,12 +30,27 @@ def attribute(rows: DataFrame, model: Model, keep: Sequence[str] = (), max_sets:
     Linear and boosted models are explained in log-odds, forests and networks in scores. Only a network of many
     inputs is estimated, from at most ``max_sets`` sets of inputs.
     """
-    if isinstance(model.predictor, Linear):
-        return attribute_linear(rows, model, keep)
-    if isinstance(model.predictor, Ensemble):
-        shapley = partial(tree_shapley, model.predictor)
-        return _attribute_with(shapley, expected_output(model.predictor), rows, model, keep)
-    return attribute_by_scoring(rows, model, keep, max_sets)
+    return with_inputs(rows, model, keep).withColumns(_attribution(model, INPUTS, max_sets))
+
+
+def attribute_with_each(
+    rows: DataFrame, models: Sequence[Model], keep: Sequence[str] = (), max_sets: int = MAX_SETS
+) -> DataFrame:
+    """Like :func:`by_input` after :func:`attribute`, for several models in one scan, each named with its ``family``."""
+    added, listed = {}, []
+    for index, model in enumerate(models):
+        attribution = _attribution(model, f"_inputs{index}", max_sets)
+        added[f"_phis{index}"] = attribution["phis"]
+        listed.append(
+            F.struct(
+                F.lit(model.name).cast("string").alias("model_name"),
+                F.lit(model.family).alias("family"),
+                _entries(model, f"_inputs{index}", f"_phis{index}").alias("entries"),
+                attribution["base_value"].alias("base_value"),
+            )
+        )
+    per_model = with_inputs_of_each(rows, models, keep).withColumns(added).select(*keep, F.inline(F.array(*listed)))
+    return per_model.select(*keep, "model_name", "family", F.inline("entries"), "base_value")
 
 
 def attribute_linear(
@@ -43,17 +58,14 @@ def attribute_linear(
 ) -> DataFrame:
     """A linear model's attributions against the mean of a ``background`` table, or else of its saved background."""
     means = model.background.mean(axis=0) if background is None else mean_inputs(background, model)
-    base_value = float(model.predictor.margin(means[None])[0])
-    phis = _linear_phis(constant_array(_linear_terms(model, means), "array<double>"))
-    return with_inputs(rows, model, keep).withColumns({"phis": phis, "base_value": F.lit(base_value)})
+    return with_inputs(rows, model, keep).withColumns(_linear_attribution(model, INPUTS, means))
 
 
 def attribute_by_scoring(
     rows: DataFrame, model: Model, keep: Sequence[str] = (), max_sets: int = MAX_SETS
 ) -> DataFrame:
     """Attributions of any model's score, with absent inputs taken from its saved background."""
-    shapley = partial(coalition_shapley, model.predictor, model.background, choose_sets(len(model.features), max_sets))
-    return _attribute_with(shapley, float(model.predictor.score(model.background).mean()), rows, model, keep)
+    return with_inputs(rows, model, keep).withColumns(_scored_attribution(model, INPUTS, max_sets))
 
 
 def mean_inputs(rows: DataFrame, model: Model) -> np.ndarray:
@@ -67,8 +79,7 @@ def mean_inputs(rows: DataFrame, model: Model) -> np.ndarray:
 
 def by_input(attributed: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
     """One ``(feature, value, phi, base_value)`` row per attributed row and input."""
-    entries = F.arrays_zip(_names(model).alias("feature"), F.col(INPUTS).alias("value"), F.col("phis").alias("phi"))
-    return attributed.select(*keep, F.inline(entries), "base_value")
+    return attributed.select(*keep, F.inline(_entries(model, INPUTS, "phis")), "base_value")
 
 
 def top_inputs(attributed: DataFrame, model: Model, keep: Sequence[str], limit: int = TOP_INPUTS) -> DataFrame:
@@ -118,14 +129,11 @@ def linear_reasons(
 
 def mean_absolute_attributions(rows: DataFrame, models: Sequence[Model], max_sets: int = MAX_SETS) -> DataFrame:
     """Each ``family``'s mean absolute Shapley value per ``feature``, as ``importance`` over ``row_count`` rows."""
-    parts = [
-        by_input(attribute(rows, model, max_sets=max_sets), model, []).withColumn("family", F.lit(model.family))
-        for model in models
-    ]
+    attributed = attribute_with_each(rows, models, max_sets=max_sets)
     listed = ({"family": model.family, "feature": name} for model in models for name in model.features)
     every_input = small_frame(rows.sparkSession, listed, "family string, feature string, phi double")
     return (
-        union_all([every_input, *(part.select(*every_input.columns) for part in parts)])
+        every_input.union(attributed.select(*every_input.columns))
         .groupBy("family", "feature")
         .agg(F.count("phi").alias("row_count"), F.coalesce(F.avg(F.abs("phi")), F.lit(0.0)).alias("importance"))
     )
@@ -153,24 +161,47 @@ def positioned(rows: DataFrame, entries: Column, keep: Sequence[str]) -> DataFra
     return exploded.select(*keep, (F.col("index") + 1).alias("position"), "entry.*")
 
 
-def _attribute_with(
-    shapley: Callable[[np.ndarray], np.ndarray], base_value: float, rows: DataFrame, model: Model, keep: Sequence[str]
-) -> DataFrame:
+def _attribution(model: Model, inputs: str, max_sets: int) -> dict[str, Column]:
+    """``phis`` and ``base_value`` for a column of input values."""
+    if isinstance(model.predictor, Linear):
+        return _linear_attribution(model, inputs, model.background.mean(axis=0))
+    if isinstance(model.predictor, Ensemble):
+        return _in_batches(partial(tree_shapley, model.predictor), expected_output(model.predictor), model, inputs)
+    return _scored_attribution(model, inputs, max_sets)
+
+
+def _linear_attribution(model: Model, inputs: str, means: np.ndarray) -> dict[str, Column]:
+    phis = _linear_phis(constant_array(_linear_terms(model, means), "array<double>"), inputs)
+    return {"phis": phis, "base_value": F.lit(float(model.predictor.margin(means[None])[0]))}
+
+
+def _scored_attribution(model: Model, inputs: str, max_sets: int) -> dict[str, Column]:
+    shapley = partial(coalition_shapley, model.predictor, model.background, choose_sets(len(model.features), max_sets))
+    return _in_batches(shapley, float(model.predictor.score(model.background).mean()), model, inputs)
+
+
+def _in_batches(
+    shapley: Callable[[np.ndarray], np.ndarray], base_value: float, model: Model, inputs: str
+) -> dict[str, Column]:
     width = len(model.features)
 
     @F.arrow_udf("array<double>")
     def phis(values: pa.Array) -> pa.Array:
         return to_lists(shapley(to_matrix(values, width)))
 
-    return with_inputs(rows, model, keep).withColumns({"phis": phis(INPUTS), "base_value": F.lit(base_value)})
+    return {"phis": phis(inputs), "base_value": F.lit(base_value)}
+
+
+def _entries(model: Model, inputs: str, phis: str) -> Column:
+    return F.arrays_zip(_names(model).alias("feature"), F.col(inputs).alias("value"), F.col(phis).alias("phi"))
 
 
 def _linear_terms(model: Model, means: np.ndarray) -> list[list[float]]:
     return np.column_stack([model.predictor.weights, means]).tolist()
 
 
-def _linear_phis(terms: Column) -> Column:
-    return F.zip_with(INPUTS, terms, lambda value, term: term[0] * (value - term[1]))
+def _linear_phis(terms: Column, inputs: str = INPUTS) -> Column:
+    return F.zip_with(inputs, terms, lambda value, term: term[0] * (value - term[1]))
 
 
 def _names(model: Model) -> Column:

@@ -21,6 +21,7 @@ from riskloom.runtime import cached, collect_bounded, small_frame
 
 # The applications whose margins show where to divide the sort of all margins.
 _PILOT_ROWS = 20_000
+_LEAST_BLOCK_ROUNDS = 16
 
 
 def compare_models(rows: DataFrame, models: Sequence[Model], costs: Costs = DEFAULT_COSTS) -> DataFrame:
@@ -50,15 +51,29 @@ def compare_models(rows: DataFrame, models: Sequence[Model], costs: Costs = DEFA
     )
 
 
-def auc_by_round(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """The exact ``auc`` of boosted models after each ``boost_round``, counted from 1."""
+def aucs_until_stop(rows: DataFrame, models: Sequence[Model], patience: int) -> DataFrame:
+    """:func:`stop_early` on the curves of boosted models, measured a block of rounds at a time while they run."""
+    size, running, curves, best = rows.count(), models, [], {}
+    rounds = range(1, max(patience, _LEAST_BLOCK_ROUNDS) + 2)
+    while running := [model for model in running if rounds.start <= len(model.predictor.trees)]:
+        points = collect_bounded(_auc_by_round(rows, size, running, rounds), len(running) * len(rounds), "rounds")
+        curves += [point for point in points if point["auc"] is not None]
+        for point in sorted(curves, key=lambda point: (point["auc"], -point["boost_round"])):
+            best[point["model_id"]] = point["boost_round"]
+        running = [m for m in running if m.model_id in best and best[m.model_id] + patience >= rounds.stop]
+        rounds = range(rounds.stop, rounds.stop + len(rounds))
+    return stop_early(small_frame(rows.sparkSession, curves, "model_id bigint, boost_round int, auc double"), patience)
+
+
+def _auc_by_round(rows: DataFrame, size: int, models: Sequence[Model], rounds: range) -> DataFrame:
+    """The exact ``auc`` on ``size`` rows after each ``boost_round`` in ``rounds``, which count from 1."""
     by = ["model_id", "boost_round"]
-    size, curves = rows.count(), sum(len(model.predictor.trees) for model in models)
-    pilot = staged_margins(rows.sample(_PILOT_ROWS / max(size, _PILOT_ROWS), SEED), models, LABEL)
+    curves = sum(len(model.predictor.trees[rounds.start - 1 : rounds.stop - 1]) for model in models)
+    pilot = staged_margins(rows.sample(_PILOT_ROWS / max(size, _PILOT_ROWS), SEED), models, LABEL, rounds)
     ranges = ranges_needed(rows.sparkSession, size * curves, size)
     cuts = even_cuts(pilot, "score", min(size, _PILOT_ROWS) * curves, ranges)
 
-    margins = staged_margins(rows, models, LABEL)
+    margins = staged_margins(rows, models, LABEL, rounds)
     counts = margins.groupBy(*by, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     return accumulate_counts(counts, by, cuts).groupBy(*by).agg(auc_of_table().alias("auc"))
 

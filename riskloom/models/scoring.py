@@ -5,6 +5,7 @@ batches at a time.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,12 @@ def with_inputs(rows: DataFrame, model: Model, keep: Sequence[str] = ()) -> Data
     return featured.select(*keep, input_values(featured, model).alias(INPUTS))
 
 
+def with_inputs_of_each(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
+    """Like :func:`with_inputs`, with the values of the model at place ``i`` as ``_inputs<i>``."""
+    featured = model_features(rows, models)
+    return featured.select(*keep, *(input_values(featured, m).alias(f"_inputs{i}") for i, m in enumerate(models)))
+
+
 def linear_margin(predictor: Linear, inputs: str = INPUTS) -> Column:
     """The log-odds of a linear model for an array column of input values."""
     terms = " + ".join(f"{weight!r}D * {inputs}[{index}]" for index, weight in enumerate(predictor.weights.tolist()))
@@ -71,7 +78,7 @@ def score_of(predictor: Predictor, inputs: str = INPUTS) -> Column:
 def with_scores(rows: DataFrame, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of raw applications, and one score column per model, named by its key."""
     scores = (score_of(model.predictor, f"_inputs{i}").alias(name) for i, (name, model) in enumerate(models.items()))
-    return _with_inputs_of_each(rows, list(models.values()), keep).select(*keep, *scores)
+    return with_inputs_of_each(rows, list(models.values()), keep).select(*keep, *scores)
 
 
 def decide(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
@@ -89,22 +96,12 @@ def decide_with_each(rows: DataFrame, models: Sequence[Model], keep: Sequence[st
 
 def decide_routed(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     """Like :func:`decide`, with each row scored only by the model that its ``model_id`` names. Keeps ``inputs``."""
-    shapes = [(model.predictor, len(model.features)) for model in models]
-
-    @F.arrow_udf("double")
-    def score(positions: pa.Array, values: pa.Array) -> pa.Array:
-        chosen, scores = positions.to_numpy(zero_copy_only=False), np.empty(len(positions))
-        for position in np.unique(chosen):
-            predictor, width = shapes[position]
-            scores[chosen == position] = predictor.score(to_matrix(values.filter(chosen == position), width))
-        return pa.array(scores)
-
     featured = model_features(rows, models)
     inputs = F.when(F.lit(False), constant_array([], "double"))
     for model in models:
         inputs = inputs.when(F.col("model_id") == model.model_id, input_values(featured, model))
     routed = featured.select(*keep, place_among(models).alias("_model"), inputs.alias(INPUTS))
-    return _with_decision(routed.withColumn("score", score("_model", INPUTS)), models, [*keep, INPUTS])
+    return _with_decision(routed.withColumn("score", _routed_score(models)), models, [*keep, INPUTS])
 
 
 def place_among(models: Sequence[Model]) -> Column:
@@ -112,8 +109,8 @@ def place_among(models: Sequence[Model]) -> Column:
     return (F.array_position(constant_array((m.model_id for m in models), "bigint"), F.col("model_id")) - 1).cast("int")
 
 
-def staged_margins(rows: DataFrame, models: Sequence[Model], label: str) -> DataFrame:
-    """The positives and negatives at each margin (``score``) after each ``boost_round`` of boosted models.
+def staged_margins(rows: DataFrame, models: Sequence[Model], label: str, rounds: range) -> DataFrame:
+    """The positives and negatives at each margin (``score``) of boosted models after each of the given ``rounds``.
 
     Equal margins within a batch are counted together, which shrinks the early rounds to a few rows.
     """
@@ -123,7 +120,8 @@ def staged_margins(rows: DataFrame, models: Sequence[Model], label: str) -> Data
         for batch in batches:
             labels = batch.column(0).to_numpy(zero_copy_only=False)
             for (model_id, predictor, width), values in zip(shapes, batch.columns[1:]):
-                for number, margins in enumerate(predictor.staged_margins(to_matrix(values, width)), start=1):
+                stages = islice(predictor.staged_margins(to_matrix(values, width)), rounds.start - 1, None)
+                for number, margins in zip(rounds, stages):
                     distinct, place = np.unique(margins, return_inverse=True)
                     yield pa.record_batch(
                         {
@@ -135,13 +133,26 @@ def staged_margins(rows: DataFrame, models: Sequence[Model], label: str) -> Data
                         }
                     )
 
-    inputs = _with_inputs_of_each(rows, models, [label])
+    inputs = with_inputs_of_each(rows, models, [label])
     return inputs.mapInArrow(tally, "model_id bigint, boost_round int, score double, pos bigint, neg bigint")
 
 
-def _with_inputs_of_each(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
-    featured = model_features(rows, models)
-    return featured.select(*keep, *(input_values(featured, m).alias(f"_inputs{i}") for i, m in enumerate(models)))
+def _routed_score(models: Sequence[Model]) -> Column:
+    """The score of ``inputs`` under the model at place ``_model``. Only trees and networks get theirs from Python."""
+    place = F.col("_model")
+    shapes = {i: (m.predictor, len(m.features)) for i, m in enumerate(models) if not isinstance(m.predictor, Linear)}
+
+    @F.arrow_udf("double")
+    def score(places: pa.Array, values: pa.Array) -> pa.Array:
+        chosen, scores = places.to_numpy(zero_copy_only=False), np.zeros(len(places))
+        for index in shapes.keys() & np.unique(chosen).tolist():
+            predictor, width = shapes[index]
+            scores[chosen == index] = predictor.score(to_matrix(values.filter(chosen == index), width))
+        return pa.array(scores)
+
+    linear = (F.when(place == i, score_of(model.predictor)) for i, model in enumerate(models) if i not in shapes)
+    others = score(place, F.when(place.isin(*shapes), F.col(INPUTS))) if shapes else F.lit(None).cast("double")
+    return F.coalesce(*linear, others)
 
 
 def _with_decision(scored: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:

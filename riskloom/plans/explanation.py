@@ -20,16 +20,13 @@ from riskloom.operators.quantiles import bin_statistics, quartile_edges, sketch_
 from riskloom.operators.sampling import sample_rows
 from riskloom.plans.serving import router_of
 from riskloom.plans.training import train_families
-from riskloom.runtime import checkpoint, spread, union_all
+from riskloom.runtime import checkpoint, spread
 from riskloom.sources.output import Output
 from riskloom.sources.tables import FORM_COLUMNS, read_table
 from riskloom.training.dataset import TrainingSet
 
 RECORDED_FEATURES = 20
 
-# Sets of inputs per row for a trained network. Its values are only averaged over all rows, so a few orders suffice.
-_SETS_FOR_AVERAGES = 300
-
 
 def model_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the inputs of every saved tree model by the gain of their splits, and write each ranking as CSV."""
@@ -47,13 +44,8 @@ def shap_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_tree(spark: SparkSession, data_dir: str, families: Sequence[str] = TREE_FAMILIES) -> DataFrame:
     """Attribute each new application's prediction under the forest and the boosted models to their inputs, exactly."""
-    new = _new_applications(spark, data_dir)
-
-    def explain(model: Model) -> DataFrame:
-        attributed = attributions.attribute(new, model, [KEY]).withColumn("model_name", F.lit(model.name))
-        return attributions.by_input(attributed, model, [KEY, "model_name"])
-
-    return union_all(map(explain, latest_models(read_table(spark, data_dir, "model_registry"), families)))
+    models = latest_models(read_table(spark, data_dir, "model_registry"), families)
+    return attributions.attribute_with_each(_new_applications(spark, data_dir), models, [KEY]).drop("family")
 
 
 def shap_permutation(spark: SparkSession, data_dir: str, family: str = "mlp", max_sets: int = MAX_SETS) -> DataFrame:
@@ -116,12 +108,19 @@ def shap_by_deployment(
 
 
 def explain_trained_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping[str, Mapping] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Mapping[str, Mapping] | None = None,
+    max_sets: int = MAX_SETS,
 ) -> DataFrame:
-    """Train the five families and compare which features drive each, over every train row."""
+    """Train the five families and compare which features drive each, over every train row.
+
+    The network's values are estimated from ``max_sets`` sets of inputs per row; the others are exact.
+    """
     with TrainingSet.split(read_table(spark, data_dir, "application_train")) as data:
         models = [result.model for result in train_families(data, settings)]
-    return explain_families(data, models, Output(spark, output_dir))
+    return explain_families(data, models, Output(spark, output_dir), max_sets)
 
 
 def lime_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,28 +138,43 @@ def feature_quartiles_approx(spark: SparkSession, data_dir: str, rank_error: flo
 
 
 def lime_local(
-    spark: SparkSession, data_dir: str, family: str = "logistic", neighbours: int = NEIGHBOURS, top: int = TOP_RULES
+    spark: SparkSession,
+    data_dir: str,
+    family: str = "logistic",
+    neighbours: int = NEIGHBOURS,
+    top: int = TOP_RULES,
+    text_as_categories: bool = False,
 ) -> DataFrame:
-    """Explain each new application by a small linear surrogate of the model's scores on perturbed neighbours."""
-    model = _latest(spark, data_dir, family)
-    neighbourhood = draw_neighbourhood(model, read_table(spark, data_dir, "application_train"), neighbours)
+    """Explain each new application by a small linear surrogate of the model's scores on perturbed neighbours.
+
+    With ``text_as_categories`` a rule on a text input names one of its values rather than a range of codes.
+    """
+    model, training = _latest(spark, data_dir, family), read_table(spark, data_dir, "application_train")
+    neighbourhood = draw_neighbourhood(model, training, neighbours, text_as_categories)
     inputs = with_inputs(_new_applications(spark, data_dir), model, [KEY])
     return attributions.positioned(inputs, surrogate_rules(neighbourhood, top), [KEY])
 
 
 def explain_decision(
-    spark: SparkSession, data_dir: str, family: str = "logistic", use_attributions: bool = True, use_rules: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    family: str = "logistic",
+    use_attributions: bool = True,
+    use_rules: bool = True,
+    text_as_categories: bool = False,
 ) -> DataFrame:
     """Give one record per new application with its score, its weightiest attributions and its surrogate rules."""
-    model = _latest(spark, data_dir, family)
-    neighbourhood = draw_neighbourhood(model, read_table(spark, data_dir, "application_train")) if use_rules else None
+    model, neighbourhood = _latest(spark, data_dir, family), None
+    if use_rules:
+        training = read_table(spark, data_dir, "application_train")
+        neighbourhood = draw_neighbourhood(model, training, text_as_categories=text_as_categories)
     return explain_decisions(_new_applications(spark, data_dir), model, [KEY], use_attributions, neighbourhood)
 
 
-def explain_families(data: TrainingSet, models: Sequence[Model], output: Output) -> DataFrame:
+def explain_families(data: TrainingSet, models: Sequence[Model], output: Output, max_sets: int = MAX_SETS) -> DataFrame:
     """Explain every train row under each model. Writes the comparison, the top features and the feature bins."""
     rows = spread(data.table().where(F.col("split") == "train"), KEY)
-    ranked = _rank_and_record(rows, models, output, max(_SETS_FOR_AVERAGES, 2 * len(data.features)))
+    ranked = _rank_and_record(rows, models, output, max_sets)
     output.table("feature_bins", bin_statistics(rows, quartile_edges(rows, data.features)))
     return output.table("attribution_comparison", attributions.family_columns(ranked, [m.family for m in models]))
 

@@ -141,7 +141,7 @@ def early_stopping(spark: SparkSession, data_dir: str, patience: int = 50) -> Da
     registry = read_table(spark, data_dir, "model_registry")
     models = load_models(registry.where(family_of(registry).isin(*BOOSTED_FAMILIES)))
     applications = spread(read_table(spark, data_dir, "application_train"), KEY)
-    return backtest.stop_early(backtest.auc_by_round(applications, models), patience)
+    return backtest.aucs_until_stop(applications, models, patience)
 
 
 def retune_deployed_thresholds(

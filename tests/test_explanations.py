@@ -15,9 +15,10 @@ from riskloom.explain.tree_shapley import expected_output, tree_shapley
 from riskloom.models.lookup import find_model
 from riskloom.models.model import Model
 from riskloom.models.predictors import Ensemble, Linear, Network, Tree
-from riskloom.models.scoring import with_inputs
+from riskloom.models.scoring import decide_routed, with_inputs
 from riskloom.plans import explanation, explanation_sql
 from riskloom.plans.common_sql import SERVED_REQUESTS
+from riskloom.plans.serving import router_of
 from riskloom.sources.tables import read_table
 from tests.support import assert_same_rows, column, frame, physical_plan, records, run_sql, stored, write_like
 
@@ -80,11 +81,25 @@ def test_tree_outputs_and_shapley_values_equal_their_definitions(seed, splits, a
         assert (expected_output(ensemble), output) == pytest.approx((worth(()), worth((0, 1, 2, 3))))
 
 
-def test_sampled_orders_add_up_exactly_and_come_close_to_all_sets():
-    generator = np.random.default_rng(0)
+def random_network(generator: np.random.Generator) -> Network:
     shapes = (16, 12), (1, 16)
     layers = tuple((generator.normal(0, 0.3, shape), generator.normal(0, 0.3, shape[0])) for shape in shapes)
-    network = Network(np.ones(12), np.full(12, 1.5), layers, "relu", input_limit=2.0)
+    return Network(np.ones(12), np.full(12, 1.5), layers, "relu", input_limit=2.0)
+
+
+def test_errors_of_sampled_orders_cancel_in_the_importances():
+    generator = np.random.default_rng(1)
+    network, (background, cases) = random_network(generator), np.split(generator.normal(1, 1.5, (210, 12)), [10])
+    exact, usual, fewest = (
+        np.abs(coalition_shapley(network, background, choose_sets(12, sets), cases)).mean(axis=0)
+        for sets in (4096, 1000, 24)
+    )
+    assert usual == pytest.approx(exact, rel=0.01) and fewest == pytest.approx(exact, rel=0.05)
+
+
+def test_sampled_orders_add_up_exactly_and_come_close_to_all_sets():
+    generator = np.random.default_rng(0)
+    network = random_network(generator)
     background, cases = generator.normal(1, 1.5, (30, 12)), generator.normal(1, 1.5, (10, 12))
     design = choose_sets(12)
     assert len(design.masks) <= 1000
@@ -149,6 +164,18 @@ def test_attributions_are_computed_once_and_ranked_without_a_window(spark, small
     assert plan.count("ArrowEvalPython") == 1 and "Window" not in plan
 
 
+@pytest.mark.parametrize("job", [explanation.shap_tree, explanation.shap_compare_models])
+def test_several_models_are_explained_from_one_scan(spark, small_dir, job):
+    assert physical_plan(job(spark, small_dir)).count("FileScan") == 1
+
+
+def test_logistic_routes_are_scored_without_python(spark, small_dir):
+    router = router_of(spark, small_dir)
+    requests = router.served(read_table(spark, small_dir, "scoring_requests"))
+    models = [model for model in router.models if model.family == "logistic"]
+    assert models and "Python" not in physical_plan(decide_routed(requests, models, ["request_id"]))
+
+
 def test_each_models_ranking_is_written_largest_first(spark, small_dir, tmp_path):
     ranked = records(explanation.model_importance(spark, small_dir, tmp_path))
     for model_id, rows in grouped(ranked, "model_id").items():
@@ -205,6 +232,18 @@ def test_text_can_be_perturbed_as_categories(spark):
     assert neighbourhood.scores == pytest.approx(model.predictor.score(neighbourhood.bins.T))
 
 
+def test_rules_on_text_name_one_code_only_when_asked_to(spark, small_dir):
+    model = find_model(read_table(spark, small_dir, "model_registry"), "logistic")
+
+    def widest_rule(text_as_categories: bool) -> float:
+        rules = explanation.lime_local(spark, small_dir, top=99, text_as_categories=text_as_categories)
+        codes = {name: np.arange(len(levels)) for name, levels in model.levels.items()}
+        bounded = records(rules.where(rules.feature.isin(*codes)).fillna({"lower_edge": -1, "upper_edge": 999}))
+        return max(sum(r["lower_edge"] < code <= r["upper_edge"] for code in codes[r["feature"]]) for r in bounded)
+
+    assert widest_rule(True) == 1 < widest_rule(False)
+
+
 def test_a_decision_record_joins_both_explanations(spark, small_dir):
     steps = grouped(run_sql(small_dir, f"{explanation_sql.WATERFALL_STEPS} ORDER BY step"), "sk_id_curr")
     rules = grouped(records(explanation.lime_local(spark, small_dir).orderBy("position")), "sk_id_curr")
