@@ -104,7 +104,9 @@ def threshold_by_cost_ratio(
     spark: SparkSession, data_dir: str, fn_costs: Sequence[int] = (1, 2, 5, 10, 20)
 ) -> DataFrame:
     """Show how each family's best threshold and refusal rate move as a missed default gets dearer."""
-    scenarios = [Costs(int(fn_cost), 1) for fn_cost in fn_costs]
+    if any(fn_cost != int(fn_cost) for fn_cost in fn_costs):
+        raise ValueError("fn_costs must be whole numbers; optimal_threshold takes any costs")
+    scenarios = [Costs(fn_cost, 1) for fn_cost in fn_costs]
     return score_grid.search_thresholds(_scores(spark, data_dir), _FAMILY, scenarios).select(
         *_FAMILY,
         F.col("fn_cost").cast("int"),
