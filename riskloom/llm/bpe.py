@@ -9,7 +9,7 @@ fails. A position that led nowhere is never entered again, which keeps the time
 import json
 import re
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import chain, pairwise
@@ -131,31 +131,63 @@ class BacktrackingEncoder:
         return False
 
 
+class TextEncoder:
+    """Encodes batches of texts, remembering the words that it has seen."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        encoder = BacktrackingEncoder(vocabulary)
+        self.known_words = Memo(lambda word: _packed(encoder.encode(word.encode())))
+        self.basic_words, self.any_words = map(re.compile, _word_patterns())
+        self.special_ids = vocabulary.special
+        longest_first = sorted(vocabulary.special, key=len, reverse=True)
+        self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        encoded = [self._encode(text.as_py()) for text in texts]
+        offsets = offsets_of([len(ids) // 4 for ids in encoded])
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
+
+    def _encode(self, text: str) -> bytes:
+        words = self.basic_words if len(text.encode("utf-16-le")) == 2 * len(text) else self.any_words
+        lookup = self.known_words.__getitem__
+        return b"".join(
+            _packed([self.special_ids[part]]) if number % 2 else b"".join(map(lookup, words.findall(part)))
+            for number, part in enumerate(self.special.split(text))
+        )
+
+
+class TextDecoder:
+    """Decodes batches of id lists. All tokens' bytes lie in one buffer, and a table of offsets says where."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.spellings = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
+        self.unknown = len(vocabulary.tokens)
+        self.offsets = offsets_of([*map(len, vocabulary.tokens), 0])
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        sizes, texts = pc.list_value_length(lists).fill_null(0).to_numpy(), []
+        for first, stop in slices_within(sizes, _DECODED_AT_ONCE):
+            tokens = lists[first:stop].flatten().fill_null(self.unknown).to_numpy()
+            tokens = np.where((tokens >= 0) & (tokens < self.unknown), tokens, self.unknown)
+            starts = self.offsets[tokens]
+            lengths = self.offsets[tokens + 1] - starts
+            spelt = self.spellings[ranges(starts, lengths)].tobytes()
+            cuts = offsets_of(lengths)[offsets_of(sizes[first:stop])].tolist()
+            texts += [spelt[start:end].decode(errors="replace") for start, end in pairwise(cuts)]
+        return pa.array(texts, pa.string())
+
+
 def encode(documents: DataFrame, vocabulary: Vocabulary, output: str = "token_ids") -> DataFrame:
     """Add the token ids of each whole ``text``. Special tokens are recognised in the text, but none are added.
 
     Null and empty texts get an empty list. Every row stays, repeated or not, and other columns pass through, except
-    that one named ``output`` is replaced. Nothing is shuffled.
+    that one named ``output`` is replaced. Nothing is shuffled, and an empty table gives an empty result.
     """
-    encoder, special_ids = BacktrackingEncoder(vocabulary), vocabulary.special
-    patterns = *_word_patterns(), _special_pattern(vocabulary)
+    encoder = TextEncoder(vocabulary)
 
     @F.arrow_udf("array<int>")
-    def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        basic_words, any_words, special = map(re.compile, patterns)
-        lookup = Memo(lambda word: _packed(encoder.encode(word.encode()))).__getitem__
-
-        def encode_text(text: str) -> bytes:
-            words = basic_words if len(text.encode("utf-16-le")) == 2 * len(text) else any_words
-            return b"".join(
-                _packed([special_ids[part]]) if number % 2 else b"".join(map(lookup, words.findall(part)))
-                for number, part in enumerate(special.split(text))
-            )
-
-        for texts in batches:
-            encoded = [encode_text(text.as_py()) for text in texts]
-            offsets = offsets_of([len(ids) // 4 for ids in encoded])
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
+    def bpe_encode(texts: pa.Array) -> pa.Array:
+        return encoder(texts)
 
     return documents.withColumn(output, bpe_encode(whole_text()))
 
@@ -166,27 +198,28 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
     Null and empty lists give the empty text. Null and unknown ids are skipped, and bytes that are not UTF-8 become
     U+FFFD. Rows and other columns are treated as by :func:`encode`.
     """
-    spellings = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
-    unknown = len(vocabulary.tokens)
-    table = offsets_of([*map(len, vocabulary.tokens), 0])
-
-    def spell(lists: pa.Array, sizes: np.ndarray) -> pa.Array:
-        tokens = lists.flatten().fill_null(unknown).to_numpy()
-        tokens = np.where((tokens >= 0) & (tokens < unknown), tokens, unknown)
-        lengths = table[tokens + 1] - table[tokens]
-        spelt = spellings[ranges(table[tokens], lengths)].tobytes()
-        cuts = offsets_of(lengths)[offsets_of(sizes)].tolist()
-        return pa.array([spelt[start:stop].decode(errors="replace") for start, stop in pairwise(cuts)], pa.string())
+    decoder = TextDecoder(vocabulary)
 
     @F.arrow_udf("string")
     def bpe_decode(lists: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        parts = [spell(lists[start:stop], sizes[start:stop]) for start, stop in slices_within(sizes, _DECODED_AT_ONCE)]
-        return pa.chunked_array(parts, pa.string()).combine_chunks()
+        return decoder(lists)
 
     return rows.withColumn(output, bpe_decode(ids))
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``token_ids`` and ``decoded`` as the two functions above do, with one Python worker per task, not two."""
+    encoder, decoder = TextEncoder(vocabulary), TextDecoder(vocabulary)
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def bpe_encode_and_decode(texts: pa.Array) -> pa.Array:
+        lists = encoder(texts)
+        return pa.StructArray.from_arrays([lists, decoder(lists)], ["token_ids", "decoded"])
+
+    both = bpe_encode_and_decode(whole_text())
+    return documents.withColumns({"token_ids": both.token_ids, "decoded": both.decoded})
+
+
 @cache
 def _word_patterns() -> tuple[str, str]:
     """``WORD_PATTERN`` for texts within the Basic Multilingual Plane, and the much slower one for all texts.
@@ -207,11 +240,6 @@ def _packed(tokens: Sequence[int]) -> bytes:
     return pack(f"<{len(tokens)}i", *tokens)
 
 
-def _special_pattern(vocabulary: Vocabulary) -> str:
-    longest_first = sorted(vocabulary.special, key=len, reverse=True)
-    return f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})"
-
-
 def _printable_to_byte() -> dict[int, int]:
     """Tokenizer files write a visible Latin-1 byte as itself, and the other bytes as code points from 256 on."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}

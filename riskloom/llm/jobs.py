@@ -114,7 +114,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = N
         ids, offsets = lists.values.to_numpy().astype("<u4"), lists.offsets.tolist()
         return pa.array([hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in pairwise(offsets)])
 
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(_texts(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         ids_digest("token_ids").alias("ids_sha256"),

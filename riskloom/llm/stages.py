@@ -49,7 +49,6 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``token_ids``, ``n_tokens`` and whether the ids decode to the text. Null text is empty."""
     with_sql_defaults(spark)
-    vocabulary = load_bpe_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs.select("doc_id", "text"), load_bpe_vocabulary())
     round_trips = (F.col("decoded") == whole_text()).alias("round_trips")
     return decoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), round_trips)
