@@ -19,10 +19,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the table ``documents`` and return the token ids of those that are left.
 
     Each stage's result is written as Parquet under its name and read again, so nothing is computed twice and a lost
-    executor costs only part of one stage.
+    executor costs only part of one stage. An ``output_dir`` that already holds such results is refused.
     """
     output = Output(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = output.table(name, stage(spark, docs, sf_dir))
+        stage(spark, docs, sf_dir).write.parquet(output.path(name))
+        docs = spark.read.parquet(output.path(name))
     return docs
