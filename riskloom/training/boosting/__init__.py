@@ -1,9 +1,7 @@
 """Gradient-boosted trees for log loss, with a leaf budget and early stopping on exact held-out AUC.
 
-MLlib's booster has neither, and scans the data once per tree level. Here one scan serves a whole window of trees
-that are under way, each at a different level. Every partition sums gradients into one histogram per open node, Spark
-shuffles and merges them by fit, and the best split of each node comes back. The oldest tree is closed in the same
-scan: its leaves get Newton steps from the margins of all trees before it. A fit thus takes about one scan per tree.
-
-The price is that a tree's upper splits are chosen a few trees before it joins the model. ``window=1`` avoids that.
+MLlib's booster has neither. Every tree is grown on the gradients that all earlier trees leave, one level per scan:
+partitions sum gradients into a histogram for the smaller child of each split, Spark merges them, and the larger
+child's follows by subtraction. Below the root, a node with few enough rows is sent to a task of its own, which grows
+the rest of that branch (Panda, Herbach, Basu and Bayardo, 2009). That saves scans and gives exactly the same tree.
 """

@@ -5,13 +5,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskloom.models.scoring import INPUTS
-from riskloom.runtime import collect_bounded
+from riskloom.operators.quantiles import exact_quantiles
 from riskloom.training.dataset import TrainingSet
 
-# Bin edges only propose where a tree may cut, so this many rows are enough to place them. All rows are then binned.
-EDGE_SAMPLE_ROWS = 200_000
-
 
 @dataclass(frozen=True, eq=False)
 class Bins:
@@ -33,16 +29,11 @@ class Bins:
 
 
 def learn_bins(data: TrainingSet, bins: int) -> Bins:
-    """At most ``bins`` bins per feature, with about equal numbers of train rows."""
+    """At most ``bins`` bins per feature, cut at exact quantiles of all train rows."""
     if not 2 <= bins <= np.iinfo(np.int16).max // len(data.features):
         raise ValueError("use at least two bins per feature, and at most 32767 in all")
-    quantiles = (
-        data.train_sample(EDGE_SAMPLE_ROWS)
-        .select(F.posexplode(INPUTS).alias("feature", "value"))
-        .groupBy("feature")
-        .agg(F.percentile("value", [step / bins for step in range(bins)]).alias("edges"))
-    )
-    found = sorted(collect_bounded(quantiles, len(data.features), "features"), key=lambda row: row["feature"])
+    rows = data.table().where(F.col("split") == "train")
+    edges = exact_quantiles(rows, data.features, [step / bins for step in range(bins)])
     # The minimum serves as an edge only where ties leave room; it sets a rare missing-value mark apart.
-    uppers = [np.append(np.unique(row["edges"])[1 - bins :], np.inf) for row in found]
+    uppers = [np.append(np.unique(edges[name])[1 - bins :], np.inf) for name in data.features]
     return Bins(np.repeat(np.arange(len(uppers)), list(map(len, uppers))), np.concatenate(uppers))

@@ -1,6 +1,5 @@
 """Running boosted fits scan by scan until they stop."""
 
-from collections import deque
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
@@ -13,9 +12,9 @@ from riskloom.runtime import cached, checkpoint
 from riskloom.training.blocks import Block, map_blocks
 from riskloom.training.boosting import scan
 from riskloom.training.boosting.binning import Bins, learn_bins
-from riskloom.training.boosting.growth import GrowingTree
+from riskloom.training.boosting.growth import MARGIN_GRID, ROOT, GrowingTree, on_grid
 from riskloom.training.dataset import Fit, Fitted, TrainingSet
-from riskloom.training.passes import run_pass
+from riskloom.training.passes import NEVER_COLLECTED, run_pass
 
 # A scan applies the trees that were closed since the last checkpoint anew, so this bounds that repeated work.
 SCANS_PER_CHECKPOINT = 20
@@ -40,34 +39,42 @@ class _Booster:
         profile = data.profile(fit.held_out)
         odds = profile.positives / profile.negatives
         self.class_weights = np.array([1.0, 1 / odds if self.params.balanced else 1.0])
-        self.intercept = 0.0 if self.params.balanced else float(scan.on_grid(np.log(odds), scan.MARGIN_GRID))
+        self.intercept = 0.0 if self.params.balanced else float(on_grid(np.log(odds), MARGIN_GRID))
         self.recent = Ensemble((), self.intercept)
         self.trees: list[Tree] = []
-        self.growing: deque[GrowingTree] = deque()
         self.aucs: list[float | None] = []
         self.best_round, self.done = 0, False
+        self._start_tree()
 
     def next_task(self) -> scan.Task:
-        """Start one more tree if the window has room, and list what the next scan must measure."""
-        started = len(self.trees) + len(self.growing)
-        if len(self.growing) < self.params.window and started < self.params.max_rounds:
-            self.growing.append(GrowingTree(self.params, self.bins, started))
-        probes = [tree.probe() for tree in self._probed()]
-        return scan.Task(self.params, self.held_out, self.class_weights, self.recent, probes)
-
-    def advance(self, auc: float | None, findings: list) -> None:
-        """Take in a scan: the held-out AUC of the trees closed before it, and one finding per probe."""
+        """What the next scan must measure."""
+        tree, (large, small) = self.growing, self._open_nodes()
+        place = {path: index for index, path in enumerate(tree.paths)}
+        return scan.Task(
+            self.params,
+            self.held_out,
+            self.class_weights,
+            self.recent,
+            wants_auc=len(self.aucs) < len(self.trees),
+            row_salt=self.row_salt,
+            features=tree.features,
+            shape=tree.as_tree(),
+            summed=[place[path] for path in tree.to_sum(large)],
+            branches={path: place[path] for path in small},
+        )
+
+    def advance(self, auc: float | None, histograms: np.ndarray, branches: list) -> None:
+        """Take in a scan: the held-out AUC of the finished trees, and what it found for the growing one."""
         if len(self.aucs) < len(self.trees):
             self.aucs.append(auc)
             if auc is None or not self.best_round or auc > self.aucs[self.best_round - 1]:
                 self.best_round = len(self.aucs)
             self.done = len(self.aucs) >= min(self.params.max_rounds, self.best_round + self.params.patience)
-        for tree, finding in zip(self._probed(), findings, strict=True):
-            if tree.is_full_grown:
-                self.trees.append(self.growing.popleft().close(*finding))
-                self.recent = replace(self.recent, trees=(*self.recent.trees, self.trees[-1]))
-            else:
-                tree.extend(*finding)
+        self.growing.extend(self._open_nodes()[0], histograms, branches)
+        if not self.growing.open:
+            self.trees.append(self.growing.as_tree())
+            self.recent = replace(self.recent, trees=(*self.recent.trees, self.trees[-1]))
+            self._start_tree()
 
     def take_recent(self) -> Ensemble:
         """Hand over what must be added to the stored margins to bring them up to date."""
@@ -78,9 +85,17 @@ class _Booster:
         trees = tuple(replace(tree, cut=self.bins.upper[tree.cut]) for tree in self.trees[: self.best_round])
         return Fitted(Ensemble(trees, self.intercept), {"best_round": self.best_round, "round_auc": self.aucs})
 
-    def _probed(self) -> list[GrowingTree]:
-        """A full-grown tree waits, unmeasured, until it is the oldest."""
-        return [tree for place, tree in enumerate(self.growing) if place == 0 or not tree.is_full_grown]
+    def _start_tree(self) -> None:
+        params, number, feature_count = self.params, len(self.trees), self.bins.feature[-1] + 1
+        shuffled = np.random.default_rng([params.seed, 0, number]).permutation(feature_count)
+        self.growing = GrowingTree(params, self.bins, shuffled < max(1, round(params.feature_share * feature_count)))
+        self.row_salt = int(np.random.default_rng([params.seed, 1, number // params.redraw_period]).integers(2**63))
+
+    def _open_nodes(self) -> tuple[list[int], list[int]]:
+        """Those to be split by histograms, and those whose whole branch one task can grow."""
+        tree = self.growing
+        small = {path for path in tree.open if path != ROOT and tree.rows(path) <= self.params.branch_rows}
+        return [path for path in tree.open if path not in small], sorted(small)
 
 
 def _boost_together(data: TrainingSet, bins: Bins, boosters: Sequence[_Booster]) -> None:
@@ -99,12 +114,15 @@ def _boost_together(data: TrainingSet, bins: Bins, boosters: Sequence[_Booster])
 
 
 def _run_scan(data: TrainingSet, blocks: DataFrame, bins: Bins, tasks: dict[int, scan.Task]) -> dict[int, tuple]:
-    def cells(task: scan.Task) -> int:
-        return data.partition_rows + len(bins) * sum(len(probe.nodes) for probe in task.probes if not probe.closing)
-
-    sizes = [_BYTES_PER_CELL * cells(task) for task in tasks.values()]
-    measure, conclude = partial(scan.measure, tasks, bins), partial(scan.conclude, tasks, bins)
-    return run_pass(blocks, data.partitions, measure, sizes, scan.merge, conclude)
+    def size(fit: int, path: int | None) -> float:
+        cells = data.partition_rows * tasks[fit].wants_auc + len(bins) * len(tasks[fit].summed)
+        return _BYTES_PER_CELL * cells if path is None else NEVER_COLLECTED
+
+    work = scan.Scan(tasks, bins)
+    sizes = [size(*unit) for unit in work.units]
+    results = run_pass(blocks, data.partitions, work.measure, sizes, scan.merge, work.conclude)
+    found = {unit: results[number] for number, unit in enumerate(work.units)}
+    return {fit: (*found[fit, None], [found[fit, path] for path in task.branches]) for fit, task in tasks.items()}
 
 
 def _bring_up_to_date(bins: Bins, additions: dict[int, Ensemble], block: Block) -> Block:

@@ -1,8 +1,8 @@
-"""A boosted tree between scans, while its splits are still being found."""
+"""Finding the splits of a boosted tree from histograms of its nodes."""
 
 import heapq
 import math
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,84 +10,147 @@ import numpy as np
 from riskloom.models.predictors import Tree
 from riskloom.training.boosting.binning import Bins
 from riskloom.training.boosting.params import BoostingParams
-from riskloom.training.boosting.scan import Probe
 
-_ROOT = 1
+ROOT = 1
 
+# Gradients on this grid add up exactly, so the trees do not depend on how rows are partitioned.
+GRADIENT_GRID = 2.0**-20
+# Margins on this grid take a bounded number of values, so a tally of them gives the exact AUC without a sort.
+MARGIN_GRID = 2.0**-16
+_MAX_NEWTON_STEP = 20.0
 
-class Split(NamedTuple):
-    """A node's best split: the loss that it removes, and the last bin of its low side."""
 
-    gain: float
-    bin: int
-    low_can_split: bool
-    high_can_split: bool
+class Sums(NamedTuple):
+    """What some rows add up to, as numbers or as arrays of them."""
+
+    gradient: np.ndarray
+    hessian: np.ndarray
+    rows: np.ndarray
 
 
 class GrowingTree:
-    """Tree ``number`` of a fit. Nodes are named by path: the children of ``n`` are ``2n`` and ``2n + 1``."""
-
-    def __init__(self, params: BoostingParams, bins: Bins, number: int):
-        self._params, self._bins = params, bins
-        feature_count = bins.feature[-1] + 1
-        shuffled = np.random.default_rng([params.seed, 0, number]).permutation(feature_count)
-        self._features = shuffled < max(1, round(params.feature_share * feature_count))
-        self._row_salt = int(np.random.default_rng([params.seed, 1, number // params.redraw_period]).integers(2**63))
-        self._best_splits: dict[int, Split] = {}
-        self._shape, self._open = self._lay_out()
-
-    @property
-    def is_full_grown(self) -> bool:
-        return not self._open
-
-    def probe(self) -> Probe:
-        """What the next scan must measure for this tree."""
-        nodes = np.flatnonzero(self._shape.feature < 0) if self.is_full_grown else np.array(list(self._open.values()))
-        return Probe(self._shape, nodes, self.is_full_grown, self._row_salt, self._features)
-
-    def extend(self, *split_fields: np.ndarray) -> None:
-        """Take in the best splits of the open nodes. One of them may push an earlier split out of the leaf budget."""
-        splits = map(Split, *(values.tolist() for values in split_fields))
-        self._best_splits.update(zip(self._open, splits, strict=True))
-        self._shape, self._open = self._lay_out()
-
-    def close(self, values: np.ndarray, rows: np.ndarray) -> Tree:
-        """The finished tree, from its leaves' values and row counts. Its cuts are still bin numbers."""
-        is_leaf = self._shape.feature < 0
-        leaf, cover = np.zeros((2, len(is_leaf)))
-        leaf[is_leaf], cover[is_leaf] = values, rows
-        for node in reversed(np.flatnonzero(~is_leaf)):
-            cover[node] = cover[self._shape.children[node]].sum()
-        return replace(self._shape, leaf=leaf, cover=cover)
-
-    def _lay_out(self) -> tuple[Tree, dict[int, int]]:
-        """The tree of the known splits, taken best first, and the places of its unmeasured leaves by path."""
-        params, paths, unmeasured, queue, taken = self._params, [], {}, [], {}
-
-        def add_node(path: int, can_split: bool) -> None:
-            place, depth = len(paths), path.bit_length() - 1
-            paths.append(path)
-            if not can_split or depth == params.max_depth:
-                return
-            if path not in self._best_splits:
-                unmeasured[path] = place
-            elif self._best_splits[path].gain > params.min_gain:
-                heapq.heappush(queue, (-self._best_splits[path].gain, place))
-
-        add_node(_ROOT, can_split=True)
-        while queue and len(taken) + 1 < (params.leaves or math.inf):
-            _, place = heapq.heappop(queue)
-            split = taken[place] = self._best_splits[paths[place]]
-            add_node(2 * paths[place], split.low_can_split)
-            add_node(2 * paths[place] + 1, split.high_can_split)
-        return self._as_tree(taken), unmeasured
-
-    def _as_tree(self, splits: dict[int, Split]) -> Tree:
-        """The arrays of a tree whose ``splits``, by node, each added the next two nodes."""
-        size = 2 * len(splits) + 1
+    """A tree, or the branch under ``root``. Nodes are named by path: the children of ``n`` are ``2n`` and ``2n + 1``.
+
+    ``features`` flags those that it may split on. ``splits`` holds each measured node's best split as the loss that
+    it removes and the last bin of its low side, and ``sums`` the :class:`Sums` of the nodes as plain lists. ``open``
+    lists the nodes that must be measured before the tree is final.
+    """
+
+    def __init__(self, params: BoostingParams, bins: Bins, features: np.ndarray, root: int = ROOT):
+        self.params, self.bins, self.features, self.root = params, bins, features, root
+        self.splits: dict[int, tuple[float, int]] = {}
+        self.sums: dict[int, list[float]] = {}
+        self._histograms: dict[int, np.ndarray] = {}
+        self._lay_out()
+
+    def rows(self, path: int) -> float:
+        return Sums(*self.sums[path]).rows
+
+    def to_sum(self, wanted: Sequence[int]) -> list[int]:
+        """The nodes whose histograms give those of the ``wanted`` ones with the least work."""
+
+        def cheaper(path: int) -> int:
+            return min(path & ~1, path | 1, key=self.rows) if path // 2 in self._histograms else path
+
+        return sorted(set(map(cheaper, wanted)))
+
+    def extend(self, wanted: Sequence[int], summed: np.ndarray, branches: Sequence[tuple[Mapping, Mapping]] = ()):
+        """Take in the histograms of ``to_sum(wanted)``, and the splits and sums of branches grown elsewhere."""
+        given = dict(zip(self.to_sum(wanted), summed.swapaxes(0, 1), strict=True))
+        self._histograms = {
+            path: given[path] if path in given else self._histograms[path // 2] - given[path ^ 1] for path in wanted
+        }
+        if wanted:
+            best = self._best_splits(np.stack(list(self._histograms.values()), axis=1))
+            for path, gain, last_bin, whole, low, high in zip(wanted, *(values.tolist() for values in best)):
+                self.splits[path] = gain, last_bin
+                self.sums |= {path: whole, 2 * path: low, 2 * path + 1: high}
+        for splits, sums in branches:
+            self.splits |= splits
+            self.sums |= sums
+        self._lay_out()
+
+    def as_tree(self) -> Tree:
+        """The tree so far, with its nodes in the order of ``paths``. Its cuts are bin numbers."""
+        size = len(self.paths)
         feature, cut, gain = np.full(size, -1), np.zeros(size, dtype=np.int16), np.zeros(size)
         children = np.repeat(np.arange(size), 2).reshape(size, 2)
-        for low, (node, split) in zip(range(1, size, 2), splits.items()):
-            feature[node], cut[node], gain[node] = self._bins.feature[split.bin], split.bin, split.gain
-            children[node] = low, low + 1
-        return Tree(feature, cut, children, leaf=np.empty(0), cover=np.empty(0), gain=gain)
+        for low, node in zip(range(1, size, 2), self._taken):
+            gain[node], cut[node] = self.splits[self.paths[node]]
+            feature[node], children[node] = self.bins.feature[cut[node]], (low, low + 1)
+        sums = Sums(*np.array([self.sums.get(path, [0.0] * 3) for path in self.paths]).T)
+        step = np.clip(self._newton_step(sums), -_MAX_NEWTON_STEP, _MAX_NEWTON_STEP)
+        leaf = np.where(feature < 0, on_grid(self.params.learning_rate * step, MARGIN_GRID), 0.0)
+        return Tree(feature, cut, children, leaf, sums.rows, gain)
+
+    def _lay_out(self) -> None:
+        """Take the known splits best first. A newly known one may push an earlier one out of the leaf budget."""
+        params, queue = self.params, []
+        self.paths, self.open, self._taken = [], [], []
+
+        def add_node(path: int) -> None:
+            self.paths.append(path)
+            if _depth(path) == params.max_depth or (path != self.root and not self._fills(Sums(*self.sums[path]), 2)):
+                return
+            if path not in self.splits:
+                self.open.append(path)
+            elif (gain := self.splits[path][0]) > params.min_gain:
+                heapq.heappush(queue, (-gain, path, len(self.paths) - 1))
+
+        add_node(self.root)
+        while queue and _depth(self.root) + len(self._taken) + 1 < (params.leaves or math.inf):
+            _, path, place = heapq.heappop(queue)
+            self._taken.append(place)
+            add_node(2 * path)
+            add_node(2 * path + 1)
+
+    def _newton_step(self, sums: Sums) -> np.ndarray:
+        return sums.gradient / (-self.params.l2 - GRADIENT_GRID - sums.hessian)
+
+    def _fills(self, sums: Sums, leaves: int) -> np.ndarray:
+        return (sums.rows >= leaves * self.params.min_leaf) & (sums.hessian >= leaves * self.params.min_child_weight)
+
+    def _best_splits(self, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per node: the most loss that a split removes, the bin after which it cuts, and the sums of node and sides."""
+        totals = histograms[:, :, self.bins.feature == 0].sum(axis=2, keepdims=True)
+        # Every feature's bins hold all of the node's rows, so a running sum over all bins laps the total per feature.
+        low = np.cumsum(histograms, axis=2) - totals * self.bins.feature
+        high = totals - low
+
+        def loss_change(sums: np.ndarray) -> np.ndarray:
+            return sums[0] * self._newton_step(Sums(*sums)) / 2
+
+        allowed = self.features[self.bins.feature] & self._fills(Sums(*low), 1) & self._fills(Sums(*high), 1)
+        gain = (loss_change(totals) - loss_change(low) - loss_change(high)) * allowed
+        nodes, best = np.arange(len(gain)), gain.argmax(axis=1)
+        return gain[nodes, best], best, totals[:, :, 0].T, low[:, nodes, best].T, high[:, nodes, best].T
+
+
+def on_grid(values: np.ndarray, grid: float) -> np.ndarray:
+    """The nearest multiples of ``grid``."""
+    return np.rint(values / grid) * grid
+
+
+def histograms(x: np.ndarray, derivatives: np.ndarray, nodes: Sequence[np.ndarray], bins: Bins) -> np.ndarray:
+    """The sums of gradient, Hessian and rows per node and bin. A node is given as the positions of its rows."""
+    rows = np.concatenate([np.empty(0, np.intp), *nodes])
+    cells = x.take(rows, axis=0) + np.repeat(np.arange(len(nodes)) * len(bins), [len(node) for node in nodes])[:, None]
+    weights = (*(values.take(rows).repeat(x.shape[1]) for values in derivatives), None)
+    sums = [np.bincount(cells.ravel(), weight, len(nodes) * len(bins)) for weight in weights]
+    return np.array(sums, dtype=float).reshape(3, len(nodes), len(bins))
+
+
+def grow_branch(branch: GrowingTree, x: np.ndarray, derivatives: np.ndarray) -> None:
+    """Finish a branch from all of its rows, as far as the leaf budget could possibly reach."""
+    members = {branch.root: np.arange(len(x))}
+    while branch.open:
+        for parent in {path // 2 for path in branch.open if path not in members}:
+            rows, last_bin = members[parent], branch.splits[parent][1]
+            goes_high = x[rows, branch.bins.feature[last_bin]] > last_bin
+            members[2 * parent], members[2 * parent + 1] = rows[~goes_high], rows[goes_high]
+        summed = [members[path] for path in branch.to_sum(branch.open)]
+        branch.extend(branch.open, histograms(x, derivatives, summed, branch.bins))
+
+
+def _depth(path: int) -> int:
+    return path.bit_length() - 1

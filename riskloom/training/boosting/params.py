@@ -12,6 +12,9 @@ class BoostingParams:
     A leaf needs ``min_leaf`` rows and a Hessian sum of ``min_child_weight``; a split must remove more loss than
     ``min_gain``. Features are drawn per tree, and rows every ``redraw_period`` trees. With ``balanced``, a default
     weighs the ratio of negatives to positives. A fit stops after ``patience`` trees without a higher held-out AUC.
+
+    A node of up to ``branch_rows`` rows has its branch grown by one task. That divides the work differently but never
+    changes a tree.
     """
 
     leaves: int | None = 31
@@ -28,13 +31,13 @@ class BoostingParams:
     max_rounds: int = 200
     patience: int = 50
     bins: int = 32
-    window: int = 16
+    branch_rows: int = 32_768
     seed: int = SEED
 
     def __post_init__(self) -> None:
         if not (self.leaves or self.max_depth):
             raise ValueError("set leaves or max_depth, or the histograms would grow with the data")
-        if min(self.redraw_period, self.min_leaf, self.max_rounds, self.patience, self.window) < 1:
-            raise ValueError("redraw_period, min_leaf, max_rounds, patience and window must be at least 1")
+        if min(self.redraw_period, self.min_leaf, self.max_rounds, self.patience) < 1:
+            raise ValueError("redraw_period, min_leaf, max_rounds and patience must be at least 1")
         if not (0 < self.row_share <= 1 and 0 < self.feature_share <= 1 and self.min_gain >= 0):
             raise ValueError("shares must be above 0 and at most 1, and min_gain must not be negative")

@@ -1,6 +1,5 @@
-"""What the executors do in one boosting scan: sum gradients per node and bin, and pick each node's best split."""
+"""What the executors do in one boosting scan."""
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -9,94 +8,76 @@ import numpy as np
 from riskloom.models.predictors import Ensemble, Tree, sigmoid
 from riskloom.training.blocks import Block
 from riskloom.training.boosting.binning import Bins
+from riskloom.training.boosting.growth import GRADIENT_GRID, GrowingTree, grow_branch, histograms, on_grid
 from riskloom.training.boosting.params import BoostingParams
-from riskloom.training.passes import Statistics, add_up
+from riskloom.training.passes import Statistics
 
-# Gradients on this grid add up exactly, so the trees do not depend on how rows are partitioned.
-_GRADIENT_GRID = 2.0**-20
-# Margins on this grid take a bounded number of values, so a tally of them gives the exact AUC without a sort.
-MARGIN_GRID = 2.0**-16
-_MAX_NEWTON_STEP = 20.0
+_SUMS, _ROWS = "sums", "rows"
 
 
-class Probe(NamedTuple):
-    """What to measure for one tree: histograms of its open ``nodes``, or, when ``closing``, the sums of its leaves.
+class Task(NamedTuple):
+    """What a scan needs to know of one fit. ``recent`` is the part of the model that its stored margins lack.
 
-    ``row_salt`` names the tree's draw of rows, and ``features`` flags those that it may split on.
+    ``shape`` is the tree being grown, on the draw of rows that ``row_salt`` names and the flagged ``features``. Of
+    its nodes, those in ``summed`` need histograms, and those in ``branches``, by path, are to be grown to the end.
     """
 
-    shape: Tree
-    nodes: np.ndarray
-    closing: bool
-    row_salt: int
-    features: np.ndarray
-
-
-class Task(NamedTuple):
-    """What a scan needs to know of one fit. ``recent`` is the part of the model that its stored margins lack."""
-
     params: BoostingParams
     held_out: int
     class_weights: np.ndarray
     recent: Ensemble
-    probes: list[Probe]
-
-
-class _Sums(NamedTuple):
-    gradient: np.ndarray
-    hessian: np.ndarray
-    rows: np.ndarray
-
-
-def on_grid(values: np.ndarray, grid: float) -> np.ndarray:
-    """The nearest multiples of ``grid``."""
-    return np.rint(values / grid) * grid
-
-
-def measure(tasks: dict[int, Task], bins: Bins, blocks: Iterator[Block]) -> Iterator[tuple[int, Statistics]]:
-    """Per block and fit: a tally of the held-out margins, followed by the sums of each probe."""
-    for block in blocks:
-        by_column = np.asfortranarray(block.x)
-        for fit, task in tasks.items():
-            margin = block.margins[fit] + task.recent.output(by_column)
-            judged, trained = block.part == task.held_out, block.trains(task.held_out)
-            statistics = [_tally(margin[judged], block.label[judged], 1 - block.label[judged])]
-
-            p, weight = sigmoid(margin), task.class_weights[block.label]
-            derivatives = on_grid(np.array([weight * (p - block.label), weight * p * (1 - p)]), _GRADIENT_GRID)
-            for probe in task.probes:
-                slots = np.full(len(probe.shape.feature), -1)
-                slots[probe.nodes] = np.arange(len(probe.nodes))
-                slot = slots.take(probe.shape.descend(by_column))
-                rows = np.flatnonzero((slot >= 0) & trained & block.chance(task.params.row_share, probe.row_salt))
-                if probe.closing:
-                    shape, cells = (len(probe.nodes),), slot[rows, None]
-                else:
-                    shape, cells = (len(probe.nodes), len(bins)), block.x.take(rows, axis=0).astype(np.intp)
-                    cells += slot[rows, None] * len(bins)
-                statistics.append(_cell_sums(cells, derivatives[:, rows], shape))
-            yield fit, tuple(statistics)
+    wants_auc: bool
+    row_salt: int
+    features: np.ndarray
+    shape: Tree
+    summed: list[int]
+    branches: dict[int, int]
+
+
+class Scan:
+    """The work of one scan, in numbered ``units`` that are merged apart: each fit's sums, and each of its branches."""
+
+    def __init__(self, tasks: dict[int, Task], bins: Bins):
+        self.tasks, self.bins = tasks, bins
+        self.units = [(fit, path) for fit, task in tasks.items() for path in task.branches]
+        self.units += [(fit, None) for fit in tasks]
+
+    def measure(self, blocks: Iterator[Block]) -> Iterator[tuple[int, Statistics]]:
+        """Per block: each fit's tally of held-out margins with its histograms, and the rows of each branch."""
+        number = {unit: index for index, unit in enumerate(self.units)}
+        for block in blocks:
+            by_column = np.asfortranarray(block.x)
+            for fit, task in self.tasks.items():
+                margin = block.margins[fit] + task.recent.output(by_column)
+                judged = (block.part == task.held_out) & task.wants_auc
+                tally = _tally(margin[judged], block.label[judged], 1 - block.label[judged])
+
+                p, weight = sigmoid(margin), task.class_weights[block.label]
+                derivatives = on_grid(np.array([weight * (p - block.label), weight * p * (1 - p)]), GRADIENT_GRID)
+                drawn = np.flatnonzero(block.trains(task.held_out) & block.chance(task.params.row_share, task.row_salt))
+                reached = task.shape.descend(by_column)[drawn]
+                ends = np.cumsum(np.bincount(reached, minlength=len(task.shape.feature)))
+                members = np.split(drawn[np.argsort(reached, kind="stable")], ends)
+                summed = histograms(block.x, derivatives, [members[node] for node in task.summed], self.bins)
+                yield number[fit, None], (_SUMS, tally, summed)
+                for path, node in task.branches.items():
+                    yield number[fit, path], (_ROWS, block.x[members[node]], derivatives[:, members[node]])
+
+    def conclude(self, unit: int, statistics: Statistics) -> tuple:
+        """A fit's held-out AUC and histograms, or a branch's splits and sums."""
+        (fit, path), (_, first, second) = self.units[unit], statistics
+        if path is None:
+            return _auc(first), second
+        branch = GrowingTree(self.tasks[fit].params, self.bins, self.tasks[fit].features, path)
+        grow_branch(branch, first, second)
+        return branch.splits, branch.sums
 
 
 def merge(left: Statistics, right: Statistics) -> Statistics:
-    """Merge two results of :func:`measure` for the same fit."""
-    return _tally(*np.hstack([left[0], right[0]])), *add_up(left[1:], right[1:])
-
-
-def conclude(tasks: dict[int, Task], bins: Bins, fit: int, statistics: Statistics) -> tuple[float | None, list[tuple]]:
-    """Reduce a fit's merged statistics to its held-out AUC and one finding per probe."""
-    task, (tally, *probe_sums) = tasks[fit], statistics
-    findings = [
-        _leaves(_Sums(*sums), task.params) if probe.closing else _best_splits(sums, probe.features, bins, task.params)
-        for probe, sums in zip(task.probes, probe_sums, strict=True)
-    ]
-    return _auc(tally), findings
-
-
-def _cell_sums(cells: np.ndarray, derivatives: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
-    """Add each row's gradient, Hessian and a count of one to all of the cells that the row falls in."""
-    weights = (*(values.repeat(cells.shape[1]) for values in derivatives), None)
-    return np.array([np.bincount(cells.ravel(), w, math.prod(shape)) for w in weights], dtype=float).reshape(3, *shape)
+    """Merge two results of :meth:`Scan.measure` for the same unit."""
+    if left[0] == _ROWS:
+        return _ROWS, np.vstack([left[1], right[1]]), np.hstack([left[2], right[2]])
+    return _SUMS, _tally(*np.hstack([left[1], right[1]])), left[2] + right[2]
 
 
 def _tally(margins: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
@@ -109,32 +90,3 @@ def _auc(tally: np.ndarray) -> float | None:
     _, positives, negatives = tally
     pairs = positives.sum() * negatives.sum()
     return float((positives * (np.cumsum(negatives) - negatives / 2)).sum() / pairs) if pairs else None
-
-
-def _newton_step(sums: _Sums, params: BoostingParams) -> np.ndarray:
-    return sums.gradient / (-params.l2 - _GRADIENT_GRID - sums.hessian)
-
-
-def _leaves(sums: _Sums, params: BoostingParams) -> tuple[np.ndarray, np.ndarray]:
-    """The leaves' values and row counts."""
-    step = np.clip(_newton_step(sums, params), -_MAX_NEWTON_STEP, _MAX_NEWTON_STEP)
-    return on_grid(params.learning_rate * step, MARGIN_GRID), sums.rows
-
-
-def _best_splits(histograms: np.ndarray, features: np.ndarray, bins: Bins, params: BoostingParams) -> tuple:
-    """Per node: the most loss that a split removes, the bin after which it cuts, and if each side could split again."""
-    node_totals = histograms[:, :, bins.feature == 0].sum(axis=2, keepdims=True)
-    # Every feature's bins hold all of the node's rows, so a running sum over all bins laps the total per feature.
-    up_to_bin = np.cumsum(histograms, axis=2) - node_totals * bins.feature
-    whole, low, high = _Sums(*node_totals), _Sums(*up_to_bin), _Sums(*(node_totals - up_to_bin))
-
-    def loss_change(side: _Sums) -> np.ndarray:
-        return side.gradient * _newton_step(side, params) / 2
-
-    def fills(side: _Sums, leaves: int, at: tuple = ()) -> np.ndarray:
-        return (side.rows[at] >= leaves * params.min_leaf) & (side.hessian[at] >= leaves * params.min_child_weight)
-
-    allowed = features[bins.feature] & fills(low, 1) & fills(high, 1)
-    gain = (loss_change(whole) - loss_change(low) - loss_change(high)) * allowed
-    best = np.arange(len(gain)), gain.argmax(axis=1)
-    return gain[best], best[1], fills(low, 2, best), fills(high, 2, best)

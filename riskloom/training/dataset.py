@@ -1,12 +1,13 @@
 """Prepared, labelled rows laid out for fitting, and what a single fit is."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any, NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from riskloom.functions.columns import quoted
 from riskloom.functions.draws import draw
 from riskloom.functions.features import MISSING_NUMBER
 from riskloom.models.model import Model
-from riskloom.models.predictors import Predictor
+from riskloom.models.predictors import Predictor, to_matrix
 from riskloom.models.scoring import INPUTS, score_of
 from riskloom.operators.preparation import Preparation
 from riskloom.operators.sampling import fold_of, stratified_split
@@ -27,7 +28,9 @@ from riskloom.training.passes import add_up, run_pass
 VALIDATION = -1
 TEST = -2
 
+HELD_OUT_SHARE = 0.2
 BACKGROUND_ROWS = 100
+MIN_PARTITIONS = 3
 MAX_PARTITION_ROWS = 250_000
 
 
@@ -92,11 +95,18 @@ class TrainingSet:
         self.sizes = {"train": train_rows, "validation": validation_rows, "test": total - train_rows - validation_rows}
 
     @classmethod
-    def split(cls, applications: DataFrame, folds: int | None = None, seed: int = SEED) -> Self:
-        """Split 60/20/20, and optionally cut the train rows into stratified folds."""
+    def split(
+        cls,
+        applications: DataFrame,
+        folds: int | None = None,
+        seed: int = SEED,
+        test_share: float = HELD_OUT_SHARE,
+        validation_share: float = HELD_OUT_SHARE,
+    ) -> Self:
+        """Hold out test and validation rows, and optionally cut the train rows into stratified folds."""
 
         def assign_parts() -> DataFrame:
-            rows, split = stratified_split(applications, seed=seed), F.col("split")
+            rows, split = stratified_split(applications, test_share, validation_share, seed=seed), F.col("split")
             fold = fold_of(rows.where(split == "train"), folds, seed=seed) if folds else F.lit(0)
             part = F.when(split == "test", TEST).when(split == "validation", VALIDATION).otherwise(fold)
             return rows.withColumn("part", part)
@@ -130,15 +140,9 @@ class TrainingSet:
         varies = variance > 1e-13 * center**2
         return Profile(rows - positives, positives, center, np.sqrt(np.where(varies, variance, 1.0)))
 
-    def train_sample(self, size: int) -> DataFrame:
-        """About ``size`` train rows, always the same ones, or all if there are no more."""
-        if size >= self.sizes["train"]:
-            return self.train
-        return self.train.where(F.col("draw") < (size << 64) // self.sizes["train"] - (1 << 63))
-
     def model(self, family: str, predictor: Predictor) -> Model:
         """Complete a fitted predictor with the text coding, the input schema and a background of train rows."""
-        typical = self.train_sample(4 * BACKGROUND_ROWS).orderBy("draw").limit(BACKGROUND_ROWS).select(INPUTS)
+        typical = self.train.orderBy("draw").limit(BACKGROUND_ROWS).select(INPUTS)
         background = np.array([row[INPUTS] for row in collect_bounded(typical, BACKGROUND_ROWS, "background rows")])
         levels = {coding.column: coding.levels for coding in self.preparation.codings}
         return Model(family, self.features, levels, predictor, background, input_schema=self.preparation.input_schema)
@@ -147,6 +151,22 @@ class TrainingSet:
         """Every application's key, label, ``split`` and ``score``."""
         return self.rows.select(*_identity(), score_of(predictor).alias("score"))
 
+    def held_out_scores(self, judged: Mapping[int, tuple[int, Predictor]]) -> DataFrame:
+        """``(key, part, label, fit, score)`` from one scan, given each numbered fit's held-out part and predictor."""
+        width = len(self.features)
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                x, part = to_matrix(batch.column(INPUTS), width), batch.column("part").to_numpy()
+                for index, (held_out, predictor) in judged.items():
+                    chosen = part == held_out
+                    rows = batch.select([KEY, "part", "label"]).filter(chosen)
+                    rows = rows.append_column("fit", pa.array(np.full(len(rows), index, dtype=np.int32)))
+                    yield rows.append_column("score", pa.array(predictor.score(x[chosen])))
+
+        schema = self.rows.select(KEY, "part", "label").schema.add("fit", "integer").add("score", "double")
+        return self.rows.where(F.col("part").isin([part for part, _ in judged.values()])).mapInArrow(score, schema)
+
     def table(self) -> DataFrame:
         """Every application's key, label and ``split``, and one column per feature."""
         columns = (F.expr(f"{INPUTS}[{index}] AS {quoted(name)}") for index, name in enumerate(self.features))
@@ -155,7 +175,7 @@ class TrainingSet:
 
 def partitions_for(rows: int) -> int:
     """A handful for a small table, where more would cost more in merging than they save; beyond that, by size."""
-    return max(1, min(math.isqrt(rows // 2000), 8), math.ceil(rows / MAX_PARTITION_ROWS))
+    return max(MIN_PARTITIONS, min(math.isqrt(rows // 2000), 8), math.ceil(rows / MAX_PARTITION_ROWS))
 
 
 def _identity() -> list[Column]:

@@ -4,10 +4,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from riskloom.training.boosting.fitting import fit_boosters
 from riskloom.training.boosting.params import BoostingParams
 from riskloom.training.dataset import Fit, Fitted, TrainingSet
-from riskloom.training.forest import ForestParams, fit_forests
+from riskloom.training.forest import ForestParams, fit_forests, score_forests
 from riskloom.training.logistic import LogisticParams, fit_logistic
 from riskloom.training.network import NetworkParams, fit_networks
 from riskloom.training.spaces import Choice, Real, Sizes, Space, Whole
@@ -18,6 +20,7 @@ class Family:
     """``in_folds`` and ``in_search`` are the limits that replace the defaults in cross-validation and in a search.
 
     A search fits ``trials_per_scan`` trials together: more where a scan is cheap beside the cost of starting it.
+    ``score_held_out`` is for families whose models may be too large to hold just for the sake of an AUC.
     """
 
     name: str
@@ -27,6 +30,7 @@ class Family:
     in_folds: Mapping[str, Any] = field(default_factory=dict)
     in_search: Mapping[str, Any] = field(default_factory=dict)
     trials_per_scan: int = 5
+    score_held_out: Callable[[TrainingSet, Sequence[Fit]], DataFrame] | None = None
 
     def params(self, *settings: Mapping[str, Any] | None) -> Any:
         """The defaults, overridden by each of ``settings`` in turn."""
@@ -57,6 +61,7 @@ _FAMILIES = (
             "max_features": Choice(("sqrt", "log2", "all")),
         },
         trials_per_scan=1,
+        score_held_out=score_forests,
     ),
     Family(
         "boost_leaf",
@@ -72,6 +77,7 @@ _FAMILIES = (
         },
         in_folds=_BOOSTING_IN_FOLDS,
         in_search=_BOOSTING_IN_SEARCH,
+        trials_per_scan=10,
     ),
     Family(
         "boost_weighted",
@@ -96,6 +102,7 @@ _FAMILIES = (
         },
         in_folds=_BOOSTING_IN_FOLDS,
         in_search=_BOOSTING_IN_SEARCH,
+        trials_per_scan=10,
     ),
     Family(
         "mlp",

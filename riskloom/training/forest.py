@@ -3,10 +3,13 @@
 The forest is a regression on the 0/1 label. Its variance criterion is half the Gini impurity, so it picks the same
 splits, and a leaf holds its weighted share of defaults. MLlib's classifier would instead merge neighbouring leaves
 that vote for the same class, which discards most of a tree when defaults are rare.
+
+MLlib assembles its trees in one process, and deep ones grow with the data. So a forest is grown in groups of trees
+that cannot exceed ``GROUP_NODES``, and one that is only being judged is never held as a whole.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,12 +18,18 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.conventions import SEED
+from riskloom.conventions import KEY, SEED
 from riskloom.models.predictors import Ensemble, Tree
 from riskloom.models.scoring import INPUTS
-from riskloom.runtime import concurrently
+from riskloom.runtime import checkpoint, concurrently, union_all
 from riskloom.sources.files import scratch_folder
+from riskloom.training.blocks import Block
 from riskloom.training.dataset import Fit, Fitted, TrainingSet
+from riskloom.training.passes import run_pass
+
+# A full tree of depth 20 just fits a group. The forests that are kept, and sent to every executor, may fill four.
+GROUP_NODES = 1 << 21
+MAX_KEPT_NODES = 1 << 23
 
 # Weights on this grid add up exactly, so equally good splits tie the same way in whatever order sums arrive.
 _WEIGHT_GRID = 2.0**-20
@@ -34,7 +43,10 @@ _NODE_SCHEMA = (
 
 @dataclass(frozen=True)
 class ForestParams:
-    """``max_features`` is ``sqrt``, ``log2``, ``all`` or a share. ``min_split`` and ``min_leaf`` count rows."""
+    """``max_features`` is ``sqrt``, ``log2``, ``all`` or a share.
+
+    ``min_split`` and ``min_leaf`` hold for the applications in a node as well as for their bootstrap copies.
+    """
 
     trees: int = 50
     max_depth: int = 8
@@ -53,8 +65,34 @@ class ForestParams:
 
 
 def fit_forests(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
-    """Grow the forests of all fits side by side."""
-    return concurrently(data.spark, lambda fit: _fit_forest(data, fit), fits)
+    """Grow the forests of all fits side by side. Raises as soon as they are too large to be sent to executors."""
+
+    def fit_forest(fit: Fit) -> Fitted:
+        trees = ()
+        for group in _grow_groups(data, fit):
+            trees += group
+            if sum(len(tree.feature) for tree in trees) * len(fits) > MAX_KEPT_NODES:
+                raise ValueError("the forest is too large to keep; lower trees or max_depth, or raise min_leaf")
+        return Fitted(Ensemble(trees, averaged=True))
+
+    return concurrently(data.spark, fit_forest, fits)
+
+
+def score_forests(data: TrainingSet, fits: Sequence[Fit]) -> DataFrame:
+    """The held-out scores of forests of any size. Each group of trees adds its share to them and is then dropped."""
+
+    def score_forest(index: int) -> DataFrame:
+        fit, total = fits[index], None
+        for group in _grow_groups(data, fit):
+            scores = data.held_out_scores({index: (fit.held_out, Ensemble(group, averaged=True))})
+            scores = scores.withColumn("score", F.col("score") * (len(group) / fit.params.trees))
+            if total is not None:
+                added = F.least(F.sum("score"), F.lit(1.0)).alias("score")
+                scores = scores.union(total).groupBy(KEY, "part", "label", "fit").agg(added)
+            total = checkpoint(scores)
+        return total
+
+    return union_all(concurrently(data.spark, score_forest, range(len(fits))))
 
 
 class _Grown(RandomForestRegressionModel):
@@ -68,14 +106,23 @@ class _Grower(RandomForestRegressor):
         return _Grown(java_model)
 
 
-def _fit_forest(data: TrainingSet, fit: Fit) -> Fitted:
+def _grow_groups(data: TrainingSet, fit: Fit) -> Iterator[tuple[Tree, ...]]:
+    params = fit.params
+    # A tree has fewer than two nodes per leaf, and no more leaves than its depth allows or than there are rows.
+    most_nodes = 2 * min(2**params.max_depth, data.sizes["train"])
+    if most_nodes > GROUP_NODES:
+        raise ValueError(f"a single tree of depth {params.max_depth} could have over {GROUP_NODES} nodes")
+    size = GROUP_NODES // max(most_nodes, 1)
+    for first in range(0, params.trees, size):
+        trees = _grow(data, fit, min(size, params.trees - first), params.seed + first * data.partitions)
+        counts = _rows_per_leaf(data, fit.held_out, trees)
+        yield tuple(_pruned(tree, rows, params) for tree, rows in zip(trees, counts, strict=True))
+
+
+def _grow(data: TrainingSet, fit: Fit, trees: int, seed: int) -> tuple[Tree, ...]:
     params, profile = fit.params, data.profile(fit.held_out)
     weights = np.rint(profile.balanced_weights() / _WEIGHT_GRID) * _WEIGHT_GRID if params.balanced else np.ones(2)
     rows = data.train.where(F.col("part") != fit.held_out)
-    # Every partition sends a histogram for every node, so it should hold a good many rows per leaf.
-    partitions = math.ceil(data.sizes["train"] / min(20 * 2**params.max_depth, 50_000))
-    if partitions < data.partitions:
-        rows = rows.repartition(partitions, "draw").sortWithinPartitions("draw")
     instances = rows.select(
         array_to_vector(F.col(INPUTS)).alias("features"),
         F.col("label").cast("double"),
@@ -83,7 +130,7 @@ def _fit_forest(data: TrainingSet, fit: Fit) -> Fitted:
     )
     grown = _Grower(
         weightCol="weight",
-        numTrees=params.trees,
+        numTrees=trees,
         maxDepth=params.max_depth,
         minInstancesPerNode=params.min_leaf,
         featureSubsetStrategy=str(params.features_per_split(len(data.features))),
@@ -91,17 +138,17 @@ def _fit_forest(data: TrainingSet, fit: Fit) -> Fitted:
         maxBins=params.bins,
         maxMemoryInMB=min(max(data.partition_rows // 1000, 64), 256),
         cacheNodeIds=True,
-        seed=params.seed,
+        seed=seed,
     ).fit(instances)
     # The saved form is MLlib's only bulk view of the nodes.
     with scratch_folder(data.spark) as folder:
         grown.save(f"{folder}/forest")
         nodes = data.spark.read.schema(_NODE_SCHEMA).parquet(f"{folder}/forest/data")
-        return Fitted(Ensemble(_read_trees(nodes, params.min_split), averaged=True))
+        return _read_trees(nodes, params.min_split)
 
 
 def _read_trees(nodes: DataFrame, min_split: int) -> tuple[Tree, ...]:
-    """The trees in MLlib's table of nodes."""
+    """The trees in MLlib's table of nodes. It has no ``min_split``, so nodes below that become leaves here."""
     table = (
         nodes.select("treeID", "nodeData.*")
         .select(
@@ -122,30 +169,45 @@ def _read_trees(nodes: DataFrame, min_split: int) -> tuple[Tree, ...]:
     )
     roots = np.flatnonzero(table["id"].to_numpy() == 0)[1:]
     columns = (np.split(table[name].to_numpy(), roots) for name in table.column_names[2:])
-    return tuple(_reachable_tree(*fields) for fields in zip(*columns))
-
-
-def _reachable_tree(
-    feature: np.ndarray,
-    cut: np.ndarray,
-    low: np.ndarray,
-    high: np.ndarray,
-    leaf: np.ndarray,
-    cover: np.ndarray,
-    gain: np.ndarray,
-) -> Tree:
-    """Drop the nodes below those that were too small to split, a limit that MLlib does not have."""
-    is_split = feature >= 0
-    children = np.where(is_split[:, None], np.column_stack([low, high]), np.arange(len(feature))[:, None])
-    reached, level = np.zeros(len(feature), dtype=bool), np.zeros(1, dtype=np.intp)
-    while len(level):
-        reached[level] = True
-        level = children[level[is_split[level]]].ravel()
+    trees = []
+    for feature, cut, low, high, leaf, cover, gain in zip(*columns):
+        children = np.where(feature[:, None] >= 0, np.column_stack([low, high]), np.arange(len(feature))[:, None])
+        trees.append(Tree(feature.astype(np.intp), cut, children, leaf, cover, gain))
+    return tuple(trees)
+
+
+def _rows_per_leaf(data: TrainingSet, held_out: int, trees: Sequence[Tree]) -> tuple[np.ndarray, ...]:
+    """For each tree, how many of the applications that it learnt from end at each node."""
+
+    def count(blocks: Iterator[Block]) -> Iterator[tuple[int, tuple]]:
+        for block in blocks:
+            x = np.asfortranarray(block.x[block.trains(held_out)])
+            yield 0, tuple(np.bincount(tree.descend(x), minlength=len(tree.feature)) for tree in trees)
+
+    return run_pass(data.blocks, data.partitions, count, [8 * sum(len(tree.feature) for tree in trees)])[0]
+
+
+def _pruned(tree: Tree, rows_per_leaf: np.ndarray, params: ForestParams) -> Tree:
+    """Undo the splits that met the limits only through bootstrap copies, and drop the nodes that nothing reaches."""
+    rows, is_split = rows_per_leaf.copy(), tree.feature >= 0
+    for level in reversed(_levels(tree, is_split)):
+        splits = level[is_split[level]]
+        rows[splits] = rows[tree.children[splits]].sum(axis=1)
+    is_split &= (rows >= params.min_split) & (rows[tree.children].min(axis=1) >= params.min_leaf)
+    kept = np.sort(np.concatenate(_levels(tree, is_split)))
     return Tree(
-        feature=feature[reached].astype(np.intp),
-        cut=cut[reached],
-        children=(np.cumsum(reached) - 1)[children[reached]],
-        leaf=leaf[reached],
-        cover=cover[reached],
-        gain=np.where(is_split, gain, 0.0)[reached],
+        feature=np.where(is_split, tree.feature, -1)[kept],
+        cut=tree.cut[kept],
+        children=np.searchsorted(kept, np.where(is_split[kept, None], tree.children[kept], kept[:, None])),
+        leaf=tree.leaf[kept],
+        cover=tree.cover[kept],
+        gain=np.where(is_split, tree.gain, 0.0)[kept],
     )
+
+
+def _levels(tree: Tree, is_split: np.ndarray) -> list[np.ndarray]:
+    """The nodes at each depth, going down only through the flagged splits."""
+    levels = [np.zeros(1, dtype=np.intp)]
+    while len(below := tree.children[levels[-1][is_split[levels[-1]]]].ravel()):
+        levels.append(below)
+    return levels

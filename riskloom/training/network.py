@@ -27,9 +27,6 @@ INPUT_LIMIT = 3.0
 # Adam's decay rates for the mean and the square of the gradient, and its guard against dividing by zero.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
-# Large partitions take larger mini-batches, so that their weights do not drift far apart before they are averaged.
-_MAX_STEPS_PER_EPOCH = 500
-
 
 @dataclass(frozen=True)
 class NetworkParams:
@@ -67,7 +64,6 @@ class _Epoch(NamedTuple):
     params: NetworkParams
     held_out: int
     profile: Profile
-    batch_size: int
     number: int
     steps: float
     state: np.ndarray
@@ -85,8 +81,7 @@ class _Learner:
             weights[:] = generator.uniform(-1, 1, weights.shape) * math.sqrt(6 / sum(weights.shape))
         state[0, -1] = math.log(profile.positives / profile.negatives)
 
-        batch_size = max(params.batch_size, data.partition_rows // _MAX_STEPS_PER_EPOCH)
-        self.epoch = _Epoch(params, fit.held_out, profile, batch_size, 0, 0.0, state)
+        self.epoch = _Epoch(params, fit.held_out, profile, 0, 0.0, state)
         self.best, self.best_loss, self.last_gain = self.epoch, math.inf, 0
         self.done = False
 
@@ -135,7 +130,7 @@ class _Replica:
 
         order = self.shuffler.permutation(np.flatnonzero(own & ~judged))
         if len(order):
-            for rows in np.array_split(order, math.ceil(len(order) / self.epoch.batch_size)):
+            for rows in np.array_split(order, math.ceil(len(order) / self.params.batch_size)):
                 self._backpropagate(x[rows], label[rows])
                 self._adam_step()
         self.trained += len(order)

@@ -24,8 +24,10 @@ from riskloom.training.blocks import Block, read_blocks
 Statistics = tuple
 
 FAN_IN = 16
-COLLECTED_BYTES = 2 << 20
+COLLECTED_BYTES = 4 << 20
+NEVER_COLLECTED = math.inf
 
+_FITS_PER_TASK = 2
 _PARTIALS = StructType().add("fit", IntegerType()).add("origin", IntegerType()).add("statistics", BinaryType())
 _ARROW_PARTIALS = to_arrow_schema(_PARTIALS)
 
@@ -39,7 +41,7 @@ def run_pass(
     blocks: DataFrame,
     partitions: int,
     measure: Callable[[Iterator[Block]], Iterable[tuple[int, Statistics]]],
-    bytes_per_fit: Sequence[int],
+    bytes_per_fit: Sequence[float],
     merge: Callable[[Statistics, Statistics], Statistics] = add_up,
     finish: Callable[[int, Statistics], Any] = lambda fit, statistics: statistics,
 ) -> dict[int, Any]:
@@ -49,7 +51,6 @@ def run_pass(
     If ``bytes_per_fit``, their size in one partition, shows that they are tiny, they are collected instead. Merging
     follows partition order, so sums repeat to the last bit.
     """
-    has_nothing_to_merge = partitions == 1
 
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _spare_imports_from_collection()
@@ -57,26 +58,25 @@ def run_pass(
         for fit, statistics in measure(read_blocks(batches)):
             totals[fit] = merge(totals[fit], statistics) if fit in totals else statistics
         for fit, statistics in totals.items():
-            result = finish(fit, statistics) if has_nothing_to_merge else statistics
-            yield _pack(fit, TaskContext.get().partitionId(), result)
+            yield _pack(fit, TaskContext.get().partitionId(), statistics)
 
     def merge_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         [(fit, statistics)] = _merged(group, merge).items()
         return pa.table(_pack(fit, key[1].as_py(), statistics))
 
     def finish_group(group: pa.Table) -> pa.Table:
+        _spare_imports_from_collection()
         [(fit, statistics)] = _merged(group, merge).items()
         return pa.table(_pack(fit, 0, finish(fit, statistics)))
 
     partials = blocks.mapInArrow(measure_partition, _PARTIALS)
-    if has_nothing_to_merge:
-        return _merged(partials.toArrow(), merge)
     if partitions * sum(bytes_per_fit) <= COLLECTED_BYTES:
         return {fit: finish(fit, statistics) for fit, statistics in _merged(partials.toArrow(), merge).items()}
     while partitions > FAN_IN:
         partials = partials.groupBy("fit", F.floor(F.col("origin") / FAN_IN)).applyInArrow(merge_group, _PARTIALS)
         partitions = math.ceil(partitions / FAN_IN)
-    by_fit = partials.repartitionById(len(bytes_per_fit), "fit").groupBy("fit")
+    tasks = min(math.ceil(len(bytes_per_fit) / _FITS_PER_TASK), blocks.sparkSession.sparkContext.defaultParallelism)
+    by_fit = partials.repartitionById(tasks, "fit").groupBy("fit")
     return _merged(by_fit.applyInArrow(finish_group, _PARTIALS).toArrow(), merge)
 
 

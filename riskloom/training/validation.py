@@ -1,20 +1,17 @@
 """Training and cross-validating a family, and judging fits on the rows that they held out."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from statistics import fmean, pstdev
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.conventions import KEY, LABEL
+from riskloom.conventions import LABEL
 from riskloom.functions.decisions import Costs
 from riskloom.models.model import Model
-from riskloom.models.predictors import Predictor, to_matrix
-from riskloom.models.scoring import INPUTS
+from riskloom.models.predictors import Predictor
 from riskloom.operators.metrics import roc_auc
 from riskloom.operators.thresholds import optimal_threshold
 from riskloom.runtime import cached, checkpoint, collect_bounded
@@ -104,7 +101,7 @@ def cross_validate(
     A boosted fit also stops on the fold that scores it, which makes its AUC slightly optimistic.
     """
     fits = fold_fits(family.params(family.in_folds, settings), folds)
-    scores, aucs = judge(data, fits, family.fit(data, fits))
+    scores, aucs = try_out(data, family, fits)
     return scores, FoldAucs(aucs)
 
 
@@ -115,22 +112,21 @@ def fold_fits(params: Any, folds: int) -> list[Fit]:
 
 def judge(data: TrainingSet, fits: Sequence[Fit], fitted: Sequence[Fitted]) -> tuple[DataFrame, list[float | None]]:
     """Score each fit's held-out rows in one scan, as ``(key, part, label, fit, score)``, and take their exact AUCs."""
-    judged = [(fit.held_out, result.predictor) for fit, result in zip(fits, fitted, strict=True)]
-    width = len(data.features)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, part = to_matrix(batch.column(INPUTS), width), batch.column("part").to_numpy()
-            for index, (held_out, predictor) in enumerate(judged):
-                chosen = part == held_out
-                rows = batch.select([KEY, "part", "label"]).filter(chosen)
-                rows = rows.append_column("fit", pa.array(np.full(len(rows), index, dtype=np.int32)))
-                yield rows.append_column("score", pa.array(predictor.score(x[chosen])))
-
-    schema = data.rows.select(KEY, "part", "label").schema.add("fit", "integer").add("score", "double")
-    scores = checkpoint(data.rows.where(F.col("part").isin([fit.held_out for fit in fits])).mapInArrow(score, schema))
-    aucs = {row["fit"]: row["auc"] for row in collect_bounded(roc_auc(scores, ["fit"]), len(fits), "fits")}
-    return scores, [aucs.get(index) for index in range(len(fits))]
+    judged = ((fit.held_out, result.predictor) for fit, result in zip(fits, fitted, strict=True))
+    return _with_aucs(data.held_out_scores(dict(enumerate(judged))), len(fits))
+
+
+def try_out(data: TrainingSet, family: Family, fits: Sequence[Fit]) -> tuple[DataFrame, list[float | None]]:
+    """Like :func:`judge`, for fits whose models are not wanted afterwards."""
+    if family.score_held_out:
+        return _with_aucs(family.score_held_out(data, fits), len(fits))
+    return judge(data, fits, family.fit(data, fits))
+
+
+def _with_aucs(scores: DataFrame, fits: int) -> tuple[DataFrame, list[float | None]]:
+    scores = checkpoint(scores)
+    aucs = {row["fit"]: row["auc"] for row in collect_bounded(roc_auc(scores, ["fit"]), fits, "fits")}
+    return scores, [aucs.get(index) for index in range(fits)]
 
 
 def _split_scores(data: TrainingSet, predictor: Predictor, split: str) -> DataFrame:
