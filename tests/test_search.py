@@ -37,6 +37,33 @@ def test_every_point_gives_a_valid_setting_inside_the_ranges(name, point):
             assert parameter.low <= setting[key] <= parameter.high
 
 
+def test_the_corners_and_the_centre_of_every_space():
+    rates, shares = (0.01, 0.003**0.5, 0.3), (0.5, 0.75, 1)
+    boosting = {"learning_rate": rates, "feature_share": shares, "row_share": shares}
+    spaces = {
+        "logistic": {"c": (0.0001, 0.1, 100), "penalty": ("l1", "l2", "l2")},
+        "forest": {
+            "trees": (50, 275, 500),
+            "max_depth": (3, 12, 20),
+            "min_split": (2, 11, 20),
+            "min_leaf": (1, 6, 10),
+            "max_features": ("sqrt", "log2", "all"),
+        },
+        "boost_leaf": boosting | {"leaves": (20, 60, 100), "redraw_period": (1, 6, 10), "min_leaf": (10, 55, 100)},
+        "boost_weighted": boosting | {"max_depth": (3, 7, 10), "min_child_weight": (1, 6, 10), "min_gain": (0, 2.5, 5)},
+        "mlp": {
+            "layers": ([32], [144, 144], [256, 256, 256]),
+            "activation": ("relu", "tanh", "tanh"),
+            "l2": (0.00001, 10**-3.5, 0.01),
+            "learning_rate": (0.0001, 0.001, 0.01),
+        },
+    }
+    for name, space in spaces.items():
+        for place, unit in enumerate((0, 0.5, 1)):
+            expected = {key: pytest.approx(values[place]) for key, values in space.items()}
+            assert setting_at(family_named(name).space, [unit] * 7) == expected
+
+
 def test_the_earliest_of_the_best_trials_wins():
     trials = [trial(0, None), trial(1, 0.7), trial(2, 0.8), trial(3, 0.8)]
     assert Search(family_named("mlp"), trials).best.number == 2
@@ -69,6 +96,12 @@ def test_only_the_first_trial_starts_when_no_time_is_left(spark, small_dir):
     assert (only["trial"], only["is_best"]) == (0, True)
 
 
+def test_a_search_takes_its_folds_and_seed_as_arguments(spark, small_dir):
+    [only] = records(tuning.tune_logistic(spark, small_dir, trials=1, folds=2, seed=7))
+    draws = [setting_at(family_named("logistic").space, np.random.default_rng([seed, 0]).random(2)) for seed in (7, 42)]
+    assert len(only["fold_aucs"]) == 2 and draws[0]["c"] == only["c"] != draws[1]["c"]
+
+
 @pytest.fixture
 def brief_trials(monkeypatch):
     monkeypatch.setattr(tuning, "family_named", lambda name: replace(family_named(name), in_search=BRIEF.get(name, {})))

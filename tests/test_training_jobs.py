@@ -70,6 +70,13 @@ def test_balanced_logistic_scores_mirror_the_two_classes(trained):
     assert sum(means) == pytest.approx(1, abs=1e-6)
 
 
+def test_shares_and_seed_decide_the_split(spark, medium_dir, trained):
+    rows = records(training.train_logistic(spark, medium_dir, seed=7, test_share=0.1, validation_share=0.3))
+    assert Counter(row["split"] for row in rows) == {"train": 3000, "validation": 1500, "test": 500}
+    usual = {row["sk_id_curr"] for row in trained[training.train_logistic][0].result() if row["split"] == "train"}
+    assert {row["sk_id_curr"] for row in rows if row["split"] == "train"} != usual
+
+
 def test_published_coefficients_give_the_published_least_objective(spark, awkward_dir):
     terms = {row["term"]: row for row in records(training.logistic_coefficients(spark, awkward_dir))}
     table = run_sql(awkward_dir, preparation_sql.PREPARED_APPLICATIONS)
