@@ -54,8 +54,8 @@ def profile_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
         described.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/chunks")
         chunks = spark.read.schema(_CHUNK_SCHEMA).parquet(f"{folder}/chunks")
         packs = chunks.select(F.inline("packs")).repartitionById(buckets, "bucket")
-        shared = packs.mapInArrow(_count_shared, "row bigint, n bigint").groupBy("row").agg(F.sum("n").alias("n"))
-        may_link = (F.col("n_shingles") > 0) & (F.coalesce("n", F.lit(0)) >= F.col("must_share"))
+        shared = packs.mapInArrow(_find_shared, "row bigint").groupBy("row").count()
+        may_link = (F.col("n_shingles") > 0) & (F.coalesce("count", F.lit(0)) >= F.col("must_share"))
         profiles = chunks.select(F.inline("documents")).join(shared, "row", "left")
         return checkpoint(profiles.select("doc_id", "text_hash", "digest", "n_shingles", may_link.alias("may_link")))
 
@@ -89,8 +89,8 @@ def _describe_chunk(chunk: pa.RecordBatch, first_row: int, similarity: Similarit
     return pa.record_batch([pa.ListArray.from_arrays([0, len(rows)], rows) for rows in lists], ["documents", "packs"])
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For one bucket: how many of each document's shingles another chunk sent too."""
+def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For one bucket: the holder of every shingle that another chunk sent too."""
     shingles, rows = [], []
     for batch in batches:
         holders = np.frombuffer(b"".join(batch["holders"].to_pylist()), np.uint16)
@@ -99,5 +99,5 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         shingles.append(np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.uint32))
     if rows:
         codes = pa.array(np.concatenate(shingles)).dictionary_encode().indices.to_numpy()
-        sharing, counts = np.unique(np.concatenate(rows)[np.bincount(codes)[codes] > 1], return_counts=True)
-        yield pa.record_batch([sharing, counts], ["row", "n"])
+        sharing = np.concatenate(rows)[np.bincount(codes)[codes] > 1]
+        yield pa.record_batch([sharing[sharing >= 0]], ["row"])
