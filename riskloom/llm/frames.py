@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.runtime import BROADCAST_BYTES, checkpoint
 
-_HASH_TABLE_BYTES_PER_ROW = 48
+_OVERHEAD_BYTES_PER_ROW = 48
+_BYTES_PER_TASK = 4 << 20
 
 
 def whole_text() -> Column:
@@ -29,21 +30,37 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
-    """Measure whether a table is small enough to be sent to every executor."""
-    total = rows.agg(F.sum(F.lit(row_bytes).cast("long") + _HASH_TABLE_BYTES_PER_ROW)).first()[0]
-    return (total or 0) <= BROADCAST_BYTES
+    """Measure whether a stored table is small enough to be sent to every executor."""
+    return _size(rows, row_bytes) <= BROADCAST_BYTES
+
+
+def store(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Compute a table once, and read it back in no more tasks than its size calls for."""
+    return _store(rows, row_bytes)[0]
 
 
 def join_side(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Compute the lookup side of a join once, and mark it for broadcast only if it measures small.
+    """Store the lookup side of a join, and mark it for broadcast only if it measures small.
 
     A larger side is joined by shuffle. Being stored, it has no partitioning to preserve, which leaves adaptive
     execution free to split the hot keys of the other side.
     """
-    stored = checkpoint(rows)
-    return F.broadcast(stored) if fits_broadcast(stored, row_bytes) else stored.hint("merge")
+    stored, size = _store(rows, row_bytes)
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored.hint("merge")
 
 
 def group_key(columns: Sequence[str]) -> Column:
     """Several columns as one string that is equal exactly when they are, nulls included."""
     return F.to_json(F.struct(*columns))
+
+
+def _store(rows: DataFrame, row_bytes: Column | int) -> tuple[DataFrame, int]:
+    stored = checkpoint(rows)
+    size = _size(stored, row_bytes)
+    # Never a single partition: Spark would then skip the shuffles of later steps and run them in one task.
+    return stored.coalesce(2 + size // _BYTES_PER_TASK), size
+
+
+def _size(stored: DataFrame, row_bytes: Column | int) -> int:
+    one_wave = stored.coalesce(stored.sparkSession.sparkContext.defaultParallelism)
+    return one_wave.agg(F.sum(F.lit(row_bytes).cast("long") + _OVERHEAD_BYTES_PER_ROW)).first()[0] or 0

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import join_side
-from riskloom.runtime import checkpoint
+from riskloom.llm.frames import join_side, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     higher, lower = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     edges = edges.select(higher, lower)
     while True:
-        edges = checkpoint(edges.where(F.col("node") != F.col("root")).distinct())
+        edges = store(edges.where(F.col("node") != F.col("root")).distinct(), 16)
         if _is_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
 from riskloom.llm.batches import text_chunks
-from riskloom.llm.frames import join_side, unused_name
+from riskloom.llm.frames import join_side, store, unused_name
 from riskloom.llm.jaccard.components import connected_components
 from riskloom.llm.jaccard.metric import Similarity
 from riskloom.llm.jaccard.regions import first_regions, join_regions
 from riskloom.llm.jaccard.screen import profile_documents
 from riskloom.llm.jaccard.sets import shingle_sets
-from riskloom.runtime import checkpoint
 
 TASK_CAPACITY = 1024
 
@@ -79,15 +78,15 @@ def _group(documents: DataFrame, profiles: DataFrame, similarity: Similarity, ca
     candidates = profiles.where("may_link")
     first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")).alias("first")
     classes = candidates.groupBy("digest").agg(F.count("*").alias("copies"), first)
-    classes = checkpoint(classes.withColumn("node", F.monotonically_increasing_id()))
-    nodes = checkpoint(_shingle(documents, classes, similarity))
+    classes = store(classes.withColumn("node", F.monotonically_increasing_id()), 64)
+    nodes = store(_shingle(documents, classes, similarity), 8 * F.size("shingles"))
 
-    found = checkpoint(join_regions(first_regions(nodes, similarity), similarity, capacity))
+    found = store(join_regions(first_regions(nodes, similarity), similarity, capacity), 24)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("node", "root"))
     joined = classes.join(links, "node", "left").join(roots, "node", "left")
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    rooted = checkpoint(joined.select("digest", "first", F.coalesce("root", "node").alias("root"), n_links))
+    rooted = store(joined.select("digest", "first", F.coalesce("root", "node").alias("root"), n_links), 64)
     firsts = join_side(rooted.groupBy("root").agg(F.min("first").alias("first")), 56)
     return candidates.join(join_side(rooted.drop("first").join(firsts, "root").drop("root"), 80), "digest")
 

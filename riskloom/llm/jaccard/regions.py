@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.llm.frames import join_side
+from riskloom.llm.frames import join_side, store
 from riskloom.llm.jaccard import metric
 from riskloom.llm.jaccard.metric import Similarity
 from riskloom.llm.jaccard.sets import Sets
-from riskloom.runtime import checkpoint, shuffle_tasks, union_all
+from riskloom.runtime import shuffle_tasks, union_all
 
 _PLACEMENT = ["region", "node", "copies", "shingles", "marks"]
 
@@ -66,15 +66,15 @@ def join_regions(placements: DataFrame, similarity: Similarity, capacity: int) -
         tasks.append(placements.join(large, "region", "left_anti"))
         if large.isEmpty():
             break
-        surveyed = checkpoint(_survey(placements.join(large, "region"), similarity))
+        surveyed = store(_survey(placements.join(large, "region"), similarity), 8 * F.size("shingles"))
         verdicts = join_side(_split_verdicts(surveyed), 24)
-        outcomes = {row.splits for row in verdicts.select("splits").distinct().collect()}
+        all_split, any_splits = verdicts.agg(F.bool_and("splits"), F.bool_or("splits")).first()
         judged = surveyed.join(verdicts, "region")
-        if False in outcomes:
+        if not all_split:
             crowds = judged.where(~F.col("splits"))
             links.append(_core_links(crowds))
             tasks.append(_tiles(crowds, capacity))
-        if True not in outcomes:
+        if not any_splits:
             break
         placements = _cells(judged.where("splits"), guest_mark)
 

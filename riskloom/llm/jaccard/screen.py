@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import slices_within
-from riskloom.llm.frames import whole_text
+from riskloom.llm.frames import store, whole_text
 from riskloom.llm.jaccard.metric import Similarity
 from riskloom.llm.jaccard.sets import shingle_sets
-from riskloom.runtime import checkpoint, shuffle_tasks
+from riskloom.runtime import shuffle_tasks
 from riskloom.sources.files import scratch_folder
 
 # The share of the hash range that is looked at, beyond the share of shingles that a linked document may have alone.
@@ -57,7 +57,7 @@ def profile_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
         shared = packs.mapInArrow(_find_shared, "row bigint").groupBy("row").count()
         may_link = (F.col("n_shingles") > 0) & (F.coalesce("count", F.lit(0)) >= F.col("must_share"))
         profiles = chunks.select(F.inline("documents")).join(shared, "row", "left")
-        return checkpoint(profiles.select("doc_id", "text_hash", "digest", "n_shingles", may_link.alias("may_link")))
+        return store(profiles.select("doc_id", "text_hash", "digest", "n_shingles", may_link.alias("may_link")), 48)
 
 
 def _describe_chunk(chunk: pa.RecordBatch, first_row: int, similarity: Similarity, buckets: int) -> pa.RecordBatch:
