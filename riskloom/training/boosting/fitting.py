@@ -73,7 +73,8 @@ class _Booster:
         self.growing.extend(self._open_nodes()[0], histograms, branches)
         if not self.growing.open:
             self.trees.append(self.growing.as_tree())
-            self.recent = replace(self.recent, trees=(*self.recent.trees, self.trees[-1]))
+            for_scoring = replace(self.trees[-1], cover=None, gain=None)
+            self.recent = replace(self.recent, trees=(*self.recent.trees, for_scoring))
             self._start_tree()
 
     def take_recent(self) -> Ensemble:
@@ -120,7 +121,7 @@ def _run_scan(data: TrainingSet, blocks: DataFrame, bins: Bins, tasks: dict[int,
 
     work = scan.Scan(tasks, bins)
     sizes = [size(*unit) for unit in work.units]
-    results = run_pass(blocks, data.partitions, work.measure, sizes, scan.merge, work.conclude)
+    results = run_pass(blocks, data.partitions, work.measure, sizes, scan.merge, work.conclusion())
     found = {unit: results[number] for number, unit in enumerate(work.units)}
     return {fit: (*found[fit, None], [found[fit, path] for path in task.branches]) for fit, task in tasks.items()}
 

@@ -1,6 +1,6 @@
 """What the executors do in one boosting scan."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -63,14 +63,20 @@ class Scan:
                 for path, node in task.branches.items():
                     yield number[fit, path], (_ROWS, block.x[members[node]], derivatives[:, members[node]])
 
-    def conclude(self, unit: int, statistics: Statistics) -> tuple:
-        """A fit's held-out AUC and histograms, or a branch's splits and sums."""
-        (fit, path), (_, first, second) = self.units[unit], statistics
-        if path is None:
-            return _auc(first), second
-        branch = GrowingTree(self.tasks[fit].params, self.bins, self.tasks[fit].features, path)
-        grow_branch(branch, first, second)
-        return branch.splits, branch.sums
+    def conclusion(self) -> Callable[[int, Statistics], tuple]:
+        """What turns a unit's merged statistics into a fit's AUC and histograms, or a branch's splits and sums."""
+        bins = self.bins
+        branches = [(self.tasks[fit].params, self.tasks[fit].features, path) for fit, path in self.units]
+
+        def conclude(unit: int, statistics: Statistics) -> tuple:
+            (params, features, path), (_, first, second) = branches[unit], statistics
+            if path is None:
+                return _auc(first), second
+            branch = GrowingTree(params, bins, features, path)
+            grow_branch(branch, first, second)
+            return branch.splits, branch.sums
+
+        return conclude
 
 
 def merge(left: Statistics, right: Statistics) -> Statistics:
