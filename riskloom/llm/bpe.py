@@ -134,10 +134,10 @@ class BacktrackingEncoder:
 class TextEncoder:
     """Encodes batches of texts, remembering the words that it has seen."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, patterns: tuple[str, str]):
         encoder = BacktrackingEncoder(vocabulary)
         self.known_words = Memo(lambda word: _packed(encoder.encode(word.encode())))
-        self.basic_words, self.any_words = map(re.compile, _word_patterns())
+        self.basic_words, self.any_words = map(re.compile, patterns)
         self.special_ids = vocabulary.special
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -183,7 +183,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, output: str = "token_id
     Null and empty texts get an empty list. Every row stays, repeated or not, and other columns pass through, except
     that one named ``output`` is replaced. Nothing is shuffled, and an empty table gives an empty result.
     """
-    encoder = TextEncoder(vocabulary)
+    encoder = TextEncoder(vocabulary, word_patterns())
 
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
@@ -209,7 +209,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
 
 def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` and ``decoded`` as the two functions above do, with one Python worker per task, not two."""
-    encoder, decoder = TextEncoder(vocabulary), TextDecoder(vocabulary)
+    encoder, decoder = TextEncoder(vocabulary, word_patterns()), TextDecoder(vocabulary)
 
     @F.arrow_udf("token_ids array<int>, decoded string")
     def bpe_encode_and_decode(texts: pa.Array) -> pa.Array:
@@ -221,7 +221,7 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
 
 
 @cache
-def _word_patterns() -> tuple[str, str]:
+def word_patterns() -> tuple[str, str]:
     """``WORD_PATTERN`` for texts within the Basic Multilingual Plane, and the much slower one for all texts.
 
     Its classes are spelt out as the tokenizers library has them, since Unicode versions differ in what a letter is.

@@ -2,10 +2,13 @@ import hashlib
 import os
 import random
 import struct
+import subprocess
+import sys
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from riskloom.llm import bpe, jobs
@@ -120,6 +123,12 @@ def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, vocabular
     assert column(bpe.decode(rows, vocabulary), "decoded") == ["", "", "ab", library.decode(half_an_emoji)]
 
 
+def test_encoder_and_decoder_load_where_this_package_is_not_installed(vocabulary, tmp_path):
+    sent = cloudpickle.dumps((bpe.TextEncoder(vocabulary, bpe.word_patterns()), bpe.TextDecoder(vocabulary)))
+    script = "import pickle, sys; sys.modules['riskloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=sent, cwd=tmp_path, check=True)
+
+
 def test_empty_tables(spark, vocabulary):
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
     assert count_tokens(documents(spark, []), ["a"]).collect() == []
