@@ -28,6 +28,10 @@ class Costs:
         """The cost of a row that has ``fn`` and ``fp`` counts."""
         return self.of(F.col("fn"), F.col("fp"))
 
+    def summed(self, label: Column, prediction: Column) -> Column:
+        """Aggregates decisions to their cost."""
+        return self.of(F.count_if((label == 1) & (prediction == 0)), F.count_if((label == 0) & (prediction == 1)))
+
 
 DEFAULT_COSTS = Costs()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.conventions import LATEST
 from riskloom.models.model import Model
-from riskloom.operators.registry import latest_versions
+from riskloom.operators.registry import latest_versions, released_versions
 
 # Loaded models are sent to every executor, so a job may hold only this many, of this total size.
 MAX_MODELS = 1000
@@ -38,8 +38,7 @@ def latest_models(registry: DataFrame, names: Sequence[str]) -> list[Model]:
 def find_model(registry: DataFrame, name: str, version: str = LATEST) -> Model:
     """One version of one model."""
     versions = registry.where(F.col("model_name") == name)
-    if version != LATEST:
-        versions = versions.where(F.col("model_version") == version)
+    versions = released_versions(versions) if version == LATEST else versions.where(F.col("model_version") == version)
     found = load_models(versions.orderBy(F.desc("registered_at"), "model_id").limit(1))
     if not found:
         raise ModelNotFound(f"version {version} of model {name} is not registered")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.conventions import LATEST
 
 ACTIVE = "active"
+CANDIDATE = "candidate"
 DEFAULT_STAGE = "production"
 
 _VERSION = ["model_name", "model_version"]
@@ -16,10 +17,17 @@ def family_of(registry: DataFrame) -> Column:
     return F.col("family" if "family" in registry.columns else "model_name")
 
 
+def released_versions(registry: DataFrame) -> DataFrame:
+    """The versions that ``latest`` may stand for: all but the candidates that are not in production."""
+    if "status" not in registry.columns:
+        return registry
+    return registry.where(~F.col("status").eqNullSafe(CANDIDATE) | (F.col("stage") == DEFAULT_STAGE))
+
+
 def latest_versions(registry: DataFrame) -> DataFrame:
-    """Each model's most recently registered version; the lowest id wins a tie."""
+    """Of each model's released versions, the most recently registered; the lowest id wins a tie."""
     newest_first = Window.partitionBy("model_name").orderBy(F.desc("registered_at"), "model_id")
-    return registry.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+    return released_versions(registry).withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
 
 def version_labels(registry: DataFrame) -> DataFrame:

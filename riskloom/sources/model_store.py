@@ -71,7 +71,13 @@ class ModelStore:
         """Save a new version, by default under the family's name with a label made from the time."""
         return self.register_all([replace(model, name=name, version=version)], [metadata or {}])[0]
 
-    def register_all(self, models: Sequence[Model], metadata: Sequence[Mapping]) -> list[Model]:
+    def register_candidate(self, model: Model, name: str, metadata: Mapping) -> Model:
+        """Save a new version that ``latest`` passes over until it is promoted to production."""
+        return self.register_all([replace(model, name=name, version=None)], [metadata], changes.CANDIDATE)[0]
+
+    def register_all(
+        self, models: Sequence[Model], metadata: Sequence[Mapping], status: str = changes.ACTIVE
+    ) -> list[Model]:
         """Save several models at once under their own ``name`` and ``version``, where those are set."""
         now, index = utc_now(), self.index()
         labels = [(model.name or model.family, model.version or f"v_{now:%Y%m%d_%H%M%S_%f}") for model in models]
@@ -92,7 +98,7 @@ class ModelStore:
                 "model_version": model.version,
                 "family": model.family,
                 "registered_at": now,
-                "status": changes.ACTIVE,
+                "status": status,
                 "metadata": json.dumps(dict(details)),
             }
             for model, details in zip(saved, metadata, strict=True)
