@@ -102,8 +102,12 @@ class TrainingSet:
         seed: int = SEED,
         test_share: float = HELD_OUT_SHARE,
         validation_share: float = HELD_OUT_SHARE,
+        preparation: Preparation | None = None,
     ) -> Self:
-        """Hold out test and validation rows, and optionally cut the train rows into stratified folds."""
+        """Hold out test and validation rows, and optionally cut the train rows into stratified folds.
+
+        Several splits of one table can share its ``preparation``; without one, it is fitted here.
+        """
 
         def assign_parts() -> DataFrame:
             rows, split = stratified_split(applications, test_share, validation_share, seed=seed), F.col("split")
@@ -111,7 +115,8 @@ class TrainingSet:
             part = F.when(split == "test", TEST).when(split == "validation", VALIDATION).otherwise(fold)
             return rows.withColumn("part", part)
 
-        return cls(*side_by_side(applications.sparkSession, assign_parts, lambda: Preparation.fit(applications)), seed)
+        steps = assign_parts, lambda: preparation or Preparation.fit(applications)
+        return cls(*side_by_side(applications.sparkSession, *steps), seed)
 
     @classmethod
     def whole(cls, applications: DataFrame, folds: int | None = None, seed: int = SEED) -> Self:
