@@ -18,8 +18,8 @@ from riskloom.explain.tree_shapley import expected_output, tree_shapley
 from riskloom.functions.columns import at_nine_decimals, constant_array
 from riskloom.models.model import Model
 from riskloom.models.predictors import Ensemble, Linear, to_lists, to_matrix
-from riskloom.models.scoring import INPUTS, place_among, with_inputs, with_inputs_of_each
-from riskloom.runtime import small_frame, union_all
+from riskloom.models.scoring import INPUTS, place_among, score_of, with_inputs, with_inputs_of_each
+from riskloom.runtime import small_frame, spread, union_all
 
 TOP_INPUTS = 10
 
@@ -53,6 +53,23 @@ def attribute_with_each(
     return per_model.select(*keep, "model_name", "family", F.inline("entries"), "base_value")
 
 
+def attribute_routed(
+    rows: DataFrame, models: Sequence[Model], keep: Sequence[str], max_sets: int = MAX_SETS
+) -> DataFrame:
+    """Like :func:`by_input` after :func:`attribute`, with the ``score``, under the model that ``model_id`` names.
+
+    Every model scans for its own rows, so ``rows`` should be stored partitioned by ``model_id``.
+    """
+
+    def under(model: Model) -> DataFrame:
+        attributed = attribute(spread(rows.where(F.col("model_id") == model.model_id)), model, keep, max_sets)
+        return by_input(attributed.withColumn("score", score_of(model.predictor)), model, [*keep, "score"])
+
+    blank = {"score": 0.0, "feature": "", "value": 0.0, "phi": 0.0, "base_value": 0.0}
+    no_rows = rows.select(*keep, *(F.lit(value).alias(name) for name, value in blank.items())).limit(0)
+    return union_all([no_rows, *map(under, models)])
+
+
 def attribute_linear(
     rows: DataFrame, model: Model, keep: Sequence[str] = (), background: DataFrame | None = None
 ) -> DataFrame:
@@ -141,10 +158,8 @@ def mean_absolute_attributions(rows: DataFrame, models: Sequence[Model], max_set
 
 def mean_routed_attributions(rows: DataFrame, models: Sequence[Model], by: str) -> DataFrame:
     """The mean absolute Shapley value per group and ``feature``, each row under the model its ``model_id`` names."""
-    parts = (by_input(attribute(rows.where(F.col("model_id") == m.model_id), m, [by]), m, [by]) for m in models)
-    no_rows = rows.select(by, F.lit("").alias("feature"), F.lit(0.0).alias("phi")).limit(0)
     return (
-        union_all([no_rows, *(part.select(*no_rows.columns) for part in parts)])
+        attribute_routed(rows, models, [by])
         .groupBy(by, "feature")
         .agg(F.count("*").alias("row_count"), F.avg(F.abs("phi")).alias("importance"))
     )

@@ -5,12 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.conventions import FAMILIES, KEY, LABEL, TREE_FAMILIES
+from riskloom.conventions import FAMILIES, KEY, LABEL, LATEST, TREE_FAMILIES
 from riskloom.explain import attributions
 from riskloom.explain.coalitions import MAX_SETS
 from riskloom.explain.decisions import explain_decisions
 from riskloom.explain.importance import gain_importance, largest_first, rank_features
-from riskloom.explain.surrogate import NEIGHBOURS, TOP_RULES, draw_neighbourhood, surrogate_rules
+from riskloom.explain.surrogate import (
+    NEIGHBOURS,
+    TOP_RULES,
+    category_levels,
+    draw_neighbourhood,
+    name_categories,
+    surrogate_rules,
+)
 from riskloom.models.lookup import find_model, latest_models
 from riskloom.models.model import Model
 from riskloom.models.scoring import score_of, with_inputs
@@ -99,14 +106,26 @@ def shap_by_deployment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = attributions.TOP_INPUTS
 ) -> DataFrame:
     """List the inputs that drove each deployment's decisions most, over all the requests that it served."""
-    router = router_of(spark, data_dir)
-    requests = read_table(spark, data_dir, "scoring_requests").select("request_id", "deployment", *FORM_COLUMNS)
-    # Stored by model, each request is read only by the model that explains it.
-    served = Output(spark, output_dir).table("served", router.served(requests).distinct(), partition_by=["model_id"])
-    importances = attributions.mean_routed_attributions(served, router.models, "deployment")
+    served, models = _served_requests(spark, data_dir, Output(spark, output_dir))
+    importances = attributions.mean_routed_attributions(served, models, "deployment")
     return rank_features(importances, ["deployment"]).where(F.col("position") <= top)
 
 
+def explain_served_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_sets: int = MAX_SETS
+) -> DataFrame:
+    """Attribute every served request, once, to the inputs of the model that serves it, so any decision can be traced.
+
+    Linear and boosted models are explained in log-odds, forests and networks in scores. The result replaces the
+    output's table ``attributions``.
+    """
+    output = Output(spark, output_dir)
+    served, models = _served_requests(spark, data_dir, output)
+    attributed = attributions.attribute_routed(served, models, ["request_id", "deployment", "model_id"], max_sets)
+    columns = "request_id", "feature", "deployment", "model_id", "score", "value", "phi", "base_value"
+    return output.table("attributions", attributed.select(*columns))
+
+
 def explain_trained_models(
     spark: SparkSession,
     data_dir: str,
@@ -152,7 +171,30 @@ def lime_local(
     model, training = _latest(spark, data_dir, family), read_table(spark, data_dir, "application_train")
     neighbourhood = draw_neighbourhood(model, training, neighbours, text_as_categories)
     inputs = with_inputs(_new_applications(spark, data_dir), model, [KEY])
-    return attributions.positioned(inputs, surrogate_rules(neighbourhood, top), [KEY])
+    return attributions.positioned(inputs, surrogate_rules(neighbourhood, top), [KEY]).drop("value")
+
+
+def lime_categorical(
+    spark: SparkSession,
+    data_dir: str,
+    family: str = "boost_leaf",
+    version: str = LATEST,
+    categories: Sequence[str] | None = None,
+    top: int = TOP_RULES,
+    neighbours: int = NEIGHBOURS,
+) -> DataFrame:
+    """Explain each new application by surrogate rules that name the applicant's own occupation, region and the like.
+
+    ``categories`` lists the text inputs whose values each get a bin of their own, by default all. A rule on one of
+    them has a ``category``, which is null for text that the model does not list. Other rules have quartile edges.
+    """
+    model = find_model(read_table(spark, data_dir, "model_registry"), family, version)
+    training = read_table(spark, data_dir, "application_train")
+    levels = category_levels(model, training, True if categories is None else categories)
+    rules = surrogate_rules(draw_neighbourhood(model, training, neighbours, list(levels)), top)
+    listed = attributions.positioned(with_inputs(_new_applications(spark, data_dir), model, [KEY]), rules, [KEY])
+    columns = "position", "feature", "value", "category", "lower_edge", "upper_edge", "weight"
+    return name_categories(listed, levels).select(KEY, *columns)
 
 
 def explain_decision(
@@ -185,6 +227,13 @@ def _rank_and_record(rows: DataFrame, models: Sequence[Model], output: Output, m
     return ranked
 
 
+def _served_requests(spark: SparkSession, data_dir: str, output: Output) -> tuple[DataFrame, list[Model]]:
+    """The distinct served requests and their models. Stored by model, each is read only by the one that explains it."""
+    router = router_of(spark, data_dir)
+    requests = read_table(spark, data_dir, "scoring_requests").select("request_id", "deployment", *FORM_COLUMNS)
+    return output.table("served", router.served(requests).distinct(), partition_by=["model_id"]), router.models
+
+
 def _latest(spark: SparkSession, data_dir: str, family: str) -> Model:
     return find_model(read_table(spark, data_dir, "model_registry"), family)
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from riskloom.conventions import FAMILIES
 from riskloom.explain.coalitions import choose_sets, coalition_shapley
-from riskloom.explain.surrogate import draw_neighbourhood
+from riskloom.explain.surrogate import Neighbourhood, draw_neighbourhood
 from riskloom.explain.tree_shapley import expected_output, tree_shapley
 from riskloom.models.lookup import find_model
 from riskloom.models.model import Model
@@ -150,6 +150,35 @@ def test_a_deployments_top_inputs_come_from_its_own_model_and_distinct_requests(
     assert_same_rows([{name: row[name] for name in expected[0]} for row in found["cash_prod"]], expected)
 
 
+def test_every_served_request_is_explained_once_under_its_own_model(spark, awkward_dir, tmp_path):
+    rows = records(explanation.explain_served_requests(spark, awkward_dir, tmp_path))
+    found, router = grouped(rows, "request_id"), router_of(spark, awkward_dir)
+    assert found.keys() == {row["request_id"] for row in run_sql(awkward_dir, f"FROM {SERVED_REQUESTS}")}
+    assert len(stored(tmp_path / "attributions")) == len(rows)
+    assert {model.family for model in router.models} == set(FAMILIES)
+
+    served = router.served(read_table(spark, awkward_dir, "scoring_requests"))
+    for model in router.models:
+        in_scores = model.family in ("forest", "mlp")
+        requests = with_inputs(served.where(served.model_id == model.model_id), model, ["request_id", "deployment"])
+        for request in records(requests):
+            own, case = found[request["request_id"]], np.array([request["inputs"]])
+            assert sorted((row["feature"], row["value"]) for row in own) == sorted(zip(model.features, case[0]))
+            assert {(row["deployment"], row["model_id"]) for row in own} == {(request["deployment"], model.model_id)}
+            total = own[0]["base_value"] + sum(row["phi"] for row in own)
+            scores = own[0]["score"], total if in_scores else (1 + math.tanh(total / 2)) / 2
+            assert scores == pytest.approx([model.predictor.score(case)[0]] * 2, abs=1e-8)
+
+
+def test_without_served_requests_earlier_attributions_are_replaced_by_none(spark, small_dir, tmp_path):
+    for name in ("scoring_requests", "model_registry"):
+        write_like(small_dir, tmp_path, name, stored(f"{small_dir}/{name}.parquet"))
+    write_like(small_dir, tmp_path, "deployments", [])
+    spark.range(3).write.parquet(f"{tmp_path}/out/attributions")
+    result = explanation.explain_served_requests(spark, tmp_path, tmp_path / "out")
+    assert len(result.columns) == 8 and records(result) == stored(tmp_path / "out" / "attributions") == []
+
+
 def test_a_sample_estimates_the_importance_over_the_whole_table(spark, medium_dir):
     whole = grouped(records(explanation.shap_global_importance(spark, medium_dir, family="forest")), "feature")
     estimates = records(explanation.shap_global_sampled(spark, medium_dir))
@@ -223,6 +252,68 @@ def test_surrogate_weights_are_close_to_those_from_many_fresh_neighbours(spark,
     assert len(errors) == 10 * len(cases) and np.quantile(errors, 0.99) < 0.03
 
 
+def test_category_rules_name_the_applicants_level_and_weigh_like_many_fresh_neighbours(spark, awkward_dir):
+    model, training = saved_inputs(spark, awkward_dir, "boost_leaf", "application_train")
+    _, cases = saved_inputs(spark, awkward_dir, "boost_leaf", "application_test")
+    forms = {row["sk_id_curr"]: row for row in stored(f"{awkward_dir}/application_test.parquet")}
+    columns, generator = np.array(list(training.values())).T, np.random.default_rng(7)
+    is_text = np.isin(model.features, list(model.levels))
+    edges = [np.unique(np.quantile(values, [0.25, 0.5, 0.75])) for values in columns]
+    neighbours = [
+        [generator.choice(values, 200_000)] * 2 if text else neighbours_by_rejection(values, cuts, 200_000, generator)
+        for values, cuts, text in zip(columns, edges, is_text)
+    ]
+    bins, values = (np.array(part).T for part in zip(*neighbours))
+    scores, within, named = model.predictor.score(values).reshape(40, 5000, 1), [], set()
+
+    for key, rules in grouped(records(explanation.lime_categorical(spark, awkward_dir)), "sk_id_curr").items():
+        rules.sort(key=lambda rule: (-abs(rule["weight"]), rule["feature"]))
+        assert [rule["position"] for rule in rules] == list(range(1, 11))
+        kept = [model.features.index(rule["feature"]) for rule in rules]
+        own = np.where(is_text, cases[key], [np.sum(x > cuts) for x, cuts in zip(cases[key], edges)]).astype(int)
+        for rule, index in zip(rules, kept):
+            if is_text[index]:
+                text = "UNK" if forms[key][rule["feature"]] is None else forms[key][rule["feature"]]
+                expected = [text if text in model.levels[rule["feature"]] else None, None, None]
+                named.add(rule["category"] is not None)
+            else:
+                expected = [None, *[None, *edges[index], None][own[index] : own[index] + 2]]
+            assert [rule["category"], rule["lower_edge"], rule["upper_edge"]] == pytest.approx(expected)
+            assert rule["value"] == cases[key][index]
+
+        # Forty draws of 5000. Few neighbours share a rare category, so its weight varies more between them.
+        closeness = np.exp(-np.sum(bins != own, axis=1) / (1.125 * len(own))).reshape(40, 1, 5000)
+        design = np.column_stack([(bins == own)[:, kept], np.ones(len(bins))]).reshape(40, 5000, 11)
+        weighted = design.mT * closeness
+        fitted = np.linalg.solve(weighted @ design + np.diag([1] * 10 + [0]), weighted @ scores)[:, :10, 0]
+        errors = np.abs(fitted.mean(axis=0) - [rule["weight"] for rule in rules])
+        within.extend(errors <= np.maximum(0.01, 4 * fitted.std(axis=0)))
+    assert named == {True, False} and len(within) == 10 * len(cases) and np.mean(within) >= 0.99
+
+
+def test_bins_that_all_or_no_neighbours_share_weigh_nothing_and_rank_by_name():
+    generator = np.random.default_rng(3)
+    bins = np.vstack([np.zeros((2, 5000)), generator.integers(0, 2, 5000)]).astype(np.int16)
+    scores = 0.3 * bins[2] + generator.random(5000) / 2
+    neighbourhood = Neighbourhood(dict.fromkeys(["shared", "alien", "useful"], [0.0]), bins, scores)
+    kept, weights = neighbourhood.fit(np.array([0, 1, 1]), 3)
+    assert kept.tolist() == [2, 1, 0] and weights.tolist() == [pytest.approx(0.3, abs=0.02), 0, 0]
+
+
+def test_only_the_chosen_text_inputs_are_categories(spark, awkward_dir):
+    model = find_model(read_table(spark, awkward_dir, "model_registry"), "boost_leaf")
+    chosen = max(model.levels, key=lambda name: len(model.levels[name]))
+    rules = grouped(records(explanation.lime_categorical(spark, awkward_dir, categories=[chosen], top=99)), "feature")
+    assert rules.keys() == set(model.features)
+    for rule in rules.pop(chosen):
+        expected = [*model.levels[chosen], None][int(rule["value"])], None, None
+        assert (rule["category"], rule["lower_edge"], rule["upper_edge"]) == expected
+    others = [rule for listed in rules.values() for rule in listed]
+    assert all(rule["category"] is None and {rule["lower_edge"], rule["upper_edge"]} != {None} for rule in others)
+    with pytest.raises(ValueError, match="not ext_score_2"):
+        explanation.lime_categorical(spark, awkward_dir, categories=["ext_score_2"])
+
+
 def test_text_can_be_perturbed_as_categories(spark):
     levels = tuple("abcdefgh")
     model = Model("logistic", ("kind",), {"kind": levels}, Linear(np.ones(1), -4.0), np.zeros((1, 1)))
