@@ -7,12 +7,9 @@ fails. A position that led nowhere is never entered again, which keeps the time
 """
 
 import json
-import re
-import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 from struct import pack
 
@@ -22,19 +19,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, normalizers
 
-from riskloom.llm.batches import Memo, offsets_of, ranges, slices_within
+from riskloom.llm.batches import Memo, offsets_of, ranges, slices_within, text_chunks
 from riskloom.llm.frames import whole_text
-
-# How byte-level tokenizers cut text into the words that are encoded one by one.
-WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-_CHARACTER_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+from riskloom.llm.word_splitting import WordSplitter, character_classes
 
 MAX_TOKENS = 1 << 20
 
 _NO_TOKEN = MAX_TOKENS
 _PAIR_BASE = MAX_TOKENS + 1
+_ENCODED_AT_ONCE = 1 << 21
 _DECODED_AT_ONCE = 1 << 18
 
 
@@ -132,28 +126,25 @@ class BacktrackingEncoder:
 
 
 class TextEncoder:
-    """Encodes batches of texts, remembering the words that it has seen."""
+    """Encodes batches of texts. Each distinct word of a batch is looked up once, and encoded only if it is new."""
 
-    def __init__(self, vocabulary: Vocabulary, patterns: tuple[str, str]):
+    def __init__(self, vocabulary: Vocabulary, classes: np.ndarray):
         encoder = BacktrackingEncoder(vocabulary)
-        self.known_words = Memo(lambda word: _packed(encoder.encode(word.encode())))
-        self.basic_words, self.any_words = map(re.compile, patterns)
-        self.special_ids = vocabulary.special
-        longest_first = sorted(vocabulary.special, key=len, reverse=True)
-        self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        special = {text.encode(): [token] for text, token in vocabulary.special.items()}
+        self.known_words = Memo(lambda word: _packed(special.get(word) or encoder.encode(word)))
+        self.split = WordSplitter(classes, vocabulary.special)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        encoded = [self._encode(text.as_py()) for text in texts]
-        offsets = offsets_of([len(ids) // 4 for ids in encoded])
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
+        lists = [self._encode(chunk) for chunk in text_chunks(texts, _ENCODED_AT_ONCE)]
+        return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
 
-    def _encode(self, text: str) -> bytes:
-        words = self.basic_words if len(text.encode("utf-16-le")) == 2 * len(text) else self.any_words
-        lookup = self.known_words.__getitem__
-        return b"".join(
-            _packed([self.special_ids[part]]) if number % 2 else b"".join(map(lookup, words.findall(part)))
-            for number, part in enumerate(self.special.split(text))
-        )
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        words, first_words = self.split(texts.to_pylist())
+        words = words.dictionary_encode()
+        packed = [*map(self.known_words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))]
+        offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
+        by_word = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4")).take(words.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
 
 class TextDecoder:
@@ -183,7 +174,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, output: str = "token_id
     Null and empty texts get an empty list. Every row stays, repeated or not, and other columns pass through, except
     that one named ``output`` is replaced. Nothing is shuffled, and an empty table gives an empty result.
     """
-    encoder = TextEncoder(vocabulary, word_patterns())
+    encoder = TextEncoder(vocabulary, character_classes())
 
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
@@ -209,7 +200,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
 
 def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` and ``decoded`` as the two functions above do, with one Python worker per task, not two."""
-    encoder, decoder = TextEncoder(vocabulary, word_patterns()), TextDecoder(vocabulary)
+    encoder, decoder = TextEncoder(vocabulary, character_classes()), TextDecoder(vocabulary)
 
     @F.arrow_udf("token_ids array<int>, decoded string")
     def bpe_encode_and_decode(texts: pa.Array) -> pa.Array:
@@ -220,22 +211,6 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
     return documents.withColumns({"token_ids": both.token_ids, "decoded": both.decoded})
 
 
-@cache
-def word_patterns() -> tuple[str, str]:
-    """``WORD_PATTERN`` for texts within the Basic Multilingual Plane, and the much slower one for all texts.
-
-    Its classes are spelt out as the tokenizers library has them, since Unicode versions differ in what a letter is.
-    """
-    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
-    basic, complete = {}, {}
-    for name, members in _CHARACTER_CLASSES.items():
-        codes = np.array([*map(ord, normalizers.Replace(Regex(f"[^{members}]+"), "").normalize_str(everything))])
-        for spelt, chosen in ((basic, codes[codes <= 0xFFFF]), (complete, codes)):
-            runs = np.split(chosen, np.flatnonzero(np.diff(chosen) > 1) + 1)
-            spelt[name] = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
-    return WORD_PATTERN.format(**basic), WORD_PATTERN.format(**complete)
-
-
 def _packed(tokens: Sequence[int]) -> bytes:
     return pack(f"<{len(tokens)}i", *tokens)
 

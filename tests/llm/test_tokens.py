@@ -5,6 +5,7 @@ import struct
 import subprocess
 import sys
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from pyspark import cloudpickle
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from riskloom.llm import bpe, jobs
+from riskloom.llm.word_splitting import WordSplitter, character_classes
 from riskloom.llm.wordpiece import PieceAutomaton, count_tokens, vocabulary_from_sentencepiece
 from tests.llm.corpus import documents, prose, with_extras
 from tests.support import column, frame, physical_plan, records, stored
@@ -27,6 +29,8 @@ ODD_TEXTS = [
     "=" * 3001 + " " * 1000 + "ab" * 700,
     prose(random.Random(1), 60_000),
 ]
+FRAGMENTS = [*"'' \n\xa0strevmldS1².é日😀\x00", "  ", "'ll", "'re", "<|endoftext|>", "<|endof", "text|>"]
+TEXT_BATCHES = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=8)
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +48,11 @@ def encoder(vocabulary):
     return bpe.BacktrackingEncoder(vocabulary)
 
 
+@pytest.fixture(scope="module")
+def text_encoder(vocabulary):
+    return bpe.TextEncoder(vocabulary, character_classes())
+
+
 def greedy_pieces(word, vocabulary):
     count, mark = 0, ""
     while word:
@@ -105,6 +114,26 @@ def test_backtracking_equals_merging_under_any_merge_list(rng, words):
         assert encoder.encode(word.encode()) == merge_one_by_one(word.encode(), vocabulary)
 
 
+@given(TEXT_BATCHES)
+@settings(deadline=None, max_examples=1000)
+def test_words_are_cut_like_the_library_and_never_across_texts(texts):
+    words, offsets = WordSplitter(character_classes())(texts)
+    for text, first, stop in zip(texts, offsets, offsets[1:]):
+        spans = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+        assert words[first:stop].to_pylist() == [text[start:end].encode() for _, (start, end) in spans]
+
+
+@given(texts=TEXT_BATCHES)
+@settings(deadline=None, max_examples=500)
+def test_batches_with_special_tokens_encode_like_the_library(text_encoder, library, texts):
+    assert text_encoder(pa.array(texts, pa.string())).to_pylist() == [library.encode(text).ids for text in texts]
+
+
+def test_a_batch_of_several_megabytes_keeps_its_order(text_encoder, library):
+    expected = [library.encode(text or "").ids for text in ODD_TEXTS]
+    assert text_encoder(pa.array(ODD_TEXTS * 15)) == pa.array(expected * 15, pa.list_(pa.int32()))
+
+
 def test_odd_texts_encode_like_the_library_and_decode_back(spark, vocabulary, library):
     rng = random.Random(3)
     noise = "".join(chr(rng.choice([32, rng.randrange(128), rng.randrange(0xD800)])) for _ in range(10_000))
@@ -124,7 +153,7 @@ def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, vocabular
 
 
 def test_encoder_and_decoder_load_where_this_package_is_not_installed(vocabulary, tmp_path):
-    sent = cloudpickle.dumps((bpe.TextEncoder(vocabulary, bpe.word_patterns()), bpe.TextDecoder(vocabulary)))
+    sent = cloudpickle.dumps((bpe.TextEncoder(vocabulary, character_classes()), bpe.TextDecoder(vocabulary)))
     script = "import pickle, sys; sys.modules['riskloom'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=sent, cwd=tmp_path, check=True)
 
