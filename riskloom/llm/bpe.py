@@ -9,6 +9,7 @@ fails. A position that led nowhere is never entered again, which keeps the time
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from struct import pack
@@ -17,7 +18,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Memo, offsets_of, ranges, slices_within, text_chunks
@@ -28,7 +29,7 @@ MAX_TOKENS = 1 << 20
 
 _NO_TOKEN = MAX_TOKENS
 _PAIR_BASE = MAX_TOKENS + 1
-_ENCODED_AT_ONCE = 1 << 21
+_ENCODED_AT_ONCE = 1 << 18
 _DECODED_AT_ONCE = 1 << 18
 
 
@@ -61,6 +62,35 @@ class Vocabulary:
         return cls([spelt.get(number, b"") for number in range(max(spelt) + 1)], merges, special)
 
 
+class MergeHistory:
+    """The rank at which each token that merging can reach is made, -1 for a single byte, and from which halves."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.merge_count = len(vocabulary.merges)
+        self.merge_rank = {(left, right): rank for rank, (left, right, _) in enumerate(vocabulary.merges)}
+        single_bytes = (token for token, spelling in enumerate(vocabulary.tokens) if len(spelling) == 1)
+        self.made_at = {token: -1 for token in single_bytes if token not in vocabulary.special.values()}
+        self.halves: dict[int, tuple[int, int]] = {}
+        for rank, (left, right, token) in enumerate(vocabulary.merges):
+            if left in self.made_at and right in self.made_at and self.stay_apart(left, right, rank):
+                self.made_at[token], self.halves[token] = rank, (left, right)
+
+    def stay_apart(self, left: int, right: int, until: int) -> bool:
+        """Whether no merge ranked below ``until`` joins across the seam while the two tokens are built.
+
+        Their merges are undone from the last to the first. Equal merges apply from the left, so one across the seam
+        loses to an equal one in the left token and beats an equal one in the right token.
+        """
+        while self.merge_rank.get((left, right), until) >= until:
+            if self.made_at[left] > self.made_at[right]:
+                until, left = self.made_at[left], self.halves[left][1]
+            elif self.made_at[right] >= 0:
+                until, right = self.made_at[right] + 1, self.halves[right][0]
+            else:
+                return True
+        return False
+
+
 class BacktrackingEncoder:
     """Encodes one word at a time.
 
@@ -69,19 +99,11 @@ class BacktrackingEncoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
+        history = MergeHistory(vocabulary)
         self.lengths = [len(token) for token in vocabulary.tokens]
-        self.merge_count = len(vocabulary.merges)
-        self.merge_rank = {(left, right): rank for rank, (left, right, _) in enumerate(vocabulary.merges)}
-        special = set(vocabulary.special.values())
-        self.made_at = {token: -1 for token, length in enumerate(self.lengths) if length == 1 and token not in special}
-        self.halves: dict[int, tuple[int, int]] = {}
-        for rank, (left, right, token) in enumerate(vocabulary.merges):
-            if left in self.made_at and right in self.made_at and self._stay_apart(left, right, rank):
-                self.made_at[token], self.halves[token] = rank, (left, right)
-        self.compatible = Memo(lambda pair: self._first_compatible(*divmod(pair, _PAIR_BASE)), 1 << 18)
 
         # Every state of the automaton reports the longest token on the way to it, and each token the next shorter.
-        spelt = {vocabulary.tokens[token].decode("latin-1"): token for token in self.made_at}
+        spelt = {vocabulary.tokens[token].decode("latin-1"): token for token in history.made_at}
         self.matcher, self.shorter, self.reach = ahocorasick.Automaton(), {}, max(map(len, spelt))
         for text, token in spelt.items():
             longest = _NO_TOKEN
@@ -89,6 +111,8 @@ class BacktrackingEncoder:
                 self.shorter[token], longest = longest, spelt.get(text[:size], longest)
                 self.matcher.add_word(text[:size], longest)
         self.matcher.make_automaton()
+        # The table must not refer back to the encoder, or a worker would keep those of its finished tasks.
+        self.compatible = Memo(partial(_first_compatible, history, self.shorter), 1 << 18)
 
     def encode(self, word: bytes) -> list[int]:
         """Only one valid sequence ends at any position, so one that was left backwards is never reached again."""
@@ -104,26 +128,6 @@ class BacktrackingEncoder:
             last, position = token, position + lengths[token]
         return [*tokens, last][1:]
 
-    def _first_compatible(self, left: int, right: int) -> int:
-        while _NO_TOKEN not in (left, right) and not self._stay_apart(left, right, self.merge_count):
-            right = self.shorter[right]
-        return right
-
-    def _stay_apart(self, left: int, right: int, until: int) -> bool:
-        """Whether no merge ranked below ``until`` joins across the seam while the two tokens are built.
-
-        Their merges are undone from the last to the first. Equal merges apply from the left, so one across the seam
-        loses to an equal one in the left token and beats an equal one in the right token.
-        """
-        while self.merge_rank.get((left, right), until) >= until:
-            if self.made_at[left] > self.made_at[right]:
-                until, left = self.made_at[left], self.halves[left][1]
-            elif self.made_at[right] >= 0:
-                until, right = self.made_at[right] + 1, self.halves[right][0]
-            else:
-                return True
-        return False
-
 
 class TextEncoder:
     """Encodes batches of texts. Each distinct word of a batch is looked up once, and encoded only if it is new."""
@@ -200,6 +204,12 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
 
 def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` and ``decoded`` as the two functions above do, with one Python worker per task, not two."""
+    both = round_trip(vocabulary)
+    return documents.withColumns({"token_ids": both.token_ids, "decoded": both.decoded})
+
+
+def round_trip(vocabulary: Vocabulary) -> Column:
+    """A struct of the ``token_ids`` of ``text`` and their ``decoded`` text. An Arrow UDF of it shares its worker."""
     encoder, decoder = TextEncoder(vocabulary, character_classes()), TextDecoder(vocabulary)
 
     @F.arrow_udf("token_ids array<int>, decoded string")
@@ -207,8 +217,14 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
         lists = encoder(texts)
         return pa.StructArray.from_arrays([lists, decoder(lists)], ["token_ids", "decoded"])
 
-    both = bpe_encode_and_decode(whole_text())
-    return documents.withColumns({"token_ids": both.token_ids, "decoded": both.decoded})
+    return bpe_encode_and_decode(whole_text())
+
+
+def _first_compatible(history: MergeHistory, shorter: Mapping[int, int], pair: int) -> int:
+    left, right = divmod(pair, _PAIR_BASE)
+    while _NO_TOKEN not in (left, right) and not history.stay_apart(left, right, history.merge_count):
+        right = shorter[right]
+    return right
 
 
 def _packed(tokens: Sequence[int]) -> bytes:

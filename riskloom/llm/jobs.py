@@ -109,17 +109,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = N
     """Encode and decode every document, and return its token count with digests of the ids and the decoded text."""
     vocabulary = load_bpe_vocabulary(tokenizer)
 
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        ids, offsets = lists.values.to_numpy().astype("<u4"), lists.offsets.tolist()
-        return pa.array([hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in pairwise(offsets)])
-
-    return bpe.encode_and_decode(_texts(spark, data_dir), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(results: pa.Array) -> pa.Array:
+        lists, texts = results.flatten()
+        ids, spans = lists.values.to_numpy().astype("<u4"), list(pairwise(lists.offsets.tolist()))
+        columns = {
+            "n_tokens": [stop - start for start, stop in spans],
+            "ids_sha256": [hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in spans],
+            "decoded_sha256": [hashlib.sha256(text.as_buffer()).hexdigest() for text in texts],
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    digested = _texts(spark, data_dir).withColumn("digests", digests(bpe.round_trip(vocabulary)))
+    return digested.select("doc_id", "digests.*")
 
 
 def load_bpe_vocabulary(tokenizer: str | None = None) -> bpe.Vocabulary:

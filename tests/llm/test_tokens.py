@@ -4,6 +4,7 @@ import random
 import struct
 import subprocess
 import sys
+import weakref
 
 import pyarrow as pa
 import pytest
@@ -158,6 +159,22 @@ def test_encoder_and_decoder_load_where_this_package_is_not_installed(vocabulary
     subprocess.run([sys.executable, "-c", script], input=sent, cwd=tmp_path, check=True)
 
 
+def test_an_encoder_is_freed_without_waiting_for_the_garbage_collector(vocabulary):
+    encoder = bpe.BacktrackingEncoder(vocabulary)
+    alive = weakref.ref(encoder)
+    del encoder
+    assert alive() is None
+
+
+def test_the_job_digests_odd_texts(spark, library, tmp_path):
+    documents(spark, ODD_TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = records(jobs.bpe_round_trip(spark, tmp_path).orderBy("doc_id"))
+    for row, text in zip(found, (text or "" for text in ODD_TEXTS), strict=True):
+        ids = library.encode(text).ids
+        digests = (hashlib.sha256(part).hexdigest() for part in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        assert list(row.values())[1:] == [len(ids), *digests]
+
+
 def test_empty_tables(spark, vocabulary):
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
     assert count_tokens(documents(spark, []), ["a"]).collect() == []
