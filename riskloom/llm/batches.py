@@ -33,10 +33,14 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def equal_runs(numbers: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and stop of every run of equal numbers, none of which is negative."""
+    return pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(numbers)])
+
+
 def slices_within(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive slices, each of which exceeds ``budget`` by less than its last item."""
-    slots = offsets_of(sizes)[:-1] // budget
-    return pairwise([*np.flatnonzero(np.diff(slots, prepend=-1)).tolist(), len(sizes)])
+    return equal_runs(offsets_of(sizes)[:-1] // budget)
 
 
 def text_chunks(texts: pa.Array, budget: int) -> Iterator[pa.Array]:

@@ -5,11 +5,12 @@ to look at the shingles whose hash lies in a fixed part of the range, since any
 document for which that fails merely stays in the join, so the screen never loses a link.
 
 Shingles travel in packs, one per chunk of documents and bucket, at six bytes each. A chunk sends a shingle once
-however many of its documents hold it, so common shingles do not pile up in one bucket.
+however many of its documents hold it, so common shingles do not pile up in one bucket. Buckets grow in number with the
+corpus and a task holds one at a time, so its memory does not depend on how many partitions the session has.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import slices_within
+from riskloom.llm.batches import equal_runs, slices_within
 from riskloom.llm.frames import store, whole_text
 from riskloom.llm.jaccard.metric import Similarity
 from riskloom.llm.jaccard.sets import shingle_sets
 from riskloom.runtime import shuffle_tasks
 from riskloom.sources.files import scratch_folder
 
+BUCKET_BYTES = 32 << 20
+
 # The share of the hash range that is looked at, beyond the share of shingles that a linked document may have alone.
 _EXTRA_SHARE = 0.2
 _CHUNK_BYTES = 4 << 20
@@ -36,9 +39,14 @@ _CHUNK_SCHEMA = (
 )
 
 
-def profile_documents(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per input row: ``doc_id``, ``text_hash``, the ``digest`` of its set, ``n_shingles`` and ``may_link``."""
-    spark, buckets = documents.sparkSession, shuffle_tasks(documents.sparkSession)
+def profile_documents(documents: DataFrame, similarity: Similarity, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Per input row: ``doc_id``, ``text_hash``, the ``digest`` of its set, ``n_shingles`` and ``may_link``.
+
+    There is at least one bucket for every ``bucket_bytes`` of text.
+    """
+    spark, tasks = documents.sparkSession, shuffle_tasks(documents.sparkSession)
+    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = tasks * (1 + text_bytes // (tasks * bucket_bytes))
 
     def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_row = TaskContext.get().partitionId() << 33
@@ -53,7 +61,7 @@ def profile_documents(documents: DataFrame, similarity: Similarity) -> DataFrame
         described = texts.mapInArrow(read_chunks, _CHUNK_SCHEMA)
         described.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/chunks")
         chunks = spark.read.schema(_CHUNK_SCHEMA).parquet(f"{folder}/chunks")
-        packs = chunks.select(F.inline("packs")).repartitionById(buckets, "bucket")
+        packs = chunks.select(F.inline("packs")).repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
         shared = packs.mapInArrow(_find_shared, "row bigint").groupBy("row").count()
         may_link = (F.col("n_shingles") > 0) & (F.coalesce("count", F.lit(0)) >= F.col("must_share"))
         profiles = chunks.select(F.inline("documents")).join(shared, "row", "left")
@@ -77,11 +85,10 @@ def _describe_chunk(chunk: pa.RecordBatch, first_row: int, similarity: Similarit
         "n_shingles": sets.sizes,
         "must_share": alone_so_far - sets.sizes * (100 - similarity.percent) // 100,
     }
-    starts = np.flatnonzero(np.diff(keys >> 32, prepend=-1))
-    spans = [slice(*span) for span in pairwise([*starts, len(keys)])]
+    spans = [slice(*span) for span in equal_runs(keys >> 32)]
     packs = {
-        "bucket": (keys[starts] >> 32).astype(np.int32),
-        "first_row": np.full(len(starts), first_row),
+        "bucket": pa.array([keys[span.start] >> 32 for span in spans], pa.int32()),
+        "first_row": np.full(len(spans), first_row),
         "shingles": pa.array([keys[span].astype(np.uint32).tobytes() for span in spans], pa.binary()),
         "holders": pa.array([holders[span].tobytes() for span in spans], pa.binary()),
     }
@@ -90,14 +97,23 @@ def _describe_chunk(chunk: pa.RecordBatch, first_row: int, similarity: Similarit
 
 
 def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For one bucket: the holder of every shingle that another chunk sent too."""
+    """From packs in the order of their buckets: the holder of every shingle that another chunk sent too."""
+    runs = (batch[start:stop] for batch in batches for start, stop in equal_runs(batch["bucket"].to_numpy()))
+    for _, bucket in groupby(runs, lambda run: run["bucket"][0].as_py()):
+        yield pa.record_batch([_sharing_rows(bucket)], ["row"])
+
+
+def _sharing_rows(bucket: Iterable[pa.RecordBatch]) -> np.ndarray:
     shingles, rows = [], []
-    for batch in batches:
-        holders = np.frombuffer(b"".join(batch["holders"].to_pylist()), np.uint16)
-        first_rows = np.repeat(batch["first_row"].to_numpy(), pc.binary_length(batch["holders"]).to_numpy() // 2)
+    for packs in bucket:
+        holders = np.frombuffer(b"".join(packs["holders"].to_pylist()), np.uint16)
+        first_rows = np.repeat(packs["first_row"].to_numpy(), pc.binary_length(packs["holders"]).to_numpy() // 2)
         rows.append(np.where(holders == _SEVERAL, -1, first_rows + holders))
-        shingles.append(np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.uint32))
-    if rows:
-        codes = pa.array(np.concatenate(shingles)).dictionary_encode().indices.to_numpy()
-        sharing = np.concatenate(rows)[np.bincount(codes)[codes] > 1]
-        yield pa.record_batch([sharing[sharing >= 0]], ["row"])
+        shingles.append(np.frombuffer(b"".join(packs["shingles"].to_pylist()), np.uint32))
+    # With its place in the low half, a plain sort brings equal shingles together and needs no hash table.
+    placed = np.concatenate(shingles).astype(np.int64) << 32
+    placed |= np.arange(len(placed))
+    placed.sort()
+    same = np.diff(placed >> 32) == 0
+    sharing = np.concatenate(rows)[placed[np.append(same, False) | np.append(False, same)] & 0xFFFFFFFF]
+    return sharing[sharing >= 0]

@@ -13,7 +13,7 @@ from riskloom.llm.jaccard.components import connected_components
 from riskloom.llm.jaccard.join import drop_near_duplicates, similarity_groups
 from riskloom.llm.jaccard.metric import Similarity
 from riskloom.llm.jaccard.regions import join_regions
-from riskloom.llm.jaccard.screen import profile_documents
+from riskloom.llm.jaccard.screen import BUCKET_BYTES, profile_documents
 from riskloom.llm.jaccard.sets import Sets, shingle_sets
 from tests.llm.corpus import documents, prose, reworded, with_extras
 from tests.support import frame, records
@@ -112,10 +112,12 @@ def test_groups_equal_the_comparison_of_all_pairs(spark, similarity, capacity):
     assert sorted(map(tuple, result)) == groups_by_trial(texts, similarity)
 
 
-def test_the_screen_sets_unrelated_documents_aside(spark):
+@pytest.mark.parametrize("bucket_bytes", [BUCKET_BYTES, 500])
+def test_the_screen_sets_unrelated_documents_aside(spark, bucket_bytes):
     rng = random.Random(4)
     texts = [prose(rng, 200) for _ in range(50)]
-    profiles = profile_documents(documents(spark, [*texts, reworded(rng, texts[7], 2)]), Similarity(3, 90))
+    rows = documents(spark, [*texts, reworded(rng, texts[7], 2)]).repartitionByRange(3, "doc_id")
+    profiles = profile_documents(rows, Similarity(3, 90), bucket_bytes)
     assert sorted(row.doc_id for row in profiles.where("may_link").collect()) == [7, 50]
 
 
