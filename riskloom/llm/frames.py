@@ -1,8 +1,10 @@
 """DataFrame and column helpers of the corpus operators. None of them starts Python on an executor."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskloom.runtime import BROADCAST_BYTES, checkpoint
@@ -29,38 +31,51 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
-    """Measure whether a stored table is small enough to be sent to every executor."""
-    return _size(rows, row_bytes) <= BROADCAST_BYTES
+@dataclass(frozen=True)
+class Stored:
+    """A table in the shared folder, with its ``count`` of rows, its ``size`` in bytes and any other ``measures``."""
+
+    rows: DataFrame
+    count: int
+    size: int
+    measures: Mapping[str, Any]
+
+    @classmethod
+    def of(cls, rows: DataFrame, row_bytes: Column | int, **measures: Column) -> Self:
+        """Compute a table once. Aggregates are taken as it is written, so it is not read again to measure it."""
+        observation = Observation()
+        wanted = {"count": F.count("*"), "size": F.sum(F.lit(row_bytes).cast("long")), **measures}
+        stored = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in wanted.items())))
+        found = observation.get
+        count = found.pop("count")
+        size = (found.pop("size") or 0) + _OVERHEAD_BYTES_PER_ROW * count
+        # Never a single partition: Spark would then skip the shuffles of later steps and run them in one task.
+        return cls(stored.coalesce(2 + size // _BYTES_PER_TASK), count, size, found)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size <= BROADCAST_BYTES
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows as the lookup side of a join, marked for broadcast only if they are few enough.
+
+        A larger side is joined by shuffle. Being stored, it has no partitioning to preserve, which leaves adaptive
+        execution free to split the hot keys of the other side.
+        """
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows.hint("merge")
 
 
 def store(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Compute a table once, and read it back in no more tasks than its size calls for."""
-    return _store(rows, row_bytes)[0]
+    return Stored.of(rows, row_bytes).rows
 
 
 def join_side(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Store the lookup side of a join, and mark it for broadcast only if it measures small.
-
-    A larger side is joined by shuffle. Being stored, it has no partitioning to preserve, which leaves adaptive
-    execution free to split the hot keys of the other side.
-    """
-    stored, size = _store(rows, row_bytes)
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored.hint("merge")
+    """Store the lookup side of a join, and mark it for broadcast only if it measures small."""
+    return Stored.of(rows, row_bytes).join_side
 
 
 def group_key(columns: Sequence[str]) -> Column:
     """Several columns as one string that is equal exactly when they are, nulls included."""
     return F.to_json(F.struct(*columns))
-
-
-def _store(rows: DataFrame, row_bytes: Column | int) -> tuple[DataFrame, int]:
-    stored = checkpoint(rows)
-    size = _size(stored, row_bytes)
-    # Never a single partition: Spark would then skip the shuffles of later steps and run them in one task.
-    return stored.coalesce(2 + size // _BYTES_PER_TASK), size
-
-
-def _size(stored: DataFrame, row_bytes: Column | int) -> int:
-    one_wave = stored.coalesce(stored.sparkSession.sparkContext.defaultParallelism)
-    return one_wave.agg(F.sum(F.lit(row_bytes).cast("long") + _OVERHEAD_BYTES_PER_ROW)).first()[0] or 0

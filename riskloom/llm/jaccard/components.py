@@ -3,41 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import join_side, store
+from riskloom.llm.frames import Stored, join_side, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of connected nodes: each ``node`` but the lowest of its component, and that lowest as ``root``.
 
-    A node's neighbours are only ever reduced to their minimum, so a hub of any degree is no burden on one task.
+    A node's neighbours are only ever reduced to their extremes, so a hub of any degree is no burden on one task. Each
+    step turns one edge into one edge, so their number never grows. Store ``edges`` first if they are costly to compute.
     """
     higher, lower = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
-    edges = edges.select(higher, lower)
+    edges = edges.select(higher, lower).where(F.col("node") != F.col("root"))
     while True:
-        edges = store(edges.where(F.col("node") != F.col("root")).distinct(), 16)
-        if _is_stars(edges):
-            return edges
-        edges = _small_star(_large_star(edges))
+        # The graph is a set of stars once no node with a lower neighbour has a second neighbour.
+        upper = Stored.of(_upper_nodes(edges), 24, unsettled=F.count_if(F.col("lowest") != F.col("highest")))
+        if not upper.measures["unsettled"]:
+            return upper.rows.select("node", F.col("lowest").alias("root"))
+        edges = store(_small_star(_large_star(edges, upper.join_side)), 16)
 
 
-def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return join_side(edges.groupBy(F.col("node").alias("of")).agg(F.min("root")).toDF(key, "lowest"), 24)
+def _upper_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has a lower neighbour, with its ``lowest`` and ``highest`` one."""
+    backwards = F.struct(F.col("root").alias("node"), F.col("node").alias("root"))
+    both_ways = edges.select(F.inline(F.array(F.struct("node", "root"), backwards)))
+    extremes = both_ways.groupBy("node").agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
+    return extremes.where(F.col("lowest") < F.col("node"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, upper_nodes: DataFrame) -> DataFrame:
     """Hand every node's higher neighbours on to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges, "root"), "root", "left")
+    joined = edges.join(upper_nodes.select(F.col("node").alias("root"), "lowest"), "root", "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its lower neighbours to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges, "node"), "node")
-    return joined.select(F.explode(F.array("node", "root")).alias("node"), F.col("lowest").alias("root"))
-
-
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("node", "root")).alias("side", "end"))
-    degrees = ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("degree"))
-    return degrees.where("side = 0 AND degree > 1").isEmpty()
+    joined = edges.join(join_side(edges.groupBy("node").agg(F.min("root").alias("lowest")), 24), "node")
+    tied = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    return joined.select(tied.alias("node"), F.col("lowest").alias("root"))

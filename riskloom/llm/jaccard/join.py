@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
 from riskloom.llm.batches import text_chunks
-from riskloom.llm.frames import join_side, store, unused_name
+from riskloom.llm.frames import Stored, join_side, store, unused_name
 from riskloom.llm.jaccard.components import connected_components
 from riskloom.llm.jaccard.metric import Similarity
 from riskloom.llm.jaccard.regions import first_regions, join_regions
@@ -57,13 +57,14 @@ def drop_near_duplicates(
     rows = members.groupBy(F.struct("doc_id", "text_hash").alias("identity"), "first").count()
     is_first = F.col("identity") == F.struct("first.doc_id", "first.text_hash")
     key, tied = unused_name(documents, "identity"), unused_name(documents, "tied")
-    affected = join_side(rows.where(~is_first | (F.col("count") > 1)).select("identity", is_first).toDF(key, tied), 48)
+    doubtful = rows.where(~is_first | (F.col("count") > 1)).select("identity", is_first).toDF(key, tied)
+    affected = Stored.of(doubtful, 48, ties=F.count_if(tied))
 
-    untouched = documents.join(affected, _identity() == F.col(key), "left_anti")
-    if affected.where(tied).isEmpty():
+    untouched = documents.join(affected.join_side, _identity() == F.col(key), "left_anti")
+    if not affected.measures["ties"]:
         return untouched
     row = F.struct(*map(named, documents.columns))
-    ties = documents.join(affected.where(tied), _identity() == F.col(key))
+    ties = documents.join(affected.join_side.where(tied), _identity() == F.col(key))
     picked = ties.groupBy(key).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
     return untouched.union(picked.select("row.*"))
 
@@ -78,20 +79,22 @@ def _group(documents: DataFrame, profiles: DataFrame, similarity: Similarity, ca
     candidates = profiles.where("may_link")
     first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")).alias("first")
     classes = candidates.groupBy("digest").agg(F.count("*").alias("copies"), first)
-    classes = store(classes.withColumn("node", F.monotonically_increasing_id()), 64)
-    nodes = store(_shingle(documents, classes, similarity), 8 * F.size("shingles"))
+    classes = Stored.of(classes.withColumn("node", F.monotonically_increasing_id()), 64)
+    nodes = _shingle(documents, classes, similarity)
 
     found = store(join_regions(first_regions(nodes, similarity), similarity, capacity), 24)
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = connected_components(found.select("node", "root"))
-    joined = classes.join(links, "node", "left").join(roots, "node", "left")
-    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    rooted = store(joined.select("digest", "first", F.coalesce("root", "node").alias("root"), n_links), 64)
+    facts = classes.rows.withColumn("links", F.col("copies") - 1)
+    for more in (found.select("node", "links"), connected_components(found.select("node", "root"))):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    gathered = facts.groupBy("node").agg(
+        *(F.min(name).alias(name) for name in ("digest", "first", "root")), F.sum("links").alias("n_links")
+    )
+    rooted = store(gathered.select("digest", "first", F.coalesce("root", "node").alias("root"), "n_links"), 64)
     firsts = join_side(rooted.groupBy("root").agg(F.min("first").alias("first")), 56)
     return candidates.join(join_side(rooted.drop("first").join(firsts, "root").drop("root"), 80), "digest")
 
 
-def _shingle(documents: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+def _shingle(documents: DataFrame, classes: Stored, similarity: Similarity) -> DataFrame:
     """``node``, ``copies`` and ``shingles`` for each class of equal sets, from the text of its first row."""
 
     def shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +103,9 @@ def _shingle(documents: DataFrame, classes: DataFrame, similarity: Similarity) -
             if sets := [shingle_sets(texts, similarity.width).to_arrow() for texts in chunks]:
                 yield batch.drop_columns("text").append_column("shingles", pa.concat_arrays(sets))
 
-    wanted = classes.select(F.struct("first.doc_id", "first.text_hash").alias("identity"), "node", "copies")
-    texts = documents.select(_identity().alias("identity"), "text")
-    firsts = texts.join(join_side(wanted, 56), "identity").select("node", "copies", "text").dropDuplicates(["node"])
-    return firsts.mapInArrow(shingle_batches, "node bigint, copies bigint, shingles array<bigint>")
+    wanted = classes.join_side.select(F.struct("first.doc_id", "first.text_hash").alias("identity"), "node", "copies")
+    firsts = documents.select(_identity().alias("identity"), "text").join(wanted, "identity")
+    schema, row_bytes = "node bigint, copies bigint, shingles array<bigint>", 8 * F.size("shingles")
+    nodes = Stored.of(firsts.select("node", "copies", "text").mapInArrow(shingle_batches, schema), row_bytes)
+    # Only a first row that is repeated, id and all, gives its node twice. Without any, the sets need no shuffle.
+    return nodes.rows if nodes.count == classes.count else store(nodes.rows.dropDuplicates(["node"]), row_bytes)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.llm.frames import join_side, store
+from riskloom.llm.frames import Stored, join_side, store
 from riskloom.llm.jaccard import metric
 from riskloom.llm.jaccard.metric import Similarity
 from riskloom.llm.jaccard.sets import Sets
@@ -62,19 +62,19 @@ def join_regions(placements: DataFrame, similarity: Similarity, capacity: int) -
     tasks, links = [], []
     for guest_mark in count(_FIRST_GUEST_MARK, -1):
         sizes = placements.groupBy("region").agg(F.ceil(F.sum(_places()) / capacity).alias("blocks"))
-        large = join_side(sizes.where(F.col("blocks") > 1), 24)
-        tasks.append(placements.join(large, "region", "left_anti"))
-        if large.isEmpty():
+        large = Stored.of(sizes.where(F.col("blocks") > 1), 24)
+        if not large.count:
+            tasks.append(placements)
             break
-        surveyed = store(_survey(placements.join(large, "region"), similarity), 8 * F.size("shingles"))
-        verdicts = join_side(_split_verdicts(surveyed), 24)
-        all_split, any_splits = verdicts.agg(F.bool_and("splits"), F.bool_or("splits")).first()
-        judged = surveyed.join(verdicts, "region")
-        if not all_split:
+        tasks.append(placements.join(large.join_side, "region", "left_anti"))
+        surveyed = store(_survey(placements.join(large.join_side, "region"), similarity), 8 * F.size("shingles"))
+        summaries = Stored.of(_summarise(surveyed), 40, splitting=F.count_if("splits"))
+        judged = surveyed.join(summaries.join_side, "region")
+        if summaries.measures["splitting"] < summaries.count:
             crowds = judged.where(~F.col("splits"))
             links.append(_core_links(crowds))
             tasks.append(_tiles(crowds, capacity))
-        if not any_splits:
+        if not summaries.measures["splitting"]:
             break
         placements = _cells(judged.where("splits"), guest_mark)
 
@@ -128,14 +128,14 @@ def _survey(large: DataFrame, similarity: Similarity) -> DataFrame:
     return paired.applyInArrow(survey_block, StructType([*blocks.drop("block").schema, *added_fields]))
 
 
-def _split_verdicts(surveyed: DataFrame) -> DataFrame:
-    cells = (
-        surveyed.select("region", "home", F.explode("cells").alias("cell"))
-        .groupBy("region", "cell")
-        .agg(F.count("*").alias("size"), F.count_if(F.col("cell") == F.col("home")).alias("at_home"))
+def _summarise(surveyed: DataFrame) -> DataFrame:
+    """Per region: whether it ``splits`` into cells that save work, and the lowest node and the rows of its core."""
+    cell_sizes = [F.count_if(F.array_contains("cells", cell)) for cell in range(metric.PIVOTS)]
+    return surveyed.groupBy("region").agg(
+        metric.worth_splitting(F.count("*"), sum(F.pow(size, 2) for size in cell_sizes)).alias("splits"),
+        F.min(F.when(F.col("core"), F.col("node"))).alias("core_root"),
+        F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
     )
-    splits = metric.worth_splitting(F.sum("at_home"), F.sum(F.pow("size", 2)))
-    return cells.groupBy("region").agg(splits.alias("splits"))
 
 
 def _cells(surveyed: DataFrame, guest_mark: int) -> DataFrame:
@@ -144,10 +144,8 @@ def _cells(surveyed: DataFrame, guest_mark: int) -> DataFrame:
 
 
 def _core_links(crowds: DataFrame) -> DataFrame:
-    core = crowds.where("core").select("region", "node", "copies")
-    totals = core.groupBy("region").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
-    links = F.col("total") - F.col("copies")
-    return core.join(join_side(totals, 32), "region").select("node", "root", links.alias("links"))
+    links = F.col("core_copies") - F.col("copies")
+    return crowds.where("core").select("node", F.col("core_root").alias("root"), links.alias("links"))
 
 
 def _tiles(crowds: DataFrame, capacity: int) -> DataFrame:
@@ -185,6 +183,8 @@ def _tiles(crowds: DataFrame, capacity: int) -> DataFrame:
 
 
 def _join_in_task(region: pa.Table, similarity: Similarity) -> pa.Table:
+    """Each group's root is its lowest node, so a group that lies in one region needs no merging afterwards."""
+    region = region.sort_by("node")
     nodes, copies = region["node"].to_numpy(), region["copies"].to_numpy()
     found = metric.join_recursively(Sets.from_arrow(region["shingles"]), Sets.from_arrow(region["marks"]), similarity)
     left, right = np.concatenate([np.empty((2, 0), np.int64), *map(np.stack, found)], axis=1)

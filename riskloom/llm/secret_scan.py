@@ -14,8 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import bind, fits_broadcast, join_side, unused_name, whole_text
-from riskloom.runtime import checkpoint
+from riskloom.llm.frames import Stored, bind, join_side, unused_name, whole_text
 from riskloom.sources import files
 
 _LEDGER_SCHEMA = (
@@ -92,14 +91,15 @@ class SecretLedger:
 
     def update(self, versions: DataFrame) -> None:
         """Scan the unseen pairs of blob and rule version, and add them to the ledger."""
-        due = checkpoint(self.unseen(versions))
-        if due.isEmpty():
+        due = Stored.of(self.unseen(versions), 48 + 8 * len(self.rules))
+        if not due.count:
             return
         texts = versions.select(_blob().alias("blob"), whole_text().alias("text"))
-        if fits_broadcast(due, 48 + 8 * len(self.rules)):
-            texts = texts.join(F.broadcast(due.select("blob")), "blob", "left_semi")
+        if due.fits_broadcast:
+            texts = texts.join(due.join_side.select("blob"), "blob", "left_semi")
         # Copies are dropped on the map side, so a blob held by any number of paths is shuffled once per task.
-        self._scan(texts.dropDuplicates(["blob"]).join(due.hint("merge"), "blob")).write.parquet(self.folder, "append")
+        distinct = texts.dropDuplicates(["blob"])
+        self._scan(distinct.join(due.rows.hint("merge"), "blob")).write.parquet(self.folder, "append")
 
     def find(self, versions: DataFrame, output: str = "secrets") -> DataFrame:
         """Bring the ledger up to date, and add each row's secrets as a list of ``kind``, ``start`` and ``end``.

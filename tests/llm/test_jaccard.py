@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskloom.llm import frames
 from riskloom.llm.jaccard import metric
 from riskloom.llm.jaccard.components import connected_components
 from riskloom.llm.jaccard.join import drop_near_duplicates, similarity_groups
@@ -128,6 +129,15 @@ def test_components_of_a_shuffled_path_and_a_hub(spark):
     assert roots == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 200), 999], 100)
 
 
+def test_components_of_a_random_graph_when_no_side_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    edges, lowest = np.random.default_rng(7).integers(0, 200, (120, 2)).tolist(), list(range(200))
+    for left, right in edges * len(edges):
+        lowest[left] = lowest[right] = min(lowest[left], lowest[right])
+    roots = connected_components(frame(spark, "a bigint, b bigint", [*map(tuple, edges + edges[:30])])).collect()
+    assert sorted(map(tuple, roots)) == [(node, root) for node, root in enumerate(lowest) if node != root]
+
+
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     rng = random.Random(6)
     a, b, c, d = (prose(rng, 100) for _ in range(4))
