@@ -3,7 +3,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from riskloom.llm import bpe
+from riskloom.llm import bpe, frames
 from riskloom.llm.jobs import load_bpe_vocabulary
 from tests.llm.corpus import DOCUMENTS, documents, prose, reworded, with_extras
 from tests.support import column, frame, stored
@@ -18,13 +18,15 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_every_stage_takes_effect(spark, data_dir, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(2)
     clean = [prose(rng, 200) for _ in range(20)]
     # The password is made up for the test.
     careless = prose(rng, 100) + " password=made-up-value"
     planted = ["short", prose(rng, 100).replace(" ", "### "), reworded(rng, clean[3], 1), f"{prose(rng, 90)} {ITEM}"]
-    documents(spark, [*clean, careless, *planted]).write.parquet(f"{data_dir}/documents.parquet")
+    documents(spark, [*clean, careless, *planted]).write.parquet(f"{data_dir}/documents.parquet", "overwrite")
 
     result = corpus_pipeline.run(spark, data_dir, str(tmp_path))
     assert [len(stored(tmp_path / name)) for name, _ in corpus_pipeline.STAGES] == [23, 22, 21, 21, 21]
