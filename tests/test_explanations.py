@@ -300,6 +300,14 @@ def test_bins_that_all_or_no_neighbours_share_weigh_nothing_and_rank_by_name():
     assert kept.tolist() == [2, 1, 0] and weights.tolist() == [pytest.approx(0.3, abs=0.02), 0, 0]
 
 
+def test_a_cases_rules_do_not_depend_on_the_cases_fitted_beside_it():
+    generator = np.random.default_rng(4)
+    bins, cases = generator.integers(0, 4, (6, 500)).astype(np.int16), 4 * generator.random((1500, 6))
+    neighbourhood = Neighbourhood(dict.fromkeys("fbdace", [1.0, 2.0, 3.0]), bins, generator.random(6) @ bins)
+    alone = [neighbourhood.rules(case[None], 4)[0].as_py() for case in cases[::50]]
+    assert neighbourhood.rules(cases, 4).to_pylist()[::50] == alone
+
+
 def test_only_the_chosen_text_inputs_are_categories(spark, awkward_dir):
     model = find_model(read_table(spark, awkward_dir, "model_registry"), "boost_leaf")
     chosen = max(model.levels, key=lambda name: len(model.levels[name]))
