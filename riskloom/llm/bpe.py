@@ -7,12 +7,11 @@ fails. A position that led nowhere is never entered again, which keeps the time
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
-from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -29,7 +28,10 @@ MAX_TOKENS = 1 << 20
 
 _NO_TOKEN = MAX_TOKENS
 _PAIR_BASE = MAX_TOKENS + 1
-_ENCODED_AT_ONCE = 1 << 18
+_ID_LISTS = pa.list_(pa.int32())
+_BYTES_SPLIT_AT_ONCE = 1 << 18
+_BYTES_LOOKED_UP_AT_ONCE = 4 << 20
+_WORDS_ENCODED_AT_ONCE = 1 << 13
 _DECODED_AT_ONCE = 1 << 18
 
 
@@ -130,25 +132,48 @@ class BacktrackingEncoder:
 
 
 class TextEncoder:
-    """Encodes batches of texts. Each distinct word of a batch is looked up once, and encoded only if it is new."""
+    """Encodes batches of texts. A word is encoded only if it is new; all are forgotten at ``capacity`` bytes.
 
-    def __init__(self, vocabulary: Vocabulary, classes: np.ndarray):
-        encoder = BacktrackingEncoder(vocabulary)
-        special = {text.encode(): [token] for text, token in vocabulary.special.items()}
-        self.known_words = Memo(lambda word: _packed(special.get(word) or encoder.encode(word)))
-        self.split = WordSplitter(classes, vocabulary.special)
+    Known words and their ids are Arrow arrays. As Python objects they would take several times the memory, and a
+    worker would keep much of it after the task.
+    """
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        lists = [self._encode(chunk) for chunk in text_chunks(texts, _ENCODED_AT_ONCE)]
-        return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
+    def __init__(self, vocabulary: Vocabulary, classes: np.ndarray, capacity: int = 14 << 20):
+        self.encoder, self.split = BacktrackingEncoder(vocabulary), WordSplitter(classes, vocabulary.special)
+        self.special = {text.encode(): [token] for text, token in vocabulary.special.items()}
+        self.capacity = capacity
+        self._forget()
 
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
-        words, first_words = self.split(texts.to_pylist())
-        words = words.dictionary_encode()
-        packed = [*map(self.known_words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))]
-        offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
-        by_word = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4")).take(words.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        lists = [ids for chunk in text_chunks(texts, _BYTES_LOOKED_UP_AT_ONCE) for ids in self._encode(chunk)]
+        return pa.chunked_array(lists, _ID_LISTS).combine_chunks()
+
+    def _encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        splits = (self.split(chunk.to_pylist()) for chunk in text_chunks(texts, _BYTES_SPLIT_AT_ONCE))
+        pieces = [(words.dictionary_encode(), first_words) for words, first_words in splits]
+        distinct = [words.dictionary.cast(pa.binary()) for words, _ in pieces]
+        places = self._look_up(distinct)
+        for (words, first_words), start in zip(pieces, offsets_of([*map(len, distinct)])):
+            by_word = self.known_ids.take(places.slice(start, len(words.dictionary))).take(words.indices)
+            yield pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
+
+    def _look_up(self, words: Sequence[pa.Array]) -> pa.Array:
+        """Encode those of the words that are new, and give every word's place among the known ones."""
+        if self.known_words.nbytes + self.known_ids.nbytes >= self.capacity:
+            self._forget()
+        before = len(self.known_words)
+        numbered = pa.concat_arrays([self.known_words, *words]).dictionary_encode()
+        # The hash table behind that numbering is gone, but Arrow would hold on to its pages.
+        pa.default_memory_pool().release_unused()
+        lists = [self.known_ids]
+        for start in range(before, len(numbered.dictionary), _WORDS_ENCODED_AT_ONCE):
+            new = numbered.dictionary.slice(start, _WORDS_ENCODED_AT_ONCE).to_numpy(zero_copy_only=False)
+            lists.append(pa.array([self.special.get(word) or self.encoder.encode(word) for word in new], _ID_LISTS))
+        self.known_words, self.known_ids = numbered.dictionary, pa.concat_arrays(lists)
+        return numbered.indices[before:]
+
+    def _forget(self) -> None:
+        self.known_words, self.known_ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
 
 
 class TextDecoder:
@@ -227,10 +252,6 @@ def _first_compatible(history: MergeHistory, shorter: Mapping[int, int], pair: i
     return right
 
 
-def _packed(tokens: Sequence[int]) -> bytes:
-    return pack(f"<{len(tokens)}i", *tokens)
-
-
 def _printable_to_byte() -> dict[int, int]:
     """Tokenizer files write a visible Latin-1 byte as itself, and the other bytes as code points from 256 on."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}

@@ -135,6 +135,13 @@ def test_a_batch_of_several_megabytes_keeps_its_order(text_encoder, library):
     assert text_encoder(pa.array(ODD_TEXTS * 15)) == pa.array(expected * 15, pa.list_(pa.int32()))
 
 
+def test_forgetting_known_words_changes_no_ids(vocabulary, library):
+    forgetful, rng = bpe.TextEncoder(vocabulary, character_classes(), capacity=20_000), random.Random(9)
+    for texts in ([prose(rng, 150), "", prose(rng, 150)] for _ in range(8)):
+        assert forgetful(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+    assert len(forgetful.known_words) < 1200
+
+
 def test_odd_texts_encode_like_the_library_and_decode_back(spark, vocabulary, library):
     rng = random.Random(3)
     noise = "".join(chr(rng.choice([32, rng.randrange(128), rng.randrange(0xD800)])) for _ in range(10_000))
