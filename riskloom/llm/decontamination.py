@@ -2,8 +2,9 @@
 
 If a passage of ``m`` characters occurs with at most ``k`` edits, then at least ``m + 1 - q * (k + 1)`` of its
 q-grams survive, all within ``k + 1`` neighbouring diagonals (the q-gram lemma). So shared q-grams are counted in
-overlapping bands of diagonals, and only the bands that reach the bound are aligned (Rasmussen, Stoye and Myers,
-2006). No occurrence within the budget is missed.
+overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006). Inside a band that reaches the bound, a sliding
+count of shorter grams tells where in the item a passage can start, and only those starts are aligned. No occurrence
+within the budget is missed, wherever in its item the passage lies.
 """
 
 import math
@@ -15,6 +16,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import regex
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ from riskloom.runtime import checkpoint, union_all
 _SPACE = ord(" ")
 _CHUNK_BYTES = 1 << 20
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 12
+_BANDS_AT_ONCE = 1 << 9
+_STARTS_AT_ONCE = 1 << 11
 _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
 
 
@@ -33,13 +36,14 @@ _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
 class Matching:
     """When a benchmark item counts as present. Lengths are those of the normalised text.
 
-    An item may differ by ``error_rate`` edits per character. One longer than ``passage_chars`` is cut into passages
-    that overlap by half, and any of them suffices. One shorter than ``min_chars`` is no evidence of a leak.
+    Any passage of an item suffices that has at least ``passage_chars`` characters and differs by at most
+    ``error_rate`` edits per character. A shorter item must be there whole, and one shorter than ``min_chars`` is no
+    evidence of a leak.
     """
 
     error_rate: float = 0.1
     q: int = 8
-    passage_chars: int = 256
+    passage_chars: int = 80
     min_chars: int = 24
 
     def __post_init__(self):
@@ -50,10 +54,16 @@ class Matching:
         """The edits that a passage may have; a very short one gets no more than leave it one whole q-gram."""
         return np.minimum((lengths * self.error_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
 
-    def passages(self, item: Sequence) -> list:
-        last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, max(self.passage_chars // 2, 1)), last] if len(item) >= self.min_chars else []
-        return [item[start : start + self.passage_chars] for start in starts]
+    @property
+    def longest(self) -> int:
+        """No longer passage need be tried: if one is within its budget, so is one of its halves."""
+        full_budget_from = math.ceil((2 * self.q - 1) / (1 - self.error_rate * self.q))
+        return 2 * max(self.passage_chars, full_budget_from) - 1
+
+    def pieces(self, item: Sequence) -> list:
+        """An item in parts of bounded size, which overlap so far that every passage to be tried lies within one."""
+        starts = range(0, max(len(item) - self.longest, 1), 3 * self.longest) if len(item) >= self.min_chars else []
+        return [item[start : start + 4 * self.longest] for start in starts]
 
 
 def find_leaks(
@@ -66,9 +76,9 @@ def find_leaks(
     """Add the items of ``benchmark`` that each whole ``text`` holds, as a sorted list of ``item_id`` and ``edits``.
 
     Both sides are lower-cased, and every run of other than letters and digits becomes one space. Null and empty
-    texts match nothing on either side. Items that share an id, null included, are reported once with their fewest
-    edits. Every row stays, repeated or not, and other columns pass through, except that one named ``output`` is
-    replaced. Either table may be empty.
+    texts match nothing on either side. ``edits`` is the fewest of any passage that is found. Items that share an id,
+    null included, are reported once. Every row stays, repeated or not, and other columns pass through, except that
+    one named ``output`` is replaced. Either table may be empty.
 
     The benchmark is measured and indexed in blocks of about ``block_chars``. With one block the search is a
     projection. Otherwise each block takes a scan of the documents, and what they find is joined back.
@@ -97,33 +107,52 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 class QGramIndex:
-    """The q-grams of a block of benchmark passages in a hash table. A collision can only add a band to verify."""
+    """The q-grams of a block of benchmark pieces in a hash table. A collision can only add a band to verify."""
 
-    def __init__(self, passages: Sequence[np.ndarray], matching: Matching):
-        self.q = matching.q
-        self.lengths = np.array([len(passage) for passage in passages], np.int64)
+    def __init__(self, pieces: Sequence[np.ndarray], matching: Matching):
+        self.matching, self.q, self.short_q = matching, matching.q, (matching.q + 1) // 2
+        self.lengths = np.array([len(piece) for piece in pieces], np.int64)
         self.starts = offsets_of(self.lengths)[:-1]
-        self.characters = np.concatenate([np.empty(0, np.uint32), *passages])
-        self.budgets = matching.edit_budget(self.lengths)
-        self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
-        self.margin = 4 * matching.passage_chars
+        self.characters = np.concatenate([np.empty(0, np.uint32), *pieces])
+        self.shortest = np.minimum(self.lengths, matching.passage_chars)
+        self.budgets = matching.edit_budget(np.minimum(self.lengths, matching.longest))
+        sizes = np.arange(matching.longest + 1)
+        surviving = sizes + 1 - self.q * (matching.edit_budget(sizes) + 1)
+        surviving[matching.passage_chars] = surviving[matching.passage_chars :].min()
+        self.needed = surviving[self.shortest]
+        self.margin = 8 * matching.longest
+        self.short_grams = self._short_grams(self.characters)
 
         counts = self.lengths - self.q + 1
         hashes = _gram_hashes(self.characters, self.q)[ranges(self.starts, counts)]
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        self.passage = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]
+        self.piece = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]
         self.offset = ranges(np.zeros_like(counts), counts).astype(np.int32)[order]
         self.slot_bits = min(len(hashes).bit_length() + 5, 23)
         self.slots = self.occupied = None
 
     def search(self, characters: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(text, passage, edits)`` for the occurrences in normalised texts that lie between ``bounds``."""
+        """``(text, piece, edits)`` for occurrences, the closest among them, in normalised texts between ``bounds``."""
+        short_grams = self._short_grams(characters)
         for bands in self._promising_bands(characters, bounds):
-            for first in range(0, bands.shape[1], _BANDS_AT_ONCE):
-                text, passage, diagonal = bands[:, first : first + _BANDS_AT_ONCE]
-                edits = self._align(characters, bounds[text], bounds[text + 1], passage, diagonal)
-                yield from np.stack([text, passage, edits], axis=1)[edits <= self.budgets[passage]].tolist()
+            likeliest = np.full(bands.shape[1], -1)
+            for batch in _batches(bands.shape[1], _BANDS_AT_ONCE):
+                band, start, missing = self._possible_starts(short_grams, bands[:, batch])
+                order = np.argsort(missing)
+                band, first = np.unique(band[order], return_index=True)
+                likeliest[batch][band] = start[order][first]
+            bands, likeliest = bands[:, likeliest >= 0], likeliest[likeliest >= 0]
+
+            # Nothing is closer than a verbatim passage, so one that is found spares its band all other starts.
+            edits = self._fewest_edits(characters, bounds, bands, likeliest)
+            yield from np.vstack([bands[:2], edits]).T[edits == 0].tolist()
+            bands = bands[:, edits != 0]
+            for batch in _batches(bands.shape[1], _BANDS_AT_ONCE):
+                band, start, _ = self._possible_starts(short_grams, bands[:, batch])
+                tried = bands[:, batch][:, band]
+                edits = self._fewest_edits(characters, bounds, tried, start)
+                yield from np.unique(np.vstack([tried[:2], edits]).T[edits >= 0], axis=0).tolist()
 
     def _hits(self, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Text positions and index entries with equal q-grams, in overlapping stretches of bounded size."""
@@ -143,7 +172,7 @@ class QGramIndex:
             yield position[equal], entry[equal]
 
     def _promising_bands(self, characters: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """Text, passage and lowest diagonal of the bands that reach the bound.
+        """Text, piece and lowest diagonal of the bands that reach the bound.
 
         A strip is ``k + 1`` diagonals and a band two neighbouring strips, so every occurrence lies inside one band.
         Texts are laid out with gaps between them, so that no band counts the q-grams of two.
@@ -151,54 +180,99 @@ class QGramIndex:
         gaps = (2 * np.arange(len(bounds)) + 1) * self.margin
         extent = bounds[-1] + gaps[-1]
         for position, entry in self._hits(characters):
-            passage = self.passage[entry].astype(np.int64)
+            piece = self.piece[entry].astype(np.int64)
             diagonal = position + np.repeat(gaps[:-1], np.diff(np.searchsorted(position, bounds))) - self.offset[entry]
-            strips, counts = np.unique(passage * extent + diagonal // (self.budgets[passage] + 1), return_counts=True)
+            strips, counts = np.unique(piece * extent + diagonal // (self.budgets[piece] + 1), return_counts=True)
             with_next = counts.copy()
             with_next[:-1] += np.where(np.diff(strips) == 1, counts[1:], 0)
             needed = self.needed[strips // extent]
-            passage, strip = np.divmod(np.union1d(strips[with_next >= needed], strips[counts >= needed] - 1), extent)
-            lowest = strip * (self.budgets[passage] + 1)
+            piece, strip = np.divmod(np.union1d(strips[with_next >= needed], strips[counts >= needed] - 1), extent)
+            lowest = strip * (self.budgets[piece] + 1)
             text = np.searchsorted(bounds + gaps - self.margin, lowest, side="right") - 1
-            yield np.stack([text, passage, lowest - gaps[text]])
-
-    def _align(
-        self, characters: np.ndarray, start: np.ndarray, stop: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
+            yield np.stack([text, piece, lowest - gaps[text]])
+
+    def _short_grams(self, characters: np.ndarray) -> np.ndarray:
+        """Hashes of the shorter grams, after and before a ``margin`` into which bands may reach."""
+        return np.pad((_gram_hashes(characters, self.short_q) >> 16).astype(np.uint16), self.margin)
+
+    def _possible_starts(self, short_grams: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Band and start of the passages that lack no more grams than their edits could spoil, with those lacking."""
+        _, piece, diagonal = bands
+        width = 2 * (self.budgets[piece].max() + 1)
+        span = self.lengths[piece].max() + width
+        wanted = sliding_window_view(self.short_grams, span)[self.starts[piece] + self.margin].ravel()
+        region = sliding_window_view(short_grams, span)[diagonal + self.margin].ravel()
+        lacking = np.ones(len(wanted), bool)
+        for shift in range(width):
+            lacking[:-width] &= wanted[:-width] != region[shift : shift - width]
+        lacking = lacking.reshape(-1, span)
+
+        spoilt = self.short_q * self.matching.error_rate + 1e-6
+        grams = self.shortest[piece] - self.short_q + 1
+        kept = np.flatnonzero(span - lacking.sum(axis=1, dtype=np.int32) >= grams - spoilt * self.shortest[piece])
+        places, before = np.arange(span), np.zeros((len(kept), span), np.int32)
+        np.cumsum(lacking[kept, :-1], axis=1, dtype=np.int32, out=before[:, 1:])
+        excess = before - spoilt * places
+        least_ahead = np.full((len(kept), 2 * span), np.inf)
+        np.minimum.accumulate(excess[:, ::-1], axis=1, out=least_ahead[:, span - 1 :: -1])
+        at_end = sliding_window_view(least_ahead, span, axis=1)[np.arange(len(kept)), grams[kept]]
+        row, start = np.divmod(np.flatnonzero(at_end - excess <= spoilt * (self.short_q - 1)), span)
+        fits = start <= (self.lengths[piece] - self.shortest[piece])[kept[row]]
+        row, start = row[fits], start[fits]
+        return kept[row], start, before[row, start + grams[kept[row]]] - before[row, start]
+
+    def _fewest_edits(
+        self, characters: np.ndarray, bounds: np.ndarray, bands: np.ndarray, starts: np.ndarray
     ) -> np.ndarray:
-        """The fewest edits that turn each passage into part of its text, along paths inside its band."""
-        lengths, width = self.lengths[passage], 2 * (self.budgets[passage].max() + 1)
-        places = diagonal + np.arange(lengths.max() + width)[:, None]
-        region = np.where((places >= start) & (places < stop), characters.take(places, mode="clip"), 0)
+        """Per band, the fewest edits of a passage from its start that is within budget, or -1 if there is none."""
+        edits = np.empty(len(starts), np.int64)
+        for batch in _batches(len(starts), _STARTS_AT_ONCE):
+            edits[batch] = self._align(characters, bounds, bands[:, batch], starts[batch])
+        return edits
+
+    def _align(self, characters: np.ndarray, bounds: np.ndarray, bands: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Lengthen each passage along paths inside its band. Edits only grow, so the first length that fits is best."""
+        text, piece, diagonal = bands
+        lengths = np.minimum(self.lengths[piece] - starts, self.matching.longest)
+        width, budgets = 2 * (self.budgets[piece].max() + 1), self.matching.edit_budget(np.arange(lengths.max() + 1))
+        places = diagonal + starts + np.arange(lengths.max() + width)[:, None]
+        inside = (places >= bounds[text]) & (places < bounds[text + 1])
+        region = np.where(inside, characters.take(places, mode="clip"), 0)
         steps = np.arange(width, dtype=np.int32)[:, None]
-        costs, edits = np.zeros((width, len(passage)), np.int32), np.empty(len(passage), np.int64)
+        costs, edits = np.zeros((width, len(piece)), np.int32), np.full(len(piece), -1)
+        firsts, shortest, most = self.starts[piece] + starts, self.shortest[piece], budgets[lengths]
         for row in range(lengths.max()):
-            wanted = self.characters.take(self.starts[passage] + row, mode="clip")
-            advanced = costs + (region[row : row + width] != wanted)
+            advanced = costs + (region[row : row + width] != self.characters.take(firsts + row, mode="clip"))
             np.minimum(advanced[:-1], costs[1:] + 1, out=advanced[:-1])
             costs = np.minimum.accumulate(advanced - steps) + steps
-            if (finished := lengths == row + 1).any():
-                edits[finished] = costs[:, finished].min(axis=0)
+            least = costs.min(axis=0)
+            if not (undecided := (edits < 0) & (row < lengths) & (least <= most)).any():
+                break
+            edits = np.where(undecided & (row + 1 >= shortest) & (least <= budgets[row + 1]), least, edits)
         return edits
 
 
+def _batches(count: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, count, size))
+
+
 def _search(items: DataFrame, matching: Matching) -> Column:
     """The leaks of ``text`` among one block of items."""
     table, folding = items.distinct().toArrow(), _folding()
     characters, bounds = _normalise(table["text"].to_pylist(), folding)
-    item_ids, passages = [], []
-    for item_id, item in zip(table["item_id"].to_pylist(), np.split(characters, bounds[1:])):
-        for passage in matching.passages(item[:-1]):
-            item_ids.append(item_id)
-            passages.append(passage)
-    index = QGramIndex(passages, matching)
+    normalised = zip(table["item_id"].to_pylist(), np.split(characters, bounds[1:]))
+    pieces = [(item_id, piece) for item_id, item in normalised for piece in matching.pieces(item[:-1])]
+    # A batch of bands is padded to its longest piece, so pieces of like length are kept together.
+    pieces.sort(key=lambda entry: len(entry[1]))
+    item_ids, index = [item_id for item_id, _ in pieces], QGramIndex([piece for _, piece in pieces], matching)
 
     @F.arrow_udf("array<struct<item_id: bigint, edits: int>>")
     def benchmark_leaks(texts: pa.Array) -> pa.Array:
         leaks = []
         for chunk in text_chunks(texts, _CHUNK_BYTES):
             fewest = [{} for _ in range(len(chunk))]
-            for text, passage, edits in index.search(*_normalise(chunk.to_pylist(), folding)):
-                fewest[text][item_ids[passage]] = min(edits, fewest[text].get(item_ids[passage], edits))
+            for text, piece, edits in index.search(*_normalise(chunk.to_pylist(), folding)):
+                fewest[text][item_ids[piece]] = min(edits, fewest[text].get(item_ids[piece], edits))
             leaks += [list(found.items()) for found in fewest]
         return pa.array(leaks, _LEAKS)
 
