@@ -79,17 +79,20 @@ def secret_findings(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def hilbert_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
-    """Deal the documents into shards of equal row counts that each cover few languages, sources and sizes.
+def hilbert_shards(spark: SparkSession, data_dir: str, shards: int = 24, output_dir: str | None = None) -> DataFrame:
+    """Write the documents into shards of equal row counts that each cover few languages, sources and sizes.
 
+    They go to ``shards`` in ``output_dir``, which must not hold one yet, and the result is read back from those files.
     ``size`` is the bytes of the text and its id, and ``text_crc32`` lets a reader verify a shard. ``law`` says that
     rows are what is balanced. Such cuts all move when a shard is added, so there is no ``grown_shard``.
     """
-    stored = whole_text().cast("binary")
-    measures = [(F.length(stored).cast("long") + 8).alias("size"), F.crc32(stored).alias("text_crc32")]
-    metadata = checkpoint(read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", *measures))
-    sharded = sharding.assign_shards(metadata, ["lang", "source", "size"], shards)
-    described = sharded.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+    content, folder = whole_text().cast("binary"), Output(spark, output_dir).path("shards")
+    size = F.length(content).cast("long") + 8
+    documents = read_table(spark, data_dir, "documents").withColumn("size", size)
+    sharding.write_shards(documents, folder, ["lang", "source", "size"], shards)
+    described = sharding.read_shards(spark, folder, documents.schema).withColumns(
+        {"size": size, "text_crc32": F.crc32(content), "law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}
+    )
     return described.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "curve_index")
 
 

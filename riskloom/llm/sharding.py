@@ -8,12 +8,18 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions.columns import named
+from riskloom.llm.batches import offsets_of
 from riskloom.operators.ordering import rank_within
-from riskloom.runtime import concurrently
+from riskloom.runtime import checkpoint, concurrently, shuffle_tasks
+
+_KEY = ["curve_index", "content"]
+_MIN_RUN_BYTES = 1 << 20
+_MAX_RUN_BYTES = 64 << 20
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -38,9 +44,10 @@ def assign_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, bits:
     """Add ``curve_index``, ``shard`` and the ``slot`` within the shard, both from 0 and without gaps.
 
     Shards differ by at most one row. Null sorts before every value of its dimension. Rows of one cell are ordered by
-    a hash of all their columns, so a crowded cell is spread over tasks and shards, and repeated rows get slots of
-    their own. Columns with the three new names are replaced, and an empty table gives an empty result. ``rows`` is
-    read once per dimension and twice more, so store it first if it is costly to compute.
+    a hash of all their columns, so a crowded cell is spread over tasks and shards; rows equal in every column share a
+    task and get slots of their own. Columns with the three new names are replaced, and an empty table gives an empty
+    result. Whole rows are shuffled only once, but ``rows`` is read once per dimension and twice more, so store it
+    first if it is costly to compute or differs between reads.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64 or bits > 12:
         raise ValueError("need at least one shard and dimension, at most 12 bits for each and 63 in all")
@@ -51,10 +58,8 @@ def assign_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, bits:
 
     cells = concurrently(rows.sparkSession, lambda dimension: _cell(rows, dimension, bits), dimensions)
     row = F.struct(*map(named, rows.drop("curve_index", "shard", "slot").columns))
-    placed = rows.select(row.alias("row"), curve_index(*cells).alias("curve_index")).withColumns(
-        {"content": F.xxhash64(F.to_json("row")), "copy": F.monotonically_increasing_id()}
-    )
-    ranked = rank_within(placed, [], [F.col("curve_index"), F.col("content"), F.col("copy")])
+    placed = rows.select(row.alias("row"), curve_index(*cells).alias("curve_index"))
+    ranked = _along_the_curve(placed.withColumn("content", F.xxhash64(F.to_json("row"))))
     shard = F.expr(f"(position - 1) * {shards:d} div group_size").cast("int")
     slot = F.expr(f"position - 1 - (shard * group_size + {shards - 1:d}) div {shards:d}")
     return ranked.withColumn("shard", shard).select("row.*", "curve_index", "shard", slot.alias("slot"))
@@ -74,9 +79,41 @@ def write_shards(rows: DataFrame, folder: str, dimensions: Sequence[str], shards
     Several tasks may share a shard. Each file holds one run of the curve, so Parquet's own statistics prune too.
     """
     sharded = assign_shards(rows, dimensions, shards, bits)
-    runs = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    runs.write.parquet(folder, partitionBy="shard")
-    return shard_bounds(rows.sparkSession.read.schema(sharded.schema).parquet(folder), dimensions)
+    sharded.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+    return shard_bounds(read_shards(rows.sparkSession, folder, rows.schema), dimensions)
+
+
+def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of this ``schema`` that :func:`write_shards` wrote, with ``curve_index``, ``shard`` and ``slot``."""
+    added = StructType.fromDDL("curve_index bigint, shard int, slot bigint")
+    own = [field for field in schema if field.name.lower() not in added.names]
+    return spark.read.schema(StructType([*own, *added])).parquet(folder)
+
+
+def _along_the_curve(placed: DataFrame) -> DataFrame:
+    """Add ``position``, from 1, and ``group_size``, and give each task one run of the curve.
+
+    Runs of about equal bytes are cut and counted on the keys alone, so each knows its first position beforehand.
+    """
+    sized = placed.select(*_KEY, F.octet_length(F.to_json("row")).alias("bytes"))
+    keys = checkpoint(sized.groupBy(*_KEY).agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")))
+    fair_share = F.col("group_size") / shuffle_tasks(placed.sparkSession)
+    run_bytes = F.least(F.greatest(fair_share, F.lit(_MIN_RUN_BYTES)), F.lit(_MAX_RUN_BYTES))
+    ranked = rank_within(keys, [], [F.col(name) for name in _KEY], weight=F.col("bytes"))
+    by_run = ranked.groupBy(F.floor((F.col("position") - F.col("bytes")) / run_bytes))
+    runs = sorted(by_run.agg(F.min(F.struct(*_KEY)).alias("lowest"), F.sum("n").alias("n")).collect())
+    cuts = np.array([tuple(run.lowest) for run in runs[1:]], [(name, np.int64) for name in _KEY])
+    offsets = offsets_of([run.n for run in runs])
+
+    @F.arrow_udf("run int, rows_before bigint")
+    def locate(*key: pa.Array) -> pa.Array:
+        run = np.searchsorted(cuts, np.rec.fromarrays([part.to_numpy() for part in key], cuts.dtype), side="right")
+        return pa.record_batch({"run": run.astype(np.int32), "rows_before": offsets[run]}).to_struct_array()
+
+    located = placed.withColumn("place", locate(*_KEY)).select(*placed.columns, "place.*")
+    position = F.col("rows_before") + F.row_number().over(Window.partitionBy("run").orderBy(*_KEY))
+    numbers = {"position": position, "group_size": F.lit(int(offsets[-1])).cast("long")}
+    return located.repartitionById(len(cuts) + 1, "run").withColumns(numbers)
 
 
 def _cell(rows: DataFrame, dimension: str, bits: int) -> Column:

@@ -36,6 +36,13 @@ def test_shards_carry_each_documents_size_and_checksum(spark, small_dir):
     assert {row["shard"] for row in sharded} == set(range(24))
 
 
+def test_shard_files_hold_the_whole_documents_where_the_result_says(spark, small_dir, tmp_path):
+    result = records(jobs.hilbert_shards(spark, small_dir, output_dir=str(tmp_path)))
+    places = {row["doc_id"]: {name: row[name] for name in ("shard", "slot")} for row in result}
+    expected = [row | places[row["doc_id"]] for row in stored(f"{small_dir}/documents.parquet")]
+    assert_same_rows(records(spark.read.parquet(str(tmp_path / "shards")).select(*expected[0])), expected)
+
+
 def test_every_job_is_a_command():
     options = build_parser(jobs_in(jobs)).parse_args(["hilbert_shards", "/data", "--shards", "5"])
     assert (options.job, options.shards, len(jobs_in(jobs))) == (jobs.hilbert_shards, 5, 10)
