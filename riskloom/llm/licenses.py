@@ -2,7 +2,9 @@
 
 A licence may be a whole file, a header or one line, so the whole text, each paragraph and each line are compared
 with the templates. Sets of ``a`` and ``b`` bigrams reach at most ``2 * min(a, b) / (a + b)``, so only templates of
-about a passage's size are intersected with it. The scan is one projection and shuffles nothing.
+about a passage's size are intersected with it. A licence may also run across paragraphs or share a line with other
+words, so each template is also compared with every window of its own number of words that holds one of its anchors.
+The scan is one projection and shuffles nothing.
 """
 
 import math
@@ -17,6 +19,7 @@ from riskloom.llm.license_templates import TEMPLATES
 
 MAX_TEMPLATE_CHARS = 8 << 20
 
+_TEMPLATE = "struct<license: string, bigrams: array<string>, span: int, anchors: array<string>>"
 _WORD = r"[\p{L}\p{N}]+"
 _WORD_START = r"(?<![\p{L}\p{N}])"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
@@ -35,22 +38,29 @@ def scan_licenses(
     """Add the licences of each ``text`` as a list of ``license`` and ``dice``, best first.
 
     ``templates`` gives the wordings of each licence; they travel with the plan and so are limited to
-    ``MAX_TEMPLATE_CHARS``. A passage counts for its closest licence only, if that reaches ``min_dice``. Ties go to
-    the first name in code point order. Texts are scanned whole; null and empty ones get an empty list. Every row
-    stays, repeated or not, and other columns pass through, except that one named ``output`` is replaced.
+    ``MAX_TEMPLATE_CHARS``. A passage counts for its closest licence only, if that reaches ``min_dice``, and of windows
+    that overlap only the closest counts, or else the longest. Ties go to the first name in code point order. Texts
+    are scanned whole; null and empty ones get an empty list. Every row stays, repeated or not, and other columns pass
+    through, except that one named ``output`` is replaced.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     prepared = _prepare(documents.sparkSession, templates)
-    known = constant_array(prepared, "struct<license: string, bigrams: array<string>>")
-    anchors = sorted({bigram for template in prepared for bigram in _anchors(template["bigrams"], min_dice)})
+    prepared = [template | {"anchors": _anchors(template["bigrams"], min_dice)} for template in prepared]
+    known = constant_array(prepared, _TEMPLATE)
+    anchors = sorted({bigram for template in prepared for bigram in template["anchors"]})
+    any_bigram = constant_array(sorted({bigram for template in prepared for bigram in template["bigrams"]}), "string")
     any_anchor = constant_array(anchors, "string")
 
     def scan(text: Column) -> Column:
         passages = F.array_distinct(F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n")))
         anchored = F.filter(F.transform(passages, _bigrams), lambda bigrams: F.arrays_overlap(bigrams, any_anchor))
         closest = F.transform(anchored, lambda bigrams: _closest(bigrams, known, min_dice))
-        return bind(F.sort_array(F.flatten(closest)), _best_of_each)
+        # Nothing marks where a holder's name ends, so windows are also laid over the text that keeps those lines.
+        readings = F.transform(F.array_distinct(F.array(text, _normalised(whole_text(), _LINK))), _bigrams_in_order)
+        hit = F.filter(readings, lambda ordered: F.arrays_overlap(ordered, any_anchor))
+        windows = F.transform(hit, lambda ordered: _apart(_windows(ordered, known, any_bigram, min_dice)))
+        return bind(F.sort_array(F.flatten(F.concat(closest, windows))), _best_of_each)
 
     # Most texts lack even the longer word of every anchor, and need no bigrams at all.
     may_match = _may_hold_any(whole_text(), sorted(set(map(_longer_word, anchors))))
@@ -61,8 +71,8 @@ def _folded(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
-def _normalised(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(_folded(text), r"\r\n?", "\n"), f"{_WORD_START}(?:{_LINK}|{_HOLDER})", " ")
+def _normalised(text: Column, left_out: str = f"{_LINK}|{_HOLDER}") -> Column:
+    return F.regexp_replace(F.regexp_replace(_folded(text), r"\r\n?", "\n"), f"{_WORD_START}(?:{left_out})", " ")
 
 
 def _may_hold_any(text: Column, words: Sequence[str]) -> Column:
@@ -77,12 +87,16 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _bigrams(text: Column) -> Column:
+def _bigrams_in_order(text: Column) -> Column:
     def pairs(words: Column) -> Column:
         seconds = F.slice(words, 2, F.size(words))
         return F.transform(seconds, lambda second, index: F.concat_ws(" ", words[index], second))
 
-    return F.array_distinct(bind(_words(text), pairs))
+    return bind(_words(text), pairs)
+
+
+def _bigrams(text: Column) -> Column:
+    return F.array_distinct(_bigrams_in_order(text))
 
 
 def _prepare(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> list[dict]:
@@ -92,7 +106,8 @@ def _prepare(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> lis
         raise ValueError(f"expected at most {MAX_TEMPLATE_CHARS} characters of templates")
     listed = constant_array(wordings, "struct<license: string, text: string>")
     table = spark.range(1, numPartitions=1).select(F.inline(listed))
-    rows = table.select("license", _bigrams(_normalised(F.col("text"))).alias("bigrams")).collect()
+    ordered = _bigrams_in_order(_normalised(F.col("text")))
+    rows = table.select("license", F.array_distinct(ordered).alias("bigrams"), F.size(ordered).alias("span")).collect()
     return [row.asDict() for row in rows if row.bigrams]
 
 
@@ -123,6 +138,48 @@ def _closest(bigrams: Column, templates: Column, min_dice: float) -> Column:
     return F.slice(F.sort_array(F.filter(compared, lambda match: -match.rank >= min_dice)), 1, 1)
 
 
+def _windows(ordered: Column, templates: Column, any_bigram: Column, min_dice: float) -> Column:
+    """The windows of a text's bigrams that match a template of their length, best first and then longest first."""
+
+    def candidates(present: Column) -> Column:
+        def lacks_few(template: Column) -> Column:
+            return F.size(F.array_except(template.bigrams, present)) < F.size(template.anchors)
+
+        return F.filter(templates, lambda template: F.arrays_overlap(template.anchors, present) & lacks_few(template))
+
+    def matches(template: Column) -> Column:
+        last = F.greatest(F.size(ordered) - template.span, F.lit(0))
+
+        def starts_around(bigram: Column, place: Column) -> Column:
+            starts = F.sequence(F.greatest(place - template.span + 1, F.lit(0)), F.least(place, last))
+            return F.when(F.array_contains(template.anchors, bigram), starts).otherwise(F.array())
+
+        def compare(start: Column) -> Column:
+            def dice(bigrams: Column) -> Column:
+                shared = F.size(F.array_intersect(bigrams, template.bigrams))
+                return 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
+
+            score = bind(F.array_distinct(F.slice(ordered, start + 1, template.span)), dice)
+            order = (-score).alias("rank"), (-template.span).alias("shortness"), template.license.alias("license")
+            return F.struct(*order, start.alias("start"), (start + template.span).alias("stop"))
+
+        compared = F.transform(F.array_distinct(F.flatten(F.transform(ordered, starts_around))), compare)
+        return F.filter(compared, lambda window: -window.rank >= min_dice)
+
+    return F.sort_array(F.flatten(F.transform(bind(F.array_intersect(ordered, any_bigram), candidates), matches)))
+
+
+def _apart(windows: Column) -> Column:
+    """``rank`` and ``license`` of the windows that overlap none taken before, as kindred licences share most words."""
+
+    def take(taken: Column, window: Column) -> Column:
+        overlaps = F.exists(taken, lambda other: (other.start < window.stop) & (window.start < other.stop))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(window)))
+
+    chosen = bind(windows, lambda ranked: F.aggregate(ranked, F.slice(ranked, 1, 0), take))
+    return F.transform(chosen, lambda window: F.struct(window.rank.alias("rank"), window.license.alias("license")))
+
+
 def _best_of_each(ranked: Column) -> Column:
     def entry(names: Column, name: Column) -> Column:
         return F.struct(name.alias("license"), (-ranked[F.array_position(names, name) - 1].rank).alias("dice"))

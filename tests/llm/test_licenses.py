@@ -20,6 +20,20 @@ def bigrams(text):
     return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
 
 
+def windows_by_trial(text, min_dice):
+    pairs, matches, taken = list(pairwise(re.findall(r"[^\W_]+", text.lower()))), [], set()
+    for name, wording in ((name, wording) for name, wordings in TEMPLATES.items() for wording in wordings):
+        known, span = bigrams(wording), len(re.findall(r"[^\W_]+", wording)) - 1
+        for start in range(max(len(pairs) - span, 0) + 1):
+            window = set(pairs[start : start + span])
+            if (dice := 2 * len(window & known) / (len(window) + len(known))) >= min_dice:
+                matches.append((-dice, -span, name, start, start + span))
+    for rank, _, name, start, stop in sorted(matches):
+        if taken.isdisjoint(range(start, stop)):
+            taken.update(range(start, stop))
+            yield name, -rank
+
+
 def scan_by_trial(text, min_dice):
     templates = [(name, bigrams(wording)) for name, wordings in TEMPLATES.items() for wording in wordings]
     best = {}
@@ -27,6 +41,8 @@ def scan_by_trial(text, min_dice):
         rank, name = min((-2 * len(passage & known) / (len(passage) + len(known)), name) for name, known in templates)
         if -rank >= min_dice:
             best[name] = max(-rank, best.get(name, 0))
+    for name, dice in windows_by_trial(text, min_dice):
+        best[name] = max(dice, best.get(name, 0))
     return sorted(best.items(), key=lambda found: (-found[1], found[0]))
 
 
@@ -54,6 +70,25 @@ def test_notices_are_found_whatever_their_layout(spark):
     assert scan(spark, texts) == [[(name, 1.0)] for name in texts.values()]
 
 
+def test_licences_are_found_across_paragraphs_and_within_lines(spark):
+    rng = random.Random(3)
+    paragraphs = re.sub(r" (?=[12]\. |THIS SOFTWARE IS)", "\n\n", TEMPLATES["BSD-2-Clause"][0])
+    texts = {
+        f"{paragraphs}\n\n{prose(rng, 300)}": ["BSD-2-Clause"],
+        f"{prose(rng, 10)} Released under the MIT License.": ["MIT"],
+        f"Copyright 2020 A Made-Up Holder. {' '.join(TEMPLATES['ISC'][0].split())}": ["ISC"],
+        f"{prose(rng, 9)} Licensed under CC BY 4.0. Released under the ISC License.": ["CC-BY-4.0", "ISC"],
+    }
+    assert scan(spark, texts) == [[(name, 1.0) for name in names] for names in texts.values()]
+
+
+def test_a_wording_amid_other_words_names_no_kindred_licence(spark):
+    rng = random.Random(4)
+    wordings = [(name, " ".join(wording.split())) for name, wordings in TEMPLATES.items() for wording in wordings]
+    texts = [f"{prose(rng, 150)} {wording} {prose(rng, 150)}" for _, wording in wordings]
+    assert scan(spark, texts) == [[(name, 1.0)] for name, _ in wordings]
+
+
 def test_odd_rows(spark):
     assert scan(spark, [None, "", "licensed", "We are not licensed to sell under this name."]) == [[]] * 4
     assert scan(spark, ["x y z"] * 2, templates={"B": ["x y z"], "A": ["X, y, z"], "C": [""]}) == [[("A", 1.0)]] * 2
