@@ -3,11 +3,14 @@
 One variable-order Markov model is counted on accepted URLs and one on rejected ones. A URL's score is the difference
 of its log-likelihoods per character. Scores of held-out examples are then fitted to a logistic curve, so that the
 cutoff is a probability and means the same whatever the models were trained on.
+
+The models hold every gram at any size. Counts that measure small are sent to every task; larger ones stay a table
+that the grams of the URLs are joined with.
 """
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from statistics import fmean
 
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Memo
+from riskloom.llm.frames import Stored, join_side, store, unused_name
 from riskloom.llm.url_rules import ALLOW, BLOCK, UrlRule, fitting_rule, host_of, path_of
 from riskloom.runtime import checkpoint
 
@@ -51,18 +55,14 @@ class MarkovModel:
 
 
 @dataclass(frozen=True)
-class UrlModel:
-    """The two language models, and the curve that turns their score into the probability of rejection."""
+class ModelsInMemory:
+    """The two language models, when they are small enough to be sent to every task."""
 
     accepted: MarkovModel
     rejected: MarkovModel
     order: int
-    slope: float = 1.0
-    intercept: float = 0.0
-
-    def score(self, url: Column) -> Column:
-        """The log-likelihood per character under the rejected model less that under the accepted one."""
 
+    def with_scores(self, rows: DataFrame) -> DataFrame:
         @F.arrow_udf("double")
         def url_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ratios = Memo(lambda gram: math.log(self.rejected.probability(gram) / self.accepted.probability(gram)))
@@ -70,27 +70,99 @@ class UrlModel:
                 scores = [fmean(ratios[gram] for gram in _grams(url, self.order)) for url in urls.to_pylist()]
                 yield pa.array(scores, pa.float64())
 
-        return url_score(_modelled(url))
+        return rows.withColumn("url_score", url_score(_modelled(F.col("url"))))
+
+
+@dataclass(frozen=True)
+class ModelsInTable:
+    """The same two models as a table of ``rejected``, ``gram`` and ``n``, of which no task holds more than a share."""
+
+    counts: DataFrame
+    order: int
+
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        order, url = self.order, _modelled(F.col("url"))
+        digest, score = unused_name(rows, "url_digest"), unused_name(rows, "joined_score")
+
+        def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                urls = zip(batch[0].to_pylist(), batch[1].to_pylist())
+                if listed := [(key, *pair) for key, text in urls for pair in Counter(_grams(text, order)).items()]:
+                    yield pa.record_batch([*map(list, zip(*listed))], ["digest", "gram", "n"])
+
+        distinct = rows.select(F.unhex(F.md5(url)).alias("digest"), url.alias("url")).distinct()
+        grams = store(distinct.mapInArrow(list_grams, "digest binary, gram string, n bigint"), 24 + order)
+        ratios = join_side(self._log_ratios(grams.select("gram")), 8 + F.octet_length("gram"))
+        # Decimals add up exactly, so a score does not depend on the order in which its grams arrive.
+        total = F.sum((F.col("n") * F.col("log_ratio")).cast("decimal(32, 18)")).cast("double")
+        scores = grams.join(ratios, "gram").groupBy("digest").agg(total / F.sum("n")).toDF(digest, score)
+        joined = rows.join(join_side(scores, 24), F.unhex(F.md5(url)) == F.col(digest), "left")
+        return joined.withColumn("url_score", F.col(score)).drop(digest, score)
+
+    def _log_ratios(self, grams: DataFrame) -> DataFrame:
+        """Each distinct ``gram`` with its ``log_ratio``, interpolated as in :meth:`MarkovModel.probability`."""
+        kinds = {"accepted": ~F.col("rejected"), "rejected": F.col("rejected")}
+        ending, size = F.col("ending"), 48 + F.octet_length("ending")
+        counts = self.counts.withColumnRenamed("gram", "ending")
+        context = F.left(ending, F.length(ending) - 1).alias("context")
+
+        def per_kind(aggregate: Callable[[Column], Column], name: str) -> list[Column]:
+            return [aggregate(F.when(holds, F.col("n"))).alias(f"{kind}_{name}") for kind, holds in kinds.items()]
+
+        def probability(kind: str) -> Column:
+            def lengthen(shorter: Column, step: Column) -> Column:
+                escape, seen = _ESCAPE_WEIGHT * step[f"{kind}_followers"], F.coalesce(step[f"{kind}_seen"], F.lit(0))
+                longer = (seen + escape * shorter) / (step[f"{kind}_total"] + escape)
+                return F.when(escape > 0, longer).otherwise(shorter)
+
+            return F.aggregate("steps", F.lit(_UNSEEN_CHARACTER), lengthen)
+
+        seen = join_side(counts.groupBy(ending).agg(*per_kind(F.sum, "seen")), size)
+        contexts = counts.groupBy(context).agg(*per_kind(F.sum, "total"), *per_kind(F.count, "followers"))
+        endings = store(grams.distinct().withColumn("ending", F.explode(_endings(self.order))), size)
+        counted = store(endings.join(seen, "ending", "left").select("*", context), size)
+        steps = counted.join(join_side(contexts, 32 + F.octet_length("context")), "context", "left")
+        step = F.struct(F.length(ending).alias("length"), *steps.drop("gram", "ending", "context").columns)
+        gathered = steps.groupBy("gram").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        return gathered.select("gram", F.log(probability("rejected") / probability("accepted")).alias("log_ratio"))
+
+
+@dataclass(frozen=True)
+class UrlModel:
+    """The two language models, and the curve that turns their score into the probability of rejection."""
+
+    models: ModelsInMemory | ModelsInTable
+    slope: float = 1.0
+    intercept: float = 0.0
+
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """Add ``url_score``: the log-likelihood per character of ``url`` if rejected, less that if accepted."""
+        return self.models.with_scores(rows)
 
     def rejection_probability(self, score: Column) -> Column:
         return 1 / (1 + F.exp(-(self.slope * score + self.intercept)))
 
 
-def fit_url_model(examples: DataFrame, order: int = 5, max_grams: int = 400_000) -> UrlModel:
+def fit_url_model(examples: DataFrame, order: int = 5) -> UrlModel:
     """Train on all rows of ``url`` and ``rejected``: four fifths give the counts and the rest the calibration.
 
-    Contexts are up to ``order - 1`` characters long. The models hold the commonest grams, ``max_grams`` at most, so
-    that they can be sent to every task; after a rarer context they fall back on a shorter one. Rows without a label
-    are ignored. Without examples of both kinds nothing tells them apart, and every score is zero.
+    Contexts are up to ``order - 1`` characters long, and every gram is kept. Rows without a label are ignored.
+    Without examples of both kinds nothing tells them apart, and every score is zero.
     """
     labelled = checkpoint(examples.where(F.col("rejected").isNotNull()).select("url", "rejected"))
     held_out = F.pmod(F.xxhash64(_modelled(F.col("url"))), F.lit(_HELD_OUT_ONE_IN)) == 0
-    grams = _commonest(checkpoint(_count_grams(labelled.where(~held_out), order)), max_grams).collect()
-    if len({row.rejected for row in grams}) < 2:
-        return UrlModel(MarkovModel([]), MarkovModel([]), order)
-    accepted = MarkovModel((row.gram, row.n) for row in grams if not row.rejected)
-    rejected = MarkovModel((row.gram, row.n) for row in grams if row.rejected)
-    return _calibrated(UrlModel(accepted, rejected, order), labelled.where(held_out))
+    grams = _count_grams(labelled.where(~held_out), order)
+    counts = Stored.of(grams, 9 + F.octet_length("gram"), rejected=F.count_if("rejected"))
+    if not 0 < (counts.measures["rejected"] or 0) < counts.count:
+        return UrlModel(ModelsInMemory(MarkovModel([]), MarkovModel([]), order))
+    if counts.fits_broadcast:
+        collected = counts.rows.collect()
+        accepted = MarkovModel((row.gram, row.n) for row in collected if not row.rejected)
+        rejected = MarkovModel((row.gram, row.n) for row in collected if row.rejected)
+        models = ModelsInMemory(accepted, rejected, order)
+    else:
+        models = ModelsInTable(counts.rows, order)
+    return _calibrated(UrlModel(models), labelled.where(held_out))
 
 
 def judge_urls(
@@ -109,7 +181,7 @@ def judge_urls(
     model = model or fit_url_model(parsed.select(url, (rule["verdict"] == BLOCK).alias("rejected")))
     by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
     return (
-        parsed.withColumns({"rule": rule["name"], "url_score": model.score(url)})
+        model.with_scores(parsed.withColumn("rule", rule["name"]))
         .withColumn("block_probability", model.rejection_probability(F.col("url_score")))
         .withColumn("verdict", F.coalesce(rule["verdict"], by_model))
     )
@@ -140,23 +212,16 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
 
     texts = examples.select(_modelled(F.col("url")).alias("url"), "rejected")
     longest = summed(texts.mapInArrow(count_batches, "rejected boolean, gram string, n bigint"))
-    endings = F.array(*(F.substring("gram", start, order) for start in range(1, order + 1)))
-    return summed(longest.withColumn("gram", F.explode(endings)))
+    return summed(longest.withColumn("gram", F.explode(_endings(order))))
 
 
-def _commonest(counts: DataFrame, limit: int) -> DataFrame:
-    """The grams above the lowest count that lets at most ``limit`` through, found from a histogram of the counts."""
-    level = F.floor(8 * F.log2("n"))
-    kept = 0
-    for cutoff, grams in sorted(counts.groupBy(level).count().collect(), reverse=True):
-        if (kept := kept + grams) > limit:
-            return counts.where(level > cutoff)
-    return counts
+def _endings(order: int) -> Column:
+    return F.array(*(F.substring("gram", start, order) for start in range(1, order + 1)))
 
 
 def _calibrated(model: UrlModel, held_out: DataFrame) -> UrlModel:
     """Platt scaling on a histogram of the held-out scores. It is skipped if they are all of one kind."""
-    scores = held_out.select(F.round(model.score(F.col("url")), 2).alias("score"), "rejected")
+    scores = model.with_scores(held_out).select(F.round("url_score", 2).alias("score"), "rejected")
     score, rejected, weight = np.array(sorted(scores.groupBy("score", "rejected").count().collect())).reshape(-1, 3).T
     positives, negatives = weight @ rejected, weight @ (1 - rejected)
     if not positives or not negatives:

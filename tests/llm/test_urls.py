@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from riskloom.llm import frames
 from riskloom.llm.jobs import URL_RULES
 from riskloom.llm.url_filter import MarkovModel, fit_url_model, judge_urls
 from riskloom.llm.url_rules import UrlRule
@@ -54,22 +55,48 @@ def test_smoothing_by_hand_and_as_a_distribution():
     assert sum(model.probability("a" + chr(code)) for code in range(256)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("max_grams", [400_000, 800])
-def test_new_urls_are_told_apart_with_calibrated_probabilities(spark, max_grams):
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_new_urls_are_told_apart_with_calibrated_probabilities(spark, monkeypatch, broadcast_bytes):
     rng = random.Random(1)
     kinds = [rng.random() < 0.3 for _ in range(6000)]
     a_tenth_mislabelled = [(made_up_url(rng, kind), kind != (rng.random() < 0.1)) for kind in kinds]
     examples = frame(spark, "url string, rejected boolean", [*a_tenth_mislabelled, (None, True), ("http://a/", None)])
-    model = fit_url_model(examples, max_grams=max_grams)
-    assert len(model.accepted.counts) + len(model.rejected.counts) <= max_grams
-
     fresh = frame(spark, PAGES, [(number % 2, made_up_url(rng, number % 2)) for number in range(400)])
-    judged = judge_urls(fresh, [], model)
+    odd = frame(spark, PAGES, [(None, url) for url in (None, "", "http://é.org/😀", "http://a/" + "b" * 200_000)] * 2)
+    pages = with_extras(fresh.union(odd), "url_score", "url_digest", "joined_score", "gram")
+    expected = records(judge_urls(pages, [], fit_url_model(examples)).orderBy("url"))
+
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    judged = judge_urls(pages, [], fit_url_model(examples))
+    assert records(judged.orderBy("url")) == [pytest.approx(row, abs=1e-9) for row in expected]
+    judged = judged.where("page_id is not null")
     assert judged.where("(verdict = 'block') = (page_id = 1)").count() >= 390
     means = dict(judged.groupBy("page_id").avg("block_probability").collect())
     assert means == pytest.approx({0: 0.1, 1: 0.9}, abs=0.05)
 
 
+def test_grams_seen_once_still_count_in_a_model_too_large_to_broadcast(spark):
+    rng, letters = random.Random(2), [chr(0x4E00 + code) for code in range(200)]
+    # Made-up URLs from one alphabet, so that only their rare grams tell the two kinds apart.
+    examples = [("".join(rng.choices(letters, k=500)), number % 2 == 1) for number in range(500)]
+    rows = frame(spark, "url string, rejected boolean", examples)
+    counts = {False: Counter(), True: Counter()}
+
+    def grams(url):
+        padded = f"\x02\x02\x02\x02{url}\x03"
+        return [padded[start : start + 5] for start in range(len(url) + 1)]
+
+    for url, rejected in rows.where("pmod(xxhash64(url), 5) > 0").collect():
+        counts[rejected].update(gram[start:] for gram in grams(url) for start in range(5))
+    assert sum(map(len, counts.values())) > 600_000
+    accepted, rejected = (MarkovModel(counts[kind].items()) for kind in (False, True))
+    judged = records(judge_urls(frame(spark, PAGES, [(1, url) for url, _ in examples[:20]]), [], fit_url_model(rows)))
+    assert len(judged) == 20
+    for row in judged:
+        ratios = [math.log(rejected.probability(gram) / accepted.probability(gram)) for gram in grams(row["url"])]
+        assert row["url_score"] == pytest.approx(sum(ratios) / len(ratios), abs=1e-9)
+
+
 def test_without_examples_of_both_kinds_the_model_allows(spark):
     pages = frame(spark, PAGES, [(1, "http://a.net/"), (2, "http://a.com/")])
     assert [row.verdict for row in judge_urls(pages, RULES).orderBy("page_id").collect()] == ["block", "allow"]
