@@ -8,9 +8,10 @@ from typing import Self
 import numpy as np
 
 from riskloom.conventions import FAMILIES, TREE_FAMILIES
+from riskloom.models.external import EXTERNAL_SCHEMA, External
 from riskloom.models.predictors import Ensemble, Linear, Network, Predictor, Tree
 
-# The columns of a registry row that define how it scores and decides. A table may lack the last two.
+# The columns of a registry row that define how it scores and decides. A table may lack the last three.
 DEFINITION_SCHEMA = (
     "inputs array<struct<feature: string, levels: array<string>, weight: double, center: double, spread: double>>, "
     "intercept double, "
@@ -18,7 +19,8 @@ DEFINITION_SCHEMA = (
     "leaf: double, cover: double, gain: double>>, "
     "activation string, "
     "layers array<struct<weights: array<array<double>>, bias: array<double>>>, "
-    "background array<array<double>>, threshold double, input_schema string, input_limit double"
+    "background array<array<double>>, threshold double, input_schema string, input_limit double, "
+    f"external {EXTERNAL_SCHEMA}"
 )
 
 
@@ -33,7 +35,7 @@ class Model:
     family: str
     features: tuple[str, ...]
     levels: Mapping[str, Sequence[str | None]]
-    predictor: Predictor
+    predictor: Predictor | External
     background: np.ndarray
     threshold: float = 0.5
     input_schema: str | None = None
@@ -60,7 +62,7 @@ class Model:
         )
 
     def definition(self) -> dict:
-        """The model as a row of ``DEFINITION_SCHEMA``."""
+        """The model as a row of ``DEFINITION_SCHEMA``. Whoever saves an external model fills in ``external``."""
         predictor = self.predictor
         record = {"intercept": 0.0, "nodes": [], "activation": "none", "layers": []}
         per_input = {}
@@ -71,7 +73,7 @@ class Model:
             record["intercept"] = predictor.intercept
             for number, tree in enumerate(predictor.trees):
                 record["nodes"] += _write_tree(number, tree, self.features)
-        else:
+        elif isinstance(predictor, Network):
             per_input = {"center": predictor.center, "spread": predictor.spread}
             record["activation"], record["input_limit"] = predictor.activation, predictor.input_limit
             record["layers"] = [{"weights": w.tolist(), "bias": b.tolist()} for w, b in predictor.layers]
@@ -83,10 +85,12 @@ class Model:
         return record | {"threshold": self.threshold, "input_schema": self.input_schema}
 
 
-def _read_predictor(family: str, features: Sequence[str], record: Mapping) -> Predictor:
+def _read_predictor(family: str, features: Sequence[str], record: Mapping) -> Predictor | External:
     def per_input(field: str) -> np.ndarray:
         return np.array([entry[field] for entry in record["inputs"]], dtype=float)
 
+    if record.get("external"):
+        return External.load(record["external"])
     if family == "logistic":
         return Linear(per_input("weight"), record["intercept"])
     if family == "mlp":

@@ -1,7 +1,7 @@
 """Scoring tables and streams with models. Scoring is a projection: nothing is shuffled.
 
 Input values are computed in the JVM, and so are the scores of linear models. Trees and networks score whole Arrow
-batches at a time.
+batches at a time, and a model from elsewhere scores through its own ``transform``.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -9,15 +9,17 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import constant_array, quoted
 from riskloom.functions.decisions import apply_threshold
 from riskloom.functions.features import DERIVED_FEATURES, level_code
+from riskloom.models.external import External
 from riskloom.models.model import Model
-from riskloom.models.predictors import Linear, Predictor, to_matrix
-from riskloom.operators.cleaning import text_columns, with_features
+from riskloom.models.predictors import Linear, Predictor, to_lists, to_matrix
+from riskloom.operators.cleaning import text_columns, widen_integers, with_features
+from riskloom.runtime import union_all
 
 INPUTS = "inputs"
 
@@ -26,13 +28,13 @@ _IDENTITY = "struct<model_id: bigint, model_name: string, model_version: string,
 
 def model_features(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Fill and derive the features that the models read, leaving other columns alone. Raises if any is lacking."""
-    present = {name.lower() for name in rows.columns}
-    needed = set()
-    for name in {feature.lower() for model in models for feature in model.features}:
-        needed.update(DERIVED_FEATURES[name].sources if name in DERIVED_FEATURES and name not in present else [name])
-    if lacking := sorted(needed - present):
-        raise ValueError(f"the input lacks columns that the model needs: {', '.join(lacking)}")
-    return with_features(rows, skip=present - needed)
+    return with_features(rows, skip={name.lower() for name in rows.columns} - _source_columns(rows, models))
+
+
+def source_schema(rows: DataFrame, model: Model) -> str:
+    """The columns of raw applications that a model needs, with whole numbers widened, as a JSON schema."""
+    needed = _source_columns(rows, [model])
+    return widen_integers(rows.select(*(quoted(name) for name in rows.columns if name.lower() in needed))).schema.json()
 
 
 def input_values(featured: DataFrame, model: Model) -> Column:
@@ -75,10 +77,30 @@ def score_of(predictor: Predictor, inputs: str = INPUTS) -> Column:
     return score(inputs)
 
 
+def add_score(rows: DataFrame, predictor: Predictor | External, inputs: str = INPUTS, name: str = "score") -> DataFrame:
+    """Add any predictor's score for an array column of input values."""
+    if isinstance(predictor, External):
+        return predictor.add_score(rows, inputs, name)
+    return rows.withColumn(name, score_of(predictor, inputs))
+
+
+def score_matrix(spark: SparkSession, predictor: Predictor | External, x: np.ndarray) -> np.ndarray:
+    """Any predictor's scores for a bounded matrix of input values, such as a background."""
+    if not isinstance(predictor, External):
+        return predictor.score(x)
+    cases = spark.createDataFrame(pa.table({"place": np.arange(len(x)), INPUTS: to_lists(x)}))
+    return add_score(cases, predictor).drop(INPUTS).toArrow().sort_by("place")["score"].to_numpy()
+
+
 def with_scores(rows: DataFrame, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of raw applications, and one score column per model, named by its key."""
-    scores = (score_of(model.predictor, f"_inputs{i}").alias(name) for i, (name, model) in enumerate(models.items()))
-    return with_inputs_of_each(rows, list(models.values()), keep).select(*keep, *scores)
+    scored, own = with_inputs_of_each(rows, list(models.values()), keep), {}
+    for index, (name, model) in enumerate(models.items()):
+        if isinstance(model.predictor, External):
+            scored = add_score(scored, model.predictor, f"_inputs{index}", name)
+        else:
+            own[name] = score_of(model.predictor, f"_inputs{index}")
+    return scored.withColumns(own).select(*keep, *models)
 
 
 def decide(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
@@ -95,7 +117,14 @@ def decide_with_each(rows: DataFrame, models: Sequence[Model], keep: Sequence[st
 
 
 def decide_routed(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
-    """Like :func:`decide`, with each row scored only by the model that its ``model_id`` names. Keeps ``inputs``."""
+    """Like :func:`decide`, with each row scored only by the model that its ``model_id`` names. Keeps ``inputs``.
+
+    The five families share one scan, and each external model scans for its own rows.
+    """
+    if external := [model for model in models if isinstance(model.predictor, External)]:
+        others = rows.where(~F.col("model_id").isin([model.model_id for model in external]))
+        decided = decide_routed(others, [model for model in models if model not in external], keep)
+        return union_all([decided, *(_decide_own_rows(rows, model, keep) for model in external)])
     featured = model_features(rows, models)
     inputs = F.when(F.lit(False), constant_array([], "double"))
     for model in models:
@@ -137,6 +166,22 @@ def staged_margins(rows: DataFrame, models: Sequence[Model], label: str, rounds:
     return inputs.mapInArrow(tally, "model_id bigint, boost_round int, score double, pos bigint, neg bigint")
 
 
+def _source_columns(rows: DataFrame, models: Sequence[Model]) -> set[str]:
+    """The lower-case names of the columns that the models' features are read or derived from."""
+    present = {name.lower() for name in rows.columns}
+    needed = set()
+    for name in {feature.lower() for model in models for feature in model.features}:
+        needed.update(DERIVED_FEATURES[name].sources if name in DERIVED_FEATURES and name not in present else [name])
+    if lacking := sorted(needed - present):
+        raise ValueError(f"the input lacks columns that the model needs: {', '.join(lacking)}")
+    return needed
+
+
+def _decide_own_rows(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
+    scored = add_score(with_inputs(rows.where(F.col("model_id") == model.model_id), model, keep), model.predictor)
+    return _with_decision(scored.withColumn("_model", F.lit(0)), [model], [*keep, INPUTS])
+
+
 def _routed_score(models: Sequence[Model]) -> Column:
     """The score of ``inputs`` under the model at place ``_model``. Only trees and networks get theirs from Python."""
     place = F.col("_model")

@@ -5,9 +5,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
-from riskloom.runtime import new_folder
+from riskloom.runtime import new_folder, shared_folder
 
 
 def _locate(spark: SparkSession, path: str):
@@ -47,6 +48,19 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_checkpoint(spark: SparkSession, items: RDD) -> Iterator[RDD]:
+    """Checkpoint a new RDD into the shared folder, and remove that checkpoint after the block."""
+    shared_folder(spark)
+    items.checkpoint()
+    items.count()
+    file_system, location = _locate(spark, items.getCheckpointFile())
+    try:
+        yield items
+    finally:
+        file_system.delete(location, True)
+
+
 def write_document(spark: SparkSession, path: str, content: Any) -> None:
     """Write ``content`` as one JSON file."""
     file_system, location = _locate(spark, path)

@@ -1,11 +1,15 @@
 """Cutting features into quantile bins, so that a tree node's rows reduce to a histogram of fixed size."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from riskloom.operators.quantiles import exact_quantiles
+from riskloom.training.blocks import Block, stored
 from riskloom.training.dataset import TrainingSet
 
 
@@ -37,3 +41,12 @@ def learn_bins(data: TrainingSet, bins: int) -> Bins:
     # The minimum serves as an edge only where ties leave room; it sets a rare missing-value mark apart.
     uppers = [np.append(np.unique(edges[name])[1 - bins :], np.inf) for name in data.features]
     return Bins(np.repeat(np.arange(len(uppers)), list(map(len, uppers))), np.concatenate(uppers))
+
+
+@contextmanager
+def binned_blocks(data: TrainingSet, count: int) -> Iterator[tuple[Bins, RDD]]:
+    """The bins, and the blocks with bins for values and no keys. All tree fits share them by ``data.shared``."""
+    bins = learn_bins(data, count)
+    binned = data.blocks.map(Block._make).map(lambda block: tuple(block._replace(key=(), x=bins.of(block.x))))
+    with stored(data.spark, binned) as blocks:
+        yield bins, blocks

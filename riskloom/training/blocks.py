@@ -1,33 +1,40 @@
-"""Training rows stacked into matrices, thousands to a DataFrame row.
+"""Training rows stacked into matrices, and the changing state that is kept beside them.
 
-A fit scans its rows hundreds of times. In blocks they pass from Spark's cache to NumPy without being converted again.
+A fit scans its rows thousands of times, so this is the one place where the library holds rows in an RDD. Its blocks
+pass from Spark's cache to NumPy without being planned or converted again, and state such as margins can be zipped to
+them where they lie. DataFrames could pair the two only by a join.
 """
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructType
+from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from riskloom.conventions import KEY
 from riskloom.models.predictors import to_matrix
 from riskloom.models.scoring import INPUTS
+from riskloom.sources.files import scratch_checkpoint
 
-_SCHEMA = StructType().add("block", BinaryType())
+_PACKED = "packed binary"
 
 
 class Block(NamedTuple):
-    """Some rows as arrays. ``margins`` holds what each boosted fit has predicted for them so far."""
+    """Some thousand rows as arrays. An RDD holds them as plain tuples, which need no class to be read."""
 
+    key: np.ndarray
     x: np.ndarray
     label: np.ndarray
     part: np.ndarray
     draw: np.ndarray
-    margins: Mapping[int, np.ndarray]
 
-    def trains(self, held_out: int) -> np.ndarray:
+    def trains(self, held_out: int | np.ndarray) -> np.ndarray:
         """Which rows a fit learns from."""
         return (self.part >= 0) & (self.part != held_out)
 
@@ -36,28 +43,83 @@ class Block(NamedTuple):
         return (self.draw * np.uint64(salt | 1)) >> np.uint64(32) < np.uint64(share * 2**32)
 
 
-def to_blocks(rows: DataFrame, width: int) -> DataFrame:
+class SideState:
+    """One changing value per block, cached and checkpointed on its own so that the blocks are never written again."""
+
+    def __init__(self, spark: SparkSession, blocks: RDD):
+        self._spark, self._blocks = spark, blocks
+        self._cached: list[RDD] = []
+        self._saved = ExitStack()
+        self.pairs: RDD = blocks.map(lambda block: (block, None))
+
+    def update(self, change: Callable[[Block, Any], Any]) -> None:
+        """Replace each value, at first ``None``, by ``change(block, value)``. The next scan of ``pairs`` does it."""
+        values = keep(self.pairs.map(lambda pair: change(Block(*pair[0]), pair[1])))
+        self._release(but=1)
+        self._cached.append(values)
+        self.pairs = self._blocks.zip(values)
+
+    def save(self, essence: Callable[[Any], Any] = lambda value: value) -> None:
+        """Cut each value down to its ``essence`` and checkpoint that, in place of the checkpoint before."""
+        saved = ExitStack()
+        values = saved.enter_context(scratch_checkpoint(self._spark, _singly(self._cached[-1].map(essence))))
+        self.pairs = self._blocks.zip(values)
+        self.close()
+        self._saved = saved
+
+    def close(self) -> None:
+        self._release()
+        self._saved.close()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.close()
+
+    def _release(self, but: int = 0) -> None:
+        while len(self._cached) > but:
+            self._cached.pop(0).unpersist()
+
+
+def to_blocks(rows: DataFrame, width: int) -> RDD:
     """Stack each Arrow batch of rows with ``width`` inputs into one block."""
 
-    def stack(batch: pa.RecordBatch) -> Block:
-        label, part, draws = (column.to_numpy() for column in batch.columns[1:])
-        return Block(to_matrix(batch.column(0), width), label, part, draws.view(np.uint64), {})
+    def stack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, label, part, draws = (column.to_numpy(zero_copy_only=False) for column in batch.columns[1:])
+            block = key, to_matrix(batch.column(0), width), label, part, draws.view(np.uint64)
+            yield pa.record_batch({"packed": [pickle.dumps(block, protocol=5)]})
+
+    packed = rows.select(INPUTS, KEY, "label", "part", "draw").mapInArrow(stack, _PACKED)
+    return packed.rdd.map(lambda row: pickle.loads(row.packed))
+
+
+def to_frame(spark: SparkSession, batches: RDD, schema: StructType) -> DataFrame:
+    """The rows of an RDD of Arrow batches."""
+
+    def unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pickle.loads(cell.as_buffer()) for batch in packed for cell in batch.column(0))
 
-    return rows.select(INPUTS, "label", "part", "draw").mapInArrow(lambda batches: _write(map(stack, batches)), _SCHEMA)
+    return spark.createDataFrame(batches.map(lambda batch: (pickle.dumps(batch),)), _PACKED).mapInArrow(unpack, schema)
 
 
-def map_blocks(blocks: DataFrame, change: Callable[[Block], Block]) -> DataFrame:
-    """The blocks, each changed where it lies."""
-    return blocks.mapInArrow(lambda batches: _write(map(change, read_blocks(batches))), _SCHEMA)
+def keep(items: RDD) -> RDD:
+    """Cache blocks, or values that go with them, in a form that can be zipped."""
+    return _singly(items).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    """The blocks in the Arrow batches that a task is given."""
-    for batch in batches:
-        for cell in batch.column(0):
-            yield Block(*pickle.loads(cell.as_buffer()))
+@contextmanager
+def stored(spark: SparkSession, blocks: RDD) -> Iterator[RDD]:
+    """Blocks that are cached and checkpointed for as long as the ``with`` statement lasts."""
+    kept = keep(blocks)
+    try:
+        with scratch_checkpoint(spark, kept):
+            yield kept
+    finally:
+        kept.unpersist()
 
 
-def _write(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
-    for block in blocks:
-        yield pa.record_batch([[pickle.dumps(tuple(block), protocol=5)]], names=_SCHEMA.names)
+def _singly(items: RDD) -> RDD:
+    """Unless both sides are serialised item by item, ``zip`` sends each through Python once more to align them."""
+    return items._reserialize(BatchedSerializer(CPickleSerializer(), 1))

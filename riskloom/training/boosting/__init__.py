@@ -2,6 +2,5 @@
 
 MLlib's booster has neither. Every tree is grown on the gradients that all earlier trees leave, one level per scan:
 partitions sum gradients into a histogram for the smaller child of each split, Spark merges them, and the larger
-child's follows by subtraction. Below the root, a node with few enough rows is sent to a task of its own, which grows
-the rest of that branch (Panda, Herbach, Basu and Bayardo, 2009). That saves scans and gives exactly the same tree.
+child's follows by subtraction. All boosted fits on a training set grow their next tree in the same scans.
 """

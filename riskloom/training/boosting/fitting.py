@@ -1,133 +1,173 @@
-"""Running boosted fits scan by scan until they stop."""
+"""The loop that grows the trees of all boosted fits on a training set, round by round, until each has stopped."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections import deque
+from collections.abc import Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, CancelledError, Future, ThreadPoolExecutor, wait
 from functools import partial
+from itertools import count, groupby
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import RDD, inheritable_thread_target
 
 from riskloom.models.predictors import Ensemble, Tree
-from riskloom.runtime import cached, checkpoint
-from riskloom.training.blocks import Block, map_blocks
+from riskloom.training.binning import Bins, binned_blocks
+from riskloom.training.blocks import SideState
 from riskloom.training.boosting import scan
-from riskloom.training.boosting.binning import Bins, learn_bins
-from riskloom.training.boosting.growth import MARGIN_GRID, ROOT, GrowingTree, on_grid
+from riskloom.training.boosting.growth import GRADIENT_GRID, MARGIN_GRID, GrowingTree, on_grid
 from riskloom.training.dataset import Fit, Fitted, TrainingSet
-from riskloom.training.passes import NEVER_COLLECTED, run_pass
+from riskloom.training.histograms import BYTES_PER_CELL, Tally, merge_tallies, nodes_per_slice, slice_sizes
+from riskloom.training.passes import PickledOnce, merge_partitions
 
-# A scan applies the trees that were closed since the last checkpoint anew, so this bounds that repeated work.
-SCANS_PER_CHECKPOINT = 20
-
-_BYTES_PER_CELL = 24
+# A lost executor's margins are made again from their last checkpoint, so this bounds that work.
+ROUNDS_PER_CHECKPOINT = 8
 
 
 def fit_boosters(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
-    """Boost all fits in shared scans until each has stopped. Without held-out rows a fit keeps all its trees."""
-    binnings = {count: learn_bins(data, count) for count in {fit.params.bins for fit in fits}}
-    boosters = [_Booster(fit, data, binnings[fit.params.bins]) for fit in fits]
-    for bins in binnings.values():
-        _boost_together(data, bins, [booster for booster in boosters if booster.bins is bins])
-    return [booster.result() for booster in boosters]
+    """Boost all fits until each has stopped. Without held-out rows a fit keeps all its trees."""
+    return [outcome.result() for outcome in _submit(data, fits)]
+
+
+def boosted_aucs(data: TrainingSet, fits: Sequence[Fit]) -> Iterator[dict[int, float | None]]:
+    """The held-out AUCs of the fits, by their places, each as soon as its fit has stopped."""
+    pending = {outcome: place for place, outcome in enumerate(_submit(data, fits))}
+    while pending:
+        ended = {pending.pop(done): done.result().metrics for done in wait(pending, return_when=FIRST_COMPLETED).done}
+        yield {place: metrics["round_auc"][metrics["best_round"] - 1] for place, metrics in ended.items()}
+
+
+def _submit(data: TrainingSet, fits: Sequence[Fit]) -> list[Future]:
+    by_bins = groupby(fits, lambda fit: fit.params.bins)
+    return [outcome for bins, some in by_bins for outcome in data.shared(BoostingLoop, bins).submit(list(some))]
 
 
 class _Booster:
-    """One fit's state between scans."""
+    """One fit's state between scans. ``outcome`` is set when it stops."""
 
-    def __init__(self, fit: Fit, data: TrainingSet, bins: Bins):
-        self.params, self.held_out, self.bins = fit.params, fit.held_out, bins
+    def __init__(self, number: int, fit: Fit, data: TrainingSet, bins: Bins):
+        self.number, self.params, self.held_out, self.bins = number, fit.params, fit.held_out, bins
         profile = data.profile(fit.held_out)
         odds = profile.positives / profile.negatives
         self.class_weights = np.array([1.0, 1 / odds if self.params.balanced else 1.0])
         self.intercept = 0.0 if self.params.balanced else float(on_grid(np.log(odds), MARGIN_GRID))
-        self.recent = Ensemble((), self.intercept)
         self.trees: list[Tree] = []
         self.aucs: list[float | None] = []
-        self.best_round, self.done = 0, False
-        self._start_tree()
-
-    def next_task(self) -> scan.Task:
-        """What the next scan must measure."""
-        tree, (large, small) = self.growing, self._open_nodes()
-        place = {path: index for index, path in enumerate(tree.paths)}
-        return scan.Task(
-            self.params,
-            self.held_out,
-            self.class_weights,
-            self.recent,
-            wants_auc=len(self.aucs) < len(self.trees),
-            row_salt=self.row_salt,
-            features=tree.features,
-            shape=tree.as_tree(),
-            summed=[place[path] for path in tree.to_sum(large)],
-            branches={path: place[path] for path in small},
-        )
+        self.growing: GrowingTree | None = None
+        self.best_round, self.outcome = 0, Future()
 
-    def advance(self, auc: float | None, histograms: np.ndarray, branches: list) -> None:
-        """Take in a scan: the held-out AUC of the finished trees, and what it found for the growing one."""
-        if len(self.aucs) < len(self.trees):
-            self.aucs.append(auc)
-            if auc is None or not self.best_round or auc > self.aucs[self.best_round - 1]:
-                self.best_round = len(self.aucs)
-            self.done = len(self.aucs) >= min(self.params.max_rounds, self.best_round + self.params.patience)
-        self.growing.extend(self._open_nodes()[0], histograms, branches)
-        if not self.growing.open:
-            self.trees.append(self.growing.as_tree())
-            for_scoring = replace(self.trees[-1], cover=None, gain=None)
-            self.recent = replace(self.recent, trees=(*self.recent.trees, for_scoring))
-            self._start_tree()
-
-    def take_recent(self) -> Ensemble:
-        """Hand over what must be added to the stored margins to bring them up to date."""
-        recent, self.recent = self.recent, Ensemble(())
-        return recent
-
-    def result(self) -> Fitted:
-        trees = tuple(replace(tree, cut=self.bins.upper[tree.cut]) for tree in self.trees[: self.best_round])
-        return Fitted(Ensemble(trees, self.intercept), {"best_round": self.best_round, "round_auc": self.aucs})
-
-    def _start_tree(self) -> None:
+    def start_tree(self) -> scan.TreeStart:
+        """Close the tree that was being grown, and draw the features and rows of the next."""
+        conditions, steps = self._close_tree() if self.growing else ([()], np.array([self.intercept]))
         params, number, feature_count = self.params, len(self.trees), self.bins.feature[-1] + 1
         shuffled = np.random.default_rng([params.seed, 0, number]).permutation(feature_count)
         self.growing = GrowingTree(params, self.bins, shuffled < max(1, round(params.feature_share * feature_count)))
-        self.row_salt = int(np.random.default_rng([params.seed, 1, number // params.redraw_period]).integers(2**63))
-
-    def _open_nodes(self) -> tuple[list[int], list[int]]:
-        """Those to be split by histograms, and those whose whole branch one task can grow."""
-        tree = self.growing
-        small = {path for path in tree.open if path != ROOT and tree.rows(path) <= self.params.branch_rows}
-        return [path for path in tree.open if path not in small], sorted(small)
-
-
-def _boost_together(data: TrainingSet, bins: Bins, boosters: Sequence[_Booster]) -> None:
-    def running() -> dict[int, _Booster]:
-        return {fit: booster for fit, booster in enumerate(boosters) if not booster.done}
-
-    blocks = data.blocks
-    while running():
-        additions = {fit: booster.take_recent() for fit, booster in running().items()}
-        blocks = checkpoint(map_blocks(blocks, partial(_bring_up_to_date, bins, additions)))
-        with cached(blocks):
-            for _ in range(SCANS_PER_CHECKPOINT):
-                if tasks := {fit: booster.next_task() for fit, booster in running().items()}:
-                    for fit, outcome in _run_scan(data, blocks, bins, tasks).items():
-                        boosters[fit].advance(*outcome)
-
-
-def _run_scan(data: TrainingSet, blocks: DataFrame, bins: Bins, tasks: dict[int, scan.Task]) -> dict[int, tuple]:
-    def size(fit: int, path: int | None) -> float:
-        cells = data.partition_rows * tasks[fit].wants_auc + len(bins) * len(tasks[fit].summed)
-        return _BYTES_PER_CELL * cells if path is None else NEVER_COLLECTED
-
-    work = scan.Scan(tasks, bins)
-    sizes = [size(*unit) for unit in work.units]
-    results = run_pass(blocks, data.partitions, work.measure, sizes, scan.merge, work.conclusion())
-    found = {unit: results[number] for number, unit in enumerate(work.units)}
-    return {fit: (*found[fit, None], [found[fit, path] for path in task.branches]) for fit, task in tasks.items()}
-
-
-def _bring_up_to_date(bins: Bins, additions: dict[int, Ensemble], block: Block) -> Block:
-    """The block with the margins of the running fits. A block that has no margins yet is binned first."""
-    x = block.x if block.margins else bins.of(block.x)
-    margins = {fit: block.margins.get(fit, 0.0) + addition.output(x) for fit, addition in additions.items()}
-    return block._replace(x=x, margins=margins)
+        salt = int(np.random.default_rng([params.seed, 1, number // params.redraw_period]).integers(2**63))
+        leaves = np.array(conditions, dtype=np.uint16), (steps / MARGIN_GRID).astype(np.int64)
+        return scan.TreeStart(self.number, *leaves, self.held_out, self.class_weights, params.row_share, salt)
+
+    def judge(self, auc: float | None) -> None:
+        """Take in the held-out AUC of the closed trees, and stop if more would not help."""
+        self.aucs.append(auc)
+        if auc is None or not self.best_round or auc > self.aucs[self.best_round - 1]:
+            self.best_round = len(self.aucs)
+        if len(self.aucs) >= min(self.params.max_rounds, self.best_round + self.params.patience):
+            ensemble = Ensemble(tuple(self.trees[: self.best_round]), self.intercept)
+            self.outcome.set_result(Fitted(ensemble, {"best_round": self.best_round, "round_auc": self.aucs}))
+
+    def to_sum(self) -> list[int]:
+        return [] if self.outcome.done() else self.growing.to_sum
+
+    def _close_tree(self) -> tuple[list[tuple], np.ndarray]:
+        """The conditions of its leaves, made equally many by repeating the last, and their values."""
+        tree = self.growing.as_tree()
+        self.trees.append(tree)
+        ways = [self.growing.conditions[path] for path, feature in zip(self.growing.paths, tree.feature) if feature < 0]
+        depth = max(map(len, ways))
+        return [way + way[-1:] * (depth - len(way)) for way in ways], tree.leaf[tree.feature < 0]
+
+
+class BoostingLoop:
+    """Runs the fits of any number of callers in the same scans. A new fit joins at the next round.
+
+    The binned rows are written once. A round adds the last trees to the margins beside them and works out each fit's
+    draw and gradients, which the scans of its levels then only read. Checkpoints hold nothing but the margins.
+    """
+
+    def __init__(self, data: TrainingSet, bins: int):
+        self._data, (self._bins, self._blocks) = data, data.shared(binned_blocks, bins)
+        self._measure = PickledOnce(partial(scan.measure_level, self._bins.feature))
+        self._numbers, self._joining = count(), deque()
+        self._thread, self._closed = ThreadPoolExecutor(1), False
+
+    def submit(self, fits: Sequence[Fit]) -> list[Future]:
+        """Start fits, and return their future :class:`Fitted`."""
+        boosters = [_Booster(next(self._numbers), fit, self._data, self._bins) for fit in fits]
+        self._joining.extend(boosters)
+        self._thread.submit(inheritable_thread_target(self._data.spark)(self._run))
+        return [booster.outcome for booster in boosters]
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._closed = True
+        self._thread.shutdown()
+
+    def _run(self) -> None:
+        boosters: list[_Booster] = []
+        try:
+            with SideState(self._data.spark, self._blocks) as state:
+                for finished_rounds in count():
+                    boosters = [booster for booster in boosters if not booster.outcome.done()]
+                    boosters += [self._joining.popleft() for _ in range(len(self._joining))]
+                    if not boosters:
+                        return
+                    if self._closed:
+                        raise CancelledError("the training set was closed")
+                    if finished_rounds and finished_rounds % ROUNDS_PER_CHECKPOINT == 0:
+                        state.save(scan.margins_only)
+                    self._grow_trees(state, boosters)
+        except BaseException as error:
+            for booster in boosters:
+                if not booster.outcome.done():
+                    booster.outcome.set_exception(error)
+
+    def _grow_trees(self, state: SideState, boosters: Sequence[_Booster]) -> None:
+        """One round. The scan of the roots also judges the trees so far."""
+        state.update(partial(scan.start_trees, self._bins.feature, [booster.start_tree() for booster in boosters]))
+        self._grow_level(state.pairs, boosters, judged=[booster for booster in boosters if booster.trees])
+        while any(booster.to_sum() for booster in boosters):
+            self._grow_level(state.pairs, boosters, judged=[])
+
+    def _grow_level(self, pairs: RDD, boosters: Sequence[_Booster], judged: Sequence[_Booster]) -> None:
+        data, bins, tallied = self._data, len(self._bins), len(judged)
+        wanted = [booster.to_sum() for booster in boosters]
+        nodes = [(booster.growing, path) for booster, paths in zip(boosters, wanted) for path in paths]
+        owners = np.repeat(np.arange(len(boosters)), list(map(len, wanted)))
+        conditions = np.array([tree.conditions[path] for tree, path in nodes], dtype=np.uint16)
+        values = np.array([tree.rows(path) for tree, path in nodes]) * len(data.features) / data.partitions
+
+        found = merge_partitions(
+            pairs,
+            partial(self._measure, owners, conditions, [(booster.number, booster.held_out) for booster in judged]),
+            [BYTES_PER_CELL * data.partition_rows] * tallied + slice_sizes(values, bins).tolist(),
+            merge_tallies,
+            lambda unit, tally: scan.auc_of(tally) if unit < tallied else tally,
+        )
+        for unit, booster in enumerate(judged):
+            booster.judge(found.pop(unit, None))
+        histograms, stop = _spread_out({unit - tallied: tally for unit, tally in found.items()}, len(nodes), bins), 0
+        for booster, paths in zip(boosters, wanted):
+            start, stop = stop, stop + len(paths)
+            if paths:
+                booster.growing.extend(histograms[:, start:stop])
+
+
+def _spread_out(slices: dict[int, Tally], nodes: int, bins: int) -> np.ndarray:
+    """The sums of gradient, Hessian and rows by node and bin."""
+    histograms = np.zeros((3, nodes * bins))
+    for number, (cells, *sums) in slices.items():
+        places = cells.astype(np.intp) + number * nodes_per_slice(bins) * bins
+        for histogram, values, unit in zip(histograms, sums, (GRADIENT_GRID, GRADIENT_GRID, 1.0)):
+            histogram[places] = values * unit
+    return histograms.reshape(3, nodes, bins)

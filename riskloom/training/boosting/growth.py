@@ -2,13 +2,12 @@
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from riskloom.models.predictors import Tree
-from riskloom.training.boosting.binning import Bins
+from riskloom.training.binning import Bins
 from riskloom.training.boosting.params import BoostingParams
 
 ROOT = 1
@@ -29,80 +28,75 @@ class Sums(NamedTuple):
 
 
 class GrowingTree:
-    """A tree, or the branch under ``root``. Nodes are named by path: the children of ``n`` are ``2n`` and ``2n + 1``.
+    """A tree whose nodes are named by path: the children of ``n`` are ``2n`` and ``2n + 1``.
 
     ``features`` flags those that it may split on. ``splits`` holds each measured node's best split as the loss that
-    it removes and the last bin of its low side, and ``sums`` the :class:`Sums` of the nodes as plain lists. ``open``
-    lists the nodes that must be measured before the tree is final.
+    it removes and the last bin of its low side, and ``sums`` the :class:`Sums` of the nodes as plain lists.
+    ``conditions`` lead to each node from the root: ``2b`` for "at most bin b" and ``2b + 1`` for "above it".
+    ``to_sum`` lists the nodes whose histograms are needed next; the tree is final when there are none.
     """
 
-    def __init__(self, params: BoostingParams, bins: Bins, features: np.ndarray, root: int = ROOT):
-        self.params, self.bins, self.features, self.root = params, bins, features, root
+    def __init__(self, params: BoostingParams, bins: Bins, features: np.ndarray):
+        self.params, self.bins = params, bins
         self.splits: dict[int, tuple[float, int]] = {}
         self.sums: dict[int, list[float]] = {}
+        self.conditions: dict[int, tuple[int, ...]] = {ROOT: ()}
+        self._usable = np.flatnonzero(features[bins.feature])
+        self._laps = (np.cumsum(features) - 1.0)[bins.feature[self._usable]]
+        self._divisible = {ROOT} if params.max_depth != 0 else set()
         self._histograms: dict[int, np.ndarray] = {}
         self._lay_out()
 
     def rows(self, path: int) -> float:
-        return Sums(*self.sums[path]).rows
+        """The drawn rows of a node; infinite until that is known."""
+        return self.sums[path][-1] if path in self.sums else math.inf
 
-    def to_sum(self, wanted: Sequence[int]) -> list[int]:
-        """The nodes whose histograms give those of the ``wanted`` ones with the least work."""
-
-        def cheaper(path: int) -> int:
-            return min(path & ~1, path | 1, key=self.rows) if path // 2 in self._histograms else path
-
-        return sorted(set(map(cheaper, wanted)))
-
-    def extend(self, wanted: Sequence[int], summed: np.ndarray, branches: Sequence[tuple[Mapping, Mapping]] = ()):
-        """Take in the histograms of ``to_sum(wanted)``, and the splits and sums of branches grown elsewhere."""
-        given = dict(zip(self.to_sum(wanted), summed.swapaxes(0, 1), strict=True))
+    def extend(self, summed: np.ndarray) -> None:
+        """Take in the histograms of ``to_sum``, as an array of the three sums by node and bin."""
+        given = dict(zip(self.to_sum, summed.take(self._usable, axis=2).swapaxes(0, 1), strict=True))
         self._histograms = {
-            path: given[path] if path in given else self._histograms[path // 2] - given[path ^ 1] for path in wanted
+            path: given[path] if path in given else self._histograms[path // 2] - given[path ^ 1] for path in self._open
         }
-        if wanted:
-            best = self._best_splits(np.stack(list(self._histograms.values()), axis=1))
-            for path, gain, last_bin, whole, low, high in zip(wanted, *(values.tolist() for values in best)):
-                self.splits[path] = gain, last_bin
-                self.sums |= {path: whole, 2 * path: low, 2 * path + 1: high}
-        for splits, sums in branches:
-            self.splits |= splits
-            self.sums |= sums
+        best = self._best_splits(np.stack(list(self._histograms.values()), axis=1))
+        for path, gain, last_bin, whole, *sides in zip(self._open, *(values.tolist() for values in best)):
+            self.splits[path], self.sums[path] = (gain, last_bin), whole
+            for side, sums in enumerate(sides):
+                child, conditions = 2 * path + side, (*self.conditions[path], 2 * last_bin + side)
+                self.sums[child], self.conditions[child] = sums, conditions
+                if len(conditions) != self.params.max_depth and self._fills(Sums(*sums), 2):
+                    self._divisible.add(child)
         self._lay_out()
 
     def as_tree(self) -> Tree:
-        """The tree so far, with its nodes in the order of ``paths``. Its cuts are bin numbers."""
+        """The tree so far, with its nodes in the order of ``paths``."""
         size = len(self.paths)
-        feature, cut, gain = np.full(size, -1), np.zeros(size, dtype=np.int16), np.zeros(size)
+        feature, last_bin, gain = np.full(size, -1), np.zeros(size, dtype=np.intp), np.zeros(size)
         children = np.repeat(np.arange(size), 2).reshape(size, 2)
         for low, node in zip(range(1, size, 2), self._taken):
-            gain[node], cut[node] = self.splits[self.paths[node]]
-            feature[node], children[node] = self.bins.feature[cut[node]], (low, low + 1)
+            gain[node], last_bin[node] = self.splits[self.paths[node]]
+            feature[node], children[node] = self.bins.feature[last_bin[node]], (low, low + 1)
         sums = Sums(*np.array([self.sums.get(path, [0.0] * 3) for path in self.paths]).T)
         step = np.clip(self._newton_step(sums), -_MAX_NEWTON_STEP, _MAX_NEWTON_STEP)
         leaf = np.where(feature < 0, on_grid(self.params.learning_rate * step, MARGIN_GRID), 0.0)
-        return Tree(feature, cut, children, leaf, sums.rows, gain)
+        return Tree(feature, self.bins.upper[last_bin], children, leaf, sums.rows, gain)
 
     def _lay_out(self) -> None:
         """Take the known splits best first. A newly known one may push an earlier one out of the leaf budget."""
-        params, queue = self.params, []
-        self.paths, self.open, self._taken = [], [], []
-
-        def add_node(path: int) -> None:
-            self.paths.append(path)
-            if _depth(path) == params.max_depth or (path != self.root and not self._fills(Sums(*self.sums[path]), 2)):
-                return
-            if path not in self.splits:
-                self.open.append(path)
-            elif (gain := self.splits[path][0]) > params.min_gain:
-                heapq.heappush(queue, (-gain, path, len(self.paths) - 1))
-
-        add_node(self.root)
-        while queue and _depth(self.root) + len(self._taken) + 1 < (params.leaves or math.inf):
+        queue, newest, budget = [], (ROOT,), self.params.leaves or math.inf
+        self.paths, self._open, self._taken = [ROOT], [], []
+        while len(self._taken) + 1 < budget or not self.splits:
+            for place, path in enumerate(newest, len(self.paths) - len(newest)):
+                if path in self.splits:
+                    if (gain := self.splits[path][0]) > self.params.min_gain:
+                        heapq.heappush(queue, (-gain, path, place))
+                elif path in self._divisible:
+                    self._open.append(path)
+            if not queue:
+                break
             _, path, place = heapq.heappop(queue)
             self._taken.append(place)
-            add_node(2 * path)
-            add_node(2 * path + 1)
+            self.paths += (newest := (2 * path, 2 * path + 1))
+        self.to_sum = sorted({path if path == ROOT else min(path & ~1, path | 1, key=self.rows) for path in self._open})
 
     def _newton_step(self, sums: Sums) -> np.ndarray:
         return sums.gradient / (-self.params.l2 - GRADIENT_GRID - sums.hessian)
@@ -112,45 +106,21 @@ class GrowingTree:
 
     def _best_splits(self, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per node: the most loss that a split removes, the bin after which it cuts, and the sums of node and sides."""
-        totals = histograms[:, :, self.bins.feature == 0].sum(axis=2, keepdims=True)
+        running = np.cumsum(histograms, axis=2)
+        totals = running[:, :, [self._laps.searchsorted(1) - 1]]
         # Every feature's bins hold all of the node's rows, so a running sum over all bins laps the total per feature.
-        low = np.cumsum(histograms, axis=2) - totals * self.bins.feature
+        low = running - totals * self._laps
         high = totals - low
 
         def loss_change(sums: np.ndarray) -> np.ndarray:
             return sums[0] * self._newton_step(Sums(*sums)) / 2
 
-        allowed = self.features[self.bins.feature] & self._fills(Sums(*low), 1) & self._fills(Sums(*high), 1)
+        allowed = self._fills(Sums(*low), 1) & self._fills(Sums(*high), 1)
         gain = (loss_change(totals) - loss_change(low) - loss_change(high)) * allowed
         nodes, best = np.arange(len(gain)), gain.argmax(axis=1)
-        return gain[nodes, best], best, totals[:, :, 0].T, low[:, nodes, best].T, high[:, nodes, best].T
+        return gain[nodes, best], self._usable[best], totals[:, :, 0].T, low[:, nodes, best].T, high[:, nodes, best].T
 
 
 def on_grid(values: np.ndarray, grid: float) -> np.ndarray:
     """The nearest multiples of ``grid``."""
     return np.rint(values / grid) * grid
-
-
-def histograms(x: np.ndarray, derivatives: np.ndarray, nodes: Sequence[np.ndarray], bins: Bins) -> np.ndarray:
-    """The sums of gradient, Hessian and rows per node and bin. A node is given as the positions of its rows."""
-    rows = np.concatenate([np.empty(0, np.intp), *nodes])
-    cells = x.take(rows, axis=0) + np.repeat(np.arange(len(nodes)) * len(bins), [len(node) for node in nodes])[:, None]
-    weights = (*(values.take(rows).repeat(x.shape[1]) for values in derivatives), None)
-    sums = [np.bincount(cells.ravel(), weight, len(nodes) * len(bins)) for weight in weights]
-    return np.array(sums, dtype=float).reshape(3, len(nodes), len(bins))
-
-
-def grow_branch(branch: GrowingTree, x: np.ndarray, derivatives: np.ndarray) -> None:
-    """Finish a branch from all of its rows, as far as the leaf budget could possibly reach."""
-    members = {branch.root: np.arange(len(x))}
-    while branch.open:
-        for parent in {path // 2 for path in branch.open if path not in members}:
-            rows, last_bin = members[parent], branch.splits[parent][1]
-            goes_high = x[rows, branch.bins.feature[last_bin]] > last_bin
-            members[2 * parent], members[2 * parent + 1] = rows[~goes_high], rows[goes_high]
-        summed = [members[path] for path in branch.to_sum(branch.open)]
-        branch.extend(branch.open, histograms(x, derivatives, summed, branch.bins))
-
-
-def _depth(path: int) -> int:
-    return path.bit_length() - 1

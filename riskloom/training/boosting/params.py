@@ -12,9 +12,6 @@ class BoostingParams:
     A leaf needs ``min_leaf`` rows and a Hessian sum of ``min_child_weight``; a split must remove more loss than
     ``min_gain``. Features are drawn per tree, and rows every ``redraw_period`` trees. With ``balanced``, a default
     weighs the ratio of negatives to positives. A fit stops after ``patience`` trees without a higher held-out AUC.
-
-    Every level is grown from histograms of all partitions. Only if ``branch_rows`` is set does one task grow the branch
-    of a node with up to that many rows, which saves scans but never changes a tree.
     """
 
     leaves: int | None = 31
@@ -31,7 +28,6 @@ class BoostingParams:
     max_rounds: int = 200
     patience: int = 50
     bins: int = 32
-    branch_rows: int = 0
     seed: int = SEED
 
     def __post_init__(self) -> None:

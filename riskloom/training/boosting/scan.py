@@ -1,98 +1,103 @@
-"""What the executors do in one boosting scan."""
+"""What the executors do in boosting: once per round for every fit's next tree, and once per level of those trees.
 
-from collections.abc import Callable, Iterator
+The state beside a block is a tuple: each fit's margins by its number, then, with the fits in the round's order, a
+bitmap of the rows that each has drawn, and the gradients and Hessians of just those rows. All are in units of their
+grids.
+"""
+
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from riskloom.models.predictors import Ensemble, Tree, sigmoid
+from riskloom.models.predictors import sigmoid
 from riskloom.training.blocks import Block
-from riskloom.training.boosting.binning import Bins
-from riskloom.training.boosting.growth import GRADIENT_GRID, GrowingTree, grow_branch, histograms, on_grid
-from riskloom.training.boosting.params import BoostingParams
-from riskloom.training.passes import Statistics
-
-_SUMS, _ROWS = "sums", "rows"
-
+from riskloom.training.boosting.growth import GRADIENT_GRID, MARGIN_GRID
+from riskloom.training.histograms import Tally, merge_tallies, narrowed, node_histograms, nodes_per_slice
+from riskloom.training.passes import Units, totals_of
 
-class Task(NamedTuple):
-    """What a scan needs to know of one fit. ``recent`` is the part of the model that its stored margins lack.
 
-    ``shape`` is the tree being grown, on the draw of rows that ``row_salt`` names and the flagged ``features``. Of
-    its nodes, those in ``summed`` need histograms, and those in ``branches``, by path, are to be grown to the end.
-    """
+class TreeStart(NamedTuple):
+    """What readies a fit for its next tree: the ``conditions`` and ``steps`` of the last one's leaves, and the draw."""
 
-    params: BoostingParams
+    fit: int
+    conditions: np.ndarray
+    steps: np.ndarray
     held_out: int
     class_weights: np.ndarray
-    recent: Ensemble
-    wants_auc: bool
+    row_share: float
     row_salt: int
-    features: np.ndarray
-    shape: Tree
-    summed: list[int]
-    branches: dict[int, int]
-
-
-class Scan:
-    """The work of one scan, in numbered ``units`` that are merged apart: each fit's sums, and each of its branches."""
-
-    def __init__(self, tasks: dict[int, Task], bins: Bins):
-        self.tasks, self.bins = tasks, bins
-        self.units = [(fit, path) for fit, task in tasks.items() for path in task.branches]
-        self.units += [(fit, None) for fit in tasks]
-
-    def measure(self, blocks: Iterator[Block]) -> Iterator[tuple[int, Statistics]]:
-        """Per block: each fit's tally of held-out margins with its histograms, and the rows of each branch."""
-        number = {unit: index for index, unit in enumerate(self.units)}
-        for block in blocks:
-            by_column = np.asfortranarray(block.x)
-            for fit, task in self.tasks.items():
-                margin = block.margins[fit] + task.recent.output(by_column)
-                judged = (block.part == task.held_out) & task.wants_auc
-                tally = _tally(margin[judged], block.label[judged], 1 - block.label[judged])
-
-                p, weight = sigmoid(margin), task.class_weights[block.label]
-                derivatives = on_grid(np.array([weight * (p - block.label), weight * p * (1 - p)]), GRADIENT_GRID)
-                drawn = np.flatnonzero(block.trains(task.held_out) & block.chance(task.params.row_share, task.row_salt))
-                reached = task.shape.descend(by_column)[drawn]
-                ends = np.cumsum(np.bincount(reached, minlength=len(task.shape.feature)))
-                members = np.split(drawn[np.argsort(reached, kind="stable")], ends)
-                summed = histograms(block.x, derivatives, [members[node] for node in task.summed], self.bins)
-                yield number[fit, None], (_SUMS, tally, summed)
-                for path, node in task.branches.items():
-                    yield number[fit, path], (_ROWS, block.x[members[node]], derivatives[:, members[node]])
-
-    def conclusion(self) -> Callable[[int, Statistics], tuple]:
-        """What turns a unit's merged statistics into a fit's AUC and histograms, or a branch's splits and sums."""
-        bins = self.bins
-        branches = [(self.tasks[fit].params, self.tasks[fit].features, path) for fit, path in self.units]
-
-        def conclude(unit: int, statistics: Statistics) -> tuple:
-            (params, features, path), (_, first, second) = branches[unit], statistics
-            if path is None:
-                return _auc(first), second
-            branch = GrowingTree(params, bins, features, path)
-            grow_branch(branch, first, second)
-            return branch.splits, branch.sums
-
-        return conclude
-
-
-def merge(left: Statistics, right: Statistics) -> Statistics:
-    """Merge two results of :meth:`Scan.measure` for the same unit."""
-    if left[0] == _ROWS:
-        return _ROWS, np.vstack([left[1], right[1]]), np.hstack([left[2], right[2]])
-    return _SUMS, _tally(*np.hstack([left[1], right[1]])), left[2] + right[2]
-
-
-def _tally(margins: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
-    """The distinct margins in rising order, with the positives and negatives at each."""
-    distinct, place = np.unique(margins, return_inverse=True)
-    return np.array([distinct, np.bincount(place, positives), np.bincount(place, negatives)])
-
-
-def _auc(tally: np.ndarray) -> float | None:
-    _, positives, negatives = tally
+
+
+def start_trees(feature_of_bin: np.ndarray, starts: Sequence[TreeStart], block: Block, state: tuple | None) -> tuple:
+    """The state for a new round. Fits that have stopped drop out of it, and new ones begin at margin 0."""
+    columns, earlier = np.ascontiguousarray(block.x.T), state[0] if state else {}
+    margins, draws, derivatives = {}, [], []
+    for start in starts:
+        leaf, row = _members(_meeting(columns, feature_of_bin, start.conditions), len(block.x))
+        margin = np.zeros(len(block.x), dtype=np.int64)
+        margin[row] = start.steps[leaf]
+        margin += earlier.get(start.fit, 0)
+
+        drawn = block.trains(start.held_out) & block.chance(start.row_share, start.row_salt)
+        label, p = block.label[drawn], sigmoid(margin[drawn] * MARGIN_GRID)
+        weight = start.class_weights[label]
+        margins[start.fit] = narrowed(margin)
+        draws.append(np.packbits(drawn))
+        derivatives.append([weight * (p - label), weight * p * (1 - p)])
+    return margins, np.array(draws), narrowed(np.rint(np.hstack(derivatives) / GRADIENT_GRID))
+
+
+def margins_only(state: tuple) -> tuple:
+    """All that the next round needs of a state."""
+    return state[:1]
+
+
+def measure_level(
+    feature_of_bin: np.ndarray,
+    owners: np.ndarray,
+    conditions: np.ndarray,
+    judged: Sequence[tuple[int, int]],
+    pairs: Iterator[tuple],
+) -> Units:
+    """One partition's tallies: of the held-out margins of each ``judged`` fit and part, then of each slice of nodes.
+
+    A node holds the rows that meet its row of ``conditions``, among those drawn by the fit at its place in ``owners``.
+    """
+    bins, step = len(feature_of_bin), nodes_per_slice(len(feature_of_bin))
+
+    def tallies() -> Units:
+        for (_, x, label, part, _), (margins, draws, derivatives) in pairs:
+            for unit, (fit, held_out) in enumerate(judged):
+                labels = label[part == held_out]
+                yield unit, merge_tallies((margins[fit][part == held_out], labels, np.ones_like(labels)))
+            columns = np.ascontiguousarray(x.T)
+            drawn_so_far = np.cumsum(np.unpackbits(draws, axis=1, count=len(x)), dtype=np.int32)
+            for unit, first in enumerate(range(0, len(owners), step), len(judged)):
+                owner, path = owners[first : first + step], conditions[first : first + step]
+                node, row = _members(_meeting(columns, feature_of_bin, path) & draws[owner], len(x))
+                measures = derivatives.take(drawn_so_far[owner[node] * len(x) + row] - 1, axis=1)
+                for _, tally in node_histograms(node, lambda some: x.take(row[some], axis=0), measures, bins):
+                    yield unit, tally
+
+    return totals_of(tallies(), merge_tallies)
+
+
+def auc_of(tally: Tally) -> float | None:
+    """The ROC AUC from the positives and rows at each margin; none with one class."""
+    positives, negatives = tally[1].astype(float), tally[2].astype(float) - tally[1]
     pairs = positives.sum() * negatives.sum()
     return float((positives * (np.cumsum(negatives) - negatives / 2)).sum() / pairs) if pairs else None
+
+
+def _meeting(columns: np.ndarray, feature_of_bin: np.ndarray, conditions: np.ndarray) -> np.ndarray:
+    """Per row of ``conditions``, a bitmap of the cases that meet them all. Each distinct one is tried only once."""
+    distinct, place = np.unique(conditions, return_inverse=True)
+    last_bin, wants_low = distinct[:, None] >> 1, distinct[:, None] & 1 == 0
+    above = np.packbits(columns[feature_of_bin[last_bin[:, 0]]] > last_bin, axis=1)
+    return np.bitwise_and.reduce(np.where(wants_low, ~above, above)[place.reshape(conditions.shape)], axis=1)
+
+
+def _members(bitmaps: np.ndarray, cases: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bitmap and the case of every set bit, in that order."""
+    return np.divmod(np.flatnonzero(np.unpackbits(bitmaps, axis=1, count=cases).view(bool)), cases)

@@ -1,27 +1,30 @@
 """Prepared, labelled rows laid out for fitting, and what a single fit is."""
 
 import math
-from collections.abc import Iterator, Mapping
+import threading
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.conventions import KEY, LABEL, SEED
 from riskloom.functions.columns import quoted
 from riskloom.functions.draws import draw
 from riskloom.functions.features import MISSING_NUMBER
+from riskloom.models.external import External
 from riskloom.models.model import Model
 from riskloom.models.predictors import Predictor, to_matrix
-from riskloom.models.scoring import INPUTS, score_of
+from riskloom.models.scoring import INPUTS, add_score
 from riskloom.operators.preparation import Preparation
 from riskloom.operators.sampling import fold_of, stratified_split
-from riskloom.runtime import checkpoint, collect_bounded, side_by_side
-from riskloom.training.blocks import Block, to_blocks
+from riskloom.runtime import checkpoint, collect_bounded, side_by_side, union_all
+from riskloom.training.blocks import Block, keep, to_blocks
 from riskloom.training.passes import add_up, run_pass
 
 # A row's part is its fold, counted from 0, if it is a train row, and otherwise one of these.
@@ -46,7 +49,7 @@ class Fit:
 class Fitted:
     """A fit's predictor, with the ``metrics`` that fitting itself produced."""
 
-    predictor: Predictor
+    predictor: Predictor | External
     metrics: dict = field(default_factory=dict)
 
 
@@ -87,9 +90,10 @@ class TrainingSet:
         )
         self.rows = checkpoint(assembled.repartition(self.partitions, "draw").sortWithinPartitions("draw"))
         self.train = self.rows.where(F.col("part") >= 0)
-        self.blocks = to_blocks(self.rows.where(F.col("part") != TEST), len(self.features)).persist()
+        self.blocks = keep(to_blocks(self.rows.where(F.col("part") != TEST), len(self.features)))
+        self._shared, self._sharing, self._opened = {}, threading.RLock(), ExitStack()
 
-        self._moments = run_pass(self.blocks, self.partitions, _moments_by_part, [256 * len(self.features)])
+        self._moments = run_pass(self.blocks, _moments_by_part, [256 * len(self.features)])
         validation_rows = int(self._moments[VALIDATION][0]) if VALIDATION in self._moments else 0
         train_rows = sum(int(moments[0]) for moments in self._moments.values()) - validation_rows
         self.sizes = {"train": train_rows, "validation": validation_rows, "test": total - train_rows - validation_rows}
@@ -128,15 +132,29 @@ class TrainingSet:
         return self
 
     def __exit__(self, *error) -> None:
+        self._opened.close()
+        self._shared.clear()
         self.blocks.unpersist()
 
+    def shared[T](self, opener: Callable[..., AbstractContextManager[T]], *arguments: Hashable) -> T:
+        """What ``opener(self, *arguments)`` opens. It is made once for all fits, and closed with the training set."""
+        with self._sharing:
+            if (opener, arguments) not in self._shared:
+                self._shared[opener, arguments] = self._opened.enter_context(opener(self, *arguments))
+            return self._shared[opener, arguments]
+
+    def fingerprint(self) -> str:
+        """A digest of the train rows: their keys, labels, folds, draws and inputs, in whatever order."""
+        rows, digest = self.train.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20, 0)"))).first()
+        return f"{rows}:{digest}"
+
     def profile(self, held_out: int = VALIDATION, skip_missing: bool = False) -> Profile:
         """The profile of the rows that a fit learns from. Raises unless they hold both classes.
 
         With ``skip_missing``, the number that stands in for a missing value does not count as a value.
         """
         parts = [moments for part, moments in sorted(self._moments.items()) if part not in (VALIDATION, held_out)]
-        rows, positives, missing, sums, squares = reduce(add_up, parts, (0, 0, 0, 0.0, 0.0))
+        rows, positives, missing, sums, squares = add_up((0, 0, 0, 0.0, 0.0), *parts)
         if not 0 < positives < rows:
             raise ValueError("the train labels must hold both classes, 0 and 1")
         counted, stand_in = (np.maximum(rows - missing, 1), 0) if skip_missing else (rows, MISSING_NUMBER)
@@ -145,19 +163,27 @@ class TrainingSet:
         varies = variance > 1e-13 * center**2
         return Profile(rows - positives, positives, center, np.sqrt(np.where(varies, variance, 1.0)))
 
-    def model(self, family: str, predictor: Predictor) -> Model:
+    def model(self, family: str, predictor: Predictor | External) -> Model:
         """Complete a fitted predictor with the text coding, the input schema and a background of train rows."""
         typical = self.train.orderBy("draw").limit(BACKGROUND_ROWS).select(INPUTS)
         background = np.array([row[INPUTS] for row in collect_bounded(typical, BACKGROUND_ROWS, "background rows")])
         levels = {coding.column: coding.levels for coding in self.preparation.codings}
         return Model(family, self.features, levels, predictor, background, input_schema=self.preparation.input_schema)
 
-    def scores(self, predictor: Predictor) -> DataFrame:
+    def scores(self, predictor: Predictor | External) -> DataFrame:
         """Every application's key, label, ``split`` and ``score``."""
-        return self.rows.select(*_identity(), score_of(predictor).alias("score"))
+        return add_score(self.rows, predictor).select(*_identity(), "score")
+
+    def held_out_scores(self, judged: Mapping[int, tuple[int, Predictor | External]]) -> DataFrame:
+        """``(key, part, label, fit, score)``, given each numbered fit's held-out part and predictor.
 
-    def held_out_scores(self, judged: Mapping[int, tuple[int, Predictor]]) -> DataFrame:
-        """``(key, part, label, fit, score)`` from one scan, given each numbered fit's held-out part and predictor."""
+        They share one scan, unless they are external and must each transform their own rows.
+        """
+        if any(isinstance(predictor, External) for _, predictor in judged.values()):
+            return union_all(
+                add_score(self.rows.where(F.col("part") == part).withColumn("fit", F.lit(index)), predictor)
+                for index, (part, predictor) in judged.items()
+            ).select(*self.held_out_schema().names)
         width = len(self.features)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,8 +195,12 @@ class TrainingSet:
                     rows = rows.append_column("fit", pa.array(np.full(len(rows), index, dtype=np.int32)))
                     yield rows.append_column("score", pa.array(predictor.score(x[chosen])))
 
-        schema = self.rows.select(KEY, "part", "label").schema.add("fit", "integer").add("score", "double")
-        return self.rows.where(F.col("part").isin([part for part, _ in judged.values()])).mapInArrow(score, schema)
+        held_out_rows = self.rows.where(F.col("part").isin([part for part, _ in judged.values()]))
+        return held_out_rows.mapInArrow(score, self.held_out_schema())
+
+    def held_out_schema(self) -> StructType:
+        """The columns of :meth:`held_out_scores`."""
+        return self.rows.select(KEY, "part", "label").schema.add("fit", "integer").add("score", "double")
 
     def table(self) -> DataFrame:
         """Every application's key, label and ``split``, and one column per feature."""

@@ -1,12 +1,12 @@
 """The five model families: how each is fitted, its default setting, and the ranges that a search explores."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from riskloom.training.boosting.fitting import fit_boosters
+from riskloom.training.boosting.fitting import boosted_aucs, fit_boosters
 from riskloom.training.boosting.params import BoostingParams
 from riskloom.training.dataset import Fit, Fitted, TrainingSet
 from riskloom.training.forest import ForestParams, fit_forests, score_forests
@@ -21,6 +21,7 @@ class Family:
 
     A search fits ``trials_per_scan`` trials together: more where a scan is cheap beside the cost of starting it.
     ``score_held_out`` is for families whose models may be too large to hold just for the sake of an AUC.
+    ``stream_aucs`` is for those whose fits measure their own held-out AUC and stop at very different times.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Family:
     in_search: Mapping[str, Any] = field(default_factory=dict)
     trials_per_scan: int = 5
     score_held_out: Callable[[TrainingSet, Sequence[Fit]], DataFrame] | None = None
+    stream_aucs: Callable[[TrainingSet, Sequence[Fit]], Iterator[dict[int, float | None]]] | None = None
 
     def params(self, *settings: Mapping[str, Any] | None) -> Any:
         """The defaults, overridden by each of ``settings`` in turn."""
@@ -78,6 +80,7 @@ _FAMILIES = (
         in_folds=_BOOSTING_IN_FOLDS,
         in_search=_BOOSTING_IN_SEARCH,
         trials_per_scan=10,
+        stream_aucs=boosted_aucs,
     ),
     Family(
         "boost_weighted",
@@ -103,6 +106,7 @@ _FAMILIES = (
         in_folds=_BOOSTING_IN_FOLDS,
         in_search=_BOOSTING_IN_SEARCH,
         trials_per_scan=10,
+        stream_aucs=boosted_aucs,
     ),
     Family(
         "mlp",

@@ -1,51 +1,40 @@
-"""Random forests, grown by MLlib.
+"""Random forests of any size, grown in groups of trees that share their scans.
 
-The forest is a regression on the 0/1 label. Its variance criterion is half the Gini impurity, so it picks the same
-splits, and a leaf holds its weighted share of defaults. MLlib's classifier would instead merge neighbouring leaves
-that vote for the same class, which discards most of a tree when defaults are rare.
-
-MLlib assembles its trees in one process, and deep ones grow with the data. So a forest is grown in groups of trees
-that cannot exceed ``GROUP_NODES``, and one that is only being judged is never held as a whole.
+A leaf holds its weighted share of defaults, and splits remove the most Gini impurity. A tree's bootstrap sample and
+feature draws follow from the seed, its number and the rows' keys, so neither the grouping nor the partitioning can
+change it. Deep trees grow with the data; a group therefore cannot exceed ``GROUP_NODES``, and a forest that is only
+being judged is never held as a whole.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from riskloom.conventions import KEY, SEED
+from riskloom.conventions import SEED
 from riskloom.models.predictors import Ensemble, Tree
-from riskloom.models.scoring import INPUTS
-from riskloom.runtime import checkpoint, concurrently, union_all
-from riskloom.sources.files import scratch_folder
-from riskloom.training.blocks import Block
+from riskloom.runtime import checkpoint
+from riskloom.training.binning import binned_blocks
+from riskloom.training.blocks import Block, SideState, to_frame
 from riskloom.training.dataset import Fit, Fitted, TrainingSet
-from riskloom.training.passes import run_pass
+from riskloom.training.forest_growth import Recipe, grow_group
 
-# A full tree of depth 20 just fits a group. The forests that are kept, and sent to every executor, may fill four.
-GROUP_NODES = 1 << 21
+# A full tree of depth 20 takes half a group. The forests that are kept, and sent to every executor, may fill two.
+GROUP_NODES = 1 << 22
 MAX_KEPT_NODES = 1 << 23
 
-# Weights on this grid add up exactly, so equally good splits tie the same way in whatever order sums arrive.
-_WEIGHT_GRID = 2.0**-20
-
-_NODE_SCHEMA = (
-    "treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>, rawCount: bigint, "
-    "gain: double, leftChild: int, rightChild: int, "
-    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
-)
-
 
 @dataclass(frozen=True)
 class ForestParams:
     """``max_features`` is ``sqrt``, ``log2``, ``all`` or a share.
 
-    ``min_split`` and ``min_leaf`` hold for the applications in a node as well as for their bootstrap copies.
+    ``min_split`` and ``min_leaf`` count the distinct applications of a tree's sample, not their bootstrap copies.
     """
 
     trees: int = 50
@@ -58,156 +47,90 @@ class ForestParams:
     bins: int = 32
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if min(self.trees, self.max_depth, self.min_leaf) < 1:
+            raise ValueError("trees, max_depth and min_leaf must be at least 1")
+
     def features_per_split(self, features: int) -> int:
         named = {"sqrt": math.sqrt(features), "log2": math.log2(features), "all": features}
         wanted = named[self.max_features] if isinstance(self.max_features, str) else self.max_features * features
-        return max(1, int(wanted))
+        return min(max(1, int(wanted)), features)
 
+    def most_nodes(self, rows: int) -> int:
+        """A tree has fewer than two nodes per leaf, and no more leaves than its depth and its rows allow."""
+        return 2 * min(2**self.max_depth, max(rows // self.min_leaf, 1))
 
-def fit_forests(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
-    """Grow the forests of all fits side by side. Raises as soon as they are too large to be sent to executors."""
-
-    def fit_forest(fit: Fit) -> Fitted:
-        trees = ()
-        for group in _grow_groups(data, fit):
-            trees += group
-            if sum(len(tree.feature) for tree in trees) * len(fits) > MAX_KEPT_NODES:
-                raise ValueError("the forest is too large to keep; lower trees or max_depth, or raise min_leaf")
-        return Fitted(Ensemble(trees, averaged=True))
 
-    return concurrently(data.spark, fit_forest, fits)
+def fit_forests(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
+    """Grow the forests of all fits. Raises as soon as they are too large to be sent to executors."""
+    forests, nodes = [[] for _ in fits], 0
+    for group in _grow_groups(data, fits):
+        for place, trees in group.items():
+            forests[place] += trees
+            nodes += sum(len(tree.feature) for tree in trees)
+        if nodes > MAX_KEPT_NODES:
+            raise ValueError("the forest is too large to keep; lower trees or max_depth, or raise min_leaf")
+    return [Fitted(Ensemble(tuple(trees), averaged=True)) for trees in forests]
 
 
 def score_forests(data: TrainingSet, fits: Sequence[Fit]) -> DataFrame:
-    """The held-out scores of forests of any size. Each group of trees adds its share to them and is then dropped."""
-
-    def score_forest(index: int) -> DataFrame:
-        fit, total = fits[index], None
-        for group in _grow_groups(data, fit):
-            scores = data.held_out_scores({index: (fit.held_out, Ensemble(group, averaged=True))})
-            scores = scores.withColumn("score", F.col("score") * (len(group) / fit.params.trees))
-            if total is not None:
-                added = F.least(F.sum("score"), F.lit(1.0)).alias("score")
-                scores = scores.union(total).groupBy(KEY, "part", "label", "fit").agg(added)
-            total = checkpoint(scores)
-        return total
-
-    return union_all(concurrently(data.spark, score_forest, range(len(fits))))
-
-
-class _Grown(RandomForestRegressionModel):
-    """PySpark builds a Python object for every tree of a new model, which takes longer than growing a small one."""
-
-    trees = ()
-
-
-class _Grower(RandomForestRegressor):
-    def _create_model(self, java_model) -> _Grown:
-        return _Grown(java_model)
-
-
-def _grow_groups(data: TrainingSet, fit: Fit) -> Iterator[tuple[Tree, ...]]:
-    params = fit.params
-    # A tree has fewer than two nodes per leaf, and no more leaves than its depth allows or than there are rows.
-    most_nodes = 2 * min(2**params.max_depth, data.sizes["train"])
-    if most_nodes > GROUP_NODES:
-        raise ValueError(f"a single tree of depth {params.max_depth} could have over {GROUP_NODES} nodes")
-    size = GROUP_NODES // max(most_nodes, 1)
-    for first in range(0, params.trees, size):
-        trees = _grow(data, fit, min(size, params.trees - first), params.seed + first * data.partitions)
-        counts = _rows_per_leaf(data, fit.held_out, trees)
-        yield tuple(_pruned(tree, rows, params) for tree, rows in zip(trees, counts, strict=True))
-
-
-def _grow(data: TrainingSet, fit: Fit, trees: int, seed: int) -> tuple[Tree, ...]:
-    params, profile = fit.params, data.profile(fit.held_out)
-    weights = np.rint(profile.balanced_weights() / _WEIGHT_GRID) * _WEIGHT_GRID if params.balanced else np.ones(2)
-    rows = data.train.where(F.col("part") != fit.held_out)
-    instances = rows.select(
-        array_to_vector(F.col(INPUTS)).alias("features"),
-        F.col("label").cast("double"),
-        F.lit(weights.tolist())[F.col("label")].alias("weight"),
-    )
-    grown = _Grower(
-        weightCol="weight",
-        numTrees=trees,
-        maxDepth=params.max_depth,
-        minInstancesPerNode=params.min_leaf,
-        featureSubsetStrategy=str(params.features_per_split(len(data.features))),
+    """The held-out scores of forests of any size, checkpointed.
+
+    Each group adds its leaves to running sums that lie beside the cached rows, and is then dropped.
+    """
+    held_out, sizes, schema = [fit.held_out for fit in fits], [fit.params.trees for fit in fits], data.held_out_schema()
+    arrow_schema = to_arrow_schema(schema)
+
+    def add_leaves(group: Mapping[int, Sequence[Tree]], block: Block, sums: dict | None) -> dict:
+        sums = dict(sums or {})
+        for place, trees in group.items():
+            x = np.asfortranarray(block.x[block.part == held_out[place]])
+            sums[place] = sum((tree.output(x) for tree in trees), sums.get(place, np.zeros(len(x))))
+        return sums
+
+    def as_scores(pair: tuple) -> Iterator[pa.RecordBatch]:
+        block = Block(*pair[0])
+        for place, total in pair[1].items():
+            identity = (column[block.part == held_out[place]] for column in (block.key, block.part, block.label))
+            yield pa.record_batch([*identity, np.full(len(total), place), total / sizes[place]], schema=arrow_schema)
+
+    with SideState(data.spark, data.blocks) as sums:
+        for number, group in enumerate(_grow_groups(data, fits)):
+            if number:
+                sums.save()
+            sums.update(partial(add_leaves, group))
+        return checkpoint(to_frame(data.spark, sums.pairs.flatMap(as_scores), schema))
+
+
+def _grow_groups(data: TrainingSet, fits: Sequence[Fit]) -> Iterator[dict[int, list[Tree]]]:
+    """Each group's trees by the place of their fit. Fits of equal parameters, such as a trial's folds, share groups."""
+    by_params = defaultdict(list)
+    for place, fit in enumerate(fits):
+        by_params[fit.params].append(place)
+    for params, places in by_params.items():
+        size = GROUP_NODES // params.most_nodes(data.sizes["train"])
+        if not size:
+            raise ValueError(f"a single tree of depth {params.max_depth} could have over {GROUP_NODES} nodes")
+        owners, recipe = np.repeat(places, params.trees).tolist(), _recipe(data, [fits[place] for place in places])
+        bins, blocks = data.shared(binned_blocks, params.bins)
+        for first in range(0, len(owners), size):
+            group, some = defaultdict(list), slice(first, first + size)
+            for place, tree in zip(owners[some], grow_group(blocks, bins, recipe.of_trees(some)), strict=True):
+                group[place].append(tree)
+            yield group
+
+
+def _recipe(data: TrainingSet, fits: Sequence[Fit]) -> Recipe:
+    params, profiles = fits[0].params, [data.profile(fit.held_out) for fit in fits]
+    weights = [profile.balanced_weights() if params.balanced else np.ones(2) for profile in profiles]
+    salts = np.random.default_rng(params.seed).integers(2**64, size=params.trees, dtype=np.uint64)
+    return Recipe(
+        salts=np.tile(salts, len(fits)),
+        held_out=np.repeat([fit.held_out for fit in fits], params.trees),
+        class_weights=np.repeat(weights, params.trees, axis=0),
         bootstrap=params.bootstrap,
-        maxBins=params.bins,
-        maxMemoryInMB=min(max(data.partition_rows // 1000, 64), 256),
-        cacheNodeIds=True,
-        seed=seed,
-    ).fit(instances)
-    # The saved form is MLlib's only bulk view of the nodes.
-    with scratch_folder(data.spark) as folder:
-        grown.save(f"{folder}/forest")
-        nodes = data.spark.read.schema(_NODE_SCHEMA).parquet(f"{folder}/forest/data")
-        return _read_trees(nodes, params.min_split)
-
-
-def _read_trees(nodes: DataFrame, min_split: int) -> tuple[Tree, ...]:
-    """The trees in MLlib's table of nodes. It has no ``min_split``, so nodes below that become leaves here."""
-    table = (
-        nodes.select("treeID", "nodeData.*")
-        .select(
-            "treeID",
-            "id",
-            F.when((F.col("leftChild") >= 0) & (F.col("rawCount") >= min_split), F.col("split.featureIndex"))
-            .otherwise(-1)
-            .alias("feature"),
-            F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("cut"),
-            F.col("leftChild").alias("low"),
-            F.col("rightChild").alias("high"),
-            F.col("prediction").alias("leaf"),
-            F.get("impurityStats", 0).alias("cover"),
-            (2 * F.col("gain") * F.get("impurityStats", 0)).alias("gain"),
-        )
-        .toArrow()
-        .sort_by([("treeID", "ascending"), ("id", "ascending")])
+        features_per_split=params.features_per_split(len(data.features)),
+        max_depth=params.max_depth,
+        min_split=max(params.min_split, 2 * params.min_leaf),
+        min_leaf=params.min_leaf,
     )
-    roots = np.flatnonzero(table["id"].to_numpy() == 0)[1:]
-    columns = (np.split(table[name].to_numpy(), roots) for name in table.column_names[2:])
-    trees = []
-    for feature, cut, low, high, leaf, cover, gain in zip(*columns):
-        children = np.where(feature[:, None] >= 0, np.column_stack([low, high]), np.arange(len(feature))[:, None])
-        trees.append(Tree(feature.astype(np.intp), cut, children, leaf, cover, gain))
-    return tuple(trees)
-
-
-def _rows_per_leaf(data: TrainingSet, held_out: int, trees: Sequence[Tree]) -> tuple[np.ndarray, ...]:
-    """For each tree, how many of the applications that it learnt from end at each node."""
-
-    def count(blocks: Iterator[Block]) -> Iterator[tuple[int, tuple]]:
-        for block in blocks:
-            x = np.asfortranarray(block.x[block.trains(held_out)])
-            yield 0, tuple(np.bincount(tree.descend(x), minlength=len(tree.feature)) for tree in trees)
-
-    return run_pass(data.blocks, data.partitions, count, [8 * sum(len(tree.feature) for tree in trees)])[0]
-
-
-def _pruned(tree: Tree, rows_per_leaf: np.ndarray, params: ForestParams) -> Tree:
-    """Undo the splits that met the limits only through bootstrap copies, and drop the nodes that nothing reaches."""
-    rows, is_split = rows_per_leaf.copy(), tree.feature >= 0
-    for level in reversed(_levels(tree, is_split)):
-        splits = level[is_split[level]]
-        rows[splits] = rows[tree.children[splits]].sum(axis=1)
-    is_split &= (rows >= params.min_split) & (rows[tree.children].min(axis=1) >= params.min_leaf)
-    kept = np.sort(np.concatenate(_levels(tree, is_split)))
-    return Tree(
-        feature=np.where(is_split, tree.feature, -1)[kept],
-        cut=tree.cut[kept],
-        children=np.searchsorted(kept, np.where(is_split[kept, None], tree.children[kept], kept[:, None])),
-        leaf=tree.leaf[kept],
-        cover=tree.cover[kept],
-        gain=np.where(is_split, tree.gain, 0.0)[kept],
-    )
-
-
-def _levels(tree: Tree, is_split: np.ndarray) -> list[np.ndarray]:
-    """The nodes at each depth, going down only through the flagged splits."""
-    levels = [np.zeros(1, dtype=np.intp)]
-    while len(below := tree.children[levels[-1][is_split[levels[-1]]]].ravel()):
-        levels.append(below)
-    return levels

@@ -37,7 +37,7 @@ def fit_logistic(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
     while running := {index: solver for index, solver in enumerate(solvers) if not solver.done}:
         probes = {index: (solver.held_out, solver.profile, solver.probe) for index, solver in running.items()}
         sizes = [8 * (len(data.features) + 2) ** 2] * len(running)
-        for index, derivatives in run_pass(data.blocks, data.partitions, partial(_derivatives, probes), sizes).items():
+        for index, derivatives in run_pass(data.blocks, partial(_derivatives, probes), sizes).items():
             running[index].advance(*derivatives)
     return [solver.result() for solver in solvers]
 

@@ -53,7 +53,7 @@ def fit_networks(data: TrainingSet, fits: Sequence[Fit]) -> list[Fitted]:
     learners = [_Learner(fit, data) for fit in fits]
     while epochs := {index: learner.epoch for index, learner in enumerate(learners) if not learner.done}:
         sizes = [epoch.state.nbytes for epoch in epochs.values()]
-        for index, statistics in run_pass(data.blocks, data.partitions, partial(_run_epochs, epochs), sizes).items():
+        for index, statistics in run_pass(data.blocks, partial(_run_epochs, epochs), sizes).items():
             learners[index].advance(*statistics)
     return [learner.result() for learner in learners]
 

@@ -1,100 +1,115 @@
-"""One pass of an iterative fit: every partition reduces its rows to statistics of fixed size, and Spark adds them up.
+"""One pass of an iterative fit: every partition reduces its rows to bounded statistics, and Spark adds them up.
 
 A pass serves many fits at once, such as all folds of all trials, so they share the scan and the job's fixed cost.
+Its statistics come in numbered units that are merged apart from each other.
 """
 
 import gc
 import math
 import pickle
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, IntegerType, StructType
+from pyspark import RDD, cloudpickle
 
-from riskloom.training.blocks import Block, read_blocks
+from riskloom.training.blocks import Block
 
 # Numbers and NumPy arrays in a plain tuple. Classes of this package cannot travel back from the executors.
 Statistics = tuple
+Units = Iterable[tuple[int, Statistics]]
 
 FAN_IN = 16
-COLLECTED_BYTES = 4 << 20
-NEVER_COLLECTED = math.inf
+COLLECTED_BYTES = 16 << 20
 
-_FITS_PER_TASK = 2
-_PARTIALS = StructType().add("fit", IntegerType()).add("origin", IntegerType()).add("statistics", BinaryType())
-_ARROW_PARTIALS = to_arrow_schema(_PARTIALS)
+_BYTES_PER_TASK = 32 << 20
 
 
-def add_up(left: Statistics, right: Statistics) -> Statistics:
-    """Merge two statistics entry by entry."""
-    return tuple(a + b for a, b in zip(left, right))
+class PickledOnce:
+    """A function that thousands of passes send to the executors. Its code is pickled here, not for each of them."""
 
+    def __init__(self, function: Callable):
+        self._function, self._pickled = function, cloudpickle.dumps(function)
 
-def run_pass(
-    blocks: DataFrame,
-    partitions: int,
-    measure: Callable[[Iterator[Block]], Iterable[tuple[int, Statistics]]],
-    bytes_per_fit: Sequence[float],
-    merge: Callable[[Statistics, Statistics], Statistics] = add_up,
-    finish: Callable[[int, Statistics], Any] = lambda fit, statistics: statistics,
+    def __call__(self, *arguments: Any) -> Any:
+        return self._function(*arguments)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def add_up(*parts: Statistics) -> Statistics:
+    """Merge statistics entry by entry."""
+    return tuple(sum(others, first) for first, *others in zip(*parts))
+
+
+def run_pass(blocks: RDD, measure: Callable[[Iterator[Block]], Units], sizes: Sequence[float]) -> dict[int, Statistics]:
+    """The sums of what ``measure`` yields for each unit, over all blocks. See :func:`merge_partitions`."""
+    return merge_partitions(blocks, lambda items: totals_of(measure(map(Block._make, items)), add_up), sizes, add_up)
+
+
+def totals_of(units: Units, merge: Callable[..., Statistics]) -> Units:
+    """Each unit once, with all its statistics merged."""
+    totals = {}
+    for unit, statistics in units:
+        totals[unit] = merge(totals[unit], statistics) if unit in totals else statistics
+    return totals.items()
+
+
+def merge_partitions(
+    items: RDD,
+    measure: Callable[[Iterator], Units],
+    sizes: Sequence[float],
+    merge: Callable[..., Statistics],
+    finish: Callable[[int, Statistics], Any] = lambda unit, statistics: statistics,
 ) -> dict[int, Any]:
-    """For each fit, ``finish`` applied to the merged statistics that ``measure`` yields over all partitions.
+    """For each unit, ``finish`` applied to its merged statistics. ``measure`` yields a unit once per partition at most.
 
-    Statistics are shuffled by fit and merged ``FAN_IN`` at a time, and only what ``finish`` makes of them comes back.
-    If ``bytes_per_fit``, their size in one partition, shows that they are tiny, they are collected instead. Merging
+    Statistics are shuffled by unit and merged ``FAN_IN`` at a time, and only what ``finish`` makes of them comes back.
+    If ``sizes``, each unit's most bytes per partition, show that they are small, they are collected instead. Merging
     follows partition order, so sums repeat to the last bit.
     """
+    fan_in, origins, size = FAN_IN, items.getNumPartitions(), sum(sizes)
 
-    def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure_partition(origin: int, partition: Iterator) -> Iterator[tuple]:
         _spare_imports_from_collection()
-        totals = {}
-        for fit, statistics in measure(read_blocks(batches)):
-            totals[fit] = merge(totals[fit], statistics) if fit in totals else statistics
-        for fit, statistics in totals.items():
-            yield _pack(fit, TaskContext.get().partitionId(), statistics)
+        return (((unit, origin), statistics) for unit, statistics in measure(partition))
 
-    def merge_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        [(fit, statistics)] = _merged(group, merge).items()
-        return pa.table(_pack(fit, key[1].as_py(), statistics))
+    def merge_neighbours(ordered: Iterable[tuple]) -> Iterator[tuple]:
+        for key, parts in groupby(ordered, lambda part: (part[0][0], part[0][1] // fan_in)):
+            yield key, merge(*map(itemgetter(1), parts))
 
-    def finish_group(group: pa.Table) -> pa.Table:
-        _spare_imports_from_collection()
-        [(fit, statistics)] = _merged(group, merge).items()
-        return pa.table(_pack(fit, 0, finish(fit, statistics)))
+    def finish_all(merged: Iterable[tuple]) -> Iterator[tuple]:
+        return ((unit, finish(unit, statistics)) for (unit, _), statistics in merged)
 
-    partials = blocks.mapInArrow(measure_partition, _PARTIALS)
-    if partitions * sum(bytes_per_fit) <= COLLECTED_BYTES:
-        return {fit: finish(fit, statistics) for fit, statistics in _merged(partials.toArrow(), merge).items()}
-    while partitions > FAN_IN:
-        partials = partials.groupBy("fit", F.floor(F.col("origin") / FAN_IN)).applyInArrow(merge_group, _PARTIALS)
-        partitions = math.ceil(partitions / FAN_IN)
-    tasks = min(math.ceil(len(bytes_per_fit) / _FITS_PER_TASK), blocks.sparkSession.sparkContext.defaultParallelism)
-    by_fit = partials.repartitionById(tasks, "fit").groupBy("fit")
-    return _merged(by_fit.applyInArrow(finish_group, _PARTIALS).toArrow(), merge)
+    partials = items.mapPartitionsWithIndex(measure_partition)
+    if origins * size <= COLLECTED_BYTES:
+        merged = sorted(partials.collect(), key=itemgetter(0))
+        for _ in _origins_by_step(origins):
+            merged = merge_neighbours(merged)
+        return dict(finish_all(merged))
+    for count in _origins_by_step(origins):
+        wanted = max(items.context.defaultParallelism // 2, math.ceil(count * size / _BYTES_PER_TASK))
+        tasks = min(wanted, len(sizes) * math.ceil(count / fan_in))
+        by_unit = partials.repartitionAndSortWithinPartitions(tasks, _dealer(len(sizes), fan_in))
+        partials = by_unit.mapPartitions(merge_neighbours)
+    return dict(partials.mapPartitions(finish_all).collect())
 
 
-def _spare_imports_from_collection() -> None:
-    """A Python worker collects garbage after every task, and tracing all imported modules outlasts a short pass."""
-    if not gc.get_freeze_count():
-        gc.freeze()
+def _origins_by_step(origins: int) -> Iterator[int]:
+    """How many statistics a unit has before each step of merging, until one is left."""
+    yield origins
+    while (origins := math.ceil(origins / FAN_IN)) > 1:
+        yield origins
 
 
-def _pack(fit: int, origin: int, statistics: Any) -> pa.RecordBatch:
-    return pa.record_batch([[fit], [origin], [pickle.dumps(statistics, protocol=5)]], schema=_ARROW_PARTIALS)
+def _dealer(units: int, fan_in: int) -> Callable[[tuple[int, int]], int]:
+    """Numbers the groups of one step consecutively, which deals them out evenly."""
+    return lambda key: key[0] + units * (key[1] // fan_in)
 
 
-def _merged(partials: pa.Table, merge: Callable[[Statistics, Statistics], Statistics]) -> dict[int, Any]:
-    by_fit = defaultdict(dict)
-    for fit, origin, packed in zip(partials["fit"].to_pylist(), partials["origin"].to_pylist(), partials["statistics"]):
-        by_fit[fit][origin] = packed
-    return {
-        fit: reduce(merge, (pickle.loads(packed[origin].as_buffer()) for origin in sorted(packed)))
-        for fit, packed in by_fit.items()
-    }
+def _spare_imports_from_collection() -> None:
+    """A Python worker collects garbage after every task, and tracing all imported modules outlasts a short pass."""
+    if not gc.get_freeze_count():
+        gc.freeze()

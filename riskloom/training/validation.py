@@ -1,6 +1,6 @@
 """Training and cross-validating a family, and judging fits on the rows that they held out."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from statistics import fmean, pstdev
 from typing import Any
@@ -113,7 +113,7 @@ def fold_fits(params: Any, folds: int) -> list[Fit]:
 def judge(data: TrainingSet, fits: Sequence[Fit], fitted: Sequence[Fitted]) -> tuple[DataFrame, list[float | None]]:
     """Score each fit's held-out rows in one scan, as ``(key, part, label, fit, score)``, and take their exact AUCs."""
     judged = ((fit.held_out, result.predictor) for fit, result in zip(fits, fitted, strict=True))
-    return _with_aucs(data.held_out_scores(dict(enumerate(judged))), len(fits))
+    return _with_aucs(checkpoint(data.held_out_scores(dict(enumerate(judged)))), len(fits))
 
 
 def try_out(data: TrainingSet, family: Family, fits: Sequence[Fit]) -> tuple[DataFrame, list[float | None]]:
@@ -123,8 +123,15 @@ def try_out(data: TrainingSet, family: Family, fits: Sequence[Fit]) -> tuple[Dat
     return judge(data, fits, family.fit(data, fits))
 
 
+def aucs_as_fits_end(data: TrainingSet, family: Family, fits: Sequence[Fit]) -> Iterator[dict[int, float | None]]:
+    """The held-out AUCs of fits by their places, in as many instalments as the family can give them."""
+    if family.stream_aucs:
+        yield from family.stream_aucs(data, fits)
+    else:
+        yield dict(enumerate(try_out(data, family, fits)[1]))
+
+
 def _with_aucs(scores: DataFrame, fits: int) -> tuple[DataFrame, list[float | None]]:
-    scores = checkpoint(scores)
     aucs = {row["fit"]: row["auc"] for row in collect_bounded(roc_auc(scores, ["fit"]), fits, "fits")}
     return scores, [aucs.get(index) for index in range(fits)]
 

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from riskloom.session import build_session
+from riskloom.training import dataset
 from tests.awkward_tables import write_awkward_tables
+from tests.learning_rows import training_set
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +41,16 @@ def awkward_dir(small_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(Path(small_dir), folder)
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def data(spark):
+    """Made-up training rows laid out as a large table would be: in several partitions of several blocks each."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "150")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(dataset, "partitions_for", lambda rows: 3)
+        rows = training_set(session)
+    assert rows.blocks.count() > 3
+    with rows:
+        yield rows
