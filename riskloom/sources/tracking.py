@@ -52,7 +52,7 @@ def record_runs(output: Output, runs: Iterable[Run], experiment_id: int = 0) ->
         for run in runs
     ]
     rows = small_frame(output.spark, records, SCHEMAS["experiment_runs"])
-    _append(rows.hint("rebalance"), output.path("experiment_runs.parquet"))
+    append_rows(rows.hint("rebalance"), output.path("experiment_runs.parquet"))
 
 
 def record_call(output: Output, deployment: str, family: str, rows: int, metadata: Mapping) -> None:
@@ -61,10 +61,10 @@ def record_call(output: Output, deployment: str, family: str, rows: int, metadat
     call = {"call_id": uuid.uuid4().int >> 65, "deployment": deployment, "called_at": now, "received_at": now}
     record = small_frame(output.spark, [call | {"metadata": json.dumps(dict(metadata))}], SCHEMAS["call_log"])
     shapes = call_shapes(F.lit(rows).cast("bigint"), FEATURE_COUNT, F.lit(family))
-    _append(record.withColumns(shapes), output.path("call_log.parquet"))
+    append_rows(record.withColumns(shapes), output.path("call_log.parquet"))
 
 
-def _append(rows: DataFrame, path: str) -> None:
+def append_rows(rows: DataFrame, path: str) -> None:
     """Steps of a job take turns, because writes to one folder share a staging area that the first to finish clears."""
     with _append_lock:
         rows.write.parquet(path, mode="append")

@@ -10,10 +10,14 @@ from riskloom.conventions import FAMILIES, utc_now
 from riskloom.plans import lifecycle, tracking, tuning
 from riskloom.runtime import concurrently
 from riskloom.sources.model_store import ModelStore
+from riskloom.sources.tables import read_table
+from riskloom.training import search as searching
+from riskloom.training.dataset import TrainingSet
 from riskloom.training.families import family_named
-from riskloom.training.search import Search, Trial, propose
-from riskloom.training.spaces import Choice, Sizes, setting_at
-from riskloom.training.validation import FoldAucs
+from riskloom.training.search import Budget, Search, propose, search
+from riskloom.training.spaces import Choice, Sizes, Whole, setting_at
+from riskloom.training.trial_log import Trial, TrialLog
+from riskloom.training.validation import FoldAucs, fold_fits, try_out
 from tests.support import pairwise_auc, records, stored
 
 BRIEF = {"boost_leaf": {"max_rounds": 6}, "boost_weighted": {"max_rounds": 6}, "mlp": {"max_epochs": 3}}
@@ -102,6 +106,63 @@ def test_a_search_takes_its_folds_and_seed_as_arguments(spark, small_dir):
     assert len(only["fold_aucs"]) == 2 and draws[0]["c"] == only["c"] != draws[1]["c"]
 
 
+@pytest.fixture
+def fitted_params(monkeypatch) -> list:
+    """The parameters of every trial that gets fitted."""
+    run, seen = searching.aucs_as_fits_end, []
+
+    def recorded(data, family, fits):
+        seen.extend(fit.params for fit in fits if fit.held_out == 0)
+        return run(data, family, fits)
+
+    monkeypatch.setattr(searching, "aucs_as_fits_end", recorded)
+    return seen
+
+
+def test_a_stopped_search_resumes_without_refitting_what_had_ended(spark, small_dir, tmp_path, fitted_params):
+    add = TrialLog.add
+
+    def add_or_fail(log, family, trials):
+        if trials[0].number >= 12:
+            raise OSError("made-up failure")
+        add(log, family, trials)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(TrialLog, "add", add_or_fail)
+        tuning.tune_adaptive(spark, small_dir, tmp_path, trials=14)
+    first_run = list(fitted_params)
+    assert sorted(row["trial"] for row in stored(tmp_path / "trial_log")) == list(range(12))
+
+    resumed = records(tuning.tune_adaptive(spark, small_dir, tmp_path, trials=14))
+    assert fitted_params[14:] == first_run[12:] and [row["c"] for row in resumed] == [p.c for p in first_run]
+    logged = sorted(stored(tmp_path / "trial_log"), key=lambda row: row["trial"])
+    assert [row["fold_aucs"] for row in logged] == [row["fold_aucs"] for row in resumed]
+
+
+def test_logged_trials_count_without_time_left_but_not_for_other_rows(spark, small_dir, tmp_path, fitted_params):
+    applications = read_table(spark, small_dir, "application_train")
+    family, path = family_named("logistic"), str(tmp_path)
+    with TrainingSet.whole(applications, 3) as data:
+        search(data, family, Budget(3), log=TrialLog(data, path))
+        assert len(search(data, family, Budget(5, seconds=0), log=TrialLog(data, path)).trials) == 3
+    assert len(fitted_params) == 3
+    with TrainingSet.whole(applications.withColumn("car_age", applications.car_age + 1), 3) as changed:
+        search(changed, family, Budget(3), log=TrialLog(changed, path))
+    assert len(fitted_params) == 6
+
+
+def test_a_short_boosted_trial_is_logged_while_a_long_one_goes_on(spark, small_dir, tmp_path):
+    space = {"max_rounds": Whole(1, 16)}
+    family = replace(family_named("boost_weighted"), space=space, in_search={"max_depth": 2})
+    with TrainingSet.whole(read_table(spark, small_dir, "application_train"), 3) as data:
+        trials = search(data, family, Budget(3), log=TrialLog(data, str(tmp_path))).trials
+        _, scored_aucs = try_out(data, family, fold_fits(trials[2].params, 3))
+    assert trials[2].params.max_rounds + 5 < trials[0].params.max_rounds
+    end_times = {row["trial"]: row["end_time"] for row in stored(tmp_path)}
+    assert end_times[2] < end_times[0] and len(list(tmp_path.glob("*.parquet"))) > 1
+    assert trials[2].aucs.values == pytest.approx(scored_aucs, abs=1e-12)
+
+
 @pytest.fixture
 def brief_trials(monkeypatch):
     monkeypatch.setattr(tuning, "family_named", lambda name: replace(family_named(name), in_search=BRIEF.get(name, {})))
