@@ -146,13 +146,15 @@ class Network:
     def score(self, x: np.ndarray) -> np.ndarray:
         return sigmoid(self.margin(x))
 
-    def bulk_score(self, scaled: np.ndarray) -> np.ndarray:
-        """Scores of inputs that are already scaled. It is several times faster, for scores that are only averaged."""
-        units = scaled.T
-        for depth, (weights, bias) in enumerate(self.layers):
-            units = weights @ (activate(units, self.activation) if depth else units)
-            units += bias[:, None]
-        return sigmoid(units[0])
+    def score_from_first_layer(self, sums: np.ndarray) -> np.ndarray:
+        """Scores from matrices of the first layer's sums, with a column per case, which it overwrites.
+
+        It is several times faster than :meth:`score`, for scores that are only averaged.
+        """
+        for weights, bias in self.layers[1:]:
+            sums = weights @ activate(sums, self.activation)
+            sums += bias[:, None]
+        return sigmoid(sums[..., 0, :])
 
 
 Predictor = Linear | Ensemble | Network

@@ -1,7 +1,8 @@
 import csv
 import math
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -365,3 +366,18 @@ def test_either_explanation_can_be_switched_off(spark, small_dir):
     assert no_rules.dtypes == neither.dtypes
     assert all(column(no_rules, "top_phis")) and not any(column(no_rules, "surrogate_rules"))
     assert all(column(neither, "score")) and not any(column(neither, "top_phis"))
+
+
+@pytest.mark.parametrize("sizes", [(4, 1), (6, 5, 1), (14, 7, 3, 1)])
+@pytest.mark.parametrize("activation", ["relu", "tanh"])
+def test_updating_a_networks_first_layer_gives_the_values_of_scoring_every_mixed_row(sizes, activation):
+    generator, inputs = np.random.default_rng(0), sizes[0]
+    layers = tuple((generator.normal(size=(out, into)), generator.normal(size=out)) for into, out in pairwise(sizes))
+    network = Network(generator.normal(size=inputs), np.full(inputs, 2.0), layers, activation)
+    background, cases = generator.normal(size=(100, inputs)), generator.normal(size=(3, inputs))
+    cases[0, 1] = 1e200
+    stepwise, scored = (
+        coalition_shapley(model, background, choose_sets(inputs), cases)
+        for model in (network, SimpleNamespace(score=network.score))
+    )
+    assert stepwise == pytest.approx(scored, abs=1e-12)
