@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.explain.coalitions import MAX_SETS, choose_sets, coalition_shapley
+from riskloom.explain.perturbation import add_perturbed_shapley
 from riskloom.explain.tree_shapley import expected_output, tree_shapley
 from riskloom.functions.columns import at_nine_decimals, constant_array
+from riskloom.models.external import External
 from riskloom.models.model import Model
 from riskloom.models.predictors import Ensemble, Linear, to_lists, to_matrix
-from riskloom.models.scoring import INPUTS, place_among, score_of, with_inputs, with_inputs_of_each
+from riskloom.models.scoring import INPUTS, add_score, place_among, score_matrix, with_inputs, with_inputs_of_each
 from riskloom.runtime import small_frame, spread, union_all
 
 TOP_INPUTS = 10
@@ -27,19 +29,20 @@ TOP_INPUTS = 10
 def attribute(rows: DataFrame, model: Model, keep: Sequence[str] = (), max_sets: int = MAX_SETS) -> DataFrame:
     """Attribute every row's prediction by the method that suits the model.
 
-    Linear and boosted models are explained in log-odds, forests and networks in scores. Only a network of many
-    inputs is estimated, from at most ``max_sets`` sets of inputs.
+    Linear and boosted models are explained in log-odds, all others in scores. Only a network or an external model of
+    many inputs is estimated, from at most ``max_sets`` sets of inputs.
     """
-    return with_inputs(rows, model, keep).withColumns(_attribution(model, INPUTS, max_sets))
+    attributed, columns = _attribution(with_inputs(rows, model, keep), model, INPUTS, max_sets)
+    return attributed.withColumns(columns).select(*keep, INPUTS, *columns)
 
 
 def attribute_with_each(
     rows: DataFrame, models: Sequence[Model], keep: Sequence[str] = (), max_sets: int = MAX_SETS
 ) -> DataFrame:
     """Like :func:`by_input` after :func:`attribute`, for several models in one scan, each named with its ``family``."""
-    added, listed = {}, []
+    attributed, added, listed = with_inputs_of_each(rows, models, keep), {}, []
     for index, model in enumerate(models):
-        attribution = _attribution(model, f"_inputs{index}", max_sets)
+        attributed, attribution = _attribution(attributed, model, f"_inputs{index}", max_sets)
         added[f"_phis{index}"] = attribution["phis"]
         listed.append(
             F.struct(
@@ -49,7 +52,7 @@ def attribute_with_each(
                 attribution["base_value"].alias("base_value"),
             )
         )
-    per_model = with_inputs_of_each(rows, models, keep).withColumns(added).select(*keep, F.inline(F.array(*listed)))
+    per_model = attributed.withColumns(added).select(*keep, F.inline(F.array(*listed)))
     return per_model.select(*keep, "model_name", "family", F.inline("entries"), "base_value")
 
 
@@ -63,7 +66,7 @@ def attribute_routed(
 
     def under(model: Model) -> DataFrame:
         attributed = attribute(spread(rows.where(F.col("model_id") == model.model_id)), model, keep, max_sets)
-        return by_input(attributed.withColumn("score", score_of(model.predictor)), model, [*keep, "score"])
+        return by_input(add_score(attributed, model.predictor), model, [*keep, "score"])
 
     blank = {"score": 0.0, "feature": "", "value": 0.0, "phi": 0.0, "base_value": 0.0}
     no_rows = rows.select(*keep, *(F.lit(value).alias(name) for name, value in blank.items())).limit(0)
@@ -82,6 +85,8 @@ def attribute_by_scoring(
     rows: DataFrame, model: Model, keep: Sequence[str] = (), max_sets: int = MAX_SETS
 ) -> DataFrame:
     """Attributions of any model's score, with absent inputs taken from its saved background."""
+    if isinstance(model.predictor, External):
+        return attribute(rows, model, keep, max_sets)
     return with_inputs(rows, model, keep).withColumns(_scored_attribution(model, INPUTS, max_sets))
 
 
@@ -176,13 +181,22 @@ def positioned(rows: DataFrame, entries: Column, keep: Sequence[str]) -> DataFra
     return exploded.select(*keep, (F.col("index") + 1).alias("position"), "entry.*")
 
 
-def _attribution(model: Model, inputs: str, max_sets: int) -> dict[str, Column]:
-    """``phis`` and ``base_value`` for a column of input values."""
-    if isinstance(model.predictor, Linear):
-        return _linear_attribution(model, inputs, model.background.mean(axis=0))
-    if isinstance(model.predictor, Ensemble):
-        return _in_batches(partial(tree_shapley, model.predictor), expected_output(model.predictor), model, inputs)
-    return _scored_attribution(model, inputs, max_sets)
+def _attribution(rows: DataFrame, model: Model, inputs: str, max_sets: int) -> tuple[DataFrame, dict[str, Column]]:
+    """``phis`` and ``base_value`` for a column of input values, and the rows to add them to.
+
+    Those are the given rows, except for an external model, whose values are no expression over one row.
+    """
+    predictor, background = model.predictor, model.background
+    if isinstance(predictor, Linear):
+        return rows, _linear_attribution(model, inputs, background.mean(axis=0))
+    if isinstance(predictor, Ensemble):
+        return rows, _in_batches(partial(tree_shapley, predictor), expected_output(predictor), model, inputs)
+    if isinstance(predictor, External):
+        base_value = float(score_matrix(rows.sparkSession, predictor, background).mean())
+        phis, design = f"{inputs}_phis", choose_sets(len(model.features), max_sets)
+        perturbed = add_perturbed_shapley(rows, inputs, phis, predictor, background, design)
+        return perturbed, {"phis": F.col(phis), "base_value": F.lit(base_value)}
+    return rows, _scored_attribution(model, inputs, max_sets)
 
 
 def _linear_attribution(model: Model, inputs: str, means: np.ndarray) -> dict[str, Column]:

@@ -10,7 +10,7 @@ from riskloom.explain.surrogate import Neighbourhood, rule_text, surrogate_rules
 from riskloom.functions.columns import constant_array
 from riskloom.functions.decisions import likelier_class
 from riskloom.models.model import Model
-from riskloom.models.scoring import score_of, with_inputs
+from riskloom.models.scoring import add_score, with_inputs
 
 _EXPLANATION_TYPES = {
     "base_value": "double",
@@ -40,7 +40,7 @@ def explain_decisions(
     if neighbourhood is not None:
         explained = explained.withColumn("rules", surrogate_rules(neighbourhood))
         parts |= {"surrogate_rules": F.transform("rules", rule_text), "surrogate_weights": F.col("rules.weight")}
-    return explained.withColumn("score", score_of(model.predictor)).select(
+    return add_score(explained, model.predictor).select(
         *keep,
         F.lit(model.version).cast("string").alias("model_version"),
         "score",

@@ -8,6 +8,7 @@ from riskloom.conventions import LATEST
 ACTIVE = "active"
 CANDIDATE = "candidate"
 DEFAULT_STAGE = "production"
+FAILED = "failed"
 
 _VERSION = ["model_name", "model_version"]
 
@@ -82,6 +83,30 @@ def failed_deployments(registry: DataFrame, actions: DataFrame) -> DataFrame:
     return _unmatched(_deploy_requests(actions), version_labels(registry))
 
 
+def opening_entries(deployments: DataFrame) -> DataFrame:
+    """Deployments as the first entries of a history. They come from no action, and have held since any time."""
+    no_action = F.lit(None).cast("bigint").alias("action_id"), F.lit(None).cast("timestamp_ntz").alias("acted_at")
+    return deployments.select("deployment", *_VERSION, "status", *no_action)
+
+
+def action_entries(registry: DataFrame, actions: DataFrame) -> DataFrame:
+    """Deployment actions as entries of a history, each once. One that names no registered version has ``FAILED``."""
+    requests = _deploy_requests(actions).distinct().join(version_labels(registry), _VERSION, "left")
+    status = F.when(F.col("model_id").isNull(), FAILED).otherwise(ACTIVE)
+    return requests.select("deployment", *_VERSION, status.alias("status"), "action_id", "acted_at")
+
+
+def has_failed() -> Column:
+    """Whether an entry of a history is an action that changed nothing."""
+    return F.col("action_id").isNotNull() & (F.col("status") == FAILED)
+
+
+def deployment_periods(history: DataFrame) -> DataFrame:
+    """The entries that took effect, each holding from its ``acted_at`` until ``replaced_at``. Null is an open end."""
+    in_order = Window.partitionBy("deployment").orderBy(_action_order())
+    return history.where(~has_failed()).withColumn("replaced_at", F.lead("acted_at").over(in_order))
+
+
 def _of_type(actions: DataFrame, action_type: str) -> DataFrame:
     return actions.where(F.col("action_type") == action_type)
 

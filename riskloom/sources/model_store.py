@@ -1,10 +1,12 @@
 """A folder of saved models with their registry index and deployments.
 
 ``definitions`` holds one immutable row per model. ``index`` and ``deployments`` are small versioned tables, so a
-promotion never rewrites a model and every earlier state can still be read. One job writes to a store at a time.
+promotion never rewrites a model and every earlier state can still be read. ``deployment_log`` keeps every request to
+deploy, and ``artifacts`` the files of external models. One job writes to a store at a time.
 """
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.conventions import LATEST, utc_now
+from riskloom.models.external import External
 from riskloom.models.lookup import ModelNotFound, find_model
 from riskloom.models.model import DEFINITION_SCHEMA, Model
 from riskloom.models.serving import Router
@@ -32,10 +35,11 @@ class ModelStore:
     """All state is in the folder, so a new object on the same folder carries on where another left off."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self._definitions = VersionedTable(spark, f"{folder}/definitions")
+        self.spark, self.folder = spark, folder
+        self._definitions = VersionedTable(spark, f"{folder}/definitions", _DEFINITIONS_SCHEMA)
         self._index = VersionedTable(spark, f"{folder}/index")
         self._deployments = VersionedTable(spark, f"{folder}/deployments")
+        self._log = VersionedTable(spark, f"{folder}/deployment_log")
 
     def index(self) -> DataFrame:
         """One row per registered version: its name, label, family, times, status, stage and metadata."""
@@ -45,12 +49,19 @@ class ModelStore:
         """One row per serving name."""
         return self._current(self._deployments, SCHEMAS["deployments"])
 
+    def deployment_history(self) -> DataFrame:
+        """The deployments that the store began with, and every later action with its ``status``, failed ones too."""
+        return self._log.appended().distinct() if self._log.versions() else changes.opening_entries(self.deployments())
+
     def registry(self) -> DataFrame:
         """The index with each version's definition."""
         if not self._definitions.versions():
             return self.index().join(small_frame(self.spark, [], _DEFINITIONS_SCHEMA), "model_id")
         # A registration that failed before reaching the index leaves a definition whose id is then given out again.
-        return self.index().join(self._definitions.upserted(["model_id"]), "model_id")
+        definitions = self._definitions.upserted(["model_id"])
+        # Paths are stored relative to the store, so that it can be moved.
+        located = F.col("external").withField("path", F.concat(F.lit(f"{self.folder}/"), "external.path"))
+        return self.index().join(definitions.withColumn("external", located), "model_id")
 
     def router(self) -> Router:
         """A router over the store as it is now."""
@@ -90,7 +101,7 @@ class ModelStore:
             replace(model, model_id=model_id, name=name, version=version)
             for model_id, (model, (name, version)) in enumerate(zip(models, labels), start=(last_id or 0) + 1)
         ]
-        definitions = (model.definition() | {"model_id": model.model_id} for model in saved)
+        definitions = [self._definition(model) for model in saved]
         entries = (
             {
                 "model_id": model.model_id,
@@ -130,9 +141,20 @@ class ModelStore:
         return promoted
 
     def apply_deployments(self, actions: DataFrame) -> DataFrame:
-        """Upsert a table of actions into the deployments, and return those."""
+        """Log a table of actions and upsert them into the deployments, and return those."""
+        entries = changes.action_entries(self.index(), actions)
+        self._log.write(entries if self._log.versions() else self.deployment_history().unionByName(entries))
+        self._log.compact(lambda logged: logged.drop("version").distinct())
         return self._deployments.write(changes.apply_deployments(self.deployments(), self.index(), actions))
 
+    def _definition(self, model: Model) -> dict:
+        """A model's row. An external one is saved here, before any table changes, so one that fails leaves no entry."""
+        record = model.definition() | {"model_id": model.model_id}
+        if isinstance(model.predictor, External):
+            path = f"artifacts/{uuid.uuid4().hex}"
+            record["external"] = model.predictor.save(f"{self.folder}/{path}") | {"path": path}
+        return record
+
     def _current(self, table: VersionedTable, schema: str) -> DataFrame:
         stored = table.latest(schema=schema)
         return small_frame(self.spark, [], schema) if stored is None else stored

@@ -18,12 +18,14 @@ class VersionedTable:
 
     A version holds either the whole table (read it with :meth:`latest`) or one batch of changes (read them with
     :meth:`appended` or :meth:`upserted`). Readers see a version only once its write has finished, and a stream that
-    numbers versions by batch id can repeat a batch after a failure without doubling rows.
+    numbers versions by batch id can repeat a batch after a failure without doubling rows. With a ``schema``,
+    batches that were written before a column was added read it as null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.schema = schema
 
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
@@ -71,7 +73,7 @@ class VersionedTable:
             coarser.compact(merge)
 
     def _coarser(self) -> "VersionedTable":
-        return VersionedTable(self.spark, f"{self.folder}/merged")
+        return VersionedTable(self.spark, f"{self.folder}/merged", self.schema)
 
     def _history(self) -> DataFrame:
         if not (versions := self.versions()):
@@ -82,7 +84,7 @@ class VersionedTable:
         return merged.unionByName(self._read(versions[covered:])) if versions[covered:] else merged
 
     def _read(self, versions: Sequence[int]) -> DataFrame:
-        return self.spark.read.option("basePath", self.folder).parquet(*map(self._path, versions))
+        return self.spark.read.load(list(map(self._path, versions)), "parquet", self.schema, basePath=self.folder)
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/{_PREFIX}{version}"
