@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from riskloom.models.lookup import load_models
 from riskloom.models.model import Model
 from riskloom.models.scoring import decide_routed
-from riskloom.operators.registry import ACTIVE, family_of, resolve_deployments
+from riskloom.operators.registry import ACTIVE, deployment_periods, family_of, resolve_deployments
 from riskloom.runtime import broadcast_if_small
 
+_UNKNOWN = "unknown_deployment"
+
 
 class Router:
     """The deployments as they stand when the router is made. It routes tables and streams alike.
@@ -21,10 +23,7 @@ class Router:
 
     def __init__(self, deployments: DataFrame, registry: DataFrame):
         self._registry = registry
-        families = registry.select("model_id", family_of(registry).alias("family"))
-        reason = F.when(F.col("status") != ACTIVE, "inactive").when(F.col("model_id").isNull(), "model_not_found")
-        resolved = resolve_deployments(deployments, registry).join(families, "model_id", "left")
-        self._routes = broadcast_if_small(resolved.select("deployment", "model_id", "family", reason.alias("reason")))
+        self._routes = broadcast_if_small(_routes(deployments, registry))
         self._open_routes = self._routes.where(F.col("reason").isNull()).drop("reason")
 
     @cached_property
@@ -47,7 +46,7 @@ class Router:
             requests.select(*shown)
             .join(self._routes, "deployment", "left")
             .where(F.col("reason").isNotNull() | F.col("model_id").isNull())
-            .select(*shown, F.coalesce("reason", F.lit("unknown_deployment")).alias("reason"))
+            .select(*shown, F.coalesce("reason", F.lit(_UNKNOWN)).alias("reason"))
         )
 
     def decide(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -56,3 +55,29 @@ class Router:
 
     def _models_behind(self, routes: DataFrame) -> list[Model]:
         return load_models(self._registry.join(routes.select("model_id"), "model_id", "left_semi"))
+
+
+def timed_routes(history: DataFrame, registry: DataFrame) -> DataFrame:
+    """Which model stood behind each name from when until when, given a history of deployments."""
+    return _routes(deployment_periods(history), registry, "action_id", "acted_at", "replaced_at")
+
+
+def route_by_time(requests: DataFrame, routes: DataFrame) -> DataFrame:
+    """Give every request the ``action_id`` and ``model_id`` of the one of :func:`timed_routes` that held at its call.
+
+    A request that could not be served then has a ``reason``. The time of its arrival plays no part.
+    """
+    called_at, start, end = F.col("called_at"), F.col("acted_at"), F.col("replaced_at")
+    holds = (start.isNull() | (start <= called_at)) & (end.isNull() | (called_at < end))
+    periods = broadcast_if_small(routes.drop("family").withColumnRenamed("deployment", "_name"))
+    routed = requests.join(periods, (F.col("deployment") == F.col("_name")) & holds, "left")
+    reason = F.when(F.col("_name").isNull(), _UNKNOWN).otherwise(F.col("reason"))
+    return routed.withColumn("reason", reason).drop("_name", "acted_at", "replaced_at")
+
+
+def _routes(deployments: DataFrame, registry: DataFrame, *keep: str) -> DataFrame:
+    """Each deployment's model and family, and the ``reason`` if it serves nothing."""
+    families = registry.select("model_id", family_of(registry).alias("family"))
+    reason = F.when(F.col("status") != ACTIVE, "inactive").when(F.col("model_id").isNull(), "model_not_found")
+    resolved = resolve_deployments(deployments, registry).join(families, "model_id", "left")
+    return resolved.select("deployment", "model_id", "family", reason.alias("reason"), *keep)

@@ -11,8 +11,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.registry import has_failed
 from riskloom.plans.serving import router_of
+from riskloom.sources.model_store import ModelStore
 from riskloom.sources.output import Output
+from riskloom.sources.tables import read_table
 from riskloom.streaming import calls, experiments, requests
 from riskloom.streaming.jobs import StreamJob
 from riskloom.streaming.replay import replay
@@ -32,6 +35,30 @@ def stream_score_and_log(
     return _replay(spark, data_dir, output_dir, batches, "scoring_requests", query)
 
 
+def stream_redeploy_and_score(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    horizon: str | None = None,
+    actions: DataFrame | None = None,
+) -> DataFrame:
+    """Score each arriving request with the model that was deployed at the time of its call, however late it arrives.
+
+    The deployments among ``actions``, by default the table ``registry_actions``, are stored in the output's ``models``,
+    and those that name no registered version are reported in ``failed_deployments``. Whatever else is deployed to that
+    store while the stream runs takes effect too.
+    """
+    output = Output(spark, output_dir)
+    store = ModelStore(spark, output.path("models"))
+    store.adopt(read_table(spark, data_dir, "model_registry"), read_table(spark, data_dir, "deployments"))
+    store.apply_deployments(read_table(spark, data_dir, "registry_actions") if actions is None else actions)
+    query = partial(requests.score_as_deployed, store=store, horizon=horizon)
+    scores = _replay(spark, data_dir, output.folder, batches, "scoring_requests", query)
+    output.table("failed_deployments", store.deployment_history().where(has_failed()).drop("status"))
+    return scores
+
+
 def stream_decision_quality(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """The final tables of the streaming jobs that have no batch counterpart, as plain SQL."""
 
-from riskloom.plans.common_sql import SERVED_REQUESTS, outcomes, scored
+from riskloom.plans.common_sql import LATEST_MODELS, SERVED_REQUESTS, outcomes, scored
 from riskloom.plans.monitoring_sql import DISTINCT_CALLS
 
 _SCORED = f"WITH RECURSIVE served AS (SELECT *, request_id AS id FROM {SERVED_REQUESTS}), {scored('served')}"
@@ -11,6 +11,29 @@ REQUEST_DECISIONS = f"""
         score, prediction
     FROM served JOIN scores USING (id)"""
 
+DECISIONS_AS_DEPLOYED = f"""
+    WITH RECURSIVE history AS (
+        SELECT deployment, model_name, model_version, status, NULL AS action_id, '-infinity'::TIMESTAMP AS acted_at
+        FROM deployments
+        UNION ALL
+        SELECT coalesce(deployment, model_name || '_deployment'), model_name, coalesce(model_version, 'latest'),
+            'active', action_id, acted_at
+        FROM registry_actions WHERE action_type = 'deploy'),
+    version_labels AS (
+        SELECT model_name, model_version, model_id FROM model_registry WHERE model_version <> 'latest'
+        UNION ALL SELECT model_name, 'latest', model_id FROM {LATEST_MODELS}),
+    routed AS (
+        SELECT r.*, request_id AS id, status, action_id, model_id
+        FROM scoring_requests r
+        JOIN history h ON h.deployment = r.deployment AND acted_at <= called_at
+        LEFT JOIN version_labels USING (model_name, model_version)
+        WHERE action_id IS NULL OR model_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY acted_at DESC, action_id DESC) = 1),
+    served AS (SELECT * FROM routed WHERE status = 'active' AND model_id IS NOT NULL),
+    {scored("served")}
+    SELECT request_id, call_id, deployment, called_at, action_id, scores.model_id, score, prediction
+    FROM served JOIN scores USING (id)"""
+
 DECISION_QUALITY = f"""
     {_SCORED}
     SELECT deployment, count(*) AS requests, sum(prediction)::BIGINT AS predicted_defaults, avg(score) AS mean_score,

@@ -1,4 +1,4 @@
-"""Streaming queries over scoring requests. They use the deployments as they stood when the router was made."""
+"""Streaming queries over scoring requests. One that takes a router keeps to the deployments that it was made from."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from riskloom.conventions import KEY, LABEL
 from riskloom.explain.attributions import linear_reasons
 from riskloom.functions.decisions import DEFAULT_COSTS, Costs
+from riskloom.models.lookup import MAX_MODELS, load_models
+from riskloom.models.model import Model
 from riskloom.models.scoring import decide_routed
-from riskloom.models.serving import Router
+from riskloom.models.serving import Router, route_by_time, timed_routes
 from riskloom.operators.monitoring import decision_quality, finish_calls, merge_call_summaries, summarize_calls
-from riskloom.runtime import cached, side_by_side
+from riskloom.runtime import cached, collect_bounded, side_by_side
+from riskloom.sources.model_store import ModelStore
 from riskloom.sources.tables import FEATURE_COUNT
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming.jobs import StreamJob, first_deliveries, for_each_batch, upsert_changes
@@ -17,6 +20,26 @@ from riskloom.streaming.jobs import StreamJob, first_deliveries, for_each_batch,
 _REQUEST = ("request_id", "call_id", "deployment", "called_at")
 _DECISION = (*_REQUEST, KEY, "model_name", "model_version", "score", "prediction")
 _FOR_THE_LOG = ("family", "metadata", LABEL)
+_ROUTE = ("action_id", "model_id")
+
+
+class _ServingTables:
+    """The ``scores``, the ``unserved`` requests and the ``call_log`` of a stream, with one version per batch."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        names = "scores", "unserved", "call_log"
+        self.scores, self.unserved, self.log = (VersionedTable(spark, f"{folder}/{name}") for name in names)
+
+    def write(self, decisions: DataFrame, requests: DataFrame, batch_id: int) -> None:
+        """Store a batch's decisions and their calls, and those of its requests that have a ``reason``."""
+        served = self.scores.write(decisions, batch_id)
+        rejected = requests.where(F.col("reason").isNotNull()).select(*_REQUEST, "reason")
+
+        def log_calls() -> None:
+            self.log.write(summarize_calls(served), batch_id)
+            self.log.compact(merge_call_summaries)
+
+        side_by_side(self.log.spark, lambda: self.unserved.write(rejected, batch_id), log_calls)
 
 
 def score_and_log(requests: DataFrame, router: Router, folder: str, horizon: str | None = None) -> StreamJob:
@@ -25,23 +48,51 @@ def score_and_log(requests: DataFrame, router: Router, folder: str, horizon: str
     Requests are scored before repeats are dropped, so that only narrow rows are shuffled. A batch logs a summary of
     its own share of each call and never looks up earlier ones; compaction and :func:`served_calls` merge them.
     """
-    spark = requests.sparkSession
-    scores, unserved, log = (VersionedTable(spark, f"{folder}/{name}") for name in ("scores", "unserved", "call_log"))
+    tables = _ServingTables(requests.sparkSession, folder)
     decisions = router.decide(requests, [*_REQUEST, KEY, "metadata", LABEL]).select(*_DECISION, *_FOR_THE_LOG)
     answers = decisions.unionByName(router.unserved(requests), allowMissingColumns=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            served = scores.write(batch.where(F.col("reason").isNull()).drop("reason"), batch_id)
-            rejected = batch.where(F.col("reason").isNotNull()).select(*_REQUEST, "reason")
-            side_by_side(spark, lambda: unserved.write(rejected, batch_id), lambda: log_calls(served, batch_id))
-
-    def log_calls(served: DataFrame, batch_id: int) -> None:
-        log.write(summarize_calls(served), batch_id)
-        log.compact(merge_call_summaries)
+            tables.write(batch.where(F.col("reason").isNull()).drop("reason"), batch, batch_id)
 
     writer = for_each_batch(first_deliveries(answers, "request_id", horizon), folder, store)
-    return StreamJob(writer, lambda: scores.appended().select(*_DECISION))
+    return StreamJob(writer, lambda: tables.scores.appended().select(*_DECISION))
+
+
+def score_as_deployed(requests: DataFrame, store: ModelStore, folder: str, horizon: str | None = None) -> StreamJob:
+    """Like :func:`score_and_log`, but a request gets the model that the store had deployed when it was called.
+
+    Every batch reads the store's history anew, so registrations and redeployments need no restart. Before it scores
+    anything, it writes the routes that it found to ``routes`` under its own number. Repeated after a failure, it reads
+    those back, and so gives the same rows whatever has been deployed since.
+    """
+    tables, pinned = _ServingTables(store.spark, folder), VersionedTable(store.spark, f"{folder}/routes")
+    loaded: dict[int, Model] = {}
+
+    def routes_of(batch_id: int) -> DataFrame:
+        if batch_id in pinned.versions():
+            return pinned.latest(before=batch_id + 1)
+        return pinned.write(timed_routes(store.deployment_history(), store.index()), batch_id)
+
+    def models_of(served: DataFrame) -> list[Model]:
+        """A version never changes, so only those that the batch before did not use are loaded."""
+        used = collect_bounded(served.select("model_id").distinct(), MAX_MODELS, "models")
+        wanted = {row["model_id"] for row in used}
+        for unused in loaded.keys() - wanted:
+            del loaded[unused]
+        if new := wanted - loaded.keys():
+            loaded.update({m.model_id: m for m in load_models(store.registry().where(F.col("model_id").isin(new)))})
+        return [loaded[model_id] for model_id in sorted(wanted)]
+
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        with cached(route_by_time(batch, routes_of(batch_id))) as routed:
+            served = routed.where(F.col("reason").isNull())
+            decisions = decide_routed(served, models_of(served), [*_REQUEST, KEY, "metadata", LABEL, "action_id"])
+            tables.write(decisions.select(*_DECISION, *_FOR_THE_LOG, *_ROUTE), routed, batch_id)
+
+    writer = for_each_batch(first_deliveries(requests, "request_id", horizon), folder, serve)
+    return StreamJob(writer, lambda: tables.scores.appended().select(*_REQUEST, *_ROUTE, "score", "prediction"))
 
 
 def served_calls(spark: SparkSession, folder: str) -> DataFrame:
