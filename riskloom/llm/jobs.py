@@ -1,17 +1,22 @@
-"""The corpus jobs. Each reads whole tables of a data folder and returns one row per document or page."""
+"""The corpus jobs. Each reads whole tables of a data folder, and most return one row per row that they read."""
 
 import hashlib
 import os
+from decimal import Decimal
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import constant_array
 from riskloom.llm import bpe, decontamination, licenses, quality, secret_scan, sharding, url_filter, wordpiece
-from riskloom.llm.frames import whole_text
+from riskloom.llm.clustering import VectorSpace, assign_clusters, fit_centroids
+from riskloom.llm.frames import join_side, whole_text
 from riskloom.llm.jaccard.join import similarity_groups
 from riskloom.llm.jaccard.metric import Similarity
+from riskloom.llm.phrases.collocations import mine_collocations
+from riskloom.llm.toxicity import fit_toxicity, score_toxicity
 from riskloom.llm.url_rules import ALLOW, BLOCK, UrlRule
 from riskloom.llm.warc.normalise import list_archives, normalise_archives
 from riskloom.runtime import checkpoint, spread
@@ -127,6 +132,53 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = N
     return digested.select("doc_id", "digests.*")
 
 
+def collocations(
+    spark: SparkSession, data_dir: str, min_count: int = 30, max_words: int = 4, top: int = 2000
+) -> DataFrame:
+    """List each language's phrases whose words belong together most firmly, to find set terms and boilerplate."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), min_count, max_words, top=top)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, prior: float | None = None) -> DataFrame:
+    """Score every document for toxicity, learning from those that ``labels`` confirms as toxic.
+
+    A fifth of the documents, chosen by id, is ``held_out``: neither their labels nor their texts enter the fit.
+    """
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+    scored = score_toxicity(_texts(spark, data_dir), fit_toxicity(documents.where(~held_out), labels, prior))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 40, iterations: int = 5, dimensions: int = 64
+) -> DataFrame:
+    """Cluster the well-formed embeddings by exact k-means, to see what topics a corpus has and how tight they are.
+
+    ``cluster_inertia`` and ``inertia`` sum the squared distances of a vector's cluster and of all; one that does not
+    fit in 64 bits is null. ``centroid_sha256`` digests the centroid's components, joined by commas.
+    """
+    space = VectorSpace(dimensions=dimensions)
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", space.column)
+    centroids = fit_centroids(embeddings, space, clusters, iterations)
+    assigned = checkpoint(assign_clusters(embeddings, centroids).drop(space.column)).where("cluster IS NOT NULL")
+
+    # A distance that is too large to be given still makes its sums too large.
+    distance = F.coalesce(F.col("distance").cast("decimal(20, 0)"), F.lit(Decimal(2**63)))
+    sums = join_side(assigned.groupBy("cluster").agg(F.sum(distance).alias("total")), 24)
+    digests = (hashlib.sha256(",".join(map(str, point)).encode()).hexdigest() for point in centroids.points.tolist())
+    return assigned.join(sums, "cluster").select(
+        "vec_id",
+        "cluster",
+        "distance",
+        F.col("total").try_cast("long").alias("cluster_inertia"),
+        sums.agg(F.sum("total").try_cast("long")).scalar().alias("inertia"),
+        constant_array(digests, "string")[F.col("cluster")].alias("centroid_sha256"),
+    )
+
+
 def load_bpe_vocabulary(tokenizer: str | None = None) -> bpe.Vocabulary:
     """The given tokenizer file, or else the byte-level one in ``TOKENIZER_DIR``."""
     return bpe.Vocabulary.load(tokenizer or _installed("byte_bpe_50k.json"))

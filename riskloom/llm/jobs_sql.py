@@ -26,3 +26,60 @@ SELECT doc_id, n_shingles,
     (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
 FROM sizes
 """
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), sizes AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), frequent AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f
+    FROM (
+        SELECT lang,
+            unnest(flatten([[words[i:i + k] FOR i IN range(1, len(words) - k + 1)] FOR k IN range(4)])) AS words
+        FROM pieces)
+    GROUP BY ALL HAVING f >= 30
+), inside AS (
+    SELECT lang, f, len(words) AS size, unnest([words[1:2], words[2:3], words[3:4], words[1:3], words[2:4]]) AS part
+    FROM frequent
+), scored AS (
+    SELECT p.lang, array_to_string(p.words, ' ') AS phrase, p.f AS a, head.f AS l, tail.f AS r,
+        (2000000::HUGEINT * p.f // (head.f + tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM frequent) p
+    JOIN frequent head ON head.lang = p.lang AND head.words = p.words[:k]
+    JOIN frequent tail ON tail.lang = p.lang AND tail.words = p.words[k + 1:]
+    ANTI JOIN inside i ON i.lang = p.lang AND i.part = p.words AND i.size > len(p.words) AND 100 * i.f >= 80 * p.f
+    QUALIFY row_number() OVER (PARTITION BY p.lang, p.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN sizes USING (lang) QUALIFY rank <= 2000
+"""
+
+_LLOYD_ITERATION = """
+assigned{0} AS MATERIALIZED (
+    SELECT vec_id, point, (list_position(distances, list_min(distances)) - 1)::INT AS cluster,
+        list_min(distances)::BIGINT AS distance
+    FROM (
+        SELECT *, [list_sum([(x - c[i]) * (x - c[i]) FOR x, i IN point]) FOR c IN centres] AS distances
+        FROM (SELECT *, (SELECT list(centre ORDER BY cluster) FROM centroids{0}) AS centres FROM points))
+), centroids{1} AS MATERIALIZED (
+    SELECT cluster, [coalesce(floor(list_avg([p[i] FOR p IN members]))::BIGINT, x) FOR x, i IN centre] AS centre
+    FROM centroids{0} LEFT JOIN (SELECT cluster, list(point) AS members FROM assigned{0} GROUP BY ALL) USING (cluster)
+)"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH points AS MATERIALIZED (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids0 AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1 AS cluster, point AS centre
+    FROM points QUALIFY cluster < 40
+), {", ".join(_LLOYD_ITERATION.format(number, number + 1) for number in range(6))}
+SELECT vec_id, cluster, distance, sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+    sum(distance) OVER ()::BIGINT AS inertia, sha256(array_to_string(centre, ',')) AS centroid_sha256
+FROM assigned5 JOIN centroids5 USING (cluster)
+"""

@@ -45,4 +45,4 @@ def test_shard_files_hold_the_whole_documents_where_the_result_says(spark, small
 
 def test_every_job_is_a_command():
     options = build_parser(jobs_in(jobs)).parse_args(["hilbert_shards", "/data", "--shards", "5"])
-    assert (options.job, options.shards, len(jobs_in(jobs))) == (jobs.hilbert_shards, 5, 10)
+    assert (options.job, options.shards, len(jobs_in(jobs))) == (jobs.hilbert_shards, 5, 13)
