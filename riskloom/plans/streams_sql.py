@@ -13,7 +13,8 @@ REQUEST_DECISIONS = f"""
 
 DECISIONS_AS_DEPLOYED = f"""
     WITH RECURSIVE history AS (
-        SELECT deployment, model_name, model_version, status, NULL AS action_id, '-infinity'::TIMESTAMP AS acted_at
+        SELECT deployment, model_name, model_version, status, NULL::BIGINT AS action_id,
+            '-infinity'::TIMESTAMP AS acted_at
         FROM deployments
         UNION ALL
         SELECT coalesce(deployment, model_name || '_deployment'), model_name, coalesce(model_version, 'latest'),
