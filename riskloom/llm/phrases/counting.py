@@ -1,14 +1,16 @@
 """Exact counts of all frequent words and phrases, per language.
 
 A phrase can be frequent only if the two phrases that are one word shorter are (Agrawal and Srikant, 1994). One scan
-per length applies that rule with a sieve of hashes, and the phrases that are left are the candidates. They are put
-into a double-array trie and broadcast. Every task then advances the states of all its word positions together, a level
-at a time, and counts the accepting states; Spark sums those counts over the tasks.
+per length applies that rule with a sieve of hashes, and the phrases that are left are the candidates. Each is spelt out
+by the first partition that has it, and they are put into a double-array trie and broadcast. Every task then advances
+the states of all its word positions together, a level at a time, and counts the accepting states. Spark sums those
+counts over the tasks, shard by shard.
 
 The trie has a bounded size and takes the most widespread candidates first. An occurrence of any other candidate is
 spelt out and counted by shuffle in the same scan, so the result is the same whatever fits.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import accumulate
@@ -16,16 +18,18 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.llm.batches import slices_within
 from riskloom.llm.frames import store, whole_text
 from riskloom.llm.phrases.sieve import TALLY_SCHEMA, Sieve
 from riskloom.llm.phrases.trie import BYTES_PER_CELL, DEAD, ROOT, Trie, TrieTooLarge
 from riskloom.llm.word_arrays import Words, mixed, separators
-from riskloom.runtime import collect_bounded, spread
+from riskloom.runtime import checkpoint, collect_bounded, spread
+from riskloom.training.histograms import narrowed
 
 UNKNOWN_LANGUAGE = "und"
 TRIE_BYTES = 64 << 20
@@ -36,7 +40,9 @@ _LONGEST_TRIE_KEY = 256
 _REMEMBERED_PHRASES = 1 << 21
 _STATES_AT_ONCE = 1 << 21
 _RANKS = 1 << 16
-_COUNTS = pa.schema({"id": pa.int64(), "key": pa.binary(), "count": pa.int64()})
+_BYTES_PER_NOMINEE = 32
+_SHARD_STATES = 1 << 13
+_COUNTS = pa.schema({"key": pa.binary(), "count": pa.int64(), "shard": pa.int32(), "counts": pa.binary()})
 
 
 def frequent_phrases(
@@ -58,21 +64,20 @@ def frequent_phrases(
     tag = F.concat(F.lit("x"), F.hex(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))))
     texts = spread(documents.select(tag.alias("tag"), whole_text().cast("binary").alias("text")))
 
-    sieve = Sieve.for_cluster(spark, min_count)
+    sieve = Sieve.for_cluster(spark, min_count, trie_bytes // _BYTES_PER_NOMINEE)
     for _ in range(max_words):
         tallies = texts.mapInArrow(partial(_tally_next_length, sieve, tuple(filters)), TALLY_SCHEMA)
-        filters.append(spark.sparkContext.broadcast(sieve.heavy_keys(tallies)))
-    nominated = texts.mapInArrow(partial(_nominate, filters), "key binary").groupBy("key").count()
-    candidates = store(nominated.withColumn("id", F.monotonically_increasing_id()), F.length("key"))
+        filters.append(spark.sparkContext.broadcast(sieve.sift(tallies)))
+    named = texts.mapInArrow(partial(_nominate, filters), "key binary").withColumn("origin", F.spark_partition_id())
+    nominees = named.groupBy("key").agg(F.min("origin").alias("origin"))
+    candidates = store(nominees.withColumn("id", F.monotonically_increasing_id()), F.length("key"))
     trie = spark.sparkContext.broadcast(_trie_of(candidates, trie_bytes))
 
-    counted = texts.mapInArrow(partial(_count, trie, filters), "id bigint, key binary, count bigint")
-    sums = counted.groupBy("id", "key").agg(F.sum("count").alias("count"))
-    # Rows without an id get a negative one that matches nothing, or they would all meet in one task of the join.
-    sums = sums.withColumn("id", F.coalesce("id", F.xxhash64("key").bitwiseOR(-(1 << 63))))
-    named = sums.join(candidates.select("id", F.col("key").alias("listed")).hint("merge"), "id", "left")
-    parts = F.split(F.coalesce("listed", "key").cast("string"), " ")
-    phrases = named.withColumn("parts", parts).select(
+    counted = checkpoint(texts.mapInArrow(partial(_count, trie, filters), from_arrow_schema(_COUNTS)))
+    others = counted.where(F.col("shard").isNull()).groupBy("key").agg(F.sum("count").alias("count"))
+    accepted = _sum_shards(counted.where(F.col("shard").isNotNull()), trie).join(candidates.hint("merge"), "id")
+    keyed = others.unionByName(accepted.select("key", "count"))
+    phrases = keyed.withColumn("parts", F.split(F.col("key").cast("string"), " ")).select(
         F.unhex(F.substr(F.col("parts")[0], F.lit(2))).cast("string").alias("lang"),
         F.array_join(F.slice("parts", 2, F.size("parts") - 2), " ").alias("phrase"),
         (F.size("parts") - 2).alias("words"),
@@ -94,10 +99,10 @@ class _Chunk:
     def candidates(self, filters: Sequence[Broadcast | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Length by length, the places and hashes of the phrases that pass its filter and whose parts passed theirs."""
         words, hashes, places = self.words.hashes(), self.tags.hashes()[self.text_of], np.arange(len(self.words))
-        for length, heavy in enumerate(filters, start=1):
+        for length, sifted in enumerate(filters, start=1):
             hashes = mixed(hashes * np.uint64(3) + words[places + (length - 1)])
-            if heavy is not None:
-                passed = np.flatnonzero(heavy.value.may_hold(hashes))
+            if sifted is not None:
+                passed = np.flatnonzero(sifted.value.heavy.may_hold(hashes))
                 places, hashes = places[passed], hashes[passed]
             yield places, hashes
             extended = np.flatnonzero((np.diff(places) == 1) & (self.room[places[:-1]] > length))
@@ -129,43 +134,48 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
 def _tally_next_length(
     sieve: Sieve, filters: Sequence[Broadcast], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    return sieve.tally(list(chunk.candidates([*filters, None]))[-1][1] for chunk in _chunks(batches))
+    longest = (list(chunk.candidates([*filters, None]))[-1][1] for chunk in _chunks(batches))
+    return sieve.tally(longest, TaskContext.get().partitionId())
 
 
 def _nominate(filters: Sequence[Broadcast], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys of a task's candidates. One that is still remembered is not named again."""
-    remembered = np.zeros(_REMEMBERED_PHRASES, dtype=np.uint64)
+    """The keys of the candidates that this partition is to spell out, each once for as long as it is remembered."""
+    remembered, origin = np.zeros(_REMEMBERED_PHRASES, dtype=np.uint64), TaskContext.get().partitionId()
     for chunk in _chunks(batches):
-        for length, (places, hashes) in enumerate(chunk.candidates(filters), start=1):
-            is_new = remembered[hashes % len(remembered)] != hashes
-            new, first = np.unique(hashes[is_new], return_index=True)
+        for length, (sifted, (places, hashes)) in enumerate(zip(filters, chunk.candidates(filters)), start=1):
+            own = np.flatnonzero(sifted.value.nominees.may_hold(hashes, origin))
+            own = own[remembered[hashes[own] % len(remembered)] != hashes[own]]
+            new, first = np.unique(hashes[own], return_index=True)
             remembered[new % len(remembered)] = new
-            yield pa.record_batch({"key": chunk.keys(places[is_new][first], length)})
+            yield pa.record_batch({"key": chunk.keys(places[own[first]], length)})
 
 
 def _trie_of(candidates: DataFrame, trie_bytes: int) -> Trie:
-    """A trie of at most ``trie_bytes`` of cells, labelled with the ids of the candidates that were named most often."""
-    rank = F.least(F.col("count") * 64 + F.pmod(F.xxhash64("key"), F.lit(64)), F.lit(_RANKS))
+    """A trie of at most ``trie_bytes`` of cells, labelled with ids. Candidates that turn up early are the commoner."""
+    rank = F.least(F.col("origin") * 64 + F.pmod(F.xxhash64("key"), F.lit(64)), F.lit(_RANKS - 1))
     ranked = candidates.where(F.length("key") <= _LONGEST_TRIE_KEY).select("id", "key", rank.alias("rank"))
     sizes = ranked.groupBy("rank").agg(F.sum(F.length("key") + 16).alias("size"))
-    ranks = sorted(collect_bounded(sizes, _RANKS, "ranks"), key=lambda row: -row["rank"])
+    ranks = sorted(collect_bounded(sizes, _RANKS, "ranks"), key=lambda row: row["rank"])
     within = (row["rank"] for row, size in zip(ranks, accumulate(row["size"] for row in ranks)) if size <= trie_bytes)
-    chosen = ranked.where(F.col("rank") >= min(within, default=_RANKS + 1)).toArrow()
+    chosen = ranked.where(F.col("rank") <= max(within, default=-1)).toArrow()
     while True:
         try:
             return Trie.of(chosen["key"].combine_chunks(), chosen["id"].to_numpy(), trie_bytes // BYTES_PER_CELL)
         except TrieTooLarge:
-            chosen = chosen.sort_by([("rank", "descending")])[: len(chosen) * 2 // 3]
+            chosen = chosen.sort_by("rank")[: len(chosen) * 2 // 3]
 
 
 def _count(
     trie: Broadcast, filters: Sequence[Broadcast], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A task's counts: by ``id`` for the trie's candidates, by ``key`` for any others and for each language's words."""
-    counts, held = np.zeros(len(trie.value.labels), dtype=np.int64), [np.empty(0, dtype=np.int64)]
+    """A task's counts: by ``shard`` of accepting states, and by ``key`` for other candidates and languages' words."""
+    shards = np.zeros((math.ceil(len(trie.value.labels) / _SHARD_STATES), _SHARD_STATES), dtype=np.int64)
+    counts, held = shards.ravel(), [np.empty(0, dtype=np.int64)]
 
-    def by_key(keys: pa.Array, occurrences: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.nulls(len(keys), pa.int64()), keys, occurrences], schema=_COUNTS)
+    def by_key(keys: pa.Array, occurrences: np.ndarray | None = None) -> pa.RecordBatch:
+        coded = keys.dictionary_encode()
+        sums = np.bincount(coded.indices, occurrences).astype(np.int64)
+        return pa.record_batch([coded.dictionary, sums, pa.nulls(len(sums)), pa.nulls(len(sums))], schema=_COUNTS)
 
     for chunk in _chunks(batches):
         yield by_key(chunk.tags.spelt(np.arange(len(chunk.tags)), 1), chunk.words.per_text)
@@ -173,10 +183,23 @@ def _count(
         for length, ((places, _), (accepted, numbers)) in enumerate(levels, start=1):
             held.append(numbers)
             if len(others := places[np.isin(places, accepted, invert=True, kind="table")]):
-                yield by_key(*pc.value_counts(chunk.keys(others, length)).flatten())
+                yield by_key(chunk.keys(others, length))
         if sum(map(len, held)) >= _STATES_AT_ONCE:
             counts += np.bincount(np.concatenate(held), minlength=len(counts))
             del held[1:]
     counts += np.bincount(np.concatenate(held), minlength=len(counts))
-    found = np.flatnonzero(counts)
-    yield pa.record_batch([trie.value.labels[found], pa.nulls(len(found), pa.binary()), counts[found]], schema=_COUNTS)
+    packed = [{"shard": number, "counts": narrowed(some).tobytes()} for number, some in enumerate(shards) if some.any()]
+    yield pa.RecordBatch.from_pylist(packed, _COUNTS)
+
+
+def _sum_shards(shards: DataFrame, trie: Broadcast) -> DataFrame:
+    """The ``count`` of each ``id`` in the trie. A shard's vectors are added as they arrive, however many there are."""
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_SHARD_STATES, dtype=np.int64)
+        for packed in (cell.as_buffer() for batch in batches for cell in batch["counts"]):
+            total += np.frombuffer(packed, dtype=f"i{len(packed) // _SHARD_STATES}")
+        found = np.flatnonzero(total)
+        yield pa.record_batch({"id": trie.value.labels[key[0].as_py() * _SHARD_STATES + found], "count": total[found]})
+
+    return shards.select("shard", "counts").groupBy("shard").applyInArrow(add_up, "id bigint, count bigint")

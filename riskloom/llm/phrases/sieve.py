@@ -5,94 +5,122 @@ is light is certainly rare. The heavy keys go into a Bloom filter of bounded siz
 fills up both let more phrases through, and neither holds one back.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm.batches import equal_runs, offsets_of
 from riskloom.llm.word_arrays import mixed
 from riskloom.runtime import collect_bounded, shuffle_tasks
 
-TALLY_SCHEMA = "slice int, keys binary, counts binary"
+TALLY_SCHEMA = "slice int, origin int, keys binary, counts binary"
 FILTER_BYTES = 16 << 20
 
 _KEYS_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True, eq=False)
-class HeavyKeys:
+class KeyFilter:
     """A Bloom filter in which a key sets three bits of one word. Each slice of the keys has its own run of words."""
 
     words: np.ndarray
     starts: np.ndarray
     shift: int
 
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        """Whether each of these phrase hashes may have a heavy key."""
+    def may_hold(self, hashes: np.ndarray, origin: int = 0) -> np.ndarray:
+        """Whether the key of each phrase hash may have been entered, together with this ``origin``."""
         keys = hashes >> np.uint64(32)
-        part, bits = (keys >> np.uint64(self.shift)).view(np.int64), _bits(keys)
+        part, bits = (keys >> np.uint64(self.shift)).view(np.int64), _bits(keys, np.uint64(origin))
         return self.words[self.starts[part] + (keys.view(np.int64) & (np.diff(self.starts) - 1)[part])] & bits == bits
 
 
+class Sifted(NamedTuple):
+    """All ``heavy`` keys, and as ``nominees`` the heaviest, each with the first partition in which it occurs."""
+
+    heavy: KeyFilter
+    nominees: KeyFilter
+
+
 @dataclass(frozen=True)
 class Sieve:
     """Keys are heavy from ``min_count`` on. Their leading ``slice_bits`` name the slice in which they are added up."""
 
     min_count: int
+    max_nominees: int
     slice_bits: int
 
     @classmethod
-    def for_cluster(cls, spark: SparkSession, min_count: int) -> Self:
-        return cls(min_count, min(max(shuffle_tasks(spark).bit_length() + 1, 9), 16))
+    def for_cluster(cls, spark: SparkSession, min_count: int, max_nominees: int) -> Self:
+        return cls(min_count, max_nominees, min(max(shuffle_tasks(spark).bit_length() + 1, 9), 16))
 
-    def tally(self, hashes: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        """One task's counts as rows of ``TALLY_SCHEMA``. A key occurs once in millions, however common it is."""
+    def tally(self, hashes: Iterable[np.ndarray], origin: int) -> Iterator[pa.RecordBatch]:
+        """One partition's counts as rows of ``TALLY_SCHEMA``. A key occurs once in millions, however common it is."""
         held = []
         for some in hashes:
             held.append((some >> np.uint64(32)).astype(np.uint32))
             if sum(map(len, held)) >= _KEYS_AT_ONCE:
-                yield self._pack(held)
+                yield self._pack(held, origin)
                 held = []
         if held:
-            yield self._pack(held)
+            yield self._pack(held, origin)
 
-    def heavy_keys(self, tallies: DataFrame) -> HeavyKeys:
-        """Add up all tasks' tallies. Each slice builds its own share of the filter, and only those are collected."""
+    def sift(self, tallies: DataFrame) -> Sifted:
+        """Add up all tallies. Each slice builds its own share of the filters, and only those are collected."""
         slices = 1 << self.slice_bits
-        most_words = max(FILTER_BYTES // 8 // slices, 1)
+        most_words, most_nominees = max(FILTER_BYTES // 8 // slices, 1), math.ceil(self.max_nominees / slices)
+
+        def entered(keys: np.ndarray, origins: np.ndarray) -> bytes:
+            words = np.zeros(min(1 << (len(keys) // 2).bit_length(), most_words), dtype=np.uint64)
+            np.bitwise_or.at(words, keys & (len(words) - 1), _bits(keys.astype(np.uint64), origins.astype(np.uint64)))
+            return words.tobytes()
 
         def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys, counts = np.empty(0, np.uint32), np.empty(0)
-            for batch in batches:
-                new_keys, new_counts = (b"".join(batch[name].to_pylist()) for name in ("keys", "counts"))
-                keys, place = np.unique(np.append(keys, np.frombuffer(new_keys, np.uint32)), return_inverse=True)
-                counts = np.bincount(place, np.append(counts, np.frombuffer(new_counts, self._count_type())))
-            heavy = keys[counts >= self.min_count].astype(np.uint64)
-            words = np.zeros(min(1 << (len(heavy) // 2).bit_length(), most_words), dtype=np.uint64)
-            np.bitwise_or.at(words, heavy.view(np.int64) & (len(words) - 1), _bits(heavy))
-            yield pa.record_batch({"slice": [key[0]], "words": [words.tobytes()]})
-
-        built = tallies.groupBy("slice").applyInArrow(build, "slice int, words binary")
-        found = {row["slice"]: row["words"] for row in collect_bounded(built, slices, "slices")}
-        runs = [np.frombuffer(found.get(number, bytes(8)), dtype=np.uint64) for number in range(slices)]
-        return HeavyKeys(np.concatenate(runs), offsets_of(list(map(len, runs))), 32 - self.slice_bits)
-
-    def _pack(self, held: list[np.ndarray]) -> pa.RecordBatch:
+            keys, counts, origins = self._add_up(batches)
+            heavy = np.flatnonzero(counts >= self.min_count)
+            heaviest = heavy[np.argsort(-counts[heavy], kind="stable")[:most_nominees]]
+            runs = entered(keys[heavy], np.zeros(1)), entered(keys[heaviest], origins[heaviest])
+            yield pa.record_batch([[key[0]], *([run] for run in runs)], ["slice", *Sifted._fields])
+
+        built = tallies.groupBy("slice").applyInArrow(build, "slice int, heavy binary, nominees binary")
+        found = {row["slice"]: row for row in collect_bounded(built, slices, "slices")}
+
+        def joined(name: str) -> KeyFilter:
+            runs = [np.frombuffer(found[n][name] if n in found else bytes(8), dtype=np.uint64) for n in range(slices)]
+            return KeyFilter(np.concatenate(runs), offsets_of(list(map(len, runs))), 32 - self.slice_bits)
+
+        return Sifted(*map(joined, Sifted._fields))
+
+    def _pack(self, held: list[np.ndarray], origin: int) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(held), return_counts=True)
         counts = np.minimum(counts, self.min_count).astype(self._count_type())
         slices = (keys >> (32 - self.slice_bits)).astype(np.int32)
         runs = [slice(*run) for run in equal_runs(slices)]
         packed = (pa.array([values[run].tobytes() for run in runs], pa.binary()) for values in (keys, counts))
-        return pa.record_batch([slices[[run.start for run in runs]], *packed], ["slice", "keys", "counts"])
+        columns = [slices[[run.start for run in runs]], np.full(len(runs), origin, dtype=np.int32), *packed]
+        return pa.record_batch(columns, ["slice", "origin", "keys", "counts"])
+
+    def _add_up(self, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One slice's distinct keys, each with its count and its first origin."""
+        keys, counts, origins = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int32)
+        for batch in batches:
+            new_keys, new_counts = (b"".join(batch[name].to_pylist()) for name in ("keys", "counts"))
+            new_origins = batch["origin"].to_numpy().repeat(pc.binary_length(batch["keys"]).to_numpy() // 4)
+            order = np.argsort(keys := np.append(keys, np.frombuffer(new_keys, np.uint32)), kind="stable")
+            firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+            counts = np.add.reduceat(np.append(counts, np.frombuffer(new_counts, self._count_type()))[order], firsts)
+            keys, origins = keys[order[firsts]], np.minimum.reduceat(np.append(origins, new_origins)[order], firsts)
+        return keys, counts, origins
 
     def _count_type(self) -> np.dtype:
         return np.min_scalar_type(self.min_count)
 
 
-def _bits(keys: np.ndarray) -> np.ndarray:
-    places, one = mixed(keys), np.uint64(1)
+def _bits(keys: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    places, one = mixed(origins << np.uint64(32) | keys), np.uint64(1)
     return one << (places >> np.uint64(58)) | one << (places >> np.uint64(52) & 63) | one << (places & 63)

@@ -103,8 +103,8 @@ def test_counts_are_exact_whatever_fits_the_trie(spark, odd_rows, monkeypatch, t
 
 
 def test_counts_are_exact_when_the_sieve_holds_nothing_back(spark, odd_rows, monkeypatch):
-    everything = sieve.HeavyKeys(np.full(1, 2**64 - 1, dtype=np.uint64), np.arange(2), 32)
-    monkeypatch.setattr(sieve.Sieve, "heavy_keys", lambda self, tallies: everything)
+    everything = sieve.KeyFilter(np.full(1, 2**64 - 1, dtype=np.uint64), np.arange(2), 32)
+    monkeypatch.setattr(sieve.Sieve, "sift", lambda self, tallies: sieve.Sifted(everything, everything))
     counted = records(counting.frequent_phrases(frame(spark, "lang string, text string", odd_rows), 4, trie_bytes=0))
     assert {(row["lang"], row["phrase"]): row["count"] for row in counted} == count_by_hand(odd_rows, 4)
 
