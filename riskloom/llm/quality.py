@@ -7,12 +7,13 @@ outside the quartiles, so a source without junk loses nothing, unlike under a pe
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import sketches
-from riskloom.llm.frames import group_key, join_side, unused_name, whole_text
+from riskloom.llm.frames import group_key, join_side, store, unused_name, whole_text
 from riskloom.runtime import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -20,6 +21,9 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
+_GROUP = ["lang", "source"]
+_LEVELS = ["signal"], ["lang", "signal"], [*_GROUP, "signal"]
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -53,13 +57,13 @@ SIGNALS = (
 class Policy:
     """Fences lie ``spreads`` interquartile ranges outside the quartiles.
 
-    A source with fewer than ``min_documents`` in a language is judged by the merged sketch of that language, and a
-    language with fewer by that of the corpus.
+    A source's sketch is merged with that of its language, and the language's with that of the corpus, each time as
+    if the wider one were ``parent_weight`` more documents. So a few documents cannot set their own standard.
     """
 
     signals: Sequence[Signal] = SIGNALS
     spreads: float = 4.0
-    min_documents: int = 50
+    parent_weight: float = 50.0
 
 
 def judge_quality(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -113,10 +117,12 @@ def sketch_signals(measured: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def fences(signal_sketches: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """For each ``scope`` with enough documents, ``fences``: a map from signal to its ``low`` and ``high`` bound."""
-    by = ["scope", "signal"]
-    merged = sketches.merge(signal_sketches.withColumn("scope", F.explode(F.array(*_scopes()))), by)
-    quartiles = sketches.quantiles(merged, by, {"lower": 0.25, "upper": 0.75})
+    """For each ``group`` of language and source, ``fences``: a map from signal to its ``low`` and ``high`` bound."""
+    own = store(signal_sketches, F.length(group_key(_GROUP)) + 32)
+    blended = sketches.merge(own, _LEVELS[0])
+    for wider, by in pairwise(_LEVELS):
+        blended = sketches.blend(own, by, blended, wider, policy.parent_weight)
+    quartiles = sketches.quantiles(blended, _LEVELS[-1], {"lower": 0.25, "upper": 0.75})
 
     def bounds(signal: Signal) -> Column:
         reach = policy.spreads * F.greatest(F.col("upper") - F.col("lower"), F.lit(signal.least_spread))
@@ -125,20 +131,14 @@ def fences(signal_sketches: DataFrame, policy: Policy = Policy()) -> DataFrame:
         return F.when(F.col("signal") == signal.name, F.struct(low.alias("low"), high.alias("high")))
 
     entry = F.struct("signal", F.coalesce(*map(bounds, policy.signals)))
-    trusted = quartiles.where((F.col("count") >= policy.min_documents) | (F.col("scope") == _scopes()[-1]))
-    return trusted.groupBy("scope").agg(F.map_from_entries(F.collect_list(entry)).alias("fences"))
+    groups = quartiles.groupBy(group_key(_GROUP).alias("group"))
+    return groups.agg(F.map_from_entries(F.collect_list(entry)).alias("fences"))
 
 
 def _verdicts(documents: DataFrame, policy: Policy) -> DataFrame:
     measured = checkpoint(measure(documents))
-    lookup = join_side(fences(sketch_signals(measured, policy), policy), F.length("scope") + 64 * len(policy.signals))
-    *groups, corpus = _scopes()
-    found = []
-    for level, scope in enumerate(groups):
-        found.append(f"fences{level}")
-        measured = measured.join(lookup.toDF(f"scope{level}", found[-1]), scope == F.col(f"scope{level}"), "left")
-    widest = lookup.where(F.col("scope") == corpus).select("fences").scalar()
-    measured = measured.withColumn("fences", F.coalesce(*found, widest))
+    lookup = join_side(fences(sketch_signals(measured, policy), policy), F.length("group") + 64 * len(policy.signals))
+    measured = measured.join(lookup, group_key(_GROUP) == F.col("group"), "left")
 
     def broken(signal: Signal) -> Column:
         fence = F.col("fences")[signal.name]
@@ -148,15 +148,6 @@ def _verdicts(documents: DataFrame, policy: Policy) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("broken_rules") == ""))
 
 
-def _scopes() -> list[Column]:
-    """The groups that a document belongs to, narrowest first."""
-    return [
-        F.concat(F.lit("source "), group_key(["lang", "source"])),
-        F.concat(F.lit("language "), group_key(["lang"])),
-        F.lit("corpus"),
-    ]
-
-
 def _identity() -> Column:
     """Tells rows apart even where their ids are null or repeated."""
     return F.struct("doc_id", F.xxhash64("text", group_key(["lang", "source"])).alias("content"))

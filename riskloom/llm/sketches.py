@@ -10,8 +10,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.frames import group_key, join_side
+
 RELATIVE_ERROR = 0.005
 SMALLEST = 1e-6
+PARENT_POINTS = 32
 _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 
 
@@ -26,15 +29,37 @@ def merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*by, "bucket").agg(F.sum("count").alias("count"))
 
 
+def blend(
+    sketches: DataFrame, by: Sequence[str], parents: DataFrame, shared: Sequence[str], weight: float
+) -> DataFrame:
+    """Merge into each sketch that of its parent, which has the same ``shared`` columns, scaled to ``weight`` values.
+
+    A small group thus takes after its parent and a large one after itself, by one rule. The parent enters as a fixed
+    number of evenly spread quantiles, so a group gains only that many rows.
+    """
+    shares = ((step + 0.5) / PARENT_POINTS for step in range(PARENT_POINTS))
+    points = F.array(*map(_bucket_at, shares)).alias("points")
+    outlines = _with_shares(parents, shared).groupBy(group_key(shared).alias("parent")).agg(points)
+    groups = sketches.select(*by).distinct().withColumn("parent", group_key(shared))
+    borrowed = groups.join(join_side(outlines, F.length("parent") + 8 * PARENT_POINTS), "parent").select(
+        *by, F.explode("points").alias("bucket"), F.lit(weight / PARENT_POINTS).alias("count")
+    )
+    return merge(sketches.select(*borrowed.columns).union(borrowed), by)
+
+
 def quantiles(sketches: DataFrame, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """``by``, the ``count`` of values and one column per named share. A sketch has a few thousand rows at most."""
+    columns = (_midpoint(_bucket_at(share)).alias(name) for name, share in shares.items())
+    return _with_shares(sketches, by).groupBy(*by).agg(F.sum("count").alias("count"), *columns)
+
+
+def _with_shares(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(*by)
-    reached = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
-    columns = [
-        _midpoint(F.min(F.when(F.col("reached") >= share, F.col("bucket")))).alias(name)
-        for name, share in shares.items()
-    ]
-    return sketches.withColumn("reached", reached).groupBy(*by).agg(F.sum("count").alias("count"), *columns)
+    return sketches.withColumn("reached", F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group))
+
+
+def _bucket_at(share: float) -> Column:
+    return F.min(F.when(F.col("reached") >= share, F.col("bucket")))
 
 
 def _midpoint(bucket: Column) -> Column:

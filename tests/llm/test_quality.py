@@ -1,3 +1,4 @@
+import json
 import random
 import re
 from collections import Counter
@@ -5,8 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from riskloom.llm import sketches
-from riskloom.llm.quality import judge_quality, keep_good_documents
+from riskloom.llm import quality, sketches
+from riskloom.llm.quality import Policy, Signal, judge_quality, keep_good_documents
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_extras, words
 from tests.support import frame, records
 
@@ -69,6 +70,33 @@ def test_the_same_text_is_judged_by_the_habits_of_its_group(spark):
     assert [row.kept for row in judged] == [not rules for rules in probes.values()] + [True] * len(usual)
 
 
+def test_groups_of_every_size_get_their_fences_and_verdicts_by_one_rule(spark):
+    rng = random.Random(5)
+    policy = Policy([Signal("length", "word_chars", "n_words", least_spread=0.0, two_sided=True)], spreads=0.5)
+    groups = {("en", "one"): 1, ("en", "under"): 49, ("en", "over"): 50, ("de", None): 51, (None, "large"): 300}
+    texts = {key: [words(rng, 60, (1, 3 + n)) for _ in range(size)] for n, (key, size) in enumerate(groups.items())}
+    values = {key: [(np.mean(list(map(len, text))), 1.0) for text in own] for key, own in texts.items()}
+
+    def quantiles(weighted, shares):
+        numbers, weights = zip(*weighted)
+        return np.quantile(numbers, shares, weights=weights, method="inverted_cdf")
+
+    def blended(own, parent):
+        return own + [(point, 50 / 32) for point in quantiles(parent, (np.arange(32) + 0.5) / 32)]
+
+    listed = [(" ".join(text), *key, None) for key, own in texts.items() for text in own]
+    rows = frame(spark, DOCUMENTS, [(number, *row) for number, row in enumerate(listed)])
+    fenced = quality.fences(quality.sketch_signals(quality.measure(rows), policy), policy).collect()
+    found = {tuple(map(json.loads(row.group).get, ("lang", "source"))): row.fences["length"] for row in fenced}
+    for key, own in values.items():
+        language = sum((other for (lang, _), other in values.items() if lang == key[0]), [])
+        lower, upper = quantiles(blended(own, blended(language, sum(values.values(), []))), [0.25, 0.75])
+        assert found[key] == pytest.approx((1.5 * lower - upper / 2, 1.5 * upper - lower / 2), abs=0.01 * upper)
+    expected = [found[key].low <= value <= found[key].high for key, own in values.items() for value, _ in own]
+    assert [row.kept for row in judge_quality(rows, policy).orderBy("doc_id").collect()] == expected
+    assert 0.5 < np.mean(expected) < 0.98
+
+
 def test_filtering_tells_rows_with_null_or_equal_ids_apart(spark):
     good = prose(random.Random(4), 80)
     rows = documents(spark, [good, "short", good, good, None, ""], [None, None, 1, 1, 1, 2])
