@@ -52,11 +52,16 @@ def _gnu(name: str, version: str) -> tuple[str, ...]:
     return _GNU_HEADER.format(name, version), *_notices(f"the GNU {name}, version {version}")
 
 
-def _creative_commons(code: str, name: str) -> tuple[str, ...]:
-    return _notices(f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License")
-
+_CREATIVE_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
 
-TEMPLATES = {
+_WORDINGS = {
     "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "Apache-2.0": (_APACHE_HEADER, *_notices("the Apache License, Version 2.0")),
     "BSD-2-Clause": (f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}", *_notices("the BSD 2-Clause License")),
@@ -65,16 +70,19 @@ TEMPLATES = {
         _BSD_NO_ENDORSEMENT,
         *_notices("the BSD 3-Clause License"),
     ),
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    **{
+        f"CC-{code}-4.0": _notices(f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License")
+        for code, name in _CREATIVE_COMMONS_TERMS.items()
+    },
     "GPL-2.0": _gnu("General Public License", "2"),
     "GPL-3.0": _gnu("General Public License", "3"),
     "ISC": (_ISC_GRANT, *_notices("the ISC License")),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
     "LGPL-3.0": _gnu("Lesser General Public License", "3"),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
     "MIT": (f"{_MIT_GRANT} {_MIT_TERMS}", _MIT_GRANT, *_notices("the MIT License")),
     "MPL-2.0": (_MPL_HEADER, *_notices("the Mozilla Public License, Version 2.0")),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
+
+TEMPLATES = {name: (*wordings, f"SPDX-License-Identifier: {name}") for name, wordings in _WORDINGS.items()}

@@ -8,6 +8,7 @@ The scan is one projection and shuffles nothing.
 """
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,8 @@ from riskloom.llm.license_templates import TEMPLATES
 
 MAX_TEMPLATE_CHARS = 8 << 20
 
-_TEMPLATE = "struct<license: string, bigrams: array<string>, span: int, anchors: array<string>>"
+_TEMPLATE = "struct<license: string, bigrams: array<string>, span: int, anchors: array<string>, version: array<string>>"
+_VERSION = re.compile(r"(?:version|\d+) \d+")
 _WORD = r"[\p{L}\p{N}]+"
 _WORD_START = r"(?<![\p{L}\p{N}])"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
@@ -39,14 +41,17 @@ def scan_licenses(
 
     ``templates`` gives the wordings of each licence; they travel with the plan and so are limited to
     ``MAX_TEMPLATE_CHARS``. A passage counts for its closest licence only, if that reaches ``min_dice``, and of windows
-    that overlap only the closest counts, or else the longest. Ties go to the first name in code point order. Texts
-    are scanned whole; null and empty ones get an empty list. Every row stays, repeated or not, and other columns pass
+    that overlap only the closest counts, or else the longest. Ties go to the first name in code point order. A wording
+    with a version number matches only a passage that gives the same. Texts are scanned whole; null and empty ones get
+    an empty list. Every row stays, repeated or not, so an empty table gives an empty result. Other columns pass
     through, except that one named ``output`` is replaced.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     prepared = _prepare(documents.sparkSession, templates)
-    prepared = [template | {"anchors": _anchors(template["bigrams"], min_dice)} for template in prepared]
+    for template in prepared:
+        template["anchors"] = _anchors(template["bigrams"], min_dice)
+        template["version"] = list(filter(_VERSION.fullmatch, template["bigrams"]))
     known = constant_array(prepared, _TEMPLATE)
     anchors = sorted({bigram for template in prepared for bigram in template["anchors"]})
     any_bigram = constant_array(sorted({bigram for template in prepared for bigram in template["bigrams"]}), "string")
@@ -121,25 +126,29 @@ def _longer_word(bigram: str) -> str:
     return max(bigram.split(" "), key=len)
 
 
+def _dice(bigrams: Column, template: Column) -> Column:
+    """The Dice coefficient, or 0 without the template's version, which is all that tells some licences apart."""
+    shared = F.size(F.array_intersect(bigrams, template.bigrams))
+    same_version = F.forall(template.version, lambda bigram: F.array_contains(bigrams, bigram))
+    return F.when(same_version, 2 * shared / (F.size(bigrams) + F.size(template.bigrams))).otherwise(0.0)
+
+
 def _closest(bigrams: Column, templates: Column, min_dice: float) -> Column:
     """A list of the passage's closest template, or an empty one. ``rank`` sorts the best first."""
 
-    def dice(shared: Column, template: Column) -> Column:
-        return 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
-
     def within_size_bounds(template: Column) -> Column:
-        return dice(F.least(F.size(bigrams), F.size(template.bigrams)), template) >= min_dice
+        own, other = F.size(bigrams), F.size(template.bigrams)
+        return 2 * F.least(own, other) / (own + other) >= min_dice
 
     def compare(template: Column) -> Column:
-        score = dice(F.size(F.array_intersect(bigrams, template.bigrams)), template)
-        return F.struct((-score).alias("rank"), template.license.alias("license"))
+        return F.struct((-_dice(bigrams, template)).alias("rank"), template.license.alias("license"))
 
     compared = F.transform(F.filter(templates, within_size_bounds), compare)
     return F.slice(F.sort_array(F.filter(compared, lambda match: -match.rank >= min_dice)), 1, 1)
 
 
 def _windows(ordered: Column, templates: Column, any_bigram: Column, min_dice: float) -> Column:
-    """The windows of a text's bigrams that match a template of their length, best first and then longest first."""
+    """The windows of a text's bigrams that match a template of their length. They sort best first, then longest."""
 
     def candidates(present: Column) -> Column:
         def lacks_few(template: Column) -> Column:
@@ -155,31 +164,54 @@ def _windows(ordered: Column, templates: Column, any_bigram: Column, min_dice: f
             return F.when(F.array_contains(template.anchors, bigram), starts).otherwise(F.array())
 
         def compare(start: Column) -> Column:
-            def dice(bigrams: Column) -> Column:
-                shared = F.size(F.array_intersect(bigrams, template.bigrams))
-                return 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
-
-            score = bind(F.array_distinct(F.slice(ordered, start + 1, template.span)), dice)
+            window = F.array_distinct(F.slice(ordered, start + 1, template.span))
+            score = bind(window, lambda bigrams: _dice(bigrams, template))
             order = (-score).alias("rank"), (-template.span).alias("shortness"), template.license.alias("license")
             return F.struct(*order, start.alias("start"), (start + template.span).alias("stop"))
 
         compared = F.transform(F.array_distinct(F.flatten(F.transform(ordered, starts_around))), compare)
         return F.filter(compared, lambda window: -window.rank >= min_dice)
 
-    return F.sort_array(F.flatten(F.transform(bind(F.array_intersect(ordered, any_bigram), candidates), matches)))
+    return F.flatten(F.transform(bind(F.array_intersect(ordered, any_bigram), candidates), matches))
 
 
 def _apart(windows: Column) -> Column:
-    """``rank`` and ``license`` of the windows that overlap none taken before, as kindred licences share most words."""
+    """``rank`` and ``license`` of the windows that overlap no better one, as kindred licences share most words."""
 
     def take(taken: Column, window: Column) -> Column:
         overlaps = F.exists(taken, lambda other: (other.start < window.stop) & (window.start < other.stop))
         return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(window)))
 
-    chosen = bind(windows, lambda ranked: F.aggregate(ranked, F.slice(ranked, 1, 0), take))
+    def choose(run: Column) -> Column:
+        return F.aggregate(F.sort_array(run), F.slice(run, 1, 0), take)
+
+    chosen = F.flatten(F.transform(_runs(windows), choose))
     return F.transform(chosen, lambda window: F.struct(window.rank.alias("rank"), window.license.alias("license")))
 
 
+def _runs(windows: Column) -> Column:
+    """The windows in groups that are linked by overlaps, so that many notices in one text are settled one by one.
+
+    With starts and stops each sorted, a group ends wherever a stop is not after the start one place further on.
+    """
+
+    def split(ordered: Column) -> Column:
+        def ends_group(stop: Column, place: Column) -> Column:
+            return F.when(F.coalesce(stop <= F.get(ordered, place + 1).start, F.lit(True)), place + 1)
+
+        def groups(ends: Column) -> Column:
+            def group(end: Column, number: Column) -> Column:
+                first = F.coalesce(F.get(ends, number - 1), F.lit(0))
+                return F.transform(F.sequence(first, end - 1), lambda place: ordered[place].window)
+
+            return F.transform(ends, group)
+
+        return bind(F.filter(F.transform(F.sort_array(ordered.window.stop), ends_group), F.isnotnull), groups)
+
+    by_start = F.transform(windows, lambda window: F.struct(window.start.alias("start"), window.alias("window")))
+    return bind(F.sort_array(by_start), split)
+
+
 def _best_of_each(ranked: Column) -> Column:
     def entry(names: Column, name: Column) -> Column:
         return F.struct(name.alias("license"), (-ranked[F.array_position(names, name) - 1].rank).alias("dice"))

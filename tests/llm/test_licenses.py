@@ -20,13 +20,18 @@ def bigrams(text):
     return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
 
 
+def dice_of(passage, known):
+    version = {(first, second) for first, second in known if second.isdigit() and re.fullmatch(r"version|\d+", first)}
+    return 2 * len(passage & known) / (len(passage) + len(known)) if version <= passage else 0
+
+
 def windows_by_trial(text, min_dice):
     pairs, matches, taken = list(pairwise(re.findall(r"[^\W_]+", text.lower()))), [], set()
     for name, wording in ((name, wording) for name, wordings in TEMPLATES.items() for wording in wordings):
         known, span = bigrams(wording), len(re.findall(r"[^\W_]+", wording)) - 1
         for start in range(max(len(pairs) - span, 0) + 1):
             window = set(pairs[start : start + span])
-            if (dice := 2 * len(window & known) / (len(window) + len(known))) >= min_dice:
+            if window & known and (dice := dice_of(window, known)) >= min_dice:
                 matches.append((-dice, -span, name, start, start + span))
     for rank, _, name, start, stop in sorted(matches):
         if taken.isdisjoint(range(start, stop)):
@@ -38,7 +43,7 @@ def scan_by_trial(text, min_dice):
     templates = [(name, bigrams(wording)) for name, wordings in TEMPLATES.items() for wording in wordings]
     best = {}
     for passage in map(bigrams, [text, *text.split("\n\n"), *text.split("\n")]):
-        rank, name = min((-2 * len(passage & known) / (len(passage) + len(known)), name) for name, known in templates)
+        rank, name = min((-dice_of(passage, known), name) for name, known in templates)
         if -rank >= min_dice:
             best[name] = max(-rank, best.get(name, 0))
     for name, dice in windows_by_trial(text, min_dice):
@@ -89,6 +94,24 @@ def test_a_wording_amid_other_words_names_no_kindred_licence(spark):
     assert scan(spark, texts) == [[(name, 1.0)] for name, _ in wordings]
 
 
+def test_kindred_licences_are_told_apart_and_an_unknown_version_is_not_guessed(spark):
+    texts = {
+        TEMPLATES["LGPL-3.0"][0].replace("3", "2.1"): ["LGPL-2.1"],
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License.": ["CC-BY-NC-SA-4.0"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0-only */": ["GPL-2.0"],
+        "SPDX-License-Identifier: Zlib": [],
+        TEMPLATES["GPL-3.0"][0].replace("3", "1"): [],
+        "This work is licensed under a Creative Commons Attribution 2.5 International License": [],
+    }
+    assert [[name for name, _ in found] for found in scan(spark, texts)] == list(texts.values())
+
+
+def test_a_text_of_very_many_notices_is_scanned_to_its_end(spark):
+    [found] = scan(spark, ["All rights reserved.\n" * 30_000 + "so released under the ISC License, and so on"])
+    assert found == [("ISC", 1.0), ("LicenseRef-All-Rights-Reserved", 1.0)]
+
+
 def test_odd_rows(spark):
     assert scan(spark, [None, "", "licensed", "We are not licensed to sell under this name."]) == [[]] * 4
     assert scan(spark, ["x y z"] * 2, templates={"B": ["x y z"], "A": ["X, y, z"], "C": [""]}) == [[("A", 1.0)]] * 2
