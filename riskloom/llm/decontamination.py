@@ -9,6 +9,7 @@ within the budget is missed, wherever in its item the passage lies.
 
 import math
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -29,7 +30,7 @@ _CHUNK_BYTES = 1 << 20
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 9
 _STARTS_AT_ONCE = 1 << 11
-_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
+_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("short", pa.bool_())]))
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,9 @@ class Matching:
     """When a benchmark item counts as present. Lengths are those of the normalised text.
 
     Any passage of an item suffices that has at least ``passage_chars`` characters and differs by at most
-    ``error_rate`` edits per character. A shorter item must be there whole, and one shorter than ``min_chars`` is no
-    evidence of a leak.
+    ``error_rate`` edits per character. A shorter item must be there whole. One shorter than ``min_chars`` could be
+    there by chance: it is searched with a word bound on either side, and flagged. Grams have ``q`` characters, or
+    fewer where a passage's edits could otherwise spoil them all.
     """
 
     error_rate: float = 0.1
@@ -51,18 +53,24 @@ class Matching:
             raise ValueError("need error_rate * q < 1 and q <= min_chars <= passage_chars")
 
     def edit_budget(self, lengths: np.ndarray) -> np.ndarray:
-        """The edits that a passage may have; a very short one gets no more than leave it one whole q-gram."""
-        return np.minimum((lengths * self.error_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
+        """The edits that a passage may have."""
+        return (np.asarray(lengths) * self.error_rate + 1e-9).astype(np.int64)
 
     @property
     def longest(self) -> int:
         """No longer passage need be tried: if one is within its budget, so is one of its halves."""
-        full_budget_from = math.ceil((2 * self.q - 1) / (1 - self.error_rate * self.q))
-        return 2 * max(self.passage_chars, full_budget_from) - 1
+        return 2 * self.passage_chars - 1
 
-    def pieces(self, item: Sequence) -> list:
+    def gram_size(self, length: int) -> int:
+        """The longest grams of which one is sure to survive in every passage of an item of this length."""
+        sizes = np.arange(self.passage_chars, self.longest + 1) if length >= self.passage_chars else np.array([length])
+        return min(self.q, int(np.min(sizes // (self.edit_budget(sizes) + 1))))
+
+    def pieces(self, item: np.ndarray) -> list[np.ndarray]:
         """An item in parts of bounded size, which overlap so far that every passage to be tried lies within one."""
-        starts = range(0, max(len(item) - self.longest, 1), 3 * self.longest) if len(item) >= self.min_chars else []
+        if len(item) < self.min_chars:
+            return [np.pad(item, 1, constant_values=_SPACE)] if len(item) else []
+        starts = range(0, max(len(item) - self.longest, 1), 3 * self.longest)
         return [item[start : start + 4 * self.longest] for start in starts]
 
 
@@ -73,17 +81,18 @@ def find_leaks(
     block_chars: int = 2 << 20,
     output: str = "leaks",
 ) -> DataFrame:
-    """Add the items of ``benchmark`` that each whole ``text`` holds, as a sorted list of ``item_id`` and ``edits``.
+    """Add the items of ``benchmark`` that each whole ``text`` holds: a sorted list of ``(item_id, edits, short)``.
 
     Both sides are lower-cased, and every run of other than letters and digits becomes one space. Null and empty
-    texts match nothing on either side. ``edits`` is the fewest of any passage that is found. Items that share an id,
-    null included, are reported once. Every row stays, repeated or not, and other columns pass through, except that
-    one named ``output`` is replaced. Either table may be empty.
+    texts, and those with nothing else, match nothing on either side. ``edits`` is the fewest of any passage that is
+    found, and ``short`` flags an item that may be there by chance. Items that share an id, null included, are
+    reported once, and as short only if no other was found. Every row stays, repeated or not, and other columns pass
+    through, except that one named ``output`` is replaced. Either table may be empty.
 
     The benchmark is measured and indexed in blocks of about ``block_chars``. With one block the search is a
     projection. Otherwise each block takes a scan of the documents, and what they find is joined back.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") >= matching.min_chars)
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0)
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
     if blocks <= 1:
         return documents.withColumn(output, _search(items, matching))
@@ -94,23 +103,27 @@ def find_leaks(
         leaks = _search(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number), matching)
         return checkpoint(documents.select(F.md5("text").alias(digest), F.inline(leaks)))
 
-    closest = union_all(map(search_block, range(blocks))).groupBy(digest, "item_id").agg(F.min("edits").alias("edits"))
-    lists = closest.groupBy(digest).agg(F.sort_array(F.collect_list(F.struct("item_id", "edits"))).alias(found))
+    best, leak = F.min(F.struct("short", "edits")).alias("best"), F.struct("item_id", "best.edits", "best.short")
+    closest = union_all(map(search_block, range(blocks))).groupBy(digest, "item_id").agg(best)
+    lists = closest.groupBy(digest).agg(F.sort_array(F.collect_list(leak)).alias(found))
     joined = documents.join(join_side(lists, 48 + 32 * F.size(found)), F.md5("text") == F.col(digest), "left")
     return joined.withColumn(output, F.coalesce(found, F.array())).drop(digest, found)
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds nothing, with all their columns unchanged."""
+def decontaminate(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), short_items_count: bool = False
+) -> DataFrame:
+    """The rows in which :func:`find_leaks` finds nothing that counts, with all their columns unchanged."""
     leaks = unused_name(documents, "leaks")
-    return find_leaks(documents, benchmark, matching, output=leaks).where(F.size(leaks) == 0).drop(leaks)
+    counts = F.exists(leaks, lambda leak: ~leak.short | F.lit(short_items_count))
+    return find_leaks(documents, benchmark, matching, output=leaks).where(~counts).drop(leaks)
 
 
 class QGramIndex:
     """The q-grams of a block of benchmark pieces in a hash table. A collision can only add a band to verify."""
 
-    def __init__(self, pieces: Sequence[np.ndarray], matching: Matching):
-        self.matching, self.q, self.short_q = matching, matching.q, (matching.q + 1) // 2
+    def __init__(self, pieces: Sequence[np.ndarray], matching: Matching, q: int):
+        self.matching, self.q, self.short_q = matching, q, (q + 1) // 2
         self.lengths = np.array([len(piece) for piece in pieces], np.int64)
         self.starts = offsets_of(self.lengths)[:-1]
         self.characters = np.concatenate([np.empty(0, np.uint32), *pieces])
@@ -261,19 +274,25 @@ def _search(items: DataFrame, matching: Matching) -> Column:
     table, folding = items.distinct().toArrow(), _folding()
     characters, bounds = _normalise(table["text"].to_pylist(), folding)
     normalised = zip(table["item_id"].to_pylist(), np.split(characters, bounds[1:]))
-    pieces = [(item_id, piece) for item_id, item in normalised for piece in matching.pieces(item[:-1])]
+    pieces = [(piece, item_id, len(item) - 1) for item_id, item in normalised for piece in matching.pieces(item[:-1])]
+    kinds, gram_size = defaultdict(list), cache(matching.gram_size)
     # A batch of bands is padded to its longest piece, so pieces of like length are kept together.
-    pieces.sort(key=lambda entry: len(entry[1]))
-    item_ids, index = [item_id for item_id, _ in pieces], QGramIndex([piece for _, piece in pieces], matching)
-
-    @F.arrow_udf("array<struct<item_id: bigint, edits: int>>")
+    for piece, item_id, length in sorted(pieces, key=lambda entry: len(entry[0])):
+        kinds[length < matching.min_chars, gram_size(len(piece))].append((item_id, piece))
+    indexes = [
+        (short, [item_id for item_id, _ in own], QGramIndex([piece for _, piece in own], matching, q))
+        for (short, q), own in kinds.items()
+    ]
+
+    @F.arrow_udf("array<struct<item_id: bigint, edits: int, short: boolean>>")
     def benchmark_leaks(texts: pa.Array) -> pa.Array:
         leaks = []
         for chunk in text_chunks(texts, _CHUNK_BYTES):
-            fewest = [{} for _ in range(len(chunk))]
-            for text, piece, edits in index.search(*_normalise(chunk.to_pylist(), folding)):
-                fewest[text][item_ids[piece]] = min(edits, fewest[text].get(item_ids[piece], edits))
-            leaks += [list(found.items()) for found in fewest]
+            plain, best = _normalise(chunk.to_pylist(), folding), [{} for _ in range(len(chunk))]
+            for short, item_ids, index in indexes:
+                for text, piece, edits in index.search(*(_with_leading_spaces(*plain) if short else plain)):
+                    best[text][item_ids[piece]] = min((short, edits), best[text].get(item_ids[piece], (short, edits)))
+            leaks += [[(item_id, edits, short) for item_id, (short, edits) in found.items()] for found in best]
         return pa.array(leaks, _LEAKS)
 
     return F.sort_array(benchmark_leaks(whole_text()))
@@ -297,6 +316,11 @@ def _normalise(texts: Sequence[str], folding: np.ndarray) -> tuple[np.ndarray, n
     return folded[kept], offsets_of(sizes)
 
 
+def _with_leading_spaces(characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Normalised texts with a bound before their first word too."""
+    return np.insert(characters, bounds[:-1], _SPACE), bounds + np.arange(len(bounds))
+
+
 def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
     hashes = np.zeros(max(len(characters) - q + 1, 0), np.uint32)
     for shift in range(q):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import constant_array
 from riskloom.llm import bpe, decontamination, licenses, quality, secret_scan, sharding, url_filter, wordpiece
 from riskloom.llm.clustering import VectorSpace, assign_clusters, fit_centroids
-from riskloom.llm.frames import join_side, whole_text
+from riskloom.llm.frames import join_side, unused_name, whole_text
 from riskloom.llm.jaccard.join import similarity_groups
 from riskloom.llm.jaccard.metric import Similarity
 from riskloom.llm.phrases.collocations import mine_collocations
@@ -90,11 +90,15 @@ def hilbert_shards(spark: SparkSession, data_dir: str, shards: int = 24, output_
     They go to ``shards`` in ``output_dir``, which must not hold one yet, and the result is read back from those files.
     ``size`` is the bytes of the text and its id, and ``text_crc32`` lets a reader verify a shard. ``law`` says that
     rows are what is balanced. Such cuts all move when a shard is added, so there is no ``grown_shard``.
+
+    A null text counts as empty, long ones are written whole, and an empty table gives no rows. If the documents have
+    a ``size`` of their own, the files keep it and hold this one as ``size_``.
     """
     content, folder = whole_text().cast("binary"), Output(spark, output_dir).path("shards")
     size = F.length(content).cast("long") + 8
-    documents = read_table(spark, data_dir, "documents").withColumn("size", size)
-    sharding.write_shards(documents, folder, ["lang", "source", "size"], shards)
+    documents = read_table(spark, data_dir, "documents")
+    size_column = unused_name(documents, "size")
+    sharding.write_shards(documents.withColumn(size_column, size), folder, ["lang", "source", size_column], shards)
     described = sharding.read_shards(spark, folder, documents.schema).withColumns(
         {"size": size, "text_crc32": F.crc32(content), "law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}
     )
@@ -107,10 +111,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the documents that hold a benchmark item, with those items and the edits of the closest; no others."""
+    """List the documents that hold a benchmark item, with those items and the edits of the closest; no others.
+
+    ``short_item_ids`` repeats the items that are so short that they may be there by chance.
+    """
     searched = decontamination.find_leaks(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     leaking = checkpoint(searched.select("doc_id", "leaks")).where(F.size("leaks") > 0)
-    return leaking.select("doc_id", F.col("leaks.item_id").alias("item_ids"), F.array_min("leaks.edits").alias("edits"))
+    return leaking.select(
+        "doc_id",
+        F.col("leaks.item_id").alias("item_ids"),
+        F.array_min("leaks.edits").alias("edits"),
+        F.filter("leaks", lambda leak: leak.short).item_id.alias("short_item_ids"),
+    )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 from riskloom.functions.columns import named
 from riskloom.llm.batches import offsets_of
 from riskloom.operators.ordering import rank_within
-from riskloom.runtime import checkpoint, concurrently, shuffle_tasks
+from riskloom.runtime import checkpoint, collect_bounded, concurrently, shuffle_tasks
 
 _KEY = ["curve_index", "content"]
 _MIN_RUN_BYTES = 1 << 20
 _MAX_RUN_BYTES = 64 << 20
+# The starts of the runs go to every task, so beyond this many the runs grow instead.
+_MAX_RUNS = 200_000
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -99,11 +101,13 @@ def _along_the_curve(placed: DataFrame) -> DataFrame:
     keys = checkpoint(sized.groupBy(*_KEY).agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")))
     fair_share = F.col("group_size") / shuffle_tasks(placed.sparkSession)
     run_bytes = F.least(F.greatest(fair_share, F.lit(_MIN_RUN_BYTES)), F.lit(_MAX_RUN_BYTES))
+    run_bytes = F.greatest(run_bytes, F.col("group_size") / _MAX_RUNS)
     ranked = rank_within(keys, [], [F.col(name) for name in _KEY], weight=F.col("bytes"))
     by_run = ranked.groupBy(F.floor((F.col("position") - F.col("bytes")) / run_bytes))
-    runs = sorted(by_run.agg(F.min(F.struct(*_KEY)).alias("lowest"), F.sum("n").alias("n")).collect())
-    cuts = np.array([tuple(run.lowest) for run in runs[1:]], [(name, np.int64) for name in _KEY])
-    offsets = offsets_of([run.n for run in runs])
+    starts = by_run.agg(F.min(F.struct(*_KEY)).alias("lowest"), F.sum("n").alias("n")).select("lowest.*", "n")
+    runs = sorted(tuple(run.values()) for run in collect_bounded(starts, _MAX_RUNS + 1, "runs of the curve"))
+    cuts = np.array([run[:-1] for run in runs[1:]], [(name, np.int64) for name in _KEY])
+    offsets = offsets_of([run[-1] for run in runs])
 
     @F.arrow_udf("run int, rows_before bigint")
     def locate(*key: pa.Array) -> pa.Array:
