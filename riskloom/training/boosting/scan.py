@@ -93,7 +93,7 @@ def auc_of(tally: Tally) -> float | None:
 def _meeting(columns: np.ndarray, feature_of_bin: np.ndarray, conditions: np.ndarray) -> np.ndarray:
     """Per row of ``conditions``, a bitmap of the cases that meet them all. Each distinct one is tried only once."""
     distinct, place = np.unique(conditions, return_inverse=True)
-    last_bin, wants_low = distinct[:, None] >> 1, distinct[:, None] & 1 == 0
+    last_bin, wants_low = (distinct[:, None] >> 1).astype(columns.dtype), distinct[:, None] & 1 == 0
     above = np.packbits(columns[feature_of_bin[last_bin[:, 0]]] > last_bin, axis=1)
     return np.bitwise_and.reduce(np.where(wants_low, ~above, above)[place.reshape(conditions.shape)], axis=1)
 

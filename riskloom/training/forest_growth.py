@@ -108,21 +108,20 @@ def _count_level(
         return
     block = Block(*map(np.concatenate, zip(*blocks)))
     (cases, width), values = block.x.shape, block.x.ravel()
+    splits = [(last_bin, feature_of_bin[last_bin], onward.astype(np.intp)) for last_bin, onward in steps]
 
     def tallies(trees: slice) -> Units:
-        draws = recipe.salts[trees, None] | np.uint64(1)
         sampled = block.trains(recipe.held_out[trees, None])
-        if recipe.bootstrap:
-            sampled &= (draws := draws * block.draw) >= _COPY_BOUNDS[0]
-        member = np.flatnonzero(sampled)
-        node = member // cases + trees.start
-        for last_bin, onward in steps:
-            cut = last_bin[node]
-            node = onward[2 * node + (values[member % cases * width + feature_of_bin[cut]] > cut)]
-            member, node = member[node >= 0], node[node >= 0]
+        draws = (recipe.salts[trees, None] | np.uint64(1)) * block.draw
+        member = np.flatnonzero(sampled & (draws >= _COPY_BOUNDS[0]) if recipe.bootstrap else sampled)
+        node, row = np.divmod(member + trees.start * cases, cases)
+        for last_bin, feature, onward in splits:
+            node = onward.take(2 * node + (values.take(row * width + feature.take(node)) > last_bin.take(node)))
+            going = np.flatnonzero(node >= 0)
+            member, node, row = member.take(going), node.take(going), row.take(going)
         order = np.argsort(node)
-        member, node, row = member[order], node[order], member[order] % cases
-        copies = _COPY_BOUNDS.searchsorted(draws.ravel()[member], "right") if recipe.bootstrap else np.ones_like(row)
+        member, node, row = member.take(order), node.take(order), row.take(order)
+        copies = _COPY_BOUNDS.searchsorted(draws.take(member), "right") if recipe.bootstrap else np.ones_like(row)
 
         def bins_of(some: slice) -> np.ndarray:
             if recipe.features_per_split == width:

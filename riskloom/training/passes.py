@@ -24,6 +24,7 @@ FAN_IN = 16
 COLLECTED_BYTES = 16 << 20
 
 _BYTES_PER_TASK = 32 << 20
+_OBJECTS_WORTH_FREEZING = 20_000
 
 
 class PickledOnce:
@@ -110,6 +111,9 @@ def _dealer(units: int, fan_in: int) -> Callable[[tuple[int, int]], int]:
 
 
 def _spare_imports_from_collection() -> None:
-    """A Python worker collects garbage after every task, and tracing all imported modules outlasts a short pass."""
-    if not gc.get_freeze_count():
+    """A Python worker collects garbage after every task, and tracing all imported modules outlasts a short pass.
+
+    Even counting the frozen objects would, so it is the others that are counted.
+    """
+    if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
         gc.freeze()
