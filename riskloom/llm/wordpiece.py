@@ -101,7 +101,7 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str], output: str =
 
     Words end at white space and punctuation, and may be of any length. One that the vocabulary cannot spell is one
     unknown token. Null and empty texts count zero. Every row stays, repeated or not, and other columns pass through,
-    except that one named ``output`` is replaced. Nothing is shuffled.
+    except that one named ``output`` is replaced. Nothing is shuffled, and an empty table gives an empty result.
     """
     vocabulary = list(vocabulary)
     if sum(map(len, vocabulary)) > MAX_VOCABULARY_CHARS:

@@ -3,9 +3,12 @@
 import zlib
 from collections import Counter
 
+import pytest
+
 from riskloom.cli import build_parser, jobs_in
 from riskloom.llm import jobs, jobs_sql
-from tests.support import assert_same_rows, records, run_sql, stored
+from riskloom.runtime import concurrently
+from tests.support import assert_same_rows, records, run_sql, stored, write_like
 
 
 def test_near_duplicate_groups_equal_their_statement(spark, medium_dir):
@@ -43,6 +46,24 @@ def test_shard_files_hold_the_whole_documents_where_the_result_says(spark, small
     assert_same_rows(records(spark.read.parquet(str(tmp_path / "shards")).select(*expected[0])), expected)
 
 
+@pytest.mark.parametrize("copies", [0, 2], ids=["empty", "odd"])
+def test_every_job_on_tables_takes_nulls_long_texts_and_repeats(spark, small_dir, tmp_path, copies):
+    texts = [None, "", "A very long text. " * 20_000] * copies
+    tables = {
+        "documents": [{"doc_id": number, "text": text} for number, text in enumerate(texts)],
+        "pages": [{"page_id": number, "url": text} for number, text in enumerate(texts)],
+        "benchmark": [{"text": None}, {"text": "long text"}] * copies,
+        "labels": [{"doc_id": 2, "toxic": 1}, {"doc_id": 1}] * copies,
+        "embeddings": [{"vec_id": 1, "embedding": [0.5] * 64}, {"vec_id": 2}] * copies,
+    }
+    for name, rows in tables.items():
+        write_like(small_dir, tmp_path, name, rows)
+    expected = {job: len(texts) for job in jobs_in(jobs).values() if job is not jobs.normalise_web_archives}
+    expected |= {jobs.benchmark_leaks: copies, jobs.embedding_clusters: copies, jobs.collocations: copies // 2}
+    counts = concurrently(spark, lambda job: len(records(job(spark, str(tmp_path)))), expected, threads=4)
+    assert dict(zip(expected, counts)) == expected
+
+
 def test_every_job_is_a_command():
     options = build_parser(jobs_in(jobs)).parse_args(["hilbert_shards", "/data", "--shards", "5"])
     assert (options.job, options.shards, len(jobs_in(jobs))) == (jobs.hilbert_shards, 5, 13)
