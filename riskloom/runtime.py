@@ -1,5 +1,6 @@
 """Guard rails for running on a cluster: reliable checkpoints, and size checks before collecting or broadcasting."""
 
+import pickle
 import tempfile
 import threading
 import uuid
@@ -10,7 +11,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +23,19 @@ BROADCAST_BYTES = 32 << 20
 _folder_lock = threading.Lock()
 
 
+class PickledOnce:
+    """A function or other value, pickled now together with its code. Executors unpickle this as the value itself."""
+
+    def __init__(self, value: Any):
+        self._value, self._pickled = value, cloudpickle.dumps(value)
+
+    def __call__(self, *arguments: Any) -> Any:
+        return self._value(*arguments)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
@@ -77,6 +91,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
 
 
+def broadcast_object(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object of bounded size with its class. Spark alone would expect this package on the executors."""
+    return spark.sparkContext.broadcast(PickledOnce(value))
+
+
 def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few records, such as a fit's parameters, built without starting a Python task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -11,13 +11,14 @@ import numpy as np
 from pyspark import RDD, inheritable_thread_target
 
 from riskloom.models.predictors import Ensemble, Tree
+from riskloom.runtime import PickledOnce
 from riskloom.training.binning import Bins, binned_blocks
 from riskloom.training.blocks import SideState
 from riskloom.training.boosting import scan
 from riskloom.training.boosting.growth import GRADIENT_GRID, MARGIN_GRID, GrowingTree, on_grid
 from riskloom.training.dataset import Fit, Fitted, TrainingSet
 from riskloom.training.histograms import BYTES_PER_CELL, Tally, merge_tallies, nodes_per_slice, slice_sizes
-from riskloom.training.passes import PickledOnce, merge_partitions
+from riskloom.training.passes import merge_partitions
 
 # A lost executor's margins are made again from their last checkpoint, so this bounds that work.
 ROUNDS_PER_CHECKPOINT = 8

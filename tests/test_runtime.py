@@ -1,8 +1,11 @@
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
 
 from riskloom import cli, runtime
+from riskloom.functions.decisions import Costs
 from riskloom.session import SQL_DEFAULTS, with_sql_defaults
 from tests.support import physical_plan, stored
 
@@ -61,3 +64,9 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit):
             parser.parse_args([name, "--help"])
         assert "data_dir" in capsys.readouterr().out
+
+
+def test_a_broadcast_object_loads_where_the_package_is_not_installed(spark, tmp_path):
+    shared = runtime.broadcast_object(spark, Costs(fn=3, fp=2))
+    reader = f"import pickle; print(pickle.load(open({shared._path!r}, 'rb')).fn)"
+    assert subprocess.check_output([sys.executable, "-I", "-c", reader], cwd=tmp_path, text=True) == "3\n"
