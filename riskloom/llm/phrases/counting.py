@@ -28,7 +28,7 @@ from riskloom.llm.frames import store, whole_text
 from riskloom.llm.phrases.sieve import TALLY_SCHEMA, Sieve
 from riskloom.llm.phrases.trie import BYTES_PER_CELL, DEAD, ROOT, Trie, TrieTooLarge
 from riskloom.llm.word_arrays import Words, mixed, separators
-from riskloom.runtime import checkpoint, collect_bounded, spread
+from riskloom.runtime import broadcast_object, checkpoint, collect_bounded, spread
 from riskloom.training.histograms import narrowed
 
 UNKNOWN_LANGUAGE = "und"
@@ -67,11 +67,11 @@ def frequent_phrases(
     sieve = Sieve.for_cluster(spark, min_count, trie_bytes // _BYTES_PER_NOMINEE)
     for _ in range(max_words):
         tallies = texts.mapInArrow(partial(_tally_next_length, sieve, tuple(filters)), TALLY_SCHEMA)
-        filters.append(spark.sparkContext.broadcast(sieve.sift(tallies)))
+        filters.append(broadcast_object(spark, sieve.sift(tallies)))
     named = texts.mapInArrow(partial(_nominate, filters), "key binary").withColumn("origin", F.spark_partition_id())
     nominees = named.groupBy("key").agg(F.min("origin").alias("origin"))
     candidates = store(nominees.withColumn("id", F.monotonically_increasing_id()), F.length("key"))
-    trie = spark.sparkContext.broadcast(_trie_of(candidates, trie_bytes))
+    trie = broadcast_object(spark, _trie_of(candidates, trie_bytes))
 
     counted = checkpoint(texts.mapInArrow(partial(_count, trie, filters), from_arrow_schema(_COUNTS)))
     others = counted.where(F.col("shard").isNull()).groupBy("key").agg(F.sum("count").alias("count"))
