@@ -9,6 +9,7 @@ import pyarrow as pa
 from riskloom.llm.batches import offsets_of, ranges
 
 _SPACE, _BREAK = b" \n"
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
@@ -59,7 +60,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
         starts, lengths = self.offsets[:-1], self.lengths()
-        totals = self.bytes_at(starts, lengths) + lengths.view(np.uint64)
+        totals = self.bytes_at(starts, lengths) + lengths.view(np.uint64) * _GOLDEN_RATIO
         long = np.flatnonzero(lengths > 8)
         blocks = (lengths[long] - 1) // 8
         word, skipped = long.repeat(blocks), 8 * ranges(np.ones_like(blocks), blocks)
@@ -83,6 +84,6 @@ class Words:
 def mixed(numbers: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit numbers under which every bit depends on all: multiply and fold, twice."""
     for _ in range(2):
-        numbers = numbers * np.uint64(0x9E3779B97F4A7C15)
+        numbers = numbers * _GOLDEN_RATIO
         numbers ^= numbers >> np.uint64(32)
     return numbers

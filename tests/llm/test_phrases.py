@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from riskloom.llm import jobs, jobs_sql
@@ -57,6 +57,7 @@ def odd_rows() -> list[tuple]:
 
 
 @given(st.lists(st.text("aB é\t\n.\0", max_size=30), max_size=5))
+@example(["B", "a\0"])
 def test_words_are_split_spelt_and_hashed_like_their_bytes(texts):
     words = Words.of(pa.array(texts, pa.string()), separators(b"\t", b"."))
     pieces = [[piece.split() for piece in re.split(rb"[.\n]", text.encode().lower())] for text in texts]
