@@ -9,6 +9,7 @@ Shingles are compared by 64-bit hashes. Apart from that nothing is estimated, an
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from riskloom.llm.jaccard.metric import Similarity
 from riskloom.llm.jaccard.regions import first_regions, join_regions
 from riskloom.llm.jaccard.screen import profile_documents
 from riskloom.llm.jaccard.sets import shingle_sets
+from riskloom.llm.lookups import Lookup
 
 TASK_CAPACITY = 1024
 
@@ -58,14 +60,14 @@ def drop_near_duplicates(
     is_first = F.col("identity") == F.struct("first.doc_id", "first.text_hash")
     key, tied = unused_name(documents, "identity"), unused_name(documents, "tied")
     doubtful = rows.where(~is_first | (F.col("count") > 1)).select("identity", is_first).toDF(key, tied)
-    affected = Stored.of(doubtful, 48, ties=F.count_if(tied))
+    affected = Lookup(Stored.of(doubtful, 48, ties=F.count_if(tied)), key)
 
-    untouched = documents.join(affected.join_side, _identity() == F.col(key), "left_anti")
-    if not affected.measures["ties"]:
+    untouched = affected.join(documents, _identity(), "left_anti")
+    if not affected.table.measures["ties"]:
         return untouched
     row = F.struct(*map(named, documents.columns))
-    ties = documents.join(affected.join_side.where(tied), _identity() == F.col(key))
-    picked = ties.groupBy(key).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
+    ties = affected.join(documents, _identity()).where(tied)
+    picked = ties.groupBy(_identity().alias(key)).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
     return untouched.union(picked.select("row.*"))
 
 
@@ -103,8 +105,8 @@ def _shingle(documents: DataFrame, classes: Stored, similarity: Similarity) -> D
             if sets := [shingle_sets(texts, similarity.width).to_arrow() for texts in chunks]:
                 yield batch.drop_columns("text").append_column("shingles", pa.concat_arrays(sets))
 
-    wanted = classes.join_side.select(F.struct("first.doc_id", "first.text_hash").alias("identity"), "node", "copies")
-    firsts = documents.select(_identity().alias("identity"), "text").join(wanted, "identity")
+    wanted = classes.rows.select(F.struct("first.doc_id", "first.text_hash").alias("identity"), "node", "copies")
+    firsts = Lookup(replace(classes, rows=wanted), "identity").join(documents.select("doc_id", "text"), _identity())
     schema, row_bytes = "node bigint, copies bigint, shingles array<bigint>", 8 * F.size("shingles")
     nodes = Stored.of(firsts.select("node", "copies", "text").mapInArrow(shingle_batches, schema), row_bytes)
     # Only a first row that is repeated, id and all, gives its node twice. Without any, the sets need no shuffle.

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import sketches
-from riskloom.llm.frames import group_key, join_side, store, unused_name, whole_text
+from riskloom.llm.frames import Stored, group_key, join_side, store, unused_name, whole_text
+from riskloom.llm.lookups import Lookup
 from riskloom.runtime import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -81,7 +82,7 @@ def keep_good_documents(documents: DataFrame, policy: Policy = Policy()) -> Data
     """The rows that :func:`judge_quality` keeps, with all their columns unchanged."""
     key = unused_name(documents, "rejected")
     rejected = _verdicts(documents, policy).where(~F.col("kept")).select(F.col("identity").alias(key)).distinct()
-    return documents.join(join_side(rejected, 40), _identity() == F.col(key), "left_anti")
+    return Lookup(Stored.of(rejected, 40), key).join(documents, _identity(), "left_anti")
 
 
 def measure(documents: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import Stored, bind, join_side, unused_name, whole_text
+from riskloom.llm.frames import Stored, bind, unused_name, whole_text
+from riskloom.llm.lookups import Lookup
 from riskloom.sources import files
 
 _LEDGER_SCHEMA = (
@@ -95,8 +96,9 @@ class SecretLedger:
         if not due.count:
             return
         texts = versions.select(_blob().alias("blob"), whole_text().alias("text"))
-        if due.fits_broadcast:
-            texts = texts.join(due.join_side.select("blob"), "blob", "left_semi")
+        # Without a ledger every text is due, and looking them up would spare none.
+        if files.exists(self.spark, self.folder):
+            texts = Lookup(due, "blob").candidates(texts)
         # Copies are dropped on the map side, so a blob held by any number of paths is shuffled once per task.
         distinct = texts.dropDuplicates(["blob"])
         self._scan(distinct.join(due.rows.hint("merge"), "blob")).write.parquet(self.folder, "append")
@@ -111,9 +113,8 @@ class SecretLedger:
         """
         self.update(versions)
         blob, found = unused_name(versions, f"{output}_blob"), unused_name(versions, f"{output}_found")
-        lookup = join_side(self._findings().toDF(blob, found), 48 + 64 * F.size(found))
-        joined = versions.join(lookup, _blob() == F.col(blob), "left")
-        return joined.withColumn(output, F.coalesce(found, F.array())).drop(blob, found)
+        findings = Lookup(Stored.of(self._findings().toDF(blob, found), 48 + 64 * F.size(found)), blob)
+        return findings.join(versions, _blob(), "left").withColumn(output, F.coalesce(found, F.array())).drop(found)
 
     def redact(self, versions: DataFrame, mask: str = "[REDACTED]", length_column: str | None = None) -> DataFrame:
         """The same rows and columns, with every run of touching or overlapping secrets replaced by one ``mask``.
