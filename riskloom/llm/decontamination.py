@@ -10,9 +10,10 @@ within the budget is missed, wherever in its item the passage lies.
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import offsets_of, ranges, slices_within, text_chunks
-from riskloom.llm.frames import join_side, unused_name, whole_text
-from riskloom.runtime import checkpoint, union_all
+from riskloom.llm.batches import Memo, offsets_of, ranges, slices_within, text_chunks
+from riskloom.llm.frames import Stored, unused_name, whole_text
+from riskloom.llm.lookups import Lookup
+from riskloom.runtime import BROADCAST_BYTES, checkpoint, union_all
 
 _SPACE = ord(" ")
 _CHUNK_BYTES = 1 << 20
+_STRETCH_BYTES = 16 << 20
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 9
 _STARTS_AT_ONCE = 1 << 11
@@ -80,6 +83,7 @@ def find_leaks(
     matching: Matching = Matching(),
     block_chars: int = 2 << 20,
     output: str = "leaks",
+    scan_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add the items of ``benchmark`` that each whole ``text`` holds: a sorted list of ``(item_id, edits, short)``.
 
@@ -89,25 +93,25 @@ def find_leaks(
     reported once, and as short only if no other was found. Every row stays, repeated or not, and other columns pass
     through, except that one named ``output`` is replaced. Either table may be empty.
 
-    The benchmark is measured and indexed in blocks of about ``block_chars``. With one block the search is a
-    projection. Otherwise each block takes a scan of the documents, and what they find is joined back.
+    The benchmark is cut into compressed blocks of about ``block_chars``. A task normalises its texts once and indexes
+    one block at a time against them, so the search is a projection in a single scan. Only if the blocks measure more
+    than ``scan_bytes`` does each such share take a scan of its own, and what those find is joined back.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0)
-    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
-    if blocks <= 1:
-        return documents.withColumn(output, _search(items, matching))
+    shares = _shares(_packed_blocks(benchmark, block_chars), scan_bytes)
+    first, second = next(shares), next(shares, None)
+    if second is None:
+        return documents.withColumn(output, _search(first, matching))
 
     digest, found = unused_name(documents, f"{output}_digest"), unused_name(documents, f"{output}_found")
 
-    def search_block(number: int) -> DataFrame:
-        leaks = _search(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number), matching)
-        return checkpoint(documents.select(F.md5("text").alias(digest), F.inline(leaks)))
+    def scan(blocks: Sequence[bytes]) -> DataFrame:
+        return checkpoint(documents.select(F.md5("text").alias(digest), F.inline(_search(blocks, matching))))
 
     best, leak = F.min(F.struct("short", "edits")).alias("best"), F.struct("item_id", "best.edits", "best.short")
-    closest = union_all(map(search_block, range(blocks))).groupBy(digest, "item_id").agg(best)
+    closest = union_all(map(scan, chain([first, second], shares))).groupBy(digest, "item_id").agg(best)
     lists = closest.groupBy(digest).agg(F.sort_array(F.collect_list(leak)).alias(found))
-    joined = documents.join(join_side(lists, 48 + 32 * F.size(found)), F.md5("text") == F.col(digest), "left")
-    return joined.withColumn(output, F.coalesce(found, F.array())).drop(digest, found)
+    joined = Lookup(Stored.of(lists, 48 + 32 * F.size(found)), digest).join(documents, F.md5("text"), "left")
+    return joined.withColumn(output, F.coalesce(found, F.array())).drop(found)
 
 
 def decontaminate(
@@ -269,9 +273,32 @@ def _batches(count: int, size: int) -> Iterator[slice]:
     return (slice(first, first + size) for first in range(0, count, size))
 
 
-def _search(items: DataFrame, matching: Matching) -> Column:
-    """The leaks of ``text`` among one block of items."""
-    table, folding = items.distinct().toArrow(), _folding()
+def _packed_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[bytes]:
+    """The distinct items, dealt by hash into blocks, each fetched when it is asked for as a compressed Arrow stream."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0)
+    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
+    for number in range(blocks):
+        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).distinct().toArrow()
+        packed = pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(table.combine_chunks())
+        yield packed.getvalue().to_pybytes()
+
+
+def _shares(blocks: Iterable[bytes], most_bytes: int) -> Iterator[list[bytes]]:
+    """Runs of blocks within ``most_bytes``. A larger block is a run by itself, and no blocks give one empty run."""
+    share = []
+    for block in blocks:
+        if share and sum(map(len, share)) + len(block) > most_bytes:
+            yield share
+            share = []
+        share.append(block)
+    yield share
+
+
+def _indexes(block: bytes, matching: Matching, folding: np.ndarray) -> list[tuple[bool, list, QGramIndex]]:
+    """For each kind of piece in a block: whether its items are short, the item of each piece, and their index."""
+    table = pa.ipc.open_stream(block).read_all()
     characters, bounds = _normalise(table["text"].to_pylist(), folding)
     normalised = zip(table["item_id"].to_pylist(), np.split(characters, bounds[1:]))
     pieces = [(piece, item_id, len(item) - 1) for item_id, item in normalised for piece in matching.pieces(item[:-1])]
@@ -279,21 +306,36 @@ def _search(items: DataFrame, matching: Matching) -> Column:
     # A batch of bands is padded to its longest piece, so pieces of like length are kept together.
     for piece, item_id, length in sorted(pieces, key=lambda entry: len(entry[0])):
         kinds[length < matching.min_chars, gram_size(len(piece))].append((item_id, piece))
-    indexes = [
+    return [
         (short, [item_id for item_id, _ in own], QGramIndex([piece for _, piece in own], matching, q))
         for (short, q), own in kinds.items()
     ]
 
-    @F.arrow_udf("array<struct<item_id: bigint, edits: int, short: boolean>>")
-    def benchmark_leaks(texts: pa.Array) -> pa.Array:
-        leaks = []
-        for chunk in text_chunks(texts, _CHUNK_BYTES):
-            plain, best = _normalise(chunk.to_pylist(), folding), [{} for _ in range(len(chunk))]
-            for short, item_ids, index in indexes:
+
+def _search(blocks: Sequence[bytes], matching: Matching) -> Column:
+    """The leaks of ``text`` among some blocks of items, of which a task has only one indexed at any time."""
+    folding = _folding()
+    # Several blocks are indexed anew for every stretch of texts, which a long stretch makes up for.
+    stretch_bytes = _STRETCH_BYTES if len(blocks) > 1 else _CHUNK_BYTES
+
+    def leaks_in(stretch: pa.Array, indexed: Memo) -> list[list[tuple]]:
+        chunks = [
+            (_normalise(chunk.to_pylist(), folding), [{} for _ in range(len(chunk))])
+            for chunk in text_chunks(stretch, _CHUNK_BYTES)
+        ]
+        for block in blocks:
+            for (short, item_ids, index), (plain, best) in product(indexed[block], chunks):
                 for text, piece, edits in index.search(*(_with_leading_spaces(*plain) if short else plain)):
                     best[text][item_ids[piece]] = min((short, edits), best[text].get(item_ids[piece], (short, edits)))
-            leaks += [[(item_id, edits, short) for item_id, (short, edits) in found.items()] for found in best]
-        return pa.array(leaks, _LEAKS)
+        closest = (found for _, best in chunks for found in best)
+        return [[(item_id, edits, short) for item_id, (short, edits) in found.items()] for found in closest]
+
+    @F.arrow_udf("array<struct<item_id: bigint, edits: int, short: boolean>>")
+    def benchmark_leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        indexed = Memo(lambda block: _indexes(block, matching, folding), capacity=1)
+        for texts in batches:
+            stretches = text_chunks(texts, stretch_bytes)
+            yield pa.array([leaks for stretch in stretches for leaks in leaks_in(stretch, indexed)], _LEAKS)
 
     return F.sort_array(benchmark_leaks(whole_text()))
 
