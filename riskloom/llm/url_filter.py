@@ -147,7 +147,8 @@ def fit_url_model(examples: DataFrame, order: int = 5) -> UrlModel:
     """Train on all rows of ``url`` and ``rejected``: four fifths give the counts and the rest the calibration.
 
     Contexts are up to ``order - 1`` characters long, and every gram is kept. Rows without a label are ignored.
-    Without examples of both kinds nothing tells them apart, and every score is zero.
+    A null URL is the empty one, long ones are read whole, and repeated rows each count, in the same fifth. Without
+    examples of both kinds, as in an empty table, nothing tells them apart, and every score is zero.
     """
     labelled = checkpoint(examples.where(F.col("rejected").isNotNull()).select("url", "rejected"))
     held_out = F.pmod(F.xxhash64(_modelled(F.col("url"))), F.lit(_HELD_OUT_ONE_IN)) == 0

@@ -29,7 +29,10 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """The ``headers``, by lower-case name, and ``payload`` of the records that ``index`` lists. No other is read."""
+    """The ``headers``, by lower-case name, and ``payload`` of the records that ``index`` lists. No other is read.
+
+    A very long record comes back whole, one that is listed twice comes back twice, and an empty index gives no rows.
+    """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0

@@ -78,7 +78,8 @@ def page_records(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z") ->
     Of equal payloads of at least ``MIN_REVISIT_BYTES``, the page with the smallest id is a response and the others
     are revisits, which refer to it instead of storing the payload again. Rows tied for that id are all responses,
     and a null id comes last. Null html is empty, a null URL is left out, and control characters in a URL are
-    percent-encoded. Other columns are ignored, and an empty table gives no records.
+    percent-encoded. A very long page is one whole record. Other columns are ignored, and an empty table gives no
+    records.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captures = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))

@@ -1,6 +1,8 @@
 import math
 import random
+import re
 from collections import Counter
+from statistics import fmean
 
 import pytest
 
@@ -20,6 +22,36 @@ def made_up_url(rng, rejected):
     return f"https://{'-'.join(rng.sample(topics, 2))}{rng.randrange(99)}.example.com/{rng.randrange(10_000)}"
 
 
+def log_likelihood_by_search(url, examples):
+    """Per character, with each context's followers looked up in the examples themselves instead of in counts."""
+
+    def spelt(address):
+        return "^^^^" + re.sub("^[a-z]+://", "", (address or "").lower()) + "$"
+
+    def chance(context, letter):
+        shorter = chance(context[1:], letter) if context else 1 / 256
+        after = [text[at] for text in known for at in range(4, len(text)) if text.endswith(context, 0, at)]
+        trust = len(after) / (len(after) + 32 * len(set(after))) if after else 0
+        return trust * after.count(letter) / max(len(after), 1) + (1 - trust) * shorter
+
+    known, own = [*map(spelt, examples)], spelt(url)
+    return fmean(math.log(chance(own[at - 4 : at], own[at])) for at in range(4, len(own)))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_scores_equal_a_search_through_the_examples(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    rng = random.Random(3)
+    labelled = [(made_up_url(rng, kind).removeprefix("https://"), kind) for kind in [False, True] * 20]
+    examples = frame(spark, "url string, rejected boolean", [*labelled, *labelled[:9], (None, True)])
+    counted = examples.where("pmod(xxhash64(coalesce(url, '')), 5) > 0").collect()
+    accepted, rejected = ([url for url, label in counted if label == kind] for kind in (False, True))
+    urls = [*(made_up_url(rng, number % 2) for number in range(6)), labelled[0][0], "HTTP://Wiki.é/😀", "", None]
+    judged = records(judge_urls(frame(spark, PAGES, enumerate(urls)), [], fit_url_model(examples)).orderBy("page_id"))
+    expected = [log_likelihood_by_search(url, rejected) - log_likelihood_by_search(url, accepted) for url in urls]
+    assert [row["url_score"] for row in judged] == pytest.approx(expected, abs=1e-9)
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
         "http://A.Example.NET/en/x?q=/de/#top": ("a.example.net", "/en/x", "example.net/en/", "allow"),
