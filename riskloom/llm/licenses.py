@@ -3,8 +3,8 @@
 A licence may be a whole file, a header or one line, so the whole text, each paragraph and each line are compared
 with the templates. Sets of ``a`` and ``b`` bigrams reach at most ``2 * min(a, b) / (a + b)``, so only templates of
 about a passage's size are intersected with it. A licence may also run across paragraphs or share a line with other
-words, so each template is also compared with every window of its own number of words that holds one of its anchors.
-The scan is one projection and shuffles nothing.
+words, so a template that the text holds enough of is also compared with every window of its own number of words, by
+running counts. The scan is one projection and shuffles nothing.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import constant_array
 from riskloom.llm.frames import bind, whole_text
 from riskloom.llm.license_templates import TEMPLATES
+from riskloom.llm.sliding import consecutive_groups, distinct_per_window, places_by_value
 
 MAX_TEMPLATE_CHARS = 8 << 20
 
@@ -156,23 +157,28 @@ def _windows(ordered: Column, templates: Column, any_bigram: Column, min_dice: f
 
         return F.filter(templates, lambda template: F.arrays_overlap(template.anchors, present) & lacks_few(template))
 
-    def matches(template: Column) -> Column:
-        last = F.greatest(F.size(ordered) - template.span, F.lit(0))
+    def matches(places: Column, template: Column) -> Column:
+        def among(bigrams: Column) -> Column:
+            return F.filter(places, lambda own: F.array_contains(bigrams, ordered[own[0]]))
 
-        def starts_around(bigram: Column, place: Column) -> Column:
-            starts = F.sequence(F.greatest(place - template.span + 1, F.lit(0)), F.least(place, last))
-            return F.when(F.array_contains(template.anchors, bigram), starts).otherwise(F.array())
-
-        def compare(start: Column) -> Column:
-            window = F.array_distinct(F.slice(ordered, start + 1, template.span))
-            score = bind(window, lambda bigrams: _dice(bigrams, template))
+        def compare(sizes: Column, start: Column) -> Column:
+            own, shared, version = (sizes[str(field)] for field in range(3))
+            score = 2 * shared / (own + F.size(template.bigrams))
             order = (-score).alias("rank"), (-template.span).alias("shortness"), template.license.alias("license")
-            return F.struct(*order, start.alias("start"), (start + template.span).alias("stop"))
+            window = F.struct(*order, start.alias("start"), (start + template.span).alias("stop"))
+            return F.when((score >= min_dice) & (version == F.size(template.version)), window)
+
+        starts = F.greatest(F.size(ordered) - template.span, F.lit(0)) + 1
+        counted = F.array(places, among(template.bigrams), among(template.version))
+        counts = F.transform(counted, lambda some: distinct_per_window(some, template.span, starts))
+        by_window = bind(counts, lambda sizes: F.arrays_zip(sizes[0], sizes[1], sizes[2]))
+        return F.filter(F.transform(by_window, compare), F.isnotnull)
 
-        compared = F.transform(F.array_distinct(F.flatten(F.transform(ordered, starts_around))), compare)
-        return F.filter(compared, lambda window: -window.rank >= min_dice)
+    def search(wanted: Column) -> Column:
+        found = bind(places_by_value(ordered), lambda places: F.transform(wanted, lambda one: matches(places, one)))
+        return F.when(F.size(wanted) > 0, F.flatten(found)).otherwise(F.array())
 
-    return F.flatten(F.transform(bind(F.array_intersect(ordered, any_bigram), candidates), matches))
+    return bind(bind(F.array_intersect(ordered, any_bigram), candidates), search)
 
 
 def _apart(windows: Column) -> Column:
@@ -197,16 +203,10 @@ def _runs(windows: Column) -> Column:
 
     def split(ordered: Column) -> Column:
         def ends_group(stop: Column, place: Column) -> Column:
-            return F.when(F.coalesce(stop <= F.get(ordered, place + 1).start, F.lit(True)), place + 1)
-
-        def groups(ends: Column) -> Column:
-            def group(end: Column, number: Column) -> Column:
-                first = F.coalesce(F.get(ends, number - 1), F.lit(0))
-                return F.transform(F.sequence(first, end - 1), lambda place: ordered[place].window)
-
-            return F.transform(ends, group)
+            return F.coalesce(stop <= F.get(ordered, place + 1).start, F.lit(True))
 
-        return bind(F.filter(F.transform(F.sort_array(ordered.window.stop), ends_group), F.isnotnull), groups)
+        is_last = F.transform(F.sort_array(ordered.window.stop), ends_group)
+        return consecutive_groups(is_last, lambda place: ordered[place].window)
 
     by_start = F.transform(windows, lambda window: F.struct(window.start.alias("start"), window.alias("window")))
     return bind(F.sort_array(by_start), split)

@@ -112,6 +112,12 @@ def test_a_text_of_very_many_notices_is_scanned_to_its_end(spark):
     assert found == [("ISC", 1.0), ("LicenseRef-All-Rights-Reserved", 1.0)]
 
 
+def test_a_file_of_many_whole_licences_on_one_line_names_each(spark):
+    rng, names = random.Random(5), ["BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"]
+    notices = (f"{prose(rng, 12)} {' '.join(TEMPLATES[name][0].split())}" for name in names * 50)
+    assert scan(spark, [" ".join(notices)]) == [[(name, 1.0) for name in names]]
+
+
 def test_odd_rows(spark):
     assert scan(spark, [None, "", "licensed", "We are not licensed to sell under this name."]) == [[]] * 4
     assert scan(spark, ["x y z"] * 2, templates={"B": ["x y z"], "A": ["X, y, z"], "C": [""]}) == [[("A", 1.0)]] * 2
