@@ -37,13 +37,13 @@ def blend(
     A small group thus takes after its parent and a large one after itself, by one rule. The parent enters as a fixed
     number of evenly spread quantiles, so a group gains only that many rows.
     """
-    shares = ((step + 0.5) / PARENT_POINTS for step in range(PARENT_POINTS))
-    points = F.array(*map(_bucket_at, shares)).alias("points")
-    outlines = _with_shares(parents, shared).groupBy(group_key(shared).alias("parent")).agg(points)
+    passed = F.floor(F.col("reached") * PARENT_POINTS + 0.5)
+    points = passed - F.lag(passed, 1, 0).over(Window.partitionBy(*shared).orderBy("bucket"))
+    outlines = _with_shares(parents, shared).select(group_key(shared).alias("parent"), "bucket", points.alias("points"))
+    lookup = join_side(outlines.where(F.col("points") > 0), F.length("parent") + 16)
     groups = sketches.select(*by).distinct().withColumn("parent", group_key(shared))
-    borrowed = groups.join(join_side(outlines, F.length("parent") + 8 * PARENT_POINTS), "parent").select(
-        *by, F.explode("points").alias("bucket"), F.lit(weight / PARENT_POINTS).alias("count")
-    )
+    count = (F.col("points") * (weight / PARENT_POINTS)).alias("count")
+    borrowed = groups.join(lookup, "parent").select(*by, "bucket", count)
     return merge(sketches.select(*borrowed.columns).union(borrowed), by)
 
 
