@@ -22,6 +22,24 @@ class Memo(dict):
         return result
 
 
+def release_memory() -> None:
+    """Hand freed pages back to the system.
+
+    Arrow and the C library each keep theirs, and neither can use the other's. A worker outlives its tasks, so it
+    would hold the sum of both peaks through all later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing[T](batches: Iterator[T]) -> Iterator[T]:
+    """The batches of a task, with memory released before each and after the last."""
+    for batch in batches:
+        release_memory()
+        yield batch
+    release_memory()
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -7,6 +7,7 @@ fails. A position that led nowhere is never entered again, which keeps the time
 """
 
 import json
+from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import Memo, offsets_of, ranges, slices_within, text_chunks
+from riskloom.llm.batches import Memo, offsets_of, ranges, release_memory, slices_within, text_chunks
 from riskloom.llm.frames import whole_text
 from riskloom.llm.word_splitting import WordSplitter, character_classes
 
@@ -32,7 +33,7 @@ _ID_LISTS = pa.list_(pa.int32())
 _BYTES_SPLIT_AT_ONCE = 1 << 18
 _BYTES_LOOKED_UP_AT_ONCE = 4 << 20
 _WORDS_ENCODED_AT_ONCE = 1 << 13
-_DECODED_AT_ONCE = 1 << 18
+_DECODED_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -65,17 +66,22 @@ class Vocabulary:
 
 
 class MergeHistory:
-    """The rank at which each token that merging can reach is made, -1 for a single byte, and from which halves."""
+    """The tokens that merging can reach, the rank at which each is made, -1 for a single byte, and from which halves.
+
+    Every task gets a copy, so the tables are flat arrays by token and a pair is one number.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.merge_count = len(vocabulary.merges)
-        self.merge_rank = {(left, right): rank for rank, (left, right, _) in enumerate(vocabulary.merges)}
+        self.merge_rank = {left * _PAIR_BASE + right: rank for rank, (left, right, _) in enumerate(vocabulary.merges)}
         single_bytes = (token for token, spelling in enumerate(vocabulary.tokens) if len(spelling) == 1)
-        self.made_at = {token: -1 for token in single_bytes if token not in vocabulary.special.values()}
-        self.halves: dict[int, tuple[int, int]] = {}
+        made = {token for token in single_bytes if token not in vocabulary.special.values()}
+        self.made_at, self.left_half, self.right_half = (array("i", [-1]) * len(vocabulary.tokens) for _ in range(3))
         for rank, (left, right, token) in enumerate(vocabulary.merges):
-            if left in self.made_at and right in self.made_at and self.stay_apart(left, right, rank):
-                self.made_at[token], self.halves[token] = rank, (left, right)
+            if left in made and right in made and self.stay_apart(left, right, rank):
+                self.made_at[token], self.left_half[token], self.right_half[token] = rank, left, right
+                made.add(token)
+        self.reachable = array("i", sorted(made))
 
     def stay_apart(self, left: int, right: int, until: int) -> bool:
         """Whether no merge ranked below ``until`` joins across the seam while the two tokens are built.
@@ -83,11 +89,11 @@ class MergeHistory:
         Their merges are undone from the last to the first. Equal merges apply from the left, so one across the seam
         loses to an equal one in the left token and beats an equal one in the right token.
         """
-        while self.merge_rank.get((left, right), until) >= until:
+        while self.merge_rank.get(left * _PAIR_BASE + right, until) >= until:
             if self.made_at[left] > self.made_at[right]:
-                until, left = self.made_at[left], self.halves[left][1]
+                until, left = self.made_at[left], self.right_half[left]
             elif self.made_at[right] >= 0:
-                until, right = self.made_at[right] + 1, self.halves[right][0]
+                until, right = self.made_at[right] + 1, self.left_half[right]
             else:
                 return True
         return False
@@ -105,8 +111,9 @@ class BacktrackingEncoder:
         self.lengths = [len(token) for token in vocabulary.tokens]
 
         # Every state of the automaton reports the longest token on the way to it, and each token the next shorter.
-        spelt = {vocabulary.tokens[token].decode("latin-1"): token for token in history.made_at}
-        self.matcher, self.shorter, self.reach = ahocorasick.Automaton(), {}, max(map(len, spelt))
+        spelt = {vocabulary.tokens[token].decode("latin-1"): token for token in history.reachable}
+        self.matcher, self.reach = ahocorasick.Automaton(ahocorasick.STORE_INTS), max(map(len, spelt))
+        self.shorter = array("i", [_NO_TOKEN]) * len(vocabulary.tokens)
         for text, token in spelt.items():
             longest = _NO_TOKEN
             for size in range(1, len(text) + 1):
@@ -146,7 +153,7 @@ class TextEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         lists = [ids for chunk in text_chunks(texts, _BYTES_LOOKED_UP_AT_ONCE) for ids in self._encode(chunk)]
-        return pa.chunked_array(lists, _ID_LISTS).combine_chunks()
+        return _combined(lists, _ID_LISTS)
 
     def _encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         splits = (self.split(chunk.to_pylist()) for chunk in text_chunks(texts, _BYTES_SPLIT_AT_ONCE))
@@ -162,9 +169,10 @@ class TextEncoder:
         if self.known_words.nbytes + self.known_ids.nbytes >= self.capacity:
             self._forget()
         before = len(self.known_words)
+        release_memory()
         numbered = pa.concat_arrays([self.known_words, *words]).dictionary_encode()
         # The hash table behind that numbering is gone, but Arrow would hold on to its pages.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         lists = [self.known_ids]
         for start in range(before, len(numbered.dictionary), _WORDS_ENCODED_AT_ONCE):
             new = numbered.dictionary.slice(start, _WORDS_ENCODED_AT_ONCE).to_numpy(zero_copy_only=False)
@@ -193,8 +201,9 @@ class TextDecoder:
             lengths = self.offsets[tokens + 1] - starts
             spelt = self.spellings[ranges(starts, lengths)].tobytes()
             cuts = offsets_of(lengths)[offsets_of(sizes[first:stop])].tolist()
-            texts += [spelt[start:end].decode(errors="replace") for start, end in pairwise(cuts)]
-        return pa.array(texts, pa.string())
+            decoded = [spelt[start:end].decode(errors="replace") for start, end in pairwise(cuts)]
+            texts.append(pa.array(decoded, pa.string()))
+        return _combined(texts, pa.string())
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, output: str = "token_ids") -> DataFrame:
@@ -245,6 +254,15 @@ def round_trip(vocabulary: Vocabulary) -> Column:
     return bpe_encode_and_decode(whole_text())
 
 
+def _combined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
+    """The parts as one array. Their list is emptied and their memory released."""
+    release_memory()
+    whole = pa.chunked_array(parts, kind).combine_chunks()
+    parts.clear()
+    release_memory()
+    return whole
+
+
 def _first_compatible(history: MergeHistory, shorter: Mapping[int, int], pair: int) -> int:
     left, right = divmod(pair, _PAIR_BASE)
     while _NO_TOKEN not in (left, right) and not history.stay_apart(left, right, history.merge_count):

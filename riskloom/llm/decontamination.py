@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import Memo, offsets_of, ranges, slices_within, text_chunks
+from riskloom.llm.batches import Memo, offsets_of, ranges, releasing, slices_within, text_chunks
 from riskloom.llm.frames import Stored, unused_name, whole_text
 from riskloom.llm.lookups import Lookup
 from riskloom.runtime import BROADCAST_BYTES, checkpoint, union_all
@@ -333,7 +333,7 @@ def _search(blocks: Sequence[bytes], matching: Matching) -> Column:
     @F.arrow_udf("array<struct<item_id: bigint, edits: int, short: boolean>>")
     def benchmark_leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         indexed = Memo(lambda block: _indexes(block, matching, folding), capacity=1)
-        for texts in batches:
+        for texts in releasing(batches):
             stretches = text_chunks(texts, stretch_bytes)
             yield pa.array([leaks for stretch in stretches for leaks in leaks_in(stretch, indexed)], _LEAKS)
 

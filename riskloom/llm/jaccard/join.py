@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
-from riskloom.llm.batches import text_chunks
+from riskloom.llm.batches import releasing, text_chunks
 from riskloom.llm.frames import Stored, join_side, store, unused_name
 from riskloom.llm.jaccard.components import connected_components
 from riskloom.llm.jaccard.metric import Similarity
@@ -100,7 +100,7 @@ def _shingle(documents: DataFrame, classes: Stored, similarity: Similarity) -> D
     """``node``, ``copies`` and ``shingles`` for each class of equal sets, from the text of its first row."""
 
     def shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             chunks = text_chunks(batch["text"], _CHUNK_BYTES)
             if sets := [shingle_sets(texts, similarity.width).to_arrow() for texts in chunks]:
                 yield batch.drop_columns("text").append_column("shingles", pa.concat_arrays(sets))

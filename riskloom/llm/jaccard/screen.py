@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import equal_runs, slices_within
+from riskloom.llm.batches import equal_runs, releasing, slices_within
 from riskloom.llm.frames import store, whole_text
 from riskloom.llm.jaccard.metric import Similarity
 from riskloom.llm.jaccard.sets import shingle_sets
@@ -50,7 +50,7 @@ def profile_documents(documents: DataFrame, similarity: Similarity, bucket_bytes
 
     def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_row = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in releasing(batches):
             for start, stop in slices_within(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, _CHUNK_BYTES):
                 yield _describe_chunk(batch[start:stop], first_row, similarity, buckets)
                 first_row += stop - start
@@ -99,7 +99,7 @@ def _describe_chunk(chunk: pa.RecordBatch, first_row: int, similarity: Similarit
 def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From packs in the order of their buckets: the holder of every shingle that another chunk sent too."""
     runs = (batch[start:stop] for batch in batches for start, stop in equal_runs(batch["bucket"].to_numpy()))
-    for _, bucket in groupby(runs, lambda run: run["bucket"][0].as_py()):
+    for _, bucket in releasing(groupby(runs, lambda run: run["bucket"][0].as_py())):
         yield pa.record_batch([_sharing_rows(bucket)], ["row"])
 
 
