@@ -14,6 +14,7 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from riskloom.explain.attributions import attribute, mean_absolute_attributions
@@ -174,6 +175,14 @@ def test_an_mllib_model_is_explained_like_its_twin_in_the_librarys_form(spark, s
     assert not found
 
 
+def test_a_fresh_model_scores_in_a_session_that_has_observed_metrics(spark, regression):
+    fitted, twin = regression
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    rows = frame(spark, "inputs array<double>", [(case,) for case in twin.background.tolist()])
+    scores = column(External.of(fitted).add_score(rows.repartition(1), "inputs", "score"), "score")
+    assert sorted(scores) == pytest.approx(sorted(twin.predictor.score(twin.background))) and fitted.hasSummary
+
+
 def test_estimates_for_many_inputs_add_up_and_lie_near_the_exact_values(spark, small_dir):
     explained = records(external.explain_external_model(spark, small_dir, use_rules=False))
     assert {row["surrogate_weight"] for row in explained} == {None}
