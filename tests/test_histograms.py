@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from riskloom.training import passes
 from riskloom.training.histograms import merge_tallies, narrowed, node_histograms, nodes_per_slice
@@ -59,3 +60,15 @@ def test_partitions_are_merged_in_order_whichever_way_they_travel(spark, monkeyp
         lambda unit, statistics: "".join(statistics[0]).upper(),
     )
     assert found == {0: "ABCDEFG", 1: "EFG"}
+
+
+@pytest.mark.parametrize("partitions, size, in_task", [(8, 100_000, False), (9, 100_000, True), (9, 100, False)])
+def test_the_histograms_of_many_partitions_are_merged_before_they_are_collected(spark, partitions, size, in_task):
+    found = passes.merge_partitions(
+        spark.sparkContext.parallelize(range(partitions), partitions),
+        lambda numbers: [(0, (1,)) for _ in numbers],
+        [size],
+        passes.add_up,
+        lambda unit, statistics: (*statistics, TaskContext.get() is not None),
+    )
+    assert found == {0: (partitions, in_task)}
