@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from riskloom.training import blocks
+from riskloom.training import blocks, dataset
 from riskloom.training.boosting import fitting, scan
 from riskloom.training.dataset import Fit
 from riskloom.training.families import family_named
@@ -102,3 +102,13 @@ def test_a_failed_scan_fails_its_fits_and_leaves_the_loop_usable(data, monkeypat
 def test_a_tree_that_cannot_split_is_one_leaf(data, settings):
     [fitted] = fitting.fit_boosters(data, [Fit(family_named("boost_leaf").params({"max_rounds": 2}, settings))])
     assert [len(tree.leaf) for tree in fitted.predictor.trees] == [1] and fitted.metrics["round_auc"] == [0.5, 0.5]
+
+
+def test_a_table_of_many_partitions_is_scanned_in_one_task_per_core_and_gives_the_same_trees(spark, data, monkeypatch):
+    x, [expected] = arrays(data)[0], fitting.fit_boosters(data, [WEIGHTED])
+    cores, scans = spark.sparkContext.defaultParallelism, watch_scans(monkeypatch)
+    monkeypatch.setattr(dataset, "partitions_for", lambda rows: cores + 3)
+    with training_set(spark) as rows:
+        [found] = fitting.fit_boosters(rows, [WEIGHTED])
+        assert {pairs.getNumPartitions() for pairs, *_ in scans} == {cores}
+    assert found.metrics == expected.metrics and np.array_equal(found.predictor.score(x), expected.predictor.score(x))
