@@ -5,22 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.conventions import LABEL, SEED
+from riskloom.conventions import LABEL
 from riskloom.functions.decisions import DEFAULT_COSTS, Costs
 from riskloom.models.model import Model
-from riskloom.models.scoring import decide_with_each, staged_margins
-from riskloom.operators.metrics import (
-    accumulate_counts,
-    auc_of_table,
-    average_precision_of_table,
-    outcomes_of_table,
-    score_table,
-)
-from riskloom.operators.ordering import even_cuts, ranges_needed
+from riskloom.models.scoring import decide_with_each, staged_margins, with_inputs_of_each
+from riskloom.operators.metrics import auc_of_table, average_precision_of_table, outcomes_of_table, score_table
+from riskloom.operators.packed_auc import aucs_of_scorings
 from riskloom.runtime import cached, collect_bounded, small_frame
 
-# The applications whose margins show where to divide the sort of all margins.
-_PILOT_ROWS = 20_000
 _LEAST_BLOCK_ROUNDS = 16
 
 
@@ -56,7 +48,7 @@ def aucs_until_stop(rows: DataFrame, models: Sequence[Model], patience: int) ->
     size, running, curves, best = rows.count(), models, [], {}
     rounds = range(1, max(patience, _LEAST_BLOCK_ROUNDS) + 2)
     while running := [model for model in running if rounds.start <= len(model.predictor.trees)]:
-        points = collect_bounded(_auc_by_round(rows, size, running, rounds), len(running) * len(rounds), "rounds")
+        points = _auc_by_round(rows, size, running, rounds)
         curves += [point for point in points if point["auc"] is not None]
         for point in sorted(curves, key=lambda point: (point["auc"], -point["boost_round"])):
             best[point["model_id"]] = point["boost_round"]
@@ -65,17 +57,12 @@ def aucs_until_stop(rows: DataFrame, models: Sequence[Model], patience: int) ->
     return stop_early(small_frame(rows.sparkSession, curves, "model_id bigint, boost_round int, auc double"), patience)
 
 
-def _auc_by_round(rows: DataFrame, size: int, models: Sequence[Model], rounds: range) -> DataFrame:
+def _auc_by_round(rows: DataFrame, size: int, models: Sequence[Model], rounds: range) -> list[dict]:
     """The exact ``auc`` on ``size`` rows after each ``boost_round`` in ``rounds``, which count from 1."""
-    by = ["model_id", "boost_round"]
-    curves = sum(len(model.predictor.trees[rounds.start - 1 : rounds.stop - 1]) for model in models)
-    pilot = staged_margins(rows.sample(_PILOT_ROWS / max(size, _PILOT_ROWS), SEED), models, LABEL, rounds)
-    ranges = ranges_needed(rows.sparkSession, size * curves, size)
-    cuts = even_cuts(pilot, "score", min(size, _PILOT_ROWS) * curves, ranges)
-
-    margins = staged_margins(rows, models, LABEL, rounds)
-    counts = margins.groupBy(*by, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    return accumulate_counts(counts, by, cuts).groupBy(*by).agg(auc_of_table().alias("auc"))
+    points = [(m.model_id, number) for m in models for number in rounds if number <= len(m.predictor.trees)]
+    inputs = with_inputs_of_each(rows, models, [LABEL])
+    aucs = aucs_of_scorings(inputs, size, staged_margins(models, rounds), len(points))
+    return [{"model_id": model_id, "boost_round": number, "auc": auc} for (model_id, number), auc in zip(points, aucs)]
 
 
 def stop_early(aucs: DataFrame, patience: int) -> DataFrame:
