@@ -127,3 +127,13 @@ def test_summaries_have_nested_costs_and_replace_earlier_ones(spark, small_dir,
     written = {summary["experiment_id"]: summary["costs"] for summary in json_lines(tmp_path / "summaries")}
     assert len(json_lines(tmp_path / "summaries")) == len(result)
     assert written == {r["experiment_id"]: {"fn_cost": 10, "fp_cost": 1, "opt_cost": r["opt_cost"]} for r in result}
+
+
+@pytest.mark.parametrize("range_rows", [100, 100_000], ids=["ranges", "whole groups"])
+def test_the_cross_check_of_a_large_table_runs_in_tasks_of_bounded_size(spark, awkward_dir, monkeypatch, range_rows):
+    monkeypatch.setattr(ordering, "_MIN_RANGE_ROWS", range_rows)
+    monkeypatch.setattr(ordering, "_TASK_ROWS", 500)
+    assert ordering.tasks_needed(spark, 5_000_000) == 10_000
+    checked = evaluation.threshold_cross_check(spark, awkward_dir)
+    assert physical_plan(checked).count("REPARTITION_BY_NUM") >= 2
+    assert_same_rows(records(checked), run_sql(awkward_dir, evaluation_sql.CROSS_CHECKED_THRESHOLDS))
