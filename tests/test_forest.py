@@ -84,3 +84,31 @@ def test_running_sums_survive_the_loss_of_all_cached_blocks(spark, data, monkeyp
     monkeypatch.setattr(forest, "GROUP_NODES", 100)
     monkeypatch.setattr(forest, "grow_group", lambda *arguments: lose_cached_blocks(spark) or grow_group(*arguments))
     assert held_out_scores(data) == expected
+
+
+@pytest.mark.parametrize("max_features, most_rows", [("all", 400), ("sqrt", 400), ("all", 150)])
+def test_finishing_small_nodes_in_tasks_saves_scans_and_changes_no_tree(data, monkeypatch, max_features, most_rows):
+    def grown(limit: int) -> tuple[tuple, int]:
+        scans, settings = [], {"trees": 5, "max_depth": 10, "min_leaf": 2, "max_features": max_features}
+
+        def watched(*arguments, **options):
+            scans.append(arguments)
+            return passes.merge_partitions(*arguments, **options)
+
+        monkeypatch.setattr(forest_growth, "merge_partitions", watched)
+        monkeypatch.setattr(forest_growth, "most_rows", lambda bins: limit)
+        return fit_once(data, FOREST, settings).predictor.trees, len(scans)
+
+    (by_level, levels), (finished, scans) = grown(0), grown(most_rows)
+    assert levels == 10 and scans < levels
+    for found, expected in zip(finished, by_level, strict=True):
+        assert all(np.array_equal(values, vars(expected)[name]) for name, values in vars(found).items())
+
+
+def test_the_shuffle_files_of_a_large_pass_are_released_and_its_input_stays_usable(data, monkeypatch):
+    clean, cleaned = type(data.blocks).cleanShuffleDependencies, []
+    monkeypatch.setattr("pyspark.RDD.cleanShuffleDependencies", lambda items: cleaned.append(clean(items, True)))
+    for _ in range(2):
+        found = passes.run_pass(data.blocks, lambda blocks: ((0, (len(block.x),)) for block in blocks), [1 << 25])
+        assert found == {0: (data.sizes["train"] + data.sizes["validation"],)}
+    assert len(cleaned) == 2
