@@ -29,3 +29,19 @@ def test_blocks_are_joined_and_narrowed_without_losing_a_bin(monkeypatch, bins,
     first, last = map(Block._make, scan.by_columns(np.repeat([0, 1], bins), iter([item] * 3)))
     assert (first.x.T + [0, bins]).tolist() == x.tolist() * 2 and first.x.itemsize == width
     assert (last.label.tolist(), last.part.tolist(), last.draw.tolist()) == ([0, 1], [-1, 2], [7, 8])
+
+
+def test_the_rows_of_many_leaves_are_found_without_unpacking_each_leaf(monkeypatch):
+    values, unpack, unpacked = np.arange(1001) % 300, np.unpackbits, []
+    block = Block((), values[None].astype(np.uint16), values % 2, values * 0, values.astype(np.uint64))
+    leaves = np.array([[2 * last, max(2 * last - 1, 0)] for last in range(300)], dtype=np.uint16)
+    start = scan.TreeStart(0, leaves, 7 * np.arange(300), -1, np.ones(2), 1.0, 1)
+    monkeypatch.setattr(np, "unpackbits", lambda bitmap, **options: unpacked.append(1) or unpack(bitmap, **options))
+    margins, *_ = scan.start_trees(np.zeros(300, dtype=int), [start], block, None)
+    assert np.array_equal(margins[0], 7 * values) and len(unpacked) < 12
+
+
+def test_members_may_come_in_any_order():
+    nodes, measures = np.array([2, 0, 2, 1]), np.array([[-5, 1, 2, 3], [1, 2, 3, 4]])
+    found = column_histograms(nodes, np.arange(4), [(0, np.zeros(4, dtype=np.uint8))], measures, 1)
+    assert found.tolist() == [[1, 3, -3], [2, 4, 4], [1, 1, 2]]
