@@ -45,3 +45,13 @@ def test_members_may_come_in_any_order():
     nodes, measures = np.array([2, 0, 2, 1]), np.array([[-5, 1, 2, 3], [1, 2, 3, 4]])
     found = column_histograms(nodes, np.arange(4), [(0, np.zeros(4, dtype=np.uint8))], measures, 1)
     assert found.tolist() == [[1, 3, -3], [2, 4, 4], [1, 1, 2]]
+
+
+def test_a_cut_that_several_fits_use_is_tried_once_per_block(monkeypatch):
+    values, pack, packed = np.arange(50) % 4, np.packbits, []
+    block = Block((), values[None].astype(np.uint8), values % 2, values * 0, values.astype(np.uint64))
+    leaves = np.array([[2, 0], [2, 1], [3, 4], [3, 5]], dtype=np.uint16)
+    starts = [scan.TreeStart(fit, leaves, fit * np.arange(4), -1, np.ones(2), 1.0, 1) for fit in range(10)]
+    monkeypatch.setattr(np, "packbits", lambda flags: packed.append(1) or pack(flags))
+    margins, draws, _ = scan.start_trees(np.zeros(4, dtype=int), starts, block, None)
+    assert all(np.array_equal(margins[fit], fit * values) for fit in range(10)) and len(packed) == 3 + len(draws)
