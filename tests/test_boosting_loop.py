@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from riskloom.training import blocks, dataset
 from riskloom.training.boosting import fitting, scan
@@ -112,3 +113,10 @@ def test_a_table_of_many_partitions_is_scanned_in_one_task_per_core_and_gives_th
         [found] = fitting.fit_boosters(rows, [WEIGHTED])
         assert {pairs.getNumPartitions() for pairs, *_ in scans} == {cores}
     assert found.metrics == expected.metrics and np.array_equal(found.predictor.score(x), expected.predictor.score(x))
+
+
+def test_the_margins_of_many_held_out_rows_stay_on_the_executors(data, monkeypatch):
+    [expected], auc_of = fitting.fit_boosters(data, [WEIGHTED]), scan.auc_of
+    monkeypatch.setattr(fitting, "COLLECTED_MARGINS", data.sizes["validation"] - 1)
+    monkeypatch.setattr(scan, "auc_of", lambda tally: auc_of(tally) if TaskContext.get() else -1.0)
+    assert fitting.fit_boosters(data, [WEIGHTED])[0].metrics == expected.metrics
