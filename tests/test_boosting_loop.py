@@ -1,5 +1,6 @@
 """What boosted fits share, store and compute only once."""
 
+import threading
 from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
@@ -120,3 +121,25 @@ def test_the_margins_of_many_held_out_rows_stay_on_the_executors(data, monkeypat
     monkeypatch.setattr(fitting, "COLLECTED_MARGINS", data.sizes["validation"] - 1)
     monkeypatch.setattr(scan, "auc_of", lambda tally: auc_of(tally) if TaskContext.get() else -1.0)
     assert fitting.fit_boosters(data, [WEIGHTED])[0].metrics == expected.metrics
+
+
+def test_fits_beyond_a_full_lane_do_not_wait_for_its_scans_and_get_the_same_trees(data, monkeypatch):
+    fits, x = [LEAFY] * 30 + [WEIGHTED], arrays(data)[0]
+    alone = dict(zip((LEAFY, WEIGHTED), fitting.fit_boosters(data, [LEAFY, WEIGHTED])))
+    grow, released = fitting.BoostingLoop._grow_trees, threading.Event()
+
+    def held_up(loop, state, boosters):
+        if any(booster.params == LEAFY.params for booster in boosters):
+            released.wait()
+        grow(loop, state, boosters)
+
+    monkeypatch.setattr(fitting.BoostingLoop, "_grow_trees", held_up)
+    outcomes = data.shared(fitting.BoostingLoop, LEAFY.params.bins).submit(fits)
+    try:
+        outcomes[-1].result(timeout=90)
+        assert not outcomes[0].done()
+    finally:
+        released.set()
+    for fit, outcome in zip(fits, outcomes, strict=True):
+        assert outcome.result().metrics == alone[fit].metrics
+        assert np.array_equal(outcome.result().predictor.score(x), alone[fit].predictor.score(x))
